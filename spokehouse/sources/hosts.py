@@ -1,0 +1,105 @@
+"""Where source CSV files come from: a base address, or a table that archives them.
+
+Both hosts hand files over in *parts* of bounded size, so that a very large file is shared among
+many tasks. A part is a row with these columns, besides those that say which file it belongs to:
+
+- ``part_no``: its place in the file, from 0. Even an empty file has a part 0.
+- ``is_last``: whether it ends the file.
+- ``header``: the file's first non-empty line, or null if there is none.
+- ``records``: the part's non-empty lines, as an array.
+"""
+
+from dataclasses import dataclass
+from functools import partial
+from typing import Protocol
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from spokehouse.functions.csv_text import drop_byte_order_mark, split_lines
+from spokehouse.functions.numbers import total
+from spokehouse.operators.joins import lookup
+from spokehouse.operators.sizing import estimated_bytes, tasks_for
+from spokehouse.sources import task_io
+from spokehouse.sources.tables import materialize
+
+_PROBED = "rel_url string, header string, body_start bigint, size bigint, is_seekable boolean"
+_FETCHED = "part_no int, is_last boolean, content binary"
+
+
+class Host(Protocol):
+    """Something that serves CSV files by relative URL."""
+
+    def find(self, addresses: DataFrame) -> DataFrame:
+        """One row per served ``rel_url``, covering at least those among ``addresses``."""
+
+    def fetch(self, served: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Extend each ``wanted`` row by the parts of its ``rel_url``, which ``find`` has served."""
+
+
+@dataclass(frozen=True)
+class RemoteHost:
+    """Files under an anonymous HTTP(S) address, an object store URI or a shared absolute path."""
+
+    base_url: str
+    part_bytes: int = 16 << 20
+
+    def find(self, addresses: DataFrame) -> DataFrame:
+        """Ask the host for each address once, and keep its answers for the rest of the run."""
+        spark, schema = addresses.sparkSession, StructType.fromDDL(_PROBED)
+        probe = partial(
+            task_io.probe_batches, base_url=self.base_url, schema=to_arrow_schema(schema)
+        )
+        distinct = addresses.select("rel_url").distinct()
+        spread = distinct.repartition(spark.sparkContext.defaultParallelism)
+        return materialize(spread.mapInArrow(probe, schema), "sources")
+
+    def fetch(self, served: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Download the files in parallel, large ones by byte range where the host allows it."""
+        body_bytes = F.when(F.col("is_seekable"), F.col("size") - F.col("body_start")).otherwise(0)
+        requests = (
+            lookup(wanted, served, ["rel_url"], "inner")
+            .withColumn("first_part", _part_numbers(body_bytes, self.part_bytes))
+            .repartition(tasks_for(served.sparkSession, served.agg(total("size")).first()[0]))
+        )
+        fetch = partial(task_io.fetch_batches, base_url=self.base_url, part_bytes=self.part_bytes)
+        schema = StructType([*requests.schema, *StructType.fromDDL(_FETCHED)])
+        records = split_lines(F.col("content").cast("string")).alias("records")
+        parts = requests.mapInArrow(fetch, schema)
+        return parts.select(*wanted.columns, "part_no", "is_last", "header", records)
+
+
+@dataclass(frozen=True)
+class ArchiveHost:
+    """Files kept in a table with a unique ``rel_url`` and the whole ``body`` of each."""
+
+    archive: DataFrame
+    part_records: int = 100_000
+
+    def find(self, addresses: DataFrame) -> DataFrame:
+        """The whole archive, which lists itself at no cost."""
+        return self.archive
+
+    def fetch(self, served: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Cut the bodies into parts and spread those evenly over the cluster."""
+        size, part_no, record_count = self.part_records, F.col("part_no"), F.size("lines") - 1
+        return (
+            served.join(wanted, "rel_url")
+            .withColumn("lines", split_lines(drop_byte_order_mark(F.col("body"))))
+            .withColumn("part_no", _part_numbers(record_count, size))
+            .select(
+                *wanted.columns,
+                part_no,
+                ((part_no + 1) * size >= record_count).alias("is_last"),
+                F.get("lines", 0).alias("header"),
+                F.slice("lines", part_no * size + 2, size).alias("records"),
+            )
+            .repartition(tasks_for(served.sparkSession, estimated_bytes(served)))
+        )
+
+
+def _part_numbers(length: Column, part_length: int) -> Column:
+    last = F.greatest(F.ceil(length / part_length) - 1, F.lit(0)).cast("int")
+    return F.explode(F.sequence(F.lit(0), last))

@@ -1,0 +1,65 @@
+"""A stored table with one row per key, which takes in batches of newer versions."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spokehouse.operators.frames import stack
+from spokehouse.operators.sizing import estimated_bytes
+from spokehouse.operators.versions import DELIVERY_ORDER, merge_versions, newest_versions
+from spokehouse.sources import storage
+from spokehouse.sources.snapshots import SnapshotTable
+
+_REWRITE_AT_SHARE = 0.1
+_MOST_PENDING_BATCHES = 32
+
+
+class UpsertTable:
+    """Snapshots of the whole table, and the small batches that wait for the next snapshot.
+
+    Merging a batch means writing a new snapshot. That is wasteful when a few rows change in a huge
+    table, so beyond ``rewrite_bytes`` batches are kept pending, and applied on reading, until they
+    amount to a tenth of the table. Either way a batch takes effect whole or not at all.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        key: str,
+        order: Sequence[str] = DELIVERY_ORDER,
+        rewrite_bytes: int = 1 << 30,
+    ) -> None:
+        self._snapshots = SnapshotTable(spark, root)
+        self._batches = SnapshotTable(spark, storage.join(root, "pending"))
+        self._key, self._order, self._rewrite_bytes = key, order, rewrite_bytes
+
+    def create(self, rows: DataFrame) -> None:
+        """Store the starting rows, whose keys are unique, unless the table exists."""
+        self._snapshots.commit(rows, version=0)
+
+    def merge(self, batch: DataFrame) -> None:
+        """Update known keys and insert new ones. Merging a batch again changes no row."""
+        version = self._snapshots.version()
+        if version is None:
+            self.create(newest_versions(batch, [self._key], self._order))
+            return
+        stored, pending = self._snapshots.read(version), self._pending(version)
+        changes = stack([*pending, batch])
+        following = version + len(pending) + 1
+        affordable = max(self._rewrite_bytes, estimated_bytes(changes) / _REWRITE_AT_SHARE)
+        if estimated_bytes(stored) <= affordable or len(pending) >= _MOST_PENDING_BATCHES:
+            merged = merge_versions(stored, changes, self._key, self._order)
+            self._snapshots.commit(merged, following)
+        else:
+            self._batches.commit(batch, following)
+
+    def read(self) -> DataFrame:
+        """The newest version of every key."""
+        version = self._snapshots.version()
+        stored, pending = self._snapshots.read(version), self._pending(version)
+        return merge_versions(stored, stack(pending), self._key, self._order) if pending else stored
+
+    def _pending(self, after: int) -> list[DataFrame]:
+        last = self._batches.version() or 0
+        return [self._batches.read(version) for version in range(after + 1, last + 1)]
