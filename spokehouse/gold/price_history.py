@@ -1,0 +1,68 @@
+"""What each product cost and sold for over time, from the dated product files."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from spokehouse.functions.dates import month_start
+from spokehouse.functions.numbers import total, value_of
+from spokehouse.operators.frames import keep_dated, stack
+from spokehouse.operators.joins import as_of
+from spokehouse.operators.versions import DELIVERY_ORDER, newest_versions
+
+_AMOUNTS = ("product_cost", "product_price")
+
+
+def price_periods(products: DataFrame, updates: DataFrame) -> DataFrame:
+    """One row per product and period in which its cost and price held.
+
+    ``valid_from`` is null for the first delivery, and ``valid_to``, which is exclusive, is null
+    for the period still open. Versions that change neither amount start no period. Updates are cut
+    to one per day first, so the calendar bounds the rows of a product in the window.
+    """
+    versions = stack([products.select("product_key", *_AMOUNTS), _last_of_each_day(updates)])
+    timeline = Window.partitionBy("product_key").orderBy(F.asc_nulls_first("load_date"))
+    amounts = F.struct(*_AMOUNTS)
+    changes = versions.withColumn("is_change", ~amounts.eqNullSafe(F.lag(amounts).over(timeline)))
+    return changes.where("is_change").select(
+        "product_key",
+        F.row_number().over(timeline).alias("version_no"),
+        F.col("load_date").alias("valid_from"),
+        F.lead("load_date").over(timeline).alias("valid_to"),
+        *_AMOUNTS,
+    )
+
+
+def revenue_at_historic_prices(
+    sales: DataFrame, products: DataFrame, updates: DataFrame
+) -> DataFrame:
+    """Monthly revenue at the price in force on each order date, beside that at the first price.
+
+    ``repriced_lines`` counts the lines for which the two prices differ. Lines are totalled per
+    product and day before any price is looked up.
+    """
+    daily = sales.groupBy("product_key", F.col("order_date").alias("day")).agg(
+        F.count("*").alias("lines"), F.sum("order_quantity").alias("units")
+    )
+    repricings = _last_of_each_day(updates).select(
+        "product_key", F.col("load_date").alias("day"), "product_price"
+    )
+    in_force = F.when(F.isnull("repricing"), F.col("product_price")).otherwise(
+        F.col("repricing.product_price")
+    )
+    priced = (
+        as_of(keep_dated(daily, "day"), repricings, ["product_key"], "day", "repricing")
+        .join(products.select("product_key", "product_price"), "product_key", "left")
+        .withColumn("historic_price", in_force)
+    )
+    is_repriced = ~F.col("historic_price").eqNullSafe(F.col("product_price"))
+    return priced.groupBy(month_start("day").alias("month_start")).agg(
+        total("lines").alias("line_count"),
+        total(F.when(is_repriced, F.col("lines"))).alias("repriced_lines"),
+        value_of("units").alias("list_revenue"),
+        value_of("units", "historic_price").alias("historic_revenue"),
+    )
+
+
+def _last_of_each_day(updates: DataFrame) -> DataFrame:
+    amounts = updates.select("product_key", *_AMOUNTS, *DELIVERY_ORDER)
+    return newest_versions(amounts, ["product_key", "load_date"], ["update_id"]).drop("update_id")
