@@ -1,0 +1,77 @@
+"""The measures that all dashboard figures share.
+
+A transaction is worth its quantity times the product's list price. A null quantity, a null price
+or an unknown product makes it worth 0, but never drops it. Gross revenue is the worth of the
+purchases, and net revenue is that less the worth of the returns.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from spokehouse.functions.numbers import money_total, total, value_of
+from spokehouse.gold.star import PURCHASE, RETURN
+from spokehouse.operators.frames import keep_dated
+from spokehouse.operators.joins import lookup_for_totals
+
+ROWS = ("purchase_rows", "return_rows")
+UNITS = ("units_bought", "units_returned")
+REVENUES = ("gross_revenue", "net_revenue")
+REACH = ("orders", "buyers")
+
+
+def list_prices(products: DataFrame) -> DataFrame:
+    """Just the two product columns that pricing needs."""
+    return products.select("product_key", "product_price")
+
+
+def with_country(rows: DataFrame, territories: DataFrame, key: str) -> DataFrame:
+    """Add the ``country`` of the territory in column ``key``; null if that is null or unknown."""
+    countries = territories.select(F.col("sales_territory_key").alias(key), "country")
+    return rows.join(countries, key, "left")
+
+
+def units_and_revenues() -> list[Column]:
+    """Aggregates for ``UNITS`` and ``REVENUES`` over fact rows that carry their price."""
+    return [
+        total("quantity").alias("units_bought"),
+        total("return_quantity").alias("units_returned"),
+        value_of("quantity").alias("gross_revenue"),
+        value_of("net_quantity").alias("net_revenue"),
+    ]
+
+
+def reach() -> list[Column]:
+    """Aggregates for ``REACH``: exact distinct orders and buyers. They cannot be added up later."""
+    return [
+        F.count_distinct("order_number").alias("orders"),
+        F.count_distinct("customer_key").alias("buyers"),
+    ]
+
+
+def added_up(*measures: str) -> list[Column]:
+    """Aggregates that carry measures which are already totals to a coarser grain."""
+    return [(money_total if name in REVENUES else total)(name).alias(name) for name in measures]
+
+
+def fact_totals(fact: DataFrame, products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``ROWS``, ``UNITS`` and ``REVENUES`` by coarse fact columns, such as date and territory."""
+    kind = F.col("transaction_type")
+    additive = [*ROWS, "quantity", "return_quantity", "net_quantity"]
+    counted = fact.withColumns(
+        {"purchase_rows": (kind == PURCHASE).cast("int"), "return_rows": (kind == RETURN).cast("int")}
+    ).select(*by, "product_key", *additive)
+    priced = lookup_for_totals(counted, list_prices(products), ["product_key"], additive)
+    return priced.groupBy(*by).agg(*added_up(*ROWS), *units_and_revenues())
+
+
+def dated_revenue(sales: DataFrame, products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Subtotals of gross ``revenue`` by valid ``order_date`` and coarse columns such as territory.
+
+    A day that a raw feed spells in several ways has a subtotal for each, for the caller to add up.
+    """
+    lines = sales.select("order_date", *by, "product_key", "order_quantity")
+    priced = lookup_for_totals(lines, list_prices(products), ["product_key"], ["order_quantity"])
+    subtotals = priced.groupBy("order_date", *by).agg(value_of("order_quantity").alias("revenue"))
+    return keep_dated(subtotals, "order_date")
