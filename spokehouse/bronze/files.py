@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokehouse.bronze.manifests import TARGET
-from spokehouse.functions.csv_text import drop_byte_order_mark, quote_all, split_lines
+from spokehouse.functions.csv_text import drop_byte_order_mark, quoted_text, split_lines
 from spokehouse.operators.versions import newest_versions
 from spokehouse.sources import storage
 from spokehouse.sources.named_files import write_named_files
@@ -29,9 +29,8 @@ def write_bronze(parts: DataFrame, bronze_root: str) -> int:
     """Write the parts of safely named targets, with a receipt for each; return the run's number."""
     runs = storage.find(parts.sparkSession, storage.join(bronze_root, _RECEIPTS, "*"))
     run_no = max(map(int, runs), default=0) + 1
-    lines = F.array_compact(F.concat(F.array("header"), "records"))
-    # An empty source lands as one blank line, because Spark does not list files without bytes.
-    content = F.concat(F.array_join(F.transform(lines, quote_all), "\n"), F.lit("\n"))
+    # An empty source lands as one blank line, so Spark, which skips files without bytes, lists it.
+    content = quoted_text(F.array_compact(F.concat(F.array("header"), "records")))
     files = parts.select(
         *TARGET,
         F.lit(run_no).alias("run_no"),

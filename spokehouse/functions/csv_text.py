@@ -41,12 +41,25 @@ def split_fields(line: Column) -> Column:
     )
 
 
-def quote_all(line: Column) -> Column:
-    """The same line with every value in double quotes, its quotes and backslashes escaped."""
+def quoted_text(lines: Column) -> Column:
+    """The lines as one text, with every value in double quotes and a line feed after each line."""
+    text = F.array_join(lines, "\n")
+    # Without a quote or a backslash anywhere, every comma ends a value and nothing needs escaping.
+    is_plain = (text != "") & ~text.contains('"') & ~text.contains("\\")
+    all_at_once = _in_quotes(_replace(_replace(text, ",", '","'), "\n", '"\n"'))
+    one_by_one = F.array_join(F.transform(lines, _quote_values), "\n")
+    return F.concat(F.when(is_plain, all_at_once).otherwise(one_by_one), F.lit("\n"))
+
+
+def _quote_values(line: Column) -> Column:
     # No value holds a line feed, so one can stand between the values while they are escaped.
     values = F.array_join(split_fields(line), "\n")
     escaped = _replace(_replace(values, "\\", "\\\\"), '"', '\\"')
-    return F.concat(F.lit('"'), _replace(escaped, "\n", '","'), F.lit('"'))
+    return _in_quotes(_replace(escaped, "\n", '","'))
+
+
+def _in_quotes(text: Column) -> Column:
+    return F.concat(F.lit('"'), text, F.lit('"'))
 
 
 def _unquote(token: Column) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from spokehouse.gold import star, views
 from spokehouse.operators.comparison import same_rows, table_shape
 from spokehouse.operators.frames import stack
-from spokehouse.operators.numbering import number_rows
 from spokehouse.session import run_together
 from spokehouse.sources import catalog, storage, tables
 from spokehouse.sources.tables import WriteMode
@@ -66,10 +65,10 @@ def build_gold(
 
 
 def _table_rows(view: DataFrame) -> DataFrame:
-    """The view's rows. The fact's ids come from a sort that also splits a day's hottest product."""
+    """The view's rows. The fact gets the same ids by a way that holds under any skew."""
     if star.FACT_ID not in view.columns:
         return view
-    return number_rows(view.drop(star.FACT_ID), star.FACT_ORDER, star.FACT_ID)
+    return star.with_fact_ids(view.drop(star.FACT_ID))
 
 
 def _matches(view: DataFrame, stored: DataFrame) -> bool:

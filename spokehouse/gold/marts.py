@@ -39,12 +39,14 @@ def net_sales_by_product_join(sales: DataFrame, returns: DataFrame) -> DataFrame
     returned = returns.groupBy(
         "product_key", F.coalesce("return_quantity", F.lit(0)).alias("returned")
     ).agg(F.count("*").alias("return_count"))
-    lines = sales.select("order_date", "product_key", "customer_key", "order_quantity")
-    paired = lookup(type_dates(lines, "order_date"), returned, ["product_key"])
+    sale = ("order_date", "product_key", "customer_key")
+    # Once equal sales are counted and lie together, their pairs can be counted where they arise.
+    sold = type_dates(sales, "order_date").groupBy(*sale, "order_quantity").count()
+    paired = lookup(sold.repartition(*sale), returned, ["product_key"], keys_from=sales)
     net_quantity = F.col("order_quantity").cast("bigint") - F.coalesce("returned", F.lit(0))
-    return paired.groupBy(
-        "order_date", "product_key", "customer_key", net_quantity.alias("net_quantity")
-    ).agg(F.sum(F.coalesce("return_count", F.lit(1))).alias("copies"))
+    return paired.groupBy(*sale, net_quantity.alias("net_quantity")).agg(
+        F.sum(F.col("count") * F.coalesce("return_count", F.lit(1))).alias("copies")
+    )
 
 
 def fiscal_calendar(calendar: DataFrame) -> DataFrame:

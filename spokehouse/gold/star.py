@@ -5,10 +5,11 @@ here fill the placeholders with DataFrames; ``spokehouse.gold.views`` fills them
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spokehouse.operators.frames import type_dates
 from spokehouse.operators.numbering import number_rows
-from spokehouse.sources.datasets import CUSTOMERS, RETURNS, SALES, TERRITORIES
+from spokehouse.sources.datasets import CUSTOMERS, TERRITORIES
 
 PURCHASE = "Purchase"
 RETURN = "Return"
@@ -83,12 +84,18 @@ def transactions(sales: DataFrame, returns: DataFrame) -> DataFrame:
     return sales.sparkSession.sql(TRANSACTIONS_SQL, sales=sales, returns=returns)
 
 
+def with_fact_ids(rows: DataFrame, first_id: int = 1) -> DataFrame:
+    """Transactions with typed dates, and with ids that run from ``first_id`` without gaps."""
+    day = "transaction_date"
+    spellings = rows.groupBy(day).count()
+    day_sizes = type_dates(spellings, day).groupBy(day).agg(F.sum("count").alias("size"))
+    typed = type_dates(rows, day, "return_date", "stock_date")
+    return number_rows(typed, FACT_ORDER, FACT_ID, first_id, day_sizes)
+
+
 def sales_fact(sales: DataFrame, returns: DataFrame, first_id: int = 1) -> DataFrame:
-    """All purchases and returns, with ids that run from ``first_id`` without gaps."""
-    rows = transactions(
-        type_dates(sales, *SALES.date_columns), type_dates(returns, *RETURNS.date_columns)
-    )
-    return number_rows(rows, FACT_ORDER, FACT_ID, first_id)
+    """The fact table: all purchases and returns, numbered."""
+    return with_fact_ids(transactions(sales, returns), first_id)
 
 
 def product_hierarchy(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.analytics.customers import customer_lines
-from spokehouse.operators.frames import top_k_within
+from spokehouse.operators.frames import stack, top_k_within
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.numbering import number_rows
 from spokehouse.operators.sizing import estimated_bytes, tasks_for
@@ -46,12 +46,13 @@ def product_recommendations(
     owned = materialize(owned, "owned")
     charts = _charts(owned)
     tasks = tasks_for(owned.sparkSession, estimated_bytes(owned) * k)
-    slots = _each_slot(_reading_lists(owned, charts, k), tasks)
+    slots = _each_slot(materialize(_reading_lists(owned, charts, k), "reading-lists"), tasks)
+    offers = lookup(slots, charts.drop("chart"), ["slot"], "inner")
     scored = (
-        lookup(slots, charts.drop("chart"), ["slot"], "inner")
+        stack([offers, owned.withColumn("is_owned", F.lit(True))])
         .groupBy("customer_key", "product_key")
-        .agg(F.max(F.col("buyers") * F.col("boost")).alias("score"))
-        .join(owned, ["customer_key", "product_key"], "left_anti")
+        .agg(F.max(F.col("buyers") * F.col("boost")).alias("score"), F.count("is_owned").alias("had"))
+        .where(F.col("had") == 0)
     )
     best = top_k_within(scored, ["customer_key"], "score", "product_key", k)
     return best.select("customer_key", "position", "product_key")

@@ -7,16 +7,63 @@ from pyspark.sql import functions as F
 
 from spokehouse.sources.tables import materialize
 
+_ALWAYS_SMALL_ROWS = 100_000
+_MOST_ROWS_PER_TASK = 5_000_000
+
 
 def number_rows(
-    rows: DataFrame, order_by: Sequence[Column | str], name: str, first: int = 1
+    rows: DataFrame,
+    order_by: Sequence[Column | str],
+    name: str,
+    first: int = 1,
+    group_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Put a column ``name`` in front that counts from ``first``, without gaps, in that order.
 
-    A distributed sort cuts the rows into even slices, whatever the skew. The slices are stored,
-    which pins their bounds against retries, and each row's number is its place in its slice plus
-    the sizes of the slices before. Rows that tie take consecutive numbers in any order, so the
-    result is the same on every run if ``order_by`` covers all the columns that can differ.
+    Rows that tie take consecutive numbers in any order, so the result is the same on every run if
+    ``order_by`` covers all the columns that can differ.
+
+    Args:
+        rows: The rows to number.
+        order_by: The sort keys.
+        name: The new column.
+        first: The number of the first row.
+        group_sizes: If the first sort key is an ascending column with few possible values, such as
+            a date: each value and its row count as ``size``. When they show that no value is too
+            common for one task, the rows are numbered value by value, at half the cost.
+    """
+    if group_sizes is not None and _are_even(group_sizes):
+        numbered = _number_by_group(rows, order_by, group_sizes)
+    else:
+        numbered = _number_by_slice(rows, order_by)
+    return numbered.select((F.col("_rows_before") + first).alias(name), *rows.columns)
+
+
+def _are_even(group_sizes: DataFrame) -> bool:
+    largest, all_rows = group_sizes.agg(F.max("size"), F.sum("size")).first()
+    fair_share = (all_rows or 0) / group_sizes.sparkSession.sparkContext.defaultParallelism
+    return (largest or 0) <= min(max(fair_share, _ALWAYS_SMALL_ROWS), _MOST_ROWS_PER_TASK)
+
+
+def _number_by_group(
+    rows: DataFrame, order_by: Sequence[Column | str], group_sizes: DataFrame
+) -> DataFrame:
+    """A row's place in its group, plus the sizes of the groups before."""
+    lead = order_by[0]
+    earlier = F.sum("size").over(Window.orderBy(lead)) - F.col("size")
+    starts = group_sizes.select(F.col(lead).alias("_group"), earlier.alias("_start"))
+    place = F.row_number().over(Window.partitionBy(lead).orderBy(*order_by)) - 1
+    return (
+        rows.withColumn("_place", place)
+        .join(F.broadcast(starts), F.col(lead).eqNullSafe(F.col("_group")))
+        .withColumn("_rows_before", F.col("_start") + F.col("_place"))
+    )
+
+
+def _number_by_slice(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """A row's place in its slice of a distributed sort, plus the sizes of the slices before.
+
+    The slices are even whatever the skew. They are stored, which pins their bounds against retries.
     """
     # As the last sort key, the input partition lets even identical rows span several slices.
     ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order_by, "_origin")
@@ -29,7 +76,7 @@ def number_rows(
 
     # One row per sorted partition, so the window and the broadcast below are always small.
     slices = placed.groupBy("_slice").agg(F.count("*").alias("size"), F.min("_place").alias("low"))
-    rows_before = F.sum("size").over(Window.orderBy("_slice")) - F.col("size")
-    shifts = slices.select("_slice", (rows_before + first - F.col("low")).alias("_shift"))
-    number = (F.col("_place") + F.col("_shift")).alias(name)
-    return placed.join(F.broadcast(shifts), "_slice").select(number, *rows.columns)
+    earlier = F.sum("size").over(Window.orderBy("_slice")) - F.col("size")
+    shifts = slices.select("_slice", (earlier - F.col("low")).alias("_shift"))
+    shifted = placed.join(F.broadcast(shifts), "_slice")
+    return shifted.withColumn("_rows_before", F.col("_place") + F.col("_shift"))

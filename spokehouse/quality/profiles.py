@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
+from spokehouse.operators.frames import stack
 from spokehouse.silver.refine import refine
 from spokehouse.sources.datasets import SALES
 
@@ -19,10 +20,10 @@ def feed_shapes(sales: DataFrame) -> DataFrame:
 def profile(rows: DataFrame) -> DataFrame:
     """One row per column of any table: non-null count, mean, sample deviation and extremes.
 
-    Unlike ``describe``, it covers dates and keeps the statistics numeric. It takes one scan.
+    Unlike ``describe``, it covers dates and keeps the statistics numeric. Each column is read
+    once, by an aggregation of its own, as text extremes would slow down one shared by all.
     """
-    statistics = F.array(*map(_column_statistics, rows.schema))
-    return rows.agg(statistics.alias("columns")).select(F.inline("columns"))
+    return stack(rows.agg(*_column_statistics(field)) for field in rows.schema)
 
 
 def sales_for_product(sales: DataFrame, product_key: int) -> DataFrame:
@@ -30,15 +31,15 @@ def sales_for_product(sales: DataFrame, product_key: int) -> DataFrame:
     return refine(sales.where(F.col("product_key") == product_key), SALES)
 
 
-def _column_statistics(field: StructField) -> Column:
+def _column_statistics(field: StructField) -> list[Column]:
     values = F.col(field.name)
     is_number = isinstance(field.dataType, NumericType)
     not_applicable = F.lit(None).cast("double")
-    return F.struct(
+    return [
         F.lit(field.name).alias("column_name"),
         F.count(values).alias("value_count"),
         (F.avg(values).cast("double") if is_number else not_applicable).alias("mean"),
         (F.stddev_samp(values) if is_number else not_applicable).alias("stddev"),
         F.min(values).cast("string").alias("min_value"),
         F.max(values).cast("string").alias("max_value"),
-    )
+    ]

@@ -98,12 +98,13 @@ def load_dataset(
         return False
 
     parts = read_bronze(spark, bronze_root, dataset.folder)
-    checked = validation.check_records(parts, dataset)
     seen = Observation()
-    accepted = validation.accepted_rows(checked.observe(seen, F.count("reason").alias("refused")), dataset)
+    checked = validation.check_records(parts, dataset)
+    counted = checked.observe(seen, F.count("reason").alias("refused"))
+    accepted = validation.accepted_rows(counted, dataset)
     written = tables.write_table(accepted.hint("rebalance"), table, mode)
 
-    refused = validation.refused_records(checked, parts)
+    refused = validation.refused_records(parts, dataset)
     is_clean = written and not seen.get["refused"]
     if not is_clean:
         _report_wrong_headers(parts, storage.join(silver_root, "_header_errors", dataset.name))
@@ -115,8 +116,7 @@ def quarantine_bronze(spark: SparkSession, bronze_root: str, path: str) -> DataF
     """Without loading anything, store the records that silver would refuse, and return them."""
 
     def refused(dataset: Dataset) -> DataFrame:
-        parts = read_bronze(spark, bronze_root, dataset.folder)
-        return validation.refused_records(validation.check_records(parts, dataset), parts)
+        return validation.refused_records(read_bronze(spark, bronze_root, dataset.folder), dataset)
 
     return tables.store(stack(run_together(spark, refused, DATASETS)), path)
 

@@ -16,18 +16,51 @@ from spokehouse.bronze.files import each_record, with_record_no
 from spokehouse.bronze.inspection import header_names
 from spokehouse.bronze.manifests import TARGET
 from spokehouse.functions.csv_text import split_fields
-from spokehouse.functions.numbers import parse_number
+from spokehouse.functions.numbers import PRICE, parse_number
 from spokehouse.silver.refine import refine
 from spokehouse.sources.datasets import Dataset
 
-
-def has_wrong_header(dataset: Dataset) -> Column:
-    """Whether a part has a header, and one that is not the dataset's."""
-    return header_names() != dataset.expected_header()
+# Values that are certainly acceptable: text without escapes, and numbers too short to overflow.
+_PLAIN_TEXT = r'[^"\\]*+'
+_PLAIN_NUMBERS = {
+    "int": "-?[0-9]{1,9}+",
+    "bigint": "-?[0-9]{1,18}+",
+    PRICE: r"-?[0-9]{1,14}+(?:\.[0-9]{1,4}+)?",
+}
 
 
 def check_records(parts: DataFrame, dataset: Dataset) -> DataFrame:
     """Every record of the parts, with its typed fields and its ``reason``, null if accepted."""
+    return _judge(_records(parts, dataset), dataset)
+
+
+def accepted_rows(checked: DataFrame, dataset: Dataset) -> DataFrame:
+    """The silver rows among checked records."""
+    return refine(checked.where(F.isnull("reason")), dataset)
+
+
+def refused_records(parts: DataFrame, dataset: Dataset) -> DataFrame:
+    """The other records, with their file, ``record_no``, ``reason``, ``bad_column`` and text.
+
+    One pattern clears the bulk of the records, so that only the doubtful ones are taken apart.
+    """
+    is_doubtful = F.col("wrong_header") | ~F.col("record").rlike(_plainly_valid(dataset))
+    judged = _judge(_records(parts, dataset).where(is_doubtful), dataset)
+    numbered = with_record_no(judged.where(F.isnotnull("reason")), parts, TARGET)
+    return numbered.select(*TARGET, "record_no", "reason", "bad_column", "record")
+
+
+def _records(parts: DataFrame, dataset: Dataset) -> DataFrame:
+    marked = parts.withColumn("wrong_header", header_names() != dataset.expected_header())
+    return each_record(marked, *TARGET, "wrong_header")
+
+
+def _plainly_valid(dataset: Dataset) -> str:
+    values = (_PLAIN_NUMBERS.get(field.sql_type, _PLAIN_TEXT) for field in dataset.fields)
+    return r"\A" + ",".join(f'"(?:{value})?+"' for value in values) + r"\z"
+
+
+def _judge(records: DataFrame, dataset: Dataset) -> DataFrame:
     texts = {
         field: F.nullif(F.get("fields", place), F.lit(""))
         for place, field in enumerate(dataset.fields)
@@ -47,23 +80,10 @@ def check_records(parts: DataFrame, dataset: Dataset) -> DataFrame:
         .when(F.size("fields") != len(dataset.fields), "field_count")
         .when(bad_column.isNotNull(), "bad_number")
     )
-    judged_parts = parts.withColumn("wrong_header", has_wrong_header(dataset))
     return (
-        each_record(judged_parts, *TARGET, "wrong_header")
-        .withColumn("fields", split_fields(F.col("record")))
+        records.withColumn("fields", split_fields(F.col("record")))
         # Behind a generator, the parsing is not repeated inside later filters on the reason.
         .select("*", F.inline(F.array(F.struct(*typed))))
         .withColumn("reason", reason)
         .withColumn("bad_column", F.when(F.col("reason") == "bad_number", bad_column))
     )
-
-
-def accepted_rows(checked: DataFrame, dataset: Dataset) -> DataFrame:
-    """The silver rows among checked records."""
-    return refine(checked.where(F.isnull("reason")), dataset)
-
-
-def refused_records(checked: DataFrame, parts: DataFrame) -> DataFrame:
-    """The other records, with their file, ``record_no``, ``reason``, ``bad_column`` and text."""
-    numbered = with_record_no(checked.where(F.isnotnull("reason")), parts, TARGET)
-    return numbered.select(*TARGET, "record_no", "reason", "bad_column", "record")
