@@ -50,18 +50,29 @@ def active_customers(sketches: DataFrame) -> DataFrame:
 def order_value_percentiles(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Per quarter, the number of orders and the estimated median, 90th and 99th percentile value.
 
-    An order belongs to the quarter of its earliest line. Each estimate is the value of a real
-    order, to the 15 significant digits that the sketch keeps.
+    An order belongs to the quarter of its earliest line. The sketch holds doubles, so each estimate
+    is traced back to an order to give its exact decimal value.
     """
     lines = keep_filled(sales, "order_number").select(
         "order_number", "order_date", "product_key", "order_quantity"
     )
     priced = keep_dated(lookup(lines, list_prices(products), ["product_key"]), "order_date")
+    first_day = F.min("order_date")
     orders = priced.groupBy("order_number").agg(
-        F.min("order_date").alias("day"), value_of("order_quantity").alias("value")
+        F.year(first_day).alias("year"),
+        F.quarter(first_day).alias("quarter"),
+        value_of("order_quantity").alias("value"),
     )
-    estimates = F.percentile_approx("value", list(_PERCENTILES.values()), _RANK_ACCURACY)
-    return orders.groupBy(F.year("day").alias("year"), F.quarter("day").alias("quarter")).agg(
-        F.count("*").alias("orders"),
-        *(estimates[place].alias(name) for place, name in enumerate(_PERCENTILES)),
+    as_double = F.col("value").cast("double")
+    quarters = orders.groupBy("year", "quarter").agg(
+        F.percentile_approx(as_double, list(_PERCENTILES.values()), _RANK_ACCURACY).alias("picks")
+    )
+    traced = (
+        F.min(F.when(as_double == F.col("picks")[place], F.col("value"))).alias(name)
+        for place, name in enumerate(_PERCENTILES)
+    )
+    return (
+        orders.join(F.broadcast(quarters), ["year", "quarter"], "left")
+        .groupBy("year", "quarter")
+        .agg(F.count("*").alias("orders"), *traced)
     )

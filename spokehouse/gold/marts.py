@@ -42,7 +42,8 @@ def net_sales_by_product_join(sales: DataFrame, returns: DataFrame) -> DataFrame
     sale = ("order_date", "product_key", "customer_key")
     # Once equal sales are counted and lie together, their pairs can be counted where they arise.
     sold = type_dates(sales, "order_date").groupBy(*sale, "order_quantity").count()
-    paired = lookup(sold.repartition(*sale), returned, ["product_key"], keys_from=sales)
+    together = sold.repartition(*sale)
+    paired = lookup(together, returned, ["product_key"], keys_from=sales, unique=False)
     net_quantity = F.col("order_quantity").cast("bigint") - F.coalesce("returned", F.lit(0))
     return paired.groupBy(*sale, net_quantity.alias("net_quantity")).agg(
         F.sum(F.col("count") * F.coalesce("return_count", F.lit(1))).alias("copies")

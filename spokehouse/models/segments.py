@@ -22,7 +22,7 @@ def customer_segments(profiles: DataFrame, segments: int = 5) -> DataFrame:
     buyers, means, deviations = profiles.agg(
         F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
     ).first()
-    if not buyers:
+    if not any(deviations):
         return profiles.withColumn("segment", F.lit(0))
 
     features = [

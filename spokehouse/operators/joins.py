@@ -1,13 +1,13 @@
 """Joins from large, skewed rows to tables that may or may not be small.
 
-Each join checks the table's size. A small table is broadcast. For a larger one the rows are
-either summed first or salted, so that no task receives all the rows of a popular key.
+Each join checks the table's size. A small table is broadcast. For a larger one the rows are either
+summed first or split into hot and cold keys, so that no task receives all the rows of one key.
 """
 
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.operators.frames import stack
@@ -15,8 +15,11 @@ from spokehouse.operators.sizing import fits_broadcast
 
 JoinKind = Literal["inner", "left"]
 
-# Keys below this share of the rows are left to Spark's adaptive skew handling.
-_HOT_SHARE = 0.01
+# A key is hot from a hundredth of the rows on. Rarer ones are left to Spark's own skew handling.
+_MOST_HOT_KEYS = 100
+_PROBE_SHARE = 0.01
+_FEWEST_PROBE_HITS = 10
+_MOST_BROADCAST_ROWS = 1_000_000
 
 
 def lookup(
@@ -25,32 +28,35 @@ def lookup(
     on: Sequence[str],
     how: JoinKind = "left",
     keys_from: DataFrame | None = None,
+    unique: bool = True,
 ) -> DataFrame:
-    """Join every row to a table that has one row, or a few, for each key.
+    """Join every row to a table, with the same result as a plain join.
 
-    Beyond broadcast size, one pass over the keys finds the hot ones (100 at most, null included).
-    Their rows are spread over all shuffle partitions and their table rows are copied to each.
+    Beyond broadcast size, a probe of the keys finds the hot ones, null included. Their rows stay
+    where they are and meet a broadcast of just those keys; only the other rows are shuffled.
 
     Args:
-        rows: The large side. Every row of it is kept in a left join.
+        rows: The large side.
         table: The side to look up.
         on: The key columns, which have the same names on both sides.
         how: Whether rows without a match stay.
-        keys_from: A frame with the same keys as ``rows`` that is cheaper to scan, such as
+        keys_from: A frame with the same keys as ``rows`` that is cheaper to probe, such as
             ``rows`` before an earlier join.
+        unique: Whether the table has one row per key, which bounds the broadcast of the hot keys.
+            If not, their rows are counted first.
     """
+    keys = list(on)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), how)
+        return rows.join(F.broadcast(table), keys, how)
 
-    key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
-    hashes = (rows if keys_from is None else keys_from).select(key_hash.alias("key_hash"))
-    is_hot = key_hash.isin(hashes.freqItems(["key_hash"], _HOT_SHARE).first()[0])
-    shards = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The input partition is a salt that also parts identical rows and is the same on a retry.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % shards).otherwise(0))
-    last_salt = F.when(is_hot, shards - 1).otherwise(0)
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+    key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
+    hot_hashes = _common_values(rows if keys_from is None else keys_from, key_hash)
+    is_hot = key_hash.isin(hot_hashes)
+    hot_table = table.where(is_hot)
+    if not hot_hashes or not (unique or hot_table.count() <= _MOST_BROADCAST_ROWS):
+        return rows.join(table, keys, how)
+    cold = rows.where(~is_hot).join(table, keys, how)
+    return cold.unionByName(rows.where(is_hot).join(F.broadcast(hot_table), keys, how))
 
 
 def lookup_for_totals(
@@ -91,3 +97,11 @@ def as_of(rows: DataFrame, events: DataFrame, on: Sequence[str], day: str, name:
     )
     latest = F.last(name, ignorenulls=True).over(so_far)
     return timeline.withColumn(name, latest).where("_is_row").drop("_is_row")
+
+
+def _common_values(rows: DataFrame, value: Column) -> list[int]:
+    """The values that look hot. They only steer how a join is run, so a miss costs time, not rows."""
+    probe = rows.select(value.alias("value")).sample(_PROBE_SHARE, seed=0)
+    counts = dict(probe.rollup("value").count().orderBy(F.desc("count")).head(_MOST_HOT_KEYS + 1))
+    enough = max(counts.pop(None, 0) / _MOST_HOT_KEYS, _FEWEST_PROBE_HITS)
+    return [found for found, count in counts.items() if count >= enough]

@@ -10,9 +10,8 @@ back. Only pairs that do meet are then looked up in the held-back baskets, so co
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.frames import top_k_within
+from spokehouse.operators.frames import stack, top_k_within
 from spokehouse.operators.joins import lookup
-from spokehouse.operators.sizing import fits_broadcast
 from spokehouse.sources.tables import materialize
 
 
@@ -32,10 +31,10 @@ def frequent_pairs(members: DataFrame, min_baskets: int, large_size: int = 32) -
     held = held.select("basket", "item")
 
     offered = lookup(members, large, ["basket"]).join(held, ["basket", "item"], "left_anti")
-    met = _meetings(offered, large_size)
-    if not fits_broadcast(in_large):
-        met = materialize(met, "pairs")
-    return _add_held_back(met, held, in_large).where(F.col("shared") >= min_baskets)
+    met = materialize(_meetings(offered, large_size), "pairs")
+    counts = stack([met, _with_held_back(met, held, in_large)])
+    frequent = counts.where(F.col("shared") >= min_baskets)
+    return frequent.groupBy("item_a", "item_b").agg(F.max("shared").alias("shared"))
 
 
 def _meetings(members: DataFrame, block_size: int) -> DataFrame:
@@ -49,24 +48,21 @@ def _meetings(members: DataFrame, block_size: int) -> DataFrame:
         firsts.join(seconds.hint("merge"), ["basket", "block"])
         .where(F.col("item_a") < F.col("item_b"))
         .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("met"))
+        .agg(F.count("*").alias("shared"))
     )
 
 
-def _add_held_back(met: DataFrame, held: DataFrame, in_large: DataFrame) -> DataFrame:
-    """For each basket that either item of a pair held back, see if the other is in it too."""
+def _with_held_back(met: DataFrame, held: DataFrame, in_large: DataFrame) -> DataFrame:
+    """The full counts of the pairs whose items are both in large baskets.
+
+    Each basket that either item held back adds one if the other item is in it too.
+    """
     lists = held.groupBy("item").agg(F.collect_list("basket").alias("baskets"))
-    pairs = lookup(met, lists.toDF("item_a", "held_a"), ["item_a"])
-    pairs = lookup(pairs, lists.toDF("item_b", "held_b"), ["item_b"], keys_from=met)
-    # An item that holds nothing back is in no large basket, which makes the union null.
-    probes = pairs.withColumn("basket", F.explode_outer(F.array_union("held_a", "held_b")))
+    pairs = lookup(met, lists.toDF("item_a", "held_a"), ["item_a"], "inner")
+    pairs = lookup(pairs, lists.toDF("item_b", "held_b"), ["item_b"], "inner", keys_from=met)
     is_held_by_a = F.array_contains("held_a", F.col("basket"))
-    other_item = F.when(is_held_by_a, F.col("item_b")).when(~is_held_by_a, F.col("item_a"))
-    found = lookup(
-        probes.select("item_a", "item_b", "met", "basket", other_item.alias("item")),
-        in_large.select("basket", "item", F.lit(True).alias("is_member")),
-        ["basket", "item"],
-    )
-    return found.groupBy("item_a", "item_b").agg(
-        (F.max("met") + F.count("is_member")).alias("shared")
+    questions = pairs.withColumn("basket", F.explode(F.array_union("held_a", "held_b"))).withColumn(
+        "item", F.when(is_held_by_a, F.col("item_b")).otherwise(F.col("item_a"))
     )
+    found = lookup(questions, in_large.select("basket", "item"), ["basket", "item"], "inner")
+    return found.groupBy("item_a", "item_b").agg((F.max("shared") + F.count("*")).alias("shared"))

@@ -33,9 +33,12 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str) ->
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a CSV folder, or all folders that match a pattern such as ``Sales *``, as one table.
 
-    Without a schema, the types are inferred in an extra pass. A file whose header differs, or a
-    record that does not fit, fails the read instead of putting values into the wrong columns.
-    Feeds that may hold such records belong in ``spokehouse.silver.build``, which sets them aside.
+    A file whose header differs, or a record that does not fit, fails the read instead of putting
+    values into the wrong columns. Feeds that may hold such records belong in
+    ``spokehouse.silver.build``, which sets them aside. Without a schema, the types are inferred in
+    an extra pass that takes each file whole, so very large files need a declared one.
     """
     reader = spark.read.options(**_FORMAT, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(path, schema, inferSchema=schema is None)
+    # Inference by lines would take a header that is quoted or cased differently for a record.
+    schema = schema or reader.csv(path, inferSchema=True, multiLine=True).schema
+    return reader.csv(path, schema, multiLine=False)

@@ -11,9 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from spokehouse.sources import datasets, storage
 from spokehouse.sources.datasets import Dataset
 
-_LOAD_COLUMNS = {
-    datasets.SALES: ["feed_folder string", "load_date date"],
-    datasets.RETURNS: ["load_date date"],
+
+def _source_columns(dataset: Dataset) -> str:
+    return ", ".join(f"{field.name} {field.delivered_type}" for field in dataset.fields)
+
+
+FEED_SCHEMAS = {
+    "order_lines": f"{_source_columns(datasets.SALES)}, feed_folder string, load_date date",
+    "product_returns": f"{_source_columns(datasets.RETURNS)}, load_date date",
+    "products": _source_columns(datasets.PRODUCTS),
+    "product_subcategories": _source_columns(datasets.SUBCATEGORIES),
+    "product_categories": _source_columns(datasets.CATEGORIES),
+    "customer_accounts": _source_columns(datasets.CUSTOMERS),
+    "territories": _source_columns(datasets.TERRITORIES),
+    "calendar_days": _source_columns(datasets.CALENDAR),
+    "product_updates": f"update_id bigint, {_source_columns(datasets.PRODUCTS)}, load_date date",
+    "customer_updates": f"update_id bigint, {_source_columns(datasets.CUSTOMERS)}, load_date date",
+    "feed_manifest": "entry_no bigint, p_rel_url string, p_sink_folder string, p_file_name string",
+    "source_files": "rel_url string, body string",
 }
 
 
@@ -26,7 +41,7 @@ class Feeds:
 
     def of(self, dataset: Dataset) -> DataFrame:
         """The feed of one of the eight datasets."""
-        return self._read(dataset.feed, feed_schema(dataset))
+        return self._read(dataset.feed)
 
     @property
     def sales(self) -> DataFrame:
@@ -71,39 +86,23 @@ class Feeds:
     @property
     def product_updates(self) -> DataFrame:
         """Whole new versions of products, from later dated files."""
-        return self._read("product_updates", update_schema(datasets.PRODUCTS))
+        return self._read("product_updates")
 
     @property
     def customer_updates(self) -> DataFrame:
         """Whole new versions of customers, from later dated files."""
-        return self._read("customer_updates", update_schema(datasets.CUSTOMERS))
+        return self._read("customer_updates")
 
     @property
     def manifest(self) -> DataFrame:
         """The copy orders of the control file, numbered by their place in it."""
-        return self._read(
-            "feed_manifest",
-            "entry_no bigint, p_rel_url string, p_sink_folder string, p_file_name string",
-        )
+        return self._read("feed_manifest")
 
     @property
     def archive(self) -> DataFrame:
         """The CSV files of the source host, one whole file per row."""
-        return self._read("source_files", "rel_url string, body string")
-
-    def _read(self, feed: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(storage.join(self.root, f"{feed}.parquet"))
-
-
-def feed_schema(dataset: Dataset) -> str:
-    """The schema of a dataset's feed."""
-    return ", ".join([*_source_columns(dataset), *_LOAD_COLUMNS.get(dataset, [])])
-
-
-def update_schema(dataset: Dataset) -> str:
-    """The schema of the later deliveries of a master file."""
-    return ", ".join(["update_id bigint", *_source_columns(dataset), "load_date date"])
-
+        return self._read("source_files")
 
-def _source_columns(dataset: Dataset) -> list[str]:
-    return [f"{field.name} {field.delivered_type}" for field in dataset.fields]
+    def _read(self, feed: str) -> DataFrame:
+        path = storage.join(self.root, f"{feed}.parquet")
+        return self.spark.read.schema(FEED_SCHEMAS[feed]).parquet(path)

@@ -5,6 +5,7 @@ only move bytes; all parsing happens in Spark. The module is shipped with the ta
 need PyArrow but not this package, and it must import nothing else from the package.
 """
 
+import errno
 import io
 import itertools
 import sys
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
 from urllib import request
 from urllib.error import HTTPError
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs, parquet
@@ -27,6 +28,7 @@ Batches = Iterator[pa.RecordBatch]
 PART_SEPARATOR = "~"
 
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+_ENDING_THAT_SPARK_SKIPS = "._COPYING_"
 _TIMEOUT_SECONDS = 120
 
 
@@ -44,13 +46,13 @@ def open_source(base_url: str, rel_url: str, offset: int = 0) -> Source:
     Raises:
         FileNotFoundError: If there is no such file, or the address does not lie under the base.
     """
-    if "\0" in rel_url or {"", ".", ".."} & set(rel_url.split("/")):
+    if "\0" in rel_url or {"", ".", ".."} & set(unquote(rel_url).split("/")):
         raise FileNotFoundError(rel_url)
     if base_url.startswith(("http://", "https://")):
         return _open_http(f"{base_url.rstrip('/')}/{quote(rel_url, safe='/%?=&')}", offset)
     file_system, root = _file_system(base_url)
     path = f"{root}/{rel_url}"
-    if not file_system.get_file_info(path).is_file:
+    if not _is_file(file_system, path):
         raise FileNotFoundError(rel_url)
     file = file_system.open_input_file(path)
     file.seek(offset)
@@ -160,8 +162,18 @@ def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return file_system, root.rstrip("/")
 
 
+def _is_file(file_system: fs.FileSystem, path: str) -> bool:
+    try:
+        return file_system.get_file_info(path).is_file
+    except OSError as error:
+        if error.errno == errno.ENAMETOOLONG:
+            return False
+        raise
+
+
 def _part_path(path: str, part_no: int) -> str:
-    return f"{path}{PART_SEPARATOR}{part_no}" if part_no else path
+    is_numbered = part_no > 0 or path.endswith(_ENDING_THAT_SPARK_SKIPS)
+    return f"{path}{PART_SEPARATOR}{part_no}" if is_numbered else path
 
 
 def _put(file_system: fs.FileSystem, path: str, content: bytes | pa.Buffer) -> None:
@@ -177,6 +189,6 @@ def _put(file_system: fs.FileSystem, path: str, content: bytes | pa.Buffer) -> N
 def _blank_parts_after(file_system: fs.FileSystem, path: str, last_part: int) -> None:
     """When a file is replaced by a shorter one, replace its surplus parts by empty ones."""
     for part_no in itertools.count(last_part + 1):
-        if not file_system.get_file_info(_part_path(path, part_no)).is_file:
+        if not _is_file(file_system, _part_path(path, part_no)):
             return
         _put(file_system, _part_path(path, part_no), b"")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spokehouse.sources import storage
+from spokehouse.sources.feeds import FEED_SCHEMAS
 
 
 @dataclass(frozen=True)
@@ -21,10 +22,10 @@ class Pace:
     files_per_batch: int = 1000
     interval: str | None = None
 
-    def read(self, spark: SparkSession, folder: str, schema: str) -> DataFrame:
-        """The Parquet files of a folder as a stream."""
-        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(folder)
+    def read(self, spark: SparkSession, folder: str, feed: str) -> DataFrame:
+        """A folder of Parquet files as a stream, with the declared schema of the named feed."""
+        reader = spark.readStream.schema(FEED_SCHEMAS[feed])
+        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(folder)
 
     def start(self, writer: DataStreamWriter, table_root: str) -> StreamingQuery:
         """Start the query that maintains the table, or resume it from its checkpoint."""

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.operators.frames import keep_dated, keep_filled, stack
 from spokehouse.sources.datasets import SALES
-from spokehouse.sources.feeds import feed_schema
 from spokehouse.sources.upsert_table import UpsertTable
 from spokehouse.streaming.arrivals import CATCH_UP, Pace
 
@@ -20,7 +19,7 @@ def start_customer_activity(
     values. An order spread over batches thus counts once, and no entry grows, however much one
     customer buys. Only the customers that a batch changed are merged into the table.
     """
-    arriving = pace.read(spark, sales_folder, feed_schema(SALES))
+    arriving = pace.read(spark, sales_folder, SALES.feed)
     lines = keep_dated(keep_filled(arriving, "customer_key"), "order_date")
     orders = keep_filled(lines, "order_number").select("customer_key", "order_number").distinct()
     activity = (

@@ -7,7 +7,6 @@ from spokehouse.dashboard import measures
 from spokehouse.gold.star import transactions
 from spokehouse.operators.frames import stack, type_dates
 from spokehouse.sources.datasets import RETURNS, SALES
-from spokehouse.sources.feeds import feed_schema
 from spokehouse.sources.snapshots import SnapshotTable
 from spokehouse.streaming.arrivals import CATCH_UP, Pace
 
@@ -39,8 +38,8 @@ def start_live_kpis(
         figures.commit(stack(parts).groupBy(_DAY, "country").agg(*sums), batch_id)
 
     arriving = transactions(
-        pace.read(spark, sales_folder, feed_schema(SALES)),
-        pace.read(spark, returns_folder, feed_schema(RETURNS)),
+        pace.read(spark, sales_folder, SALES.feed),
+        pace.read(spark, returns_folder, RETURNS.feed),
     )
     return pace.start(arriving.writeStream.foreachBatch(add_batch), table_root)
 

@@ -4,8 +4,6 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.gold.upserts import ProductDimension
-from spokehouse.sources.datasets import PRODUCTS
-from spokehouse.sources.feeds import update_schema
 from spokehouse.streaming.arrivals import CATCH_UP, Pace
 
 
@@ -13,6 +11,6 @@ def start_products_upsert(
     spark: SparkSession, updates_folder: str, dimension: ProductDimension, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Merge each batch of product versions into the dimension. A replayed batch changes nothing."""
-    updates = pace.read(spark, updates_folder, update_schema(PRODUCTS))
+    updates = pace.read(spark, updates_folder, "product_updates")
     writer = updates.writeStream.foreachBatch(lambda batch, _: dimension.merge(batch))
     return pace.start(writer, dimension.root)

@@ -5,7 +5,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.silver.refine import refine
 from spokehouse.sources.datasets import SALES
-from spokehouse.sources.feeds import feed_schema
 from spokehouse.streaming.arrivals import CATCH_UP, Pace
 
 
@@ -17,6 +16,6 @@ def start_sales_to_silver(
     The file sink logs the files of each finished batch, and Spark reads the table through that
     log, so what a failed batch left behind is never seen.
     """
-    lines = pace.read(spark, sales_folder, feed_schema(SALES))
+    lines = pace.read(spark, sales_folder, SALES.feed)
     typed = refine(lines, SALES, "feed_folder", "load_date")
     return pace.start(typed.writeStream.format("parquet").option("path", table_path), table_path)
