@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.dashboard.measures import list_prices
-from spokehouse.functions.dates import month_number, month_start
+from spokehouse.functions.dates import month_start, period_number
 from spokehouse.functions.numbers import MONEY, money_total, ratio, value_of
 from spokehouse.functions.text import income_band
+from spokehouse.gold.measures import list_prices
 from spokehouse.operators.frames import keep_dated, keep_filled
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.quantiles import exact_percentiles
@@ -68,7 +68,7 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
     """For each month's first-time buyers, how many of them bought in each later month."""
     active = customer_lines(sales).select("customer_key", month_start("order_date").alias("month"))
     first_month = F.min("month").over(Window.partitionBy("customer_key"))
-    months_since = month_number("month") - month_number("cohort_month")
+    months_since = period_number("month", "month") - period_number("cohort_month", "month")
     cells = (
         active.distinct()
         .withColumn("cohort_month", first_month)
@@ -90,9 +90,8 @@ def revenue_by_demographics(
     sales: DataFrame, customers: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Accounts, buyers and revenue for every value of six customer attributes, in one pass."""
-    lines = keep_filled(sales, "customer_key").select("customer_key", "product_key", "order_quantity")
     spending = (
-        lookup(lines, list_prices(products), ["product_key"])
+        lookup(keep_filled(sales, "customer_key"), list_prices(products), ["product_key"])
         .groupBy("customer_key")
         .agg(value_of("order_quantity").alias("spent"))
     )

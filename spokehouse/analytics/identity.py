@@ -38,7 +38,8 @@ def _account_links(customers: DataFrame) -> DataFrame:
         F.when(F.col("email_address").contains("@"), F.concat(F.lit("email "), email)),
         F.when(is_person, F.concat(F.lit("person "), person)),
     )
-    traits = type_dates(customers, "birth_date").select("customer_key", F.explode(both).alias("trait"))
+    accounts = type_dates(customers, "birth_date")
+    traits = accounts.select("customer_key", F.explode(both).alias("trait"))
     traits = materialize(traits.where(F.isnotnull("trait")), "traits")
     shared = (
         traits.groupBy("trait")

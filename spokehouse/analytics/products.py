@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.dashboard.measures import with_country
 from spokehouse.functions.numbers import MONEY, ratio, total, value_of
+from spokehouse.gold.measures import with_country
 from spokehouse.gold.star import PURCHASE
 from spokehouse.operators.frames import keep_dated, keep_filled, top_k_within
 from spokehouse.operators.joins import as_of, lookup, lookup_for_totals
@@ -39,7 +39,9 @@ def realized_margin(fact: DataFrame, hierarchy: DataFrame) -> DataFrame:
     amounts = ("product_cost", "product_price")
     costed = keep_filled(hierarchy, *amounts).select("product_key", *_NAMES, *amounts)
     moved = keep_dated(keep_filled(fact, "net_quantity"), "transaction_date").select(
-        F.year("transaction_date").alias("year"), "product_key", F.col("net_quantity").alias("units")
+        F.year("transaction_date").alias("year"),
+        "product_key",
+        F.col("net_quantity").alias("units"),
     )
     return (
         lookup_for_totals(moved, costed, ["product_key"], ["units"], "inner")

@@ -5,7 +5,8 @@ WITH members AS (
 )
 SELECT a.product_key AS product_a, b.product_key AS product_b, count(*) AS baskets_both,
        a.baskets AS baskets_a, b.baskets AS baskets_b,
-       count(*) * (SELECT count(DISTINCT order_number) FROM members) / (a.baskets * b.baskets) AS lift
+       count(*) * (SELECT count(DISTINCT order_number) FROM members) / (a.baskets * b.baskets)
+           AS lift
 FROM members AS a JOIN members AS b USING (order_number)
 WHERE a.product_key < b.product_key
 GROUP BY a.product_key, b.product_key, a.baskets, b.baskets

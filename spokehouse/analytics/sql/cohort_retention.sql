@@ -10,7 +10,8 @@ members AS (
     FROM lines
     GROUP BY customer_key
 )
-SELECT cohort_month, date_diff('month', cohort_month, month_start)::INT AS months_since, cohort_size,
+SELECT cohort_month, date_diff('month', cohort_month, month_start)::INT AS months_since,
+       cohort_size,
        count(DISTINCT customer_key) AS active_customers, active_customers / cohort_size AS retention
 FROM lines JOIN members USING (customer_key)
 GROUP BY cohort_month, months_since, cohort_size

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.dashboard import measures
-from spokehouse.dashboard.measures import REACH, REVENUES, UNITS
 from spokehouse.functions.numbers import money_total, ratio
+from spokehouse.gold import measures
+from spokehouse.gold.measures import REACH, REVENUES, UNITS
 from spokehouse.operators.frames import stack, type_dates
 
 _TERRITORY = "sales_territory_key"
@@ -52,9 +52,8 @@ def rolling_territory_revenue(
     earned = measures.dated_revenue(sales, products, ["territory_key"]).withColumnsRenamed(
         {"territory_key": _TERRITORY, "order_date": "calendar_date"}
     )
-    trailing = (
-        Window.partitionBy(_TERRITORY).orderBy(F.unix_date("calendar_date")).rangeBetween(1 - days, 0)
-    )
+    by_day = Window.partitionBy(_TERRITORY).orderBy(F.unix_date("calendar_date"))
+    trailing = by_day.rangeBetween(1 - days, 0)
     return (
         stack([chart, earned])
         .groupBy(_TERRITORY, "calendar_date")

@@ -2,7 +2,7 @@
 
 A target lies at ``<bronze root>/<folder>/<file name>``, with a header and every value quoted. A
 large one continues in ``<file name>~1``, ``~2`` and so on, each with the header again. No file is
-therefore larger than one part (see ``spokehouse.sources.hosts``), and a task can check a file's
+therefore larger than one part (see ``spokehouse.bronze.hosts``), and a task can check a file's
 records against its header without a shuffle.
 """
 
@@ -27,8 +27,10 @@ _RECEIPT_SCHEMA = (
 
 def write_bronze(parts: DataFrame, bronze_root: str) -> int:
     """Write the parts of safely named targets, with a receipt for each; return the run's number."""
-    runs = storage.find(parts.sparkSession, storage.join(bronze_root, _RECEIPTS, "*"))
-    run_no = max(map(int, runs), default=0) + 1
+    spark, receipts = parts.sparkSession, storage.join(bronze_root, _RECEIPTS)
+    run_no = max(map(int, storage.find(spark, storage.join(receipts, "[0-9]*"))), default=0) + 1
+    # The folder claims the number, even if the run turns out to have nothing to copy.
+    storage.make_folder(spark, storage.join(receipts, str(run_no)))
     # An empty source lands as one blank line, so Spark, which skips files without bytes, lists it.
     content = quoted_text(F.array_compact(F.concat(F.array("header"), "records")))
     files = parts.select(
@@ -79,8 +81,8 @@ def read_bronze(spark: SparkSession, bronze_root: str, folder: str = "[!_]*") ->
 def each_record(parts: DataFrame, *kept: str) -> DataFrame:
     """One row per ``record``, with its ``part_no``, its ``place`` in the part and ``kept``."""
     # For a plain explode, Spark adds a filter on the array's size that splits every file twice.
-    exploded = parts.select(*kept, "part_no", F.posexplode_outer("records").alias("place", "record"))
-    return exploded.where(F.isnotnull("record"))
+    records = F.posexplode_outer("records").alias("place", "record")
+    return parts.select(*kept, "part_no", records).where(F.isnotnull("record"))
 
 
 def with_record_no(records: DataFrame, parts: DataFrame, file: Sequence[str]) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.bronze import inspection, landing, manifests, provenance
+from spokehouse.bronze.hosts import ArchiveHost
 from spokehouse.sources import storage
 from spokehouse.sources.delimited import read_delimited, write_delimited
 from spokehouse.sources.feeds import Feeds
-from spokehouse.sources.hosts import ArchiveHost
 from spokehouse.sources.lake import Lake
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.bronze import files, manifests
+from spokehouse.bronze.hosts import Host, RemoteHost
 from spokehouse.bronze.manifests import TARGET
 from spokehouse.functions.csv_text import split_fields
-from spokehouse.sources.hosts import Host, RemoteHost
 from spokehouse.sources.manifest import read_manifest
 from spokehouse.sources.tables import materialize
 
@@ -24,11 +24,17 @@ class Landing:
 
     def outcomes(self) -> DataFrame:
         """One row per manifest entry: its target, its ``status``, and the ``records`` landed."""
-        finished = files.finished_targets(self.manifest.sparkSession, self.bronze_root)
         winners = manifests.winning_entries(self.manifest, self.served)
-        landed = winners.join(finished, [*TARGET, "rel_url"])
+        landed = winners.join(self._finished(), [*TARGET, "rel_url"])
         return manifests.entry_outcomes(self.manifest, self.served, landed)
 
+    def copied(self) -> DataFrame:
+        """The targets that this run had to copy."""
+        return self._finished().where(F.col("run_no") == self.run_no)
+
+    def _finished(self) -> DataFrame:
+        return files.finished_targets(self.manifest.sparkSession, self.bronze_root)
+
 
 def ingest(spark: SparkSession, manifest_path: str, base_url: str, bronze_root: str) -> Landing:
     """Land what a JSON manifest lists, from the files under a base address."""

@@ -1,6 +1,6 @@
 -- uses: bronze/landed_files, bronze/expected_headers
 SELECT p_sink_folder, p_file_name,
-       CASE WHEN list_sort(header) = list_sort(expected) THEN 'reordered' ELSE 'changed' END AS drift,
+       if(list_sort(header) = list_sort(expected), 'reordered', 'changed') AS drift,
        coalesce(array_to_string(list_sort(
            [name FOR name IN expected IF NOT list_contains(header, name)]), ','), '')
            AS missing_columns,

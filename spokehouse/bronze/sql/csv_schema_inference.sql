@@ -8,7 +8,8 @@ WITH cells AS (
 counts AS (
     SELECT p_sink_folder, column_name,
            count(*) FILTER (cell <> '') AS value_count,
-           count(try_cast(cell AS BIGINT)) FILTER (regexp_full_match(cell, '-?\d+')) AS integer_values,
+           count(try_cast(cell AS BIGINT)) FILTER (regexp_full_match(cell, '-?\d+'))
+               AS integer_values,
            count(*) FILTER (regexp_full_match(cell, '-?\d+\.\d+')) AS decimal_values,
            count(try_strptime(cell, '%m/%d/%Y'))
                FILTER (regexp_full_match(cell, '\d\d?/\d\d?/\d{4}') AND cell NOT LIKE '%/0000')

@@ -14,6 +14,7 @@ from spokehouse.dashboard.extract import refresh_extract
 from spokehouse.gold.build import build_gold
 from spokehouse.gold.views import DEFAULT_NAMESPACE
 from spokehouse.plans.medallion import run_load
+from spokehouse.quality.footprint import storage_footprint
 from spokehouse.session import build_session
 from spokehouse.silver.build import build_silver, silver_summary
 from spokehouse.sources import tables
@@ -21,14 +22,14 @@ from spokehouse.sources.lake import Lake
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_JOB_PACKAGES = ("bronze", "silver", "gold", "reports", "dashboard", "quality", "analytics", "models")
+_JOB_PACKAGES = "bronze silver gold reports dashboard quality analytics models".split()
 _OPTIONS = {
     "--manifest": {"required": True, "help": "JSON manifest, or a folder of its pages"},
     "--base-url": {"required": True, "help": "address under which the source files are served"},
     "--bronze": {"required": True, "help": "root of the bronze layer"},
     "--silver": {"required": True, "help": "root of the silver layer"},
     "--gold": {"required": True, "help": "root of the gold layer"},
-    "--feeds": {"required": True, "help": "folder of Parquet feeds"},
+    "--feeds": {"required": True, "help": "folder of Parquet feeds, or a silver root"},
     "--namespace": {"default": DEFAULT_NAMESPACE, "help": "catalog namespace of the gold layer"},
     "--mode": {
         "choices": get_args(tables.WriteMode),
@@ -93,8 +94,14 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return refresh_extract(spark, args.silver, args.gold)
 
 
+def _footprint(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the files and bytes of every folder of the three layers."""
+    lake = Lake(args.bronze, args.silver, args.gold)
+    return storage_footprint(spark, lake).orderBy("layer", "folder")
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run a named job over a folder of Parquet feeds."""
+    """Run a named job over a folder of Parquet feeds or over the silver layer."""
     return available_jobs()[args.job](spark, args.feeds)
 
 
@@ -114,6 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     add("gold", _gold, "--silver --gold --namespace --mode")
     add("load", _load, "--manifest --base-url --bronze --silver --gold --namespace --mode")
     add("refresh", _refresh, "--silver --gold")
+    add("footprint", _footprint, "--bronze --silver --gold")
     add("run", _run, "--feeds").add_argument("job", choices=available_jobs(), metavar="job")
     commands.add_parser("jobs", help="List the named jobs.")
     return parser

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.dashboard.measures import list_prices, with_country
 from spokehouse.functions.numbers import value_of
+from spokehouse.gold.measures import list_prices, with_country
 from spokehouse.operators.frames import keep_dated, keep_filled
 from spokehouse.operators.joins import lookup
 

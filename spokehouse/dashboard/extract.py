@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.dashboard import measures
 from spokehouse.functions.dates import month_start
+from spokehouse.gold import measures
 from spokehouse.gold.build import read_gold
 from spokehouse.operators.frames import stack
 from spokehouse.operators.joins import lookup
@@ -28,7 +28,9 @@ def monthly_extract(
         .groupBy("product_key")
         .agg(*(F.max(name).alias(name) for name in ("product_price", "category_name")))
     )
-    countries = territories_dim.groupBy("sales_territory_key").agg(F.max("country").alias("country"))
+    countries = territories_dim.groupBy("sales_territory_key").agg(
+        F.max("country").alias("country")
+    )
     priced = lookup(fact, product_facts, ["product_key"])
     return (
         measures.with_country(priced, countries, "sales_territory_key")

@@ -24,6 +24,11 @@ def customer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.customer_churn(Feeds(spark, data_dir).sales)
 
 
+def quarterly_customer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the share of each quarter's buyers who buy nothing in the next."""
+    return kpis.customer_churn(Feeds(spark, data_dir).sales, "quarter")
+
+
 def product_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give units and revenue at every level of the product hierarchy."""
     feeds = Feeds(spark, data_dir)
@@ -66,7 +71,7 @@ def ytd_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_customers(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Store a buyer sketch per country and quarter, and estimate buyers at every grain from them."""
+    """Store a buyer sketch per country and quarter, and estimate buyers at every grain."""
     feeds = Feeds(spark, data_dir)
     sketches = estimates.buyer_sketches(feeds.sales, feeds.territories)
     path = storage.join(Lake.under(spark, root).gold, "buyer_sketches")

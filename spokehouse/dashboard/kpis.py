@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.dashboard import measures
-from spokehouse.dashboard.measures import REACH, REVENUES, UNITS
+from spokehouse.functions.dates import Period, period_columns, period_number
 from spokehouse.functions.numbers import MONEY, ratio
+from spokehouse.gold import measures
+from spokehouse.gold.measures import QUANTITIES, REACH, REVENUES, UNITS
 from spokehouse.operators.frames import keep_dated, keep_filled, stack
 from spokehouse.reports.rankings import subcategory_totals
 
@@ -26,20 +27,24 @@ def kpi_summary(fact: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def customer_churn(sales: DataFrame) -> DataFrame:
-    """Per year but the latest, the share of its buyers who buy nothing in the very next year."""
+def customer_churn(sales: DataFrame, period: Period = "year") -> DataFrame:
+    """Per period but the latest, the share of its buyers who buy nothing in the very next one.
+
+    Periods are named by ``year`` and, for shorter ones, by their ``quarter`` or ``month``.
+    """
     lines = keep_dated(keep_filled(sales, "customer_key"), "order_date")
-    active = lines.select("customer_key", F.year("order_date").alias("year")).distinct()
-    next_active = F.lead("year").over(Window.partitionBy("customer_key").orderBy("year"))
-    years = (
-        active.withColumn("is_gone", ~next_active.eqNullSafe(F.col("year") + 1))
-        .groupBy("year")
-        .agg(F.count("*").alias("buyers"), F.count_if("is_gone").alias("churned"))
-    )
+    step = F.col("step")
+    active = lines.select("customer_key", period_number("order_date", period).alias("step"))
+    next_active = F.lead(step).over(Window.partitionBy("customer_key").orderBy(step))
     return (
-        years.withColumn("latest_year", F.max("year").over(Window.partitionBy()))
-        .where(F.col("year") < F.col("latest_year"))
-        .select("year", "buyers", "churned", ratio("churned", "buyers").alias("churn_rate"))
+        active.distinct()
+        .withColumn("is_gone", ~next_active.eqNullSafe(step + 1))
+        .groupBy(step)
+        .agg(F.count("*").alias("buyers"), F.count_if("is_gone").alias("churned"))
+        .withColumn("latest", F.max(step).over(Window.partitionBy()))
+        .where(step < F.col("latest"))
+        .select(*period_columns(step, period), "buyers", "churned")
+        .withColumn("churn_rate", ratio("churned", "buyers"))
     )
 
 
@@ -49,9 +54,7 @@ def product_drilldown(fact: DataFrame, hierarchy: DataFrame) -> DataFrame:
     Columns below a row's ``drill_level`` are null, and the level tells that from a null name.
     Only products with a place in the hierarchy count, so every level adds up to the same totals.
     """
-    per_product = fact.groupBy("product_key").agg(
-        *(F.sum(name).alias(name) for name in ("quantity", "return_quantity", "net_quantity"))
-    )
+    per_product = fact.groupBy("product_key").agg(*(F.sum(name).alias(name) for name in QUANTITIES))
     level = F.lit(_DRILL_LEVELS)[F.bit_count(F.grouping_id())].alias("drill_level")
     return (
         per_product.join(hierarchy, "product_key")

@@ -7,6 +7,7 @@ WITH active AS (
 SELECT active.year, count(*) AS buyers, count(*) - count(later.year) AS churned,
        churned / buyers AS churn_rate
 FROM active
-LEFT JOIN active AS later ON later.customer_key = active.customer_key AND later.year = active.year + 1
+LEFT JOIN active AS later ON later.customer_key = active.customer_key
+                         AND later.year = active.year + 1
 WHERE active.year < (SELECT max(year) FROM active)
 GROUP BY active.year

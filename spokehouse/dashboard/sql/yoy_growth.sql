@@ -13,4 +13,5 @@ SELECT this.*, earlier.revenue AS previous_revenue,
        (this.revenue - earlier.revenue)::DOUBLE / nullif(earlier.revenue, 0) AS growth
 FROM periods AS this
 LEFT JOIN periods AS earlier
-    ON (earlier.grain, earlier.period_no, earlier.year + 1) = (this.grain, this.period_no, this.year)
+    ON earlier.grain = this.grain AND earlier.period_no = this.period_no
+   AND earlier.year + 1 = this.year

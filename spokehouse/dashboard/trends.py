@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.dashboard import measures
+from spokehouse.functions.dates import period_columns, period_number
 from spokehouse.functions.numbers import ratio
+from spokehouse.gold import measures
 from spokehouse.operators.frames import keep_dated
 
 _GROWTH_COLUMNS = ("revenue", "previous_revenue", "growth")
@@ -33,7 +34,9 @@ def yoy_growth(sales: DataFrame, products: DataFrame) -> DataFrame:
         *(F.lit("month"), F.month("order_date")),
     )
     amounts = measures.dated_revenue(sales, products).select(
-        F.explode(periods).alias("grain", "period_no"), F.year("order_date").alias("year"), "revenue"
+        F.explode(periods).alias("grain", "period_no"),
+        F.year("order_date").alias("year"),
+        "revenue",
     )
     compared = _against_previous(amounts, "year", ["grain", "period_no"])
     return compared.select("grain", "year", "period_no", *_GROWTH_COLUMNS)
@@ -41,13 +44,10 @@ def yoy_growth(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def qoq_growth(sales: DataFrame, products: DataFrame) -> DataFrame:
     """The revenue of every quarter against the calendar quarter directly before it."""
-    quarter_no = F.year("order_date") * 4 + F.quarter("order_date") - 1
-    amounts = measures.dated_revenue(sales, products).withColumn("quarter_no", quarter_no)
-    return _against_previous(amounts, "quarter_no").select(
-        F.floor(F.col("quarter_no") / 4).cast("int").alias("year"),
-        (F.col("quarter_no") % 4 + 1).alias("quarter"),
-        *_GROWTH_COLUMNS,
-    )
+    step = period_number("order_date", "quarter")
+    amounts = measures.dated_revenue(sales, products).withColumn("step", step)
+    compared = _against_previous(amounts, "step")
+    return compared.select(*period_columns(F.col("step"), "quarter"), *_GROWTH_COLUMNS)
 
 
 def ytd_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -66,6 +66,7 @@ def _against_previous(amounts: DataFrame, step: str, series: Sequence[str] = ())
     leaves a null behind it where ``lag`` would reach back to an older one.
     """
     is_own = F.col("steps_ahead") == 0
+    change = F.col("revenue") - F.col("previous_revenue")
     return (
         amounts.withColumn("steps_ahead", F.explode(F.lit([0, 1])))
         .groupBy(*series, (F.col(step) + F.col("steps_ahead")).alias(step))
@@ -74,5 +75,5 @@ def _against_previous(amounts: DataFrame, step: str, series: Sequence[str] = ())
             F.sum(F.when(is_own, F.col("revenue"))).alias("revenue"),
         )
         .where(F.isnotnull("revenue"))
-        .withColumn("growth", ratio(F.col("revenue") - F.col("previous_revenue"), "previous_revenue"))
+        .withColumn("growth", ratio(change, "previous_revenue"))
     )

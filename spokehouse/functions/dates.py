@@ -1,8 +1,13 @@
 """Date expressions. None of them depends on the session's time zone, locale or ANSI mode."""
 
+from typing import Literal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Period = Literal["year", "quarter", "month"]
+
+_MONTHS_IN = {"year": 12, "quarter": 3, "month": 1}
 _DATE_TEXT = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 _DATED_FILE_NAME = r"\A.*_((?!0000)[0-9]{4})([0-9]{2})([0-9]{2})\.txt\z"
 
@@ -27,6 +32,13 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
-def month_number(day: Column | str) -> Column:
-    """A count of months that rises by one from each month to the next, across year ends too."""
-    return F.year(day) * 12 + F.month(day)
+def period_number(day: Column | str, period: Period) -> Column:
+    """A number that rises by one from each year, quarter or month to the next, across year ends."""
+    return F.floor((F.year(day) * 12 + F.month(day) - 1) / _MONTHS_IN[period]).cast("int")
+
+
+def period_columns(number: Column, period: Period) -> list[Column]:
+    """A period number as its ``year`` and, for shorter periods, its ``quarter`` or ``month``."""
+    per_year = 12 // _MONTHS_IN[period]
+    year = F.floor(number / per_year).cast("int").alias("year")
+    return [year] if period == "year" else [year, (number % per_year + 1).alias(period)]

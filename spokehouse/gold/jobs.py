@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.gold import build, marts, price_history, star, yearly
+from spokehouse.gold import build, history, marts, star, yearly
 from spokehouse.gold.incremental import IncrementalFact
 from spokehouse.gold.upserts import CustomerDimension
 from spokehouse.gold.views import DEFAULT_NAMESPACE
@@ -76,7 +76,7 @@ def gold_fact_incremental(
     root: str | None = None,
     batch_starts: Sequence[date] = FACT_BATCH_STARTS,
 ) -> DataFrame:
-    """Backfill the growing fact table from the feeds' history, one batch of load dates at a time."""
+    """Backfill the growing fact table from the feeds, one batch of load dates at a time."""
     feeds = Feeds(spark, data_dir)
     fact = IncrementalFact(spark, _path(spark, root, "sales_fact_incremental"))
     for batch, arrived in load_windows(batch_starts).items():
@@ -102,16 +102,21 @@ def customers_upsert(
 def product_price_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the periods in which each product's cost and price held."""
     feeds = Feeds(spark, data_dir)
-    periods = price_history.price_periods(feeds.products, feeds.product_updates)
+    periods = history.price_periods(feeds.products, feeds.product_updates)
     return tables.store(periods, _path(spark, root, "product_price_history"))
 
 
+def customer_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the periods in which each customer's income, family and occupation held."""
+    feeds = Feeds(spark, data_dir)
+    periods = history.demographic_periods(feeds.customers, feeds.customer_updates)
+    return tables.store(periods, _path(spark, root, "customer_history"))
+
+
 def revenue_at_historic_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate monthly revenue at the prices in force on each order date."""
     feeds = Feeds(spark, data_dir)
-    return price_history.revenue_at_historic_prices(
-        feeds.sales, feeds.products, feeds.product_updates
-    )
+    return history.revenue_at_historic_prices(feeds.sales, feeds.products, feeds.product_updates)
 
 
 def enriched_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from spokehouse.gold.star import PURCHASE, RETURN
 from spokehouse.operators.frames import keep_dated
 from spokehouse.operators.joins import lookup_for_totals
 
+QUANTITIES = ("quantity", "return_quantity", "net_quantity")
 ROWS = ("purchase_rows", "return_rows")
 UNITS = ("units_bought", "units_returned")
 REVENUES = ("gross_revenue", "net_revenue")
@@ -58,10 +59,14 @@ def added_up(*measures: str) -> list[Column]:
 def fact_totals(fact: DataFrame, products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``ROWS``, ``UNITS`` and ``REVENUES`` by coarse fact columns, such as date and territory."""
     kind = F.col("transaction_type")
-    additive = [*ROWS, "quantity", "return_quantity", "net_quantity"]
-    counted = fact.withColumns(
-        {"purchase_rows": (kind == PURCHASE).cast("int"), "return_rows": (kind == RETURN).cast("int")}
-    ).select(*by, "product_key", *additive)
+    additive = [*ROWS, *QUANTITIES]
+    counted = fact.select(
+        *by,
+        "product_key",
+        (kind == PURCHASE).cast("int").alias("purchase_rows"),
+        (kind == RETURN).cast("int").alias("return_rows"),
+        *QUANTITIES,
+    )
     priced = lookup_for_totals(counted, list_prices(products), ["product_key"], additive)
     return priced.groupBy(*by).agg(*added_up(*ROWS), *units_and_revenues())
 

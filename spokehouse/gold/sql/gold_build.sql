@@ -12,7 +12,7 @@ FROM (
     SELECT 'extcustomers_dim', (SELECT count(*) FROM gold_customers_dim), list_value(*COLUMNS(*))
     FROM (SELECT count(COLUMNS(*)) FROM gold_customers_dim)
     UNION ALL
-    SELECT 'extterritories_dim', (SELECT count(*) FROM gold_territories_dim), list_value(*COLUMNS(*))
+    SELECT 'extterritories_dim', (SELECT count(*) FROM territories), list_value(*COLUMNS(*))
     FROM (SELECT count(COLUMNS(*)) FROM gold_territories_dim)
     UNION ALL
     SELECT 'extcalendar_dim', (SELECT count(*) FROM gold_calendar_dim), list_value(*COLUMNS(*))

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.text import base_product
+from spokehouse.operators.upsert_table import UpsertTable
 from spokehouse.operators.versions import DELIVERY_ORDER
 from spokehouse.silver.refine import refine
 from spokehouse.sources.datasets import CUSTOMERS
-from spokehouse.sources.upsert_table import UpsertTable
 
 
 class CustomerDimension:

@@ -85,8 +85,9 @@ def train_churn_model(history: DataFrame, cutoff: date, horizon_months: int) ->
     try:
         if examples.select("label").distinct().count() < 2:
             return _UNTRAINED
-        regression = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=1e-4)
-        fitted = regression.fit(examples)
+        fitted = GeneralizedLinearRegression(
+            family="binomial", weightCol="count", regParam=1e-4
+        ).fit(examples)
     finally:
         examples.unpersist()
     # The last digits depend on the order in which tasks finish; without them, reruns agree.

@@ -61,7 +61,7 @@ def daily_demand(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def forecast_weeks(history: DataFrame, cutoff: date, weeks: int) -> DataFrame:
-    """``forecast_units`` per subcategory and ``week_start``, from daily demand before the cutoff."""
+    """``forecast_units`` per subcategory and ``week_start``, from demand before the cutoff."""
     is_recent = F.col("order_date") >= cutoff - timedelta(weeks=_YEAR_WEEKS * _HISTORY_YEARS)
     units = F.when(is_recent, F.greatest("units", F.lit(0)))
     # One number per day of three years, however large the history is.
@@ -108,7 +108,8 @@ def forecast_totals(past: Mapping[int, int], weeks: int) -> list[float]:
     ]
     forecasts = []
     for week in range(weeks):
-        alike = [known[week - lag] * growth ** (lag / _YEAR_WEEKS) for lag in lags if week - lag in known]
+        seen = (lag for lag in lags if week - lag in known)
+        alike = [known[week - lag] * growth ** (lag / _YEAR_WEEKS) for lag in seen]
         forecasts.append(fmean(alike) if alike else recent)
     return forecasts
 

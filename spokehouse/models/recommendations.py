@@ -51,20 +51,22 @@ def product_recommendations(
     scored = (
         stack([offers, owned.withColumn("is_owned", F.lit(True))])
         .groupBy("customer_key", "product_key")
-        .agg(F.max(F.col("buyers") * F.col("boost")).alias("score"), F.count("is_owned").alias("had"))
+        .agg(
+            F.max(F.col("buyers") * F.col("boost")).alias("score"), F.count("is_owned").alias("had")
+        )
         .where(F.col("had") == 0)
     )
     best = top_k_within(scored, ["customer_key"], "score", "product_key", k)
     return best.select("customer_key", "position", "product_key")
 
 
+def _also_overall(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("chart", F.explode(F.array("chart", F.lit(_OVERALL))))
+
+
 def _charts(owned: DataFrame) -> DataFrame:
     """All charts end to end, each product with its ``buyers`` and its ``slot`` in that sequence."""
-    entries = (
-        owned.groupBy("product_key", "chart")
-        .agg(F.count("*").alias("buyers"))
-        .withColumn("chart", F.explode(F.array("chart", F.lit(_OVERALL))))
-    )
+    entries = _also_overall(owned.groupBy("product_key", "chart").agg(F.count("*").alias("buyers")))
     ranked = number_rows(entries, ["chart", F.desc("buyers"), "product_key"], "slot")
     return materialize(ranked, "charts")
 
@@ -79,12 +81,10 @@ def _reading_lists(owned: DataFrame, charts: DataFrame, k: int) -> DataFrame:
     usual_share = F.col("purchases") / F.max("purchases").over(Window.partitionBy())
     everything = F.max("count").over(Window.partitionBy("customer_key"))
     leaning = (F.col("count") - everything * F.col("usual_share")) / (everything + _PRIOR_PRODUCTS)
-    leanings = (
-        owned.select("customer_key", F.explode(F.array("chart", F.lit(_OVERALL))).alias("chart"))
-        .groupBy("customer_key", "chart")
-        .count()
-        .join(materialize(extents.withColumn("usual_share", usual_share), "extents"), "chart")
-        .withColumns({"leaning": leaning, "is_overall": F.col("chart") == _OVERALL})
+    extents = materialize(extents.withColumn("usual_share", usual_share), "extents")
+    holdings = _also_overall(owned).groupBy("customer_key", "chart").count()
+    leanings = lookup(holdings, extents, ["chart"], "inner", keys_from=charts).withColumns(
+        {"leaning": leaning, "is_overall": F.col("chart") == _OVERALL}
     )
     chosen = top_k_within(leanings, ["customer_key", "is_overall"], "leaning", "chart", 1)
     return chosen.select(

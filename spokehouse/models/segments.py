@@ -30,11 +30,11 @@ def customer_segments(profiles: DataFrame, segments: int = 5) -> DataFrame:
         for value, mean, deviation in zip(logs, means, deviations)
     ]
     centres = _fit_centres(profiles, features, segments, tasks=buyers // _BUYERS_PER_TASK + 1)
-    distances = (
-        F.struct(_squared_distance(features, centre).alias("distance"), F.lit(number).alias("segment"))
-        for number, centre in enumerate(sorted(centres, key=lambda centre: centre[::-1]))
-    )
-    return profiles.withColumn("segment", F.array_min(F.array(*distances))["segment"])
+    by_spending = sorted(centres, key=lambda centre: centre[::-1])
+    distances = F.array(*(_squared_distance(features, centre) for centre in by_spending))
+    nearest = (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
+    measured = profiles.withColumn("distances", distances)
+    return measured.select(*profiles.columns, nearest.alias("segment"))
 
 
 def _fit_centres(

@@ -9,7 +9,9 @@ from pyspark.sql.types import DateType
 from spokehouse.operators.frames import stack, type_dates
 
 
-def key_usage(rows: DataFrame, targets: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
+def key_usage(
+    rows: DataFrame, targets: Mapping[str, DataFrame], by: Sequence[str] = ()
+) -> DataFrame:
     """Count the rows behind each value of each foreign key, and tell whether its target exists.
 
     Values are counted before they are looked up, so neither a popular key nor a target that

@@ -100,7 +100,7 @@ def as_of(rows: DataFrame, events: DataFrame, on: Sequence[str], day: str, name:
 
 
 def _common_values(rows: DataFrame, value: Column) -> list[int]:
-    """The values that look hot. They only steer how a join is run, so a miss costs time, not rows."""
+    """The values that look hot. They only steer how a join runs, so a miss costs time, not rows."""
     probe = rows.select(value.alias("value")).sample(_PROBE_SHARE, seed=0)
     counts = dict(probe.rollup("value").count().orderBy(F.desc("count")).head(_MOST_HOT_KEYS + 1))
     enough = max(counts.pop(None, 0) / _MOST_HOT_KEYS, _FEWEST_PROBE_HITS)

@@ -1,4 +1,4 @@
-"""Exact quantiles of groups that are too large for one task."""
+"""Exact quantiles of a few groups, each of which may be too large for one task."""
 
 from collections.abc import Sequence
 
@@ -16,7 +16,7 @@ def exact_percentiles(
 
     The result has the ``by`` columns, which must not be null, and one column ``p<percent>`` for
     each percent. Rows are first counted in narrow bands of value. That shows which bands hold the
-    percentiles, and only the distinct values inside those few bands are ever sorted.
+    percentiles, at most one per group and percent, and only the values inside those are shuffled.
     """
     banded = rows.where(F.isnotnull(value)).select(*by, value, _band(F.col(value)).alias("_band"))
     group = Window.partitionBy(*by)
@@ -38,9 +38,9 @@ def exact_percentiles(
     )
     inside_band = Window.partitionBy(*by, "_band").orderBy(value)
     ranked = (
-        banded.groupBy(*by, "_band", value)
+        banded.join(F.broadcast(bands.where(holds_percentile)), [*by, "_band"])
+        .groupBy(*by, "_band", "_before", "_size", value)
         .count()
-        .join(bands.where(holds_percentile), [*by, "_band"])
         .withColumn("_rank", F.col("_before") + F.sum("count").over(inside_band))
     )
     return ranked.groupBy(*by).agg(

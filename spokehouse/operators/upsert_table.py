@@ -17,9 +17,10 @@ _MOST_PENDING_BATCHES = 32
 class UpsertTable:
     """Snapshots of the whole table, and the small batches that wait for the next snapshot.
 
-    Merging a batch means writing a new snapshot. That is wasteful when a few rows change in a huge
-    table, so beyond ``rewrite_bytes`` batches are kept pending, and applied on reading, until they
-    amount to a tenth of the table. Either way a batch takes effect whole or not at all.
+    A batch is stored first, which computes it exactly once and makes it take effect whole or not
+    at all. It is then merged into a new snapshot. That is wasteful when a few rows change in a huge
+    table, so beyond ``rewrite_bytes`` batches stay pending, and are applied on reading, until they
+    amount to a tenth of the table.
     """
 
     def __init__(
@@ -31,7 +32,7 @@ class UpsertTable:
         rewrite_bytes: int = 1 << 30,
     ) -> None:
         self._snapshots = SnapshotTable(spark, root)
-        self._batches = SnapshotTable(spark, storage.join(root, "pending"))
+        self._batches = SnapshotTable(spark, storage.join(root, "batches"))
         self._key, self._order, self._rewrite_bytes = key, order, rewrite_bytes
 
     def create(self, rows: DataFrame) -> None:
@@ -44,22 +45,22 @@ class UpsertTable:
         if version is None:
             self.create(newest_versions(batch, [self._key], self._order))
             return
-        stored, pending = self._snapshots.read(version), self._pending(version)
-        changes = stack([*pending, batch])
-        following = version + len(pending) + 1
+        number = (self._batches.version() or 0) + 1
+        self._batches.commit(batch, number)
+
+        stored, changes = self._snapshots.read(version), self._pending(version, number)
         affordable = max(self._rewrite_bytes, estimated_bytes(changes) / _REWRITE_AT_SHARE)
-        if estimated_bytes(stored) <= affordable or len(pending) >= _MOST_PENDING_BATCHES:
-            merged = merge_versions(stored, changes, self._key, self._order)
-            self._snapshots.commit(merged, following)
-        else:
-            self._batches.commit(batch, following)
+        if estimated_bytes(stored) <= affordable or number - version >= _MOST_PENDING_BATCHES:
+            self._snapshots.commit(merge_versions(stored, changes, self._key, self._order), number)
 
     def read(self) -> DataFrame:
         """The newest version of every key."""
-        version = self._snapshots.version()
-        stored, pending = self._snapshots.read(version), self._pending(version)
-        return merge_versions(stored, stack(pending), self._key, self._order) if pending else stored
+        version, last_batch = self._snapshots.version(), self._batches.version() or 0
+        stored = self._snapshots.read(version)
+        if last_batch == version:
+            return stored
+        return merge_versions(stored, self._pending(version, last_batch), self._key, self._order)
 
-    def _pending(self, after: int) -> list[DataFrame]:
-        last = self._batches.version() or 0
-        return [self._batches.read(version) for version in range(after + 1, last + 1)]
+    def _pending(self, version: int, last_batch: int) -> DataFrame:
+        """The batches that a snapshot lacks. Its version is the number of the last one it has."""
+        return stack(map(self._batches.read, range(version + 1, last_batch + 1)))

@@ -1,8 +1,8 @@
-"""Choosing and merging the newest version of each key."""
+"""Working with several versions of each key: the newest, a merge, or the whole history."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.operators.frames import stack
@@ -39,3 +39,31 @@ def merge_versions(
     contested = stored.join(F.broadcast(touched), key, "left_semi")
     untouched = stored.join(F.broadcast(touched), key, "left_anti")
     return stack([untouched, newest_versions(stack([contested, batch]), [key], order)])
+
+
+def daily_versions(updates: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """The ``tracked`` columns of each key as they stood at the end of each of its load dates."""
+    versions = updates.select(key, *tracked, *DELIVERY_ORDER)
+    return newest_versions(versions, [key, "load_date"], ["update_id"]).drop("update_id")
+
+
+def change_periods(
+    first_delivery: DataFrame, updates: DataFrame, key: str, tracked: Sequence[str]
+) -> DataFrame:
+    """One row per key and period in which its ``tracked`` columns held, numbered by ``version_no``.
+
+    ``valid_from`` is null for the first delivery, and ``valid_to``, which is exclusive, is null
+    for the period still open. Versions that change nothing start no period. Updates are cut to one
+    per day first, so the calendar bounds the rows of a key in the window.
+    """
+    versions = stack([first_delivery.select(key, *tracked), daily_versions(updates, key, tracked)])
+    timeline = Window.partitionBy(key).orderBy(F.asc_nulls_first("load_date"))
+    content = F.struct(*tracked)
+    changes = versions.withColumn("_is_change", ~content.eqNullSafe(F.lag(content).over(timeline)))
+    return changes.where("_is_change").select(
+        key,
+        F.row_number().over(timeline).alias("version_no"),
+        F.col("load_date").alias("valid_from"),
+        F.lead("load_date").over(timeline).alias("valid_to"),
+        *tracked,
+    )

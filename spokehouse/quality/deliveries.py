@@ -7,6 +7,8 @@ from spokehouse.functions.dates import month_start
 from spokehouse.functions.numbers import ratio, total
 from spokehouse.gold.star import PURCHASE, RETURN
 from spokehouse.operators.frames import keep_dated, keep_filled, stack
+from spokehouse.operators.versions import newest_versions
+from spokehouse.silver.refine import refine
 from spokehouse.sources.datasets import SALES
 
 _LINE = ("order_number", "order_line_item")
@@ -45,6 +47,18 @@ def resent_order_lines(sales: DataFrame) -> DataFrame:
     )
 
 
+def without_resends(sales: DataFrame) -> DataFrame:
+    """The typed order lines with only the right version of each, as ``resent_order_lines`` sees it.
+
+    Lines that lack an order or line number cannot be told from their copies, so they all stay.
+    """
+    lines = refine(sales, SALES, "load_date")
+    others = [name for name in SALES.columns if name not in (*_LINE, "order_quantity")]
+    precedence = ["load_date", "order_quantity", *others]
+    latest = newest_versions(keep_filled(lines, *_LINE), _LINE, precedence)
+    return latest.unionByName(lines.where(F.isnull("order_number") | F.isnull("order_line_item")))
+
+
 def late_arrivals(sales: DataFrame, returns: DataFrame, grace_days: int = 7) -> DataFrame:
     """Per transaction type and month, how long its rows took to arrive.
 

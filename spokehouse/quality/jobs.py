@@ -33,6 +33,11 @@ def resent_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.resent_order_lines(Feeds(spark, data_dir).sales)
 
 
+def sales_without_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one version of every order line, so that resent lines no longer inflate the figures."""
+    return deliveries.without_resends(Feeds(spark, data_dir).sales)
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show by month how late purchases and returns arrive."""
     feeds = Feeds(spark, data_dir)

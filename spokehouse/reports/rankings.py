@@ -16,7 +16,7 @@ from spokehouse.operators.frames import stack, top_k, with_position
 def category_revenue(
     sales: DataFrame, hierarchy: DataFrame, categories: DataFrame, k: int = 10
 ) -> DataFrame:
-    """The ``k`` categories with the most revenue. One that sold nothing ranks last, with 0 lines."""
+    """The ``k`` categories with the most revenue. One that sold nothing ranks last."""
     sold = _sales_by(sales, "product_key").join(hierarchy, "product_key")
     members = stack([sold, categories.select("category_name")])
     totals = members.groupBy("category_name").agg(_transactions(), _revenue())
@@ -71,7 +71,7 @@ def top_customers(
     The ranking needs no join, so only the winners' lines are priced and only they are named.
     """
     counts = sales.groupBy("customer_key").agg(F.count("order_number").alias("lines"))
-    winners = top_k(counts, "lines", "customer_key", k).select(F.col("customer_key").alias("winner"))
+    winners = top_k(counts, "lines", "customer_key", k).toDF("winner", "lines")
 
     def of_winners(rows: DataFrame) -> DataFrame:
         is_winner = F.col("customer_key").eqNullSafe(F.col("winner"))

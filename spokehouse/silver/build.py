@@ -6,6 +6,7 @@ records that it refused, and ``_header_errors/<dataset>`` the files with a wrong
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -75,9 +76,8 @@ def build_silver(
 
     In ``ignore`` mode finished tables stay untouched, so a run that stopped only writes the rest.
     """
-    written = run_together(
-        spark, lambda dataset: load_dataset(spark, bronze_root, silver_root, dataset, mode), DATASETS
-    )
+    load = partial(load_dataset, spark, bronze_root, silver_root, mode=mode)
+    written = run_together(spark, load, DATASETS)
     return [dataset.name for dataset, was_written in zip(DATASETS, written) if was_written]
 
 

@@ -7,12 +7,14 @@ earlier run, it leaves finished files and tables untouched; without one it uses
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.bronze.files import read_bronze
+from spokehouse.bronze.hosts import ArchiveHost
 from spokehouse.bronze.landing import land
 from spokehouse.silver import build
-from spokehouse.sources import storage
+from spokehouse.silver.validation import recovered_rows
+from spokehouse.sources import storage, tables
 from spokehouse.sources.datasets import CALENDAR, CUSTOMERS, PRODUCTS, SALES, Dataset
 from spokehouse.sources.feeds import Feeds
-from spokehouse.sources.hosts import ArchiveHost
 from spokehouse.sources.lake import Lake
 
 
@@ -45,6 +47,13 @@ def silver_quarantine(spark: SparkSession, data_dir: str, root: str | None = Non
     return build.quarantine_bronze(spark, lake.bronze, path).drop("record")
 
 
+def silver_sales_recovery(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store, for review, the sales that can be saved from files whose columns have moved."""
+    lake = _landed(spark, data_dir, root, only=SALES)
+    rows = recovered_rows(read_bronze(spark, lake.bronze, SALES.folder), SALES)
+    return tables.store(rows.hint("rebalance"), storage.join(lake.silver, "_recovered", SALES.name))
+
+
 def silver_calendar(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Type the calendar feed, add month and year, and write the silver table."""
     silver_root = Lake.under(spark, root).silver

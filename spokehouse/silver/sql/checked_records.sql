@@ -2,7 +2,7 @@
 WITH records AS (
     SELECT *,
            list_position(list_transform(fields, lambda field, place: field = '' OR CASE types[place]
-               WHEN 'b' THEN regexp_full_match(field, '-?\d+') AND try_cast(field AS BIGINT) NOT NULL
+               WHEN 'b' THEN regexp_full_match(field, '-?\d+') AND try_cast(field AS INT8) NOT NULL
                WHEN 'i' THEN regexp_full_match(field, '-?\d+') AND try_cast(field AS INT) NOT NULL
                WHEN 'p' THEN regexp_full_match(field, '-?0*\d{1,14}(\.\d{1,4})?')
                ELSE true END), false) AS unreadable

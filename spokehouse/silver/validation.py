@@ -9,7 +9,7 @@ A record is refused for the first of these reasons that applies:
 Empty fields and bad dates become null and refuse nothing, nor do unknown or repeated keys.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.bronze.files import each_record, with_record_no
@@ -31,7 +31,7 @@ _PLAIN_NUMBERS = {
 
 def check_records(parts: DataFrame, dataset: Dataset) -> DataFrame:
     """Every record of the parts, with its typed fields and its ``reason``, null if accepted."""
-    return _judge(_records(parts, dataset), dataset)
+    return _check(_with_fields(_records(parts, dataset)), dataset)
 
 
 def accepted_rows(checked: DataFrame, dataset: Dataset) -> DataFrame:
@@ -45,11 +45,34 @@ def refused_records(parts: DataFrame, dataset: Dataset) -> DataFrame:
     One pattern clears the bulk of the records, so that only the doubtful ones are taken apart.
     """
     is_doubtful = F.col("wrong_header") | ~F.col("record").rlike(_plainly_valid(dataset))
-    judged = _judge(_records(parts, dataset).where(is_doubtful), dataset)
-    numbered = with_record_no(judged.where(F.isnotnull("reason")), parts, TARGET)
+    checked = _check(_with_fields(_records(parts, dataset).where(is_doubtful)), dataset)
+    numbered = with_record_no(checked.where(F.isnotnull("reason")), parts, TARGET)
     return numbered.select(*TARGET, "record_no", "reason", "bad_column", "record")
 
 
+def recovered_rows(parts: DataFrame, dataset: Dataset) -> DataFrame:
+    """Silver rows from files refused for their header, by matching their columns by name.
+
+    That is safe where a header has every expected name exactly once, in any order and beside any
+    others. The records must still fit their own header and hold readable numbers.
+    """
+    names, expected = F.col("names"), dataset.expected_header()
+    wanted_names = F.filter(names, lambda name: F.array_contains(expected, name))
+    is_recoverable = (names != expected) & (F.sort_array(wanted_names) == F.sort_array(expected))
+    places = F.transform(expected, lambda name: F.array_position(names, name).cast("int") - 1)
+    moved = parts.withColumn("names", header_names()).where(is_recoverable)
+    records = each_record(moved.withColumn("places", places), "names", "places")
+    in_order = F.transform("places", lambda place: F.get("fields", place))
+    realigned = _with_fields(records).select(
+        (F.size("fields") != F.size(names)).alias("wrong_header"), in_order.alias("fields")
+    )
+    return accepted_rows(_check(realigned, dataset), dataset)
+
+
+def _with_fields(records: DataFrame) -> DataFrame:
+    return records.withColumn("fields", split_fields(F.col("record")))
+
+
 def _records(parts: DataFrame, dataset: Dataset) -> DataFrame:
     marked = parts.withColumn("wrong_header", header_names() != dataset.expected_header())
     return each_record(marked, *TARGET, "wrong_header")
@@ -60,7 +83,7 @@ def _plainly_valid(dataset: Dataset) -> str:
     return r"\A" + ",".join(f'"(?:{value})?+"' for value in values) + r"\z"
 
 
-def _judge(records: DataFrame, dataset: Dataset) -> DataFrame:
+def _check(records: DataFrame, dataset: Dataset) -> DataFrame:
     texts = {
         field: F.nullif(F.get("fields", place), F.lit(""))
         for place, field in enumerate(dataset.fields)
@@ -81,9 +104,8 @@ def _judge(records: DataFrame, dataset: Dataset) -> DataFrame:
         .when(bad_column.isNotNull(), "bad_number")
     )
     return (
-        records.withColumn("fields", split_fields(F.col("record")))
         # Behind a generator, the parsing is not repeated inside later filters on the reason.
-        .select("*", F.inline(F.array(F.struct(*typed))))
+        records.select("*", F.inline(F.array(F.struct(*typed))))
         .withColumn("reason", reason)
         .withColumn("bad_column", F.when(F.col("reason") == "bad_number", bad_column))
     )

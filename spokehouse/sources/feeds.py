@@ -5,10 +5,11 @@ and keys may lack their target. Only the master files are unique by their first
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.sources import datasets, storage
+from spokehouse.sources import datasets, storage, tables
 from spokehouse.sources.datasets import Dataset
 
 
@@ -34,13 +35,19 @@ FEED_SCHEMAS = {
 
 @dataclass(frozen=True)
 class Feeds:
-    """Reads the feeds under ``root`` with declared schemas, so that no job has to infer one."""
+    """Reads the feeds under ``root`` with declared schemas, so that no job has to infer one.
+
+    ``root`` may also be a silver root, whose tables then stand in for the feeds of the eight
+    datasets. They have no load columns, which only the jobs on deliveries need.
+    """
 
     spark: SparkSession
     root: str
 
     def of(self, dataset: Dataset) -> DataFrame:
         """The feed of one of the eight datasets."""
+        if self._is_silver:
+            return self.spark.read.parquet(storage.join(self.root, dataset.name))
         return self._read(dataset.feed)
 
     @property
@@ -103,6 +110,10 @@ class Feeds:
         """The CSV files of the source host, one whole file per row."""
         return self._read("source_files")
 
+    @cached_property
+    def _is_silver(self) -> bool:
+        return tables.is_finished(self.spark, storage.join(self.root, datasets.SALES.name))
+
     def _read(self, feed: str) -> DataFrame:
         path = storage.join(self.root, f"{feed}.parquet")
         return self.spark.read.schema(FEED_SCHEMAS[feed]).parquet(path)

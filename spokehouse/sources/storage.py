@@ -39,6 +39,12 @@ def uri(spark: SparkSession, path: str) -> str:
     return _resolve(spark, path)[1].toUri().toASCIIString()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder to a path that is still free."""
     file_system, old = _resolve(spark, source)

@@ -1,4 +1,4 @@
-"""The byte-level reading and writing that tasks do for ``hosts`` and ``named_files``.
+"""The byte-level reading and writing that tasks do to fetch sources and to land named files.
 
 Spark has no source for HTTP and no sink that names its files, so these few steps are Python. They
 only move bytes; all parsing happens in Spark. The module is shipped with the tasks, so executors

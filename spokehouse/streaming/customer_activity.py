@@ -1,12 +1,15 @@
 """Each customer's purchases so far, kept current for the dashboard's churn figure."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.operators.frames import keep_dated, keep_filled, stack
+from spokehouse.operators.upsert_table import UpsertTable
 from spokehouse.sources.datasets import SALES
-from spokehouse.sources.upsert_table import UpsertTable
 from spokehouse.streaming.arrivals import CATCH_UP, Pace
 
 
@@ -21,7 +24,8 @@ def start_customer_activity(
     """
     arriving = pace.read(spark, sales_folder, SALES.feed)
     lines = keep_dated(keep_filled(arriving, "customer_key"), "order_date")
-    orders = keep_filled(lines, "order_number").select("customer_key", "order_number").distinct()
+    numbered = keep_filled(lines, "order_number")
+    orders = _first_sightings(numbered.select("customer_key", "order_number"))
     activity = (
         stack([lines.select("customer_key", "order_date"), orders])
         .groupBy("customer_key")
@@ -34,12 +38,7 @@ def start_customer_activity(
     )
 
     def merge_batch(changed: DataFrame, batch_id: int) -> None:
-        # The merge reads the batch more than once, but the state should be updated only once.
-        changed.persist()
-        try:
-            _table(spark, table_root).merge(changed.withColumn("batch_id", F.lit(batch_id)))
-        finally:
-            changed.unpersist()
+        _table(spark, table_root).merge(changed.withColumn("batch_id", F.lit(batch_id)))
 
     writer = activity.writeStream.outputMode("update").foreachBatch(merge_batch)
     return pace.start(writer, table_root)
@@ -48,12 +47,28 @@ def start_customer_activity(
 def read_customer_activity(
     spark: SparkSession, table_root: str, lapse_days: int = 365
 ) -> DataFrame:
-    """The tracked customers. One has ``lapsed`` if silent for over ``lapse_days`` before the
-    latest order of anyone."""
+    """The tracked customers, as of the last finished batch.
+
+    One has ``lapsed`` if their last order lies more than ``lapse_days`` before anyone's latest.
+    """
     customers = _table(spark, table_root).read().drop("batch_id")
     latest = customers.agg(F.max("last_order_date")).scalar()
     return customers.withColumn("lapsed", F.datediff(latest, "last_order_date") > lapse_days)
 
 
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first appears.
+
+    On a stream, ``distinct`` shuffles every repeat to the task that holds its state. Thinning each
+    Arrow batch beforehand keeps one enormous order from swamping that task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema).distinct()
+
+
 def _table(spark: SparkSession, root: str) -> UpsertTable:
     return UpsertTable(spark, root, "customer_key", order=["batch_id"])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spokehouse.dashboard import measures
+from spokehouse.gold import measures
 from spokehouse.gold.star import transactions
 from spokehouse.operators.frames import stack, type_dates
 from spokehouse.sources.datasets import RETURNS, SALES

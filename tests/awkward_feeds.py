@@ -21,10 +21,13 @@ BAD_DATES = [
     *(None, "", "n/a", "2/29/2023", "2/30/2023", "13/1/2023", "0/1/2023", "1/1/0000", "6/7/23"),
     *("2023-04-05", " 1/1/2023", "1/1/2023 ", "1/1/2023\n", "1/1/20233", "+1/1/2023", "١/١/٢٠٢٣"),
 ]
-LOAD_DATES = [date(2022, 1, 5), date(2023, 3, 7), date(2024, 1, 1), date(2024, 7, 1), date(2025, 1, 1)]
+LOAD_DATES = [
+    date.fromisoformat(day)
+    for day in ("2022-01-05", "2023-03-07", "2024-01-01", "2024-07-01", "2025-01-01")
+]
 TRICKY_TEXTS = [
     *(None, "", " ", "NA", "null", "\\N", "#note", " padded ", 'say "hi"', '"', '""', ",", '","'),
-    *("\\", "\\\\", "end\\", '\\"', "two\nlines", "cr\rlf\r\n", "\n", "\ttab", "﻿mark", "🚲"),
+    *("\\", "\\\\", "end\\", '\\"', "two\nlines", "cr\rlf\r\n", "\n", "\ttab", "\ufeffmark", "🚲"),
 ]
 
 _random = Random(7)
@@ -51,8 +54,8 @@ _TERRITORY_KEYS = [1, 1, 2, 3, 4, 99, None]
 _PRODUCT = {
     "product_subcategory_key": [1, 1, 2, 3, 4, 5, 6, 7, 88, None],
     "product_name": [
-        *("Road-1 Red", "Road-1 Blue", "ROAD-1 Red", "Solo", " Lead", "No Break x", "", None),
-        *("🚲 big", "￿ last", "Tab\tname", "Zed 1", "zed 1", "Élan 2"),
+        *("Road-1 Red", "Road-1 Blue", "ROAD-1 Red", "Solo", " Lead", "No\u00a0Break x", "", None),
+        *("🚲 big", "\uffff last", "Tab\tname", "Zed 1", "zed 1", "Élan 2"),
     ],
     "product_cost": [None, Decimal(0), Decimal("1.0050"), Decimal("700.1234")],
     "product_price": [None, Decimal(0), Decimal("2.4970"), Decimal("19.9900"), TOP_PRICE],
@@ -63,7 +66,10 @@ _CUSTOMER = {
     "last_name": [None, "", "Bo Cy", "Cy"],
     "birth_date": ["3/7/1990", "03/07/1990", "1/1/1900", "2/30/1990", None],
     "gender": ["F", "f", "", None],
-    "email_address": [None, "", "none", "a@x.test", " A@X.TEST ", "É@x.test", "é@x.test", "\ta@x.test"],
+    "email_address": [
+        *(None, "", "none", "a@x.test", " A@X.TEST "),
+        *("É@x.test", "é@x.test", "\ta@x.test"),
+    ],
     "annual_income": ["$70,000", "$24,999", "25 000", "$45k", "-5", "1234567890", "0", "", None],
     "total_children": [0, 3, None],
 }
@@ -72,7 +78,7 @@ _SALES = _mixed(
     400,
     order_date=_DATES,
     stock_date=_DATES,
-    order_number=[None, "", "so1", "🚲", "￿", *(f"SO{number}" for number in range(25))],
+    order_number=[None, "", "so1", "🚲", "\uffff", *(f"SO{number}" for number in range(25))],
     product_key=_PRODUCT_KEYS,
     customer_key=[1] * 8 + [*range(2, 16), -5, 2**63 - 1, None],
     territory_key=_TERRITORY_KEYS,
@@ -94,7 +100,7 @@ _SALES_HEADER = header(datasets.SALES)
 _SALE = "1/2/2023,1/1/2023,SO1,1,1,1,1,2"
 SOURCES = {
     "sales/plain.csv": f"{_SALES_HEADER}\n{_SALE}\n{_SALE}\n,,,,,,,\nn/a,2/30/2023, x\r,9,9,9,1,-1",
-    "sales/marked & spaced %20.csv": f"﻿\r\n\n{_SALES_HEADER.upper()}\r\n\r\n{_SALE}\r\n\r\n",
+    "sales/marked & spaced %20.csv": f"\ufeff\r\n\n{_SALES_HEADER.upper()}\r\n\r\n{_SALE}\r\n\r\n",
     "sales/damaged.csv": "\n".join(
         [
             _SALES_HEADER,
@@ -102,19 +108,20 @@ SOURCES = {
             '"1/2/2024","","S,\\"O\\\\","1","2","1","001","-0"',
             "1/2/2024,1/1/2024,back\\\\slash\\,9223372036854775807,1,1,2147483647,-2147483648",
             "1/2/2024,1/1/2024,SO2,9223372036854775808,x,1,1,1",
-            *(f"1/2/2024,,SO3,1,1,1,1,{text}" for text in ("2147483648", "+1", " 1", "1.0", "-", "١")),
+            *(f",,SO3,1,1,1,1,{text}" for text in ("2147483648", "+1", " 1", "1.0", "-", "١")),
             "short,line",
             f"{_SALE},",
             " ",
         ]
     ),
     "sales/swapped.csv": _SALES_HEADER.replace("ProductKey,CustomerKey", "CustomerKey,ProductKey")
-    + f"\n{_SALE}\n",
+    + f"\n1/2/2023,1/1/2023,SO1,7,1,1,1,2\n{_SALE},\n{_SALE}x\n",
+    "sales/wider.csv": f"Channel,{_SALES_HEADER},channel\nweb,{_SALE},\n{_SALE}\n",
     "sales/doubled.csv": f"{_SALES_HEADER},OrderDate\n{_SALE},1/1/2023\n",
     "sales/bare.csv": "OrderDate, StockDate,Émoji,,Extra,extra\n",
     "returns.csv": f"{header(datasets.RETURNS)}\n1/3/2023,1,1,1\n,,,\n1/3/2023,1,1,one\n",
     "empty.csv": "",
-    "blank.csv": "﻿\n\r\n",
+    "blank.csv": "\ufeff\n\r\n",
     "products.csv": "\r\n".join(
         [
             header(datasets.PRODUCTS),
@@ -143,6 +150,7 @@ ENTRIES = [
     ("sales/damaged.csv", "Sales 2024", "damaged_20240101.txt"),
     ("sales/swapped.csv", "Sales 2024", "swapped_00000101.txt"),
     ("sales/doubled.csv", "Sales 2024", "doubled_00010101.txt"),
+    ("sales/wider.csv", "Sales 2024", "wider.txt"),
     ("sales/bare.csv", "Sales 2024", "b" * 100),
     ("sales/plain.csv", "Sales 2024", "b" * 101),
     ("sales/plain.csv", "Sales 2024", "../escape.txt"),

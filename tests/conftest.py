@@ -17,8 +17,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.driver.memory": "4g",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.driver.memory": "6g",
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -106,9 +106,8 @@ def run_duckdb(statement: str, data_dir: str | Path) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
-def assert_matches(actual: DataFrame, expected: pa.Table) -> None:
+def assert_matches(found: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order. Only floats may differ, in their last digits."""
-    found = actual.toArrow()
     assert found.schema.names == expected.schema.names
     assert [_type_name(kind) for kind in found.schema.types] == [
         _type_name(kind) for kind in expected.schema.types

@@ -8,9 +8,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from spokehouse.bronze import files, landing, provenance
-from spokehouse.sources.hosts import ArchiveHost, RemoteHost
+from spokehouse.bronze.hosts import ArchiveHost, RemoteHost
 from spokehouse.sources.manifest import ENTRY_FIELDS
-from tests.support import bag, feed, file_states, write_texts
+from tests.support import bag, feed, file_states, frame, write_texts
 
 LONG_FILE = "N\n" + "".join(f"{number}\n" for number in range(1, 101))
 
@@ -29,7 +29,7 @@ def landed_texts(bronze):
 
 
 def test_ingest_lands_quoted_files_and_reports_every_entry(spark, tmp_path):
-    sources = {"a.csv": '﻿A,B\r\n1,"x,\\"y"\r\n\r\nback\\,\nshort', "old.csv": "A\n0\n"}
+    sources = {"a.csv": '\ufeffA,B\r\n1,"x,\\"y"\r\n\r\nback\\,\nshort', "old.csv": "A\n0\n"}
     entries = [
         ("old.csv", "My Folder", "a.txt"),
         ("a.csv", "My Folder", "a.txt"),
@@ -53,7 +53,8 @@ def test_ingest_lands_quoted_files_and_reports_every_entry(spark, tmp_path):
             (5, "missing_source", None),
         ]
     )
-    assert landed_texts(bronze) == {"My Folder/a.txt": '"A","B"\n"1","x,\\"y"\n"back\\\\",""\n"short"\n'}
+    quoted = '"A","B"\n"1","x,\\"y"\n"back\\\\",""\n"short"\n'
+    assert landed_texts(bronze) == {"My Folder/a.txt": quoted}
     assert {path.name for path in tmp_path.iterdir()} == {"manifest.json", "the host", bronze.name}
 
 
@@ -74,6 +75,26 @@ def test_later_runs_copy_only_new_and_reassigned_targets(spark, tmp_path):
     assert file_states(tmp_path / "resumed") == everything
 
 
+def test_a_run_that_copies_nothing_still_has_its_own_number(spark, tmp_path):
+    host = archive_host(spark, {"a": "A\n1\n2\n"})
+    idle = landing.land(manifest_of(spark), host, str(tmp_path))
+    landing.land(manifest_of(spark, ("a", "F", "a.txt")), host, str(tmp_path))
+
+    assert idle.copied().isEmpty()
+    assert bag(landing.landing_history(spark, str(tmp_path))) == bag([("F", 2, 1, 2)])
+
+
+def test_fetched_records_are_numbered_across_parts_and_fetched_once(spark, tmp_path):
+    host = RemoteHost(write_texts(tmp_path, {"a.csv": 'A,B\n1,"x,y"\n\n2\r\n,\n'}), part_bytes=4)
+    addresses = frame(spark, "rel_url string", [("a.csv",), ("a.csv",), ("gone.csv",)])
+
+    assert landing.fetch_records(addresses, host).orderBy("record_no").collect() == [
+        ("a.csv", 1, ["1", "x,y"], True),
+        ("a.csv", 2, ["2"], False),
+        ("a.csv", 3, ["", ""], True),
+    ]
+
+
 class BreakingHost:
     """Serves like another host, but never delivers the second part of a file."""
 
@@ -121,7 +142,8 @@ def test_a_large_source_is_split_into_parts_and_keeps_its_record_numbers(spark,
     def numbered_records():
         parts = files.read_bronze(spark, bronze)
         records = files.each_record(parts, "p_file_name")
-        return bag(files.with_record_no(records, parts, ["p_file_name"]).select("record_no", "record"))
+        numbered = files.with_record_no(records, parts, ["p_file_name"])
+        return bag(numbered.select("record_no", "record"))
 
     landing.land(manifest_of(spark, ("long.csv", "F", "n.txt")), hosts[kind], bronze)
     assert len(landed_texts(bronze)) == 12

@@ -30,7 +30,7 @@ def test_buyer_estimates_are_within_five_percent_at_every_grain(spark, data_dir)
 
 
 def test_percentiles_are_real_order_values_of_nearly_the_right_rank(spark, data_dir):
-    truth = {(year, quarter): values for year, quarter, values in exact("dashboard/order_values", data_dir)}
+    truth = {row[:-1]: row[-1] for row in exact("dashboard/order_values", data_dir)}
 
     found = jobs.approx_order_value_percentiles(spark, data_dir).collect()
 

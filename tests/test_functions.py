@@ -54,7 +54,7 @@ def test_base_product_ends_at_the_first_plain_space(spark):
 def test_full_name_skips_nulls_but_keeps_empty_pieces(spark):
     names = [(None, "Ana", "Bo"), ("", "Ana", "Bo"), (None, None, None)]
     people = frame(spark, "name_prefix string, first_name string, last_name string", names)
-    assert [name for (name,) in people.select(text.full_name()).collect()] == ["Ana Bo", " Ana Bo", ""]
+    assert people.select(text.full_name()).collect() == [("Ana Bo",), (" Ana Bo",), ("",)]
 
 
 def test_safe_names_cannot_hide_or_climb(spark):
@@ -77,7 +77,7 @@ def test_numbers_must_be_plain_and_fit_their_type(spark):
 
 
 def test_whole_amounts_go_through_cents(spark):
-    cases = {Decimal("2.497"): 3, Decimal("2.494"): 2, Decimal("-2.497"): -3, Decimal(10**30): 10**30}
+    cases = {Decimal("2.497"): 3, Decimal("2.494"): 2, Decimal("-2.497"): -3, 10**30: 10**30}
     check(spark, numbers.whole_amount, cases, numbers.MONEY)
 
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.gold import build, marts, price_history, star, views, yearly
+from spokehouse.gold import build, history, marts, star, views, yearly
 from spokehouse.gold.incremental import IncrementalFact
 from spokehouse.gold.upserts import CustomerDimension
 from spokehouse.quality.integrity import reconcile_tables
@@ -139,9 +139,8 @@ def test_customer_merges_ignore_batch_order_and_replays(spark, tmp_path):
         dimension.merge(batch)
     dimension.create(feed(spark, CUSTOMERS))
 
-    assert bag(dimension.read().select("customer_key", "fullname", F.month("last_load_date"))) == bag(
-        [(1, "", 5), (2, "Ana", None), (3, "New", 2)]
-    )
+    current = dimension.read().select("customer_key", "fullname", F.month("last_load_date"))
+    assert bag(current) == bag([(1, "", 5), (2, "Ana", None), (3, "New", 2)])
 
 
 def test_price_periods_skip_idle_versions_and_reopen_old_prices(spark):
@@ -153,7 +152,7 @@ def test_price_periods_skip_idle_versions_and_reopen_old_prices(spark):
     ]
     products = feed(spark, PRODUCTS, {"product_key": 1, "product_price": Decimal(10)})
 
-    periods = price_history.price_periods(products, feed(spark, "product_updates", *updates))
+    periods = history.price_periods(products, feed(spark, "product_updates", *updates))
 
     assert bag(periods.select("version_no", "valid_from", "valid_to", "product_price")) == bag(
         [(1, None, days[1], 10), (2, days[1], days[3], None), (3, days[3], None, 10)]

@@ -9,6 +9,7 @@ from spokehouse import cli
 from spokehouse.plans.medallion import run_load
 from spokehouse.sources import datasets
 from spokehouse.sources.lake import Lake
+from spokehouse.sources.manifest import ENTRY_FIELDS
 from tests.awkward_feeds import header
 from tests.support import bag, file_states, write_texts
 
@@ -29,7 +30,7 @@ SUMMARY = [(None, 1, 0, 0, 1, 1, 0, 0, 0, 0), (2023, 2, 1, 4, 2, 4, 2, 1, 2, 2)]
 def publish(folder, sources):
     """Write source files and their manifest; return the manifest's path and the base address."""
     entries = [
-        {"p_rel_url": name, "p_sink_folder": dataset.folder.replace("*", "2023"), "p_file_name": name}
+        dict(zip(ENTRY_FIELDS, (name, dataset.folder.replace("*", "2023"), name)))
         for name, (dataset, _) in sources.items()
     ]
     texts = {name: f"{header(dataset)}\n{lines}\n" for name, (dataset, lines) in sources.items()}
@@ -42,7 +43,7 @@ def sources():
     return {f"{dataset.name}.csv": (dataset, lines) for dataset, lines in RECORDS.items()}
 
 
-def test_a_rerun_redoes_nothing_and_overwrite_takes_in_new_files(spark, tmp_path, sources):
+def test_a_rerun_redoes_nothing_and_overwrite_takes_in_new_files(spark, tmp_path, sources, caplog):
     outside, lake = publish(tmp_path / "host", sources), Lake.under(spark, str(tmp_path / "lake"))
 
     assert bag(run_load(spark, *outside, lake, "loaded")) == bag(SUMMARY)
@@ -51,6 +52,8 @@ def test_a_rerun_redoes_nothing_and_overwrite_takes_in_new_files(spark, tmp_path
     assert file_states(tmp_path / "lake") == finished
 
     publish(tmp_path / "host", {**sources, "more.csv": (datasets.RETURNS, "1/1/2024,1,1,1")})
+    assert bag(run_load(spark, *outside, lake, "loaded")) == bag(SUMMARY)
+    assert caplog.text.count("finished silver tables were kept") == 1
     assert bag(run_load(spark, *outside, lake, "loaded", "overwrite")) == bag(
         [*SUMMARY, (2024, 0, 1, -1, 5, 5, 1, 0, 1, 0)]
     )
@@ -58,7 +61,8 @@ def test_a_rerun_redoes_nothing_and_overwrite_takes_in_new_files(spark, tmp_path
 
 def test_the_commands_run_the_layers_one_by_one(spark, tmp_path, sources, capsys):
     manifest, base_url = publish(tmp_path / "host", sources)
-    bronze, silver, gold = (f"--{layer}={tmp_path / layer}" for layer in ("bronze", "silver", "gold"))
+    layers = ("bronze", "silver", "gold")
+    bronze, silver, gold = (f"--{layer}={tmp_path / layer}" for layer in layers)
     outside = [f"--manifest={manifest}", f"--base-url={base_url}"]
 
     cli.main(["ingest", *outside, bronze])
@@ -66,9 +70,16 @@ def test_the_commands_run_the_layers_one_by_one(spark, tmp_path, sources, capsys
     cli.main(["gold", silver, gold, "--namespace=commands"])
     cli.main(["load", *outside, bronze, silver, gold, "--namespace=commands"])
     cli.main(["refresh", silver, gold, f"--output={tmp_path / 'extract'}"])
+    cli.main(["footprint", bronze, silver, gold, f"--output={tmp_path / 'footprint'}"])
+    cli.main(["run", "yearly_quantity", f"--feeds={tmp_path / 'silver'}"])
 
+    landed_bytes = (tmp_path / "bronze" / "Sales 2023" / "sales.csv").stat().st_size
+    footprint = bag(spark.read.parquet(str(tmp_path / "footprint")))
+    assert len(footprint) == 8 + 8 + 5 and ("bronze", "Sales 2023", 1, landed_bytes) in footprint
     printed = capsys.readouterr().out
-    assert all(word in printed for word in ("landed", "refused_records", "extsales_fact", "with_date"))
+    assert "|2023|6 " in printed
+    for word in ("landed", "refused_records", "extsales_fact", "with_date"):
+        assert word in printed
     assert bag(spark.read.parquet(str(tmp_path / "extract"))) == bag(
         [
             (date(2023, 1, 1), "Aland", "Bikes", 1, 1, 5, 2, 50, 30),

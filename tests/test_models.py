@@ -36,7 +36,8 @@ def spread(points, groups):
 
 
 def test_segments_are_tighter_than_bands_of_any_one_measure(spark, samples):
-    found = jobs.customer_segments(spark, str(samples / "sf0.01")).orderBy("customer_key").toPandas()
+    segmented = jobs.customer_segments(spark, str(samples / "sf0.01"))
+    found = segmented.orderBy("customer_key").toPandas()
     logs = np.log1p(found[["recency_days", "orders", "revenue"]].astype(float).clip(lower=0).values)
     points, groups = (logs - logs.mean(axis=0)) / logs.std(axis=0), found.segment.values
 
@@ -82,7 +83,8 @@ def test_churn_ranks_better_than_recency_and_beats_any_constant(spark, samples):
 
 def test_churn_outcomes_of_odd_feeds_are_exact(spark, odd_feeds):
     found = jobs.churn_prediction(spark, odd_feeds).where(F.col("churn_probability").between(0, 1))
-    assert bag(found.drop("churn_probability")) == rows_of(exact("models/churn_outcomes", odd_feeds))
+    truth = exact("models/churn_outcomes", odd_feeds)
+    assert bag(found.drop("churn_probability")) == rows_of(truth)
 
 
 @pytest.mark.parametrize(
@@ -98,7 +100,8 @@ def test_the_forecast_beats_repeating_the_last_quarter(spark, samples):
     truth = exact("models/weekly_demand", samples / "sf0.1")
     found = jobs.demand_forecast(spark, str(samples / "sf0.1")).toPandas()
 
-    assert rows_of(found.drop(columns="forecast_units")) == rows_of(truth.drop(columns="recent_mean"))
+    outcomes = ["product_subcategory_key", "week_start", "actual_units"]
+    assert rows_of(found[outcomes]) == rows_of(truth[outcomes])
     baseline_error = (truth.actual_units - truth.recent_mean).abs().sum()
     assert (found.actual_units - found.forecast_units).abs().sum() < 0.75 * baseline_error
 
@@ -119,9 +122,10 @@ def test_total_forecasts_carry_growth_forward_or_repeat_a_short_history():
 def recommended_and_bought(spark, data_dir):
     """The recommendations per buyer, once checked for their form, and what was bought when."""
     before, after, lists = defaultdict(set), defaultdict(set), defaultdict(list)
-    for customer, product, is_history in exact("models/bought_products", data_dir).itertuples(False):
+    for customer, product, is_history in rows_of(exact("models/bought_products", data_dir)):
         (before if is_history else after)[customer].add(product)
-    for customer, position, product in sorted(jobs.product_recommendations(spark, data_dir).collect()):
+    recommended = jobs.product_recommendations(spark, data_dir).collect()
+    for customer, position, product in sorted(recommended):
         lists[customer].append(product)
         assert position == len(lists[customer])
 
@@ -129,7 +133,8 @@ def recommended_and_bought(spark, data_dir):
     assert set(lists) <= set(before)
     for customer, owned in before.items():
         assert set(lists[customer]) <= catalogue and owned.isdisjoint(lists[customer])
-        assert len(set(lists[customer])) == len(lists[customer]) == min(10, len(catalogue) - len(owned))
+        expected_length = min(10, len(catalogue) - len(owned))
+        assert len(set(lists[customer])) == len(lists[customer]) == expected_length
     return lists, before, after
 
 
@@ -163,6 +168,7 @@ def test_lines_from_the_cutoff_on_change_no_prediction(spark, sample_feeds, mode
     feeds, cutoff = Feeds(spark, sample_feeds), date(2024, 1, 1)
     history = feeds.sales.where(parse_date("order_date") < cutoff)
 
-    with_future, without = (model(sales, feeds.products, cutoff) for sales in (feeds.sales, history))
+    with_future = model(feeds.sales, feeds.products, cutoff)
+    without = model(history, feeds.products, cutoff)
 
     assert bag(with_future.drop(outcome)) == bag(without.drop(outcome))

@@ -32,7 +32,7 @@ def fixed_partitions(spark):
 def test_lookup_spreads_a_key_that_holds_half_the_rows(spark, hot_key):
     key = F.when(F.col("id") % 2 == 0, F.lit(hot_key)).otherwise(F.col("id") % 1000)
     rows = spark.range(16_000, numPartitions=8).select(key.alias("key"))
-    table = spark.range(500).select(F.col("id").cast("int").alias("key"), F.col("id").alias("found"))
+    table = spark.range(500).select(F.col("id").cast("int").alias("key"), "id")
 
     joined = lookup(rows, table, ["key"])
 
@@ -61,7 +61,7 @@ def test_as_of_takes_the_latest_event_up_to_the_day_even_if_its_value_is_null(sp
 @pytest.mark.parametrize("by_group", [False, True])
 def test_numbers_are_gapless_and_follow_the_order_with_nulls_first(spark, by_group):
     random = Random(1)
-    texts = [None, "a", "B", "￿", "🚲"]
+    texts = [None, "a", "B", "\uffff", "🚲"]
     records = [(random.choice([None, 1, 2, 3]), random.choice(texts)) for _ in range(300)]
     rows = frame(spark, "day int, text string", records).repartition(5)
     sizes = rows.groupBy("day").agg(F.count("*").alias("size")) if by_group else None
@@ -99,7 +99,7 @@ def test_percentiles_are_exact_among_ties_negatives_and_close_values(spark):
     )
 
     assert bag(found) == bag(
-        (name, *(sorted(values)[math.ceil(len(values) * percent / 100) - 1] for percent in percents))
+        (name, *(sorted(values)[math.ceil(len(values) * share / 100) - 1] for share in percents))
         for name, values in groups.items()
     )
 
@@ -119,11 +119,13 @@ def test_components_close_long_chains_and_keep_others_apart(spark):
 @pytest.mark.parametrize("min_baskets", [1, 3])
 def test_pair_counts_are_exact_whatever_is_held_back(spark, min_baskets, threshold):
     random = Random(4)
-    baskets = [sorted(random.sample(range(30), random.choice([1, 2, 3, 9, 9, 25]))) for _ in range(18)]
-    members = [(number, item) for number, items in enumerate(baskets) for item in items]
+    sizes = [random.choice([1, 2, 3, 9, 9, 25]) for _ in range(18)]
+    baskets = [sorted(random.sample(range(30), size)) for size in sizes]
+    records = [(number, item) for number, items in enumerate(baskets) for item in items]
+    members = frame(spark, "basket int, item int", records)
 
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        found = bag(pairs.frequent_pairs(frame(spark, "basket int, item int", members), min_baskets, 4))
+        found = bag(pairs.frequent_pairs(members, min_baskets, large_size=4))
 
     shared = Counter(pair for items in baskets for pair in combinations(items, 2))
     assert found == bag((*pair, count) for pair, count in shared.items() if count >= min_baskets)

@@ -14,7 +14,9 @@ from tests.awkward_feeds import header
 from tests.support import bag, feed, file_states, write_texts
 
 BRONZE = {
-    "Sales 2023/a.txt": f"{header(SALES)}\n1/2/2023,never,SO1,1,2,3,1,5\n,,SO2,one,2,3,x,5\nshort\n",
+    "Sales 2023/a.txt": (
+        f"{header(SALES)}\n1/2/2023,never,SO1,1,2,3,1,5\n,,SO2,one,2,3,x,5\nshort\n"
+    ),
     "Sales 2024/b.txt": f"{header(SALES).lower()}\r\n1/2/2024,,,,,,,\r\n",
     "Sales 2024/swapped.txt": "StockDate,OrderDate\n1/1/2024,1/2/2024\n",
     "Salesroom/c.txt": f"{header(SALES)}\n1/2/2023,,SO9,1,2,3,1,5\n",

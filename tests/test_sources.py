@@ -23,7 +23,7 @@ ENTRY = '{"p_rel_url": "a.csv", "p_sink_folder": "A", "p_file_name": "a.txt"}'
 def test_manifest_entries_are_numbered_through_all_pages(spark, tmp_path):
     pages = {
         "2.json": json.dumps([{"p_rel_url": "c", "p_sink_folder": None}], indent=2),
-        "0.json": f"﻿[{ENTRY}, {ENTRY}]\n",
+        "0.json": f"\ufeff[{ENTRY}, {ENTRY}]\n",
         "1.json": "[]",
     }
     assert bag(read_manifest(spark, write_texts(tmp_path, pages))) == bag(
@@ -33,7 +33,7 @@ def test_manifest_entries_are_numbered_through_all_pages(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "text",
-    [f"[{ENTRY},]", f"[{ENTRY}", f"[{ENTRY}] x", "[], []", "[]]", ENTRY, "[1]", "[null]", "null", ""],
+    [f"[{ENTRY},]", f"[{ENTRY}", "[] x", "[], []", "[]]", ENTRY, "[1]", "[null]", "null", ""],
 )
 def test_an_invalid_manifest_fails(spark, tmp_path, text):
     write_texts(tmp_path, {"manifest.json": text})
@@ -107,7 +107,7 @@ def download(part_bytes):
 @given(body=st.text(alphabet="ab\r\né", max_size=40), part_bytes=st.integers(1, 12))
 def test_parts_hold_every_line_whole_and_exactly_once(ranges, length, body, part_bytes):
     with pytest.MonkeyPatch.context() as patch:
-        serve(patch, f"﻿\n\r\nA,B\r\n{body}".encode(), ranges, length)
+        serve(patch, f"\ufeff\n\r\nA,B\r\n{body}".encode(), ranges, length)
         header, parts = download(part_bytes)
 
     assert header == "A,B"
@@ -131,7 +131,7 @@ def test_only_a_not_found_answer_means_that_a_source_is_missing(monkeypatch):
         task_io.probe(BASE_URL, "a.csv")
 
 
-@pytest.mark.parametrize("rel_url", ["../secret.csv", "a/../../b.csv", "/etc/a.csv", "%2e%2e/a.csv"])
+@pytest.mark.parametrize("rel_url", ["../a.csv", "a/../../b.csv", "/etc/a.csv", "%2e%2e/a.csv"])
 def test_addresses_outside_the_base_are_never_requested(monkeypatch, rel_url):
     asked = serve(monkeypatch, b"A\n1\n")
     assert task_io.probe(BASE_URL, rel_url) is None

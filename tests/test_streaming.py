@@ -119,7 +119,8 @@ def test_an_old_version_cannot_bring_back_a_removed_product(spark, table, delive
         return {"product_key": key, "product_subcategory_key": parent, **loaded}
 
     subcategories = feed(spark, SUBCATEGORIES, (1, "Road", 1), (2, None, 1))
-    dimension = ProductDimension(spark, str(table), subcategories, feed(spark, CATEGORIES, (1, None)))
+    categories = feed(spark, CATEGORIES, (1, None))
+    dimension = ProductDimension(spark, str(table), subcategories, categories)
     dimension.create(feed(spark, PRODUCTS, version(1, 1), version(2, 1), version(3, 1)))
 
     inbox = deliver("product_updates", version(1, 404, month=6), version(2, 2, month=6))

@@ -8,9 +8,9 @@ from pyarrow import parquet
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from spokehouse.operators.upsert_table import UpsertTable
 from spokehouse.sources import catalog, storage, tables
 from spokehouse.sources.snapshots import SnapshotTable
-from spokehouse.sources.upsert_table import UpsertTable
 from tests.support import bag, file_states, frame
 
 
@@ -101,7 +101,8 @@ def test_upserts_agree_whether_batches_are_merged_or_kept_pending(
         table.merge(batch)
 
     assert table.read().count() == 5_001
-    assert bag(table.read().where("version > 0")) == bag([(1, 5, "new"), (-1, 1, None), (2, 3, "other")])
+    changed = table.read().where("version > 0")
+    assert bag(changed) == bag([(1, 5, "new"), (-1, 1, None), (2, 3, "other")])
     assert len(list(tmp_path.glob("v*"))) == snapshots
 
     table.merge(table.read().where("key > 2").withColumn("version", F.lit(9)))
