@@ -11,6 +11,7 @@ from spokehouse.functions.numbers import ratio
 from spokehouse.operators.frames import keep_filled
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.pairs import frequent_pairs
+from spokehouse.operators.sizing import estimated_bytes, tasks_for
 from spokehouse.sources.tables import materialize
 
 
@@ -60,7 +61,8 @@ def frequent_subcategory_sets(
     needed = max(min_baskets, math.ceil(basket_count * min_share))
     # The miner turns the share back into a count; half a basket of slack absorbs float error.
     share = min((needed - 0.5) / max(basket_count, 1), 1.0)
-    found = FPGrowth(minSupport=share).fit(baskets).freqItemsets
+    spread = baskets.repartition(tasks_for(sales.sparkSession, estimated_bytes(baskets)))
+    found = FPGrowth(minSupport=share).fit(spread).freqItemsets
     return found.where(F.col("freq") >= needed).select(
         F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("subcategory_keys"),
         F.size("items").alias("set_size"),

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from spokehouse.functions.dates import month_start, period_number
 from spokehouse.functions.numbers import MONEY, money_total, ratio, value_of
 from spokehouse.functions.text import income_band
-from spokehouse.gold.measures import list_prices
-from spokehouse.operators.frames import keep_dated, keep_filled
+from spokehouse.gold.measures import customer_lines, list_prices
+from spokehouse.operators.frames import keep_filled
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.quantiles import exact_percentiles
 from spokehouse.sources.tables import materialize
@@ -16,18 +16,10 @@ _ATTRIBUTES = ("gender", "marital_status", "education_level", "occupation", "hom
 _FIFTHS = (20, 40, 60, 80)
 
 
-def customer_lines(sales: DataFrame) -> DataFrame:
-    """The order lines that say who bought and when: with a customer key and a valid date."""
-    return keep_dated(keep_filled(sales, "customer_key"), "order_date")
-
-
 def buyer_profiles(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each buyer's ``recency_days`` before the latest sale, distinct ``orders`` and ``revenue``."""
-    lines = customer_lines(sales).select(
-        "customer_key", "order_date", "order_number", "product_key", "order_quantity"
-    )
     buyers = (
-        lookup(lines, list_prices(products), ["product_key"], keys_from=sales)
+        lookup(customer_lines(sales), list_prices(products), ["product_key"], keys_from=sales)
         .groupBy("customer_key")
         .agg(
             F.max("order_date").alias("last_order_date"),

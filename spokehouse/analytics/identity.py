@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.text import is_filled, lower_ascii
 from spokehouse.operators.components import connected_components
-from spokehouse.operators.frames import type_dates
+from spokehouse.operators.date_columns import type_dates
 from spokehouse.operators.joins import lookup
 from spokehouse.sources.tables import materialize
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from spokehouse.functions.numbers import MONEY, ratio, total, value_of
 from spokehouse.gold.measures import with_country
 from spokehouse.gold.star import PURCHASE
-from spokehouse.operators.frames import keep_dated, keep_filled, top_k_within
+from spokehouse.operators.date_columns import keep_dated
+from spokehouse.operators.frames import keep_filled, top_k_within
 from spokehouse.operators.joins import as_of, lookup, lookup_for_totals
 from spokehouse.silver.refine import refine
 from spokehouse.sources.datasets import RETURNS
@@ -38,7 +39,7 @@ def realized_margin(fact: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """
     amounts = ("product_cost", "product_price")
     costed = keep_filled(hierarchy, *amounts).select("product_key", *_NAMES, *amounts)
-    moved = keep_dated(keep_filled(fact, "net_quantity"), "transaction_date").select(
+    moved = keep_dated(keep_filled(fact, "net_quantity"), "transaction_date", bulk=True).select(
         F.year("transaction_date").alias("year"),
         "product_key",
         F.col("net_quantity").alias("units"),
@@ -62,7 +63,7 @@ def top_products_by_country(
     """The ``k`` known products with the most revenue in each country and year."""
     revenue = F.coalesce(F.col("units") * F.col("product_price"), F.lit(0)).cast(MONEY)
     earners = (
-        with_country(keep_dated(sales, "order_date"), territories, "territory_key")
+        with_country(keep_dated(sales, "order_date", bulk=True), territories, "territory_key")
         .groupBy("country", F.year("order_date").alias("year"), "product_key")
         .agg(F.sum("order_quantity").alias("units"))
         .join(products, "product_key")
@@ -97,7 +98,7 @@ def stock_age(sales: DataFrame, products: DataFrame) -> DataFrame:
     calendar keeps small however many lines a subcategory has.
     """
     group = "product_subcategory_key"
-    ages = keep_dated(sales, "order_date", "stock_date").select(
+    ages = keep_dated(sales, "order_date", "stock_date", bulk=True).select(
         "product_key", F.datediff("order_date", "stock_date").alias("age"), F.lit(1).alias("lines")
     )
     members = products.select("product_key", group)

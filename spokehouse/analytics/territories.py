@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from spokehouse.functions.numbers import money_total, ratio
 from spokehouse.gold import measures
 from spokehouse.gold.measures import REACH, REVENUES, UNITS
-from spokehouse.operators.frames import stack, type_dates
+from spokehouse.operators.date_columns import type_dates
+from spokehouse.operators.frames import stack
 
 _TERRITORY = "sales_territory_key"
 

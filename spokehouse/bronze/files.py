@@ -7,12 +7,14 @@ records against its header without a shuffle.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokehouse.bronze.manifests import TARGET
-from spokehouse.functions.csv_text import drop_byte_order_mark, quoted_text, split_lines
+from spokehouse.functions import csv_text
+from spokehouse.functions.text import lower_ascii
 from spokehouse.operators.versions import newest_versions
 from spokehouse.sources import storage
 from spokehouse.sources.named_files import write_named_files
@@ -25,14 +27,18 @@ _RECEIPT_SCHEMA = (
 )
 
 
-def write_bronze(parts: DataFrame, bronze_root: str) -> int:
-    """Write the parts of safely named targets, with a receipt for each; return the run's number."""
-    spark, receipts = parts.sparkSession, storage.join(bronze_root, _RECEIPTS)
+def start_run(spark: SparkSession, bronze_root: str) -> int:
+    """Claim the next run number of a bronze root, counting from 1."""
+    receipts = storage.join(bronze_root, _RECEIPTS)
     run_no = max(map(int, storage.find(spark, storage.join(receipts, "[0-9]*"))), default=0) + 1
-    # The folder claims the number, even if the run turns out to have nothing to copy.
     storage.make_folder(spark, storage.join(receipts, str(run_no)))
+    return run_no
+
+
+def write_bronze(parts: DataFrame, bronze_root: str, run_no: int) -> None:
+    """Write the parts of safely named targets, with a receipt for each as soon as it is there."""
     # An empty source lands as one blank line, so Spark, which skips files without bytes, lists it.
-    content = quoted_text(F.array_compact(F.concat(F.array("header"), "records")))
+    content = csv_text.quoted_text(F.array_compact(F.concat(F.array("header"), "records")))
     files = parts.select(
         *TARGET,
         F.lit(run_no).alias("run_no"),
@@ -44,7 +50,6 @@ def write_bronze(parts: DataFrame, bronze_root: str) -> int:
         content.alias("content"),
     )
     write_named_files(files, bronze_root, journal=f"{_RECEIPTS}/{run_no}")
-    return run_no
 
 
 def finished_targets(spark: SparkSession, bronze_root: str) -> DataFrame:
@@ -68,7 +73,7 @@ def read_bronze(spark: SparkSession, bronze_root: str, folder: str = "[!_]*") ->
     """The parts of all targets in the folders that match a pattern such as ``Sales *``."""
     files = spark.read.format("binaryFile").load(_matching(spark, bronze_root, folder))
     name = rf"([^/]+)/([^/]+?)(?:{PART_SEPARATOR}([0-9]+))?\z"
-    lines = split_lines(drop_byte_order_mark(F.col("content").cast("string")))
+    lines = csv_text.split_lines(csv_text.drop_byte_order_mark(F.col("content").cast("string")))
     return files.withColumn("lines", lines).select(
         F.regexp_extract("path", name, 1).alias("p_sink_folder"),
         F.regexp_extract("path", name, 2).alias("p_file_name"),
@@ -85,6 +90,18 @@ def each_record(parts: DataFrame, *kept: str) -> DataFrame:
     return parts.select(*kept, "part_no", records).where(F.isnotnull("record"))
 
 
+@cache
+def header_names() -> Column:
+    """The names in a part's ``header``, unquoted and in lower case, but not trimmed."""
+    return csv_text.split_fields(lower_ascii("header"))
+
+
+@cache
+def record_fields() -> Column:
+    """The values of a ``record``."""
+    return csv_text.split_fields(F.col("record"))
+
+
 def with_record_no(records: DataFrame, parts: DataFrame, file: Sequence[str]) -> DataFrame:
     """Add ``record_no``, which counts from 1 through all ``parts`` of the record's ``file``."""
     size = F.size("records")

@@ -1,30 +1,27 @@
 """What landed files really hold: their headers against the expected ones, and their types."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.bronze.files import header_names, record_fields
 from spokehouse.bronze.manifests import TARGET
-from spokehouse.functions.csv_text import split_fields
 from spokehouse.functions.dates import parse_date
 from spokehouse.functions.numbers import parse_number
-from spokehouse.functions.text import is_filled, lower_ascii
-from spokehouse.sources.datasets import DATASETS
-
-
-def header_names() -> Column:
-    """The names in a part's header, unquoted and in lower case, but not trimmed."""
-    return split_fields(lower_ascii("header"))
+from spokehouse.functions.text import is_filled
+from spokehouse.sources.datasets import DATASETS, Dataset
 
 
-def header_drift(parts: DataFrame) -> DataFrame:
-    """The files of known datasets whose header is not the expected one.
+def header_drift(parts: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
+    """The files of these datasets whose header is not the expected one.
 
     Reading such a file by position would put values into the wrong columns. ``drift`` is
     ``reordered`` if it has just the expected names and ``changed`` otherwise.
     """
     folder = F.col("p_sink_folder")
     expected = F.coalesce(
-        *(F.when(dataset.owns(folder), dataset.expected_header()) for dataset in DATASETS)
+        *(F.when(dataset.owns(folder), dataset.expected_header()) for dataset in datasets)
     )
     headers = (
         parts.groupBy(*TARGET, "header")
@@ -52,7 +49,7 @@ def infer_column_types(parts: DataFrame) -> DataFrame:
     cells = (
         parts.withColumn("names", header_names())
         .select("p_sink_folder", "names", records.alias("record"))
-        .withColumn("fields", split_fields(F.col("record")))
+        .withColumn("fields", record_fields())
         .withColumn("values", F.when(F.size("fields") == F.size("names"), F.col("fields")))
         .select("p_sink_folder", "values", F.posexplode("names").alias("place", "column_name"))
         .withColumn("value", F.get("values", F.col("place")))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from spokehouse.bronze import files, manifests
 from spokehouse.bronze.hosts import Host, RemoteHost
 from spokehouse.bronze.manifests import TARGET
-from spokehouse.functions.csv_text import split_fields
 from spokehouse.sources.manifest import read_manifest
 from spokehouse.sources.tables import materialize
 
@@ -49,10 +48,12 @@ def land(manifest: DataFrame, host: Host, bronze_root: str) -> Landing:
     grown. A source is taken never to change under its address. One run at a time may use a root.
     """
     served = host.find(manifests.listed_addresses(manifest))
-    finished = files.finished_targets(manifest.sparkSession, bronze_root)
-    winners = manifests.winning_entries(manifest, served)
-    pending = winners.join(finished, [*TARGET, "rel_url"], "left_anti")
-    run_no = files.write_bronze(host.fetch(served, pending), bronze_root)
+    pending = manifests.winning_entries(manifest, served)
+    run_no = files.start_run(manifest.sparkSession, bronze_root)
+    if run_no > 1:
+        finished = files.finished_targets(manifest.sparkSession, bronze_root)
+        pending = pending.join(finished, [*TARGET, "rel_url"], "left_anti")
+    files.write_bronze(host.fetch(served, pending), bronze_root, run_no)
     return Landing(run_no, bronze_root, manifest, served)
 
 
@@ -70,9 +71,9 @@ def fetch_records(addresses: DataFrame, host: Host) -> DataFrame:
     """
     served = host.find(addresses)
     parts = materialize(host.fetch(served, served.select("rel_url")), "fetched")
-    sized = parts.withColumn("width", F.size(split_fields(F.col("header"))))
+    sized = parts.withColumn("width", F.size(files.header_names()))
     records = files.with_record_no(files.each_record(sized, "rel_url", "width"), parts, ["rel_url"])
-    return records.withColumn("fields", split_fields(F.col("record"))).select(
+    return records.withColumn("fields", files.record_fields()).select(
         "rel_url", "record_no", "fields", (F.size("fields") == F.col("width")).alias("fits_header")
     )
 

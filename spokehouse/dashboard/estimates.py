@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.numbers import value_of
-from spokehouse.gold.measures import list_prices, with_country
-from spokehouse.operators.frames import keep_dated, keep_filled
+from spokehouse.gold.measures import customer_lines, list_prices, with_country
+from spokehouse.operators.date_columns import keep_dated
+from spokehouse.operators.frames import keep_filled
 from spokehouse.operators.joins import lookup
 
 # 2**14 registers take at most 16 KB and give a standard error of 0.8 percent.
@@ -18,9 +19,8 @@ _GRAINS = ["quarter", "year", "country", "total"]
 
 def buyer_sketches(sales: DataFrame, territories: DataFrame) -> DataFrame:
     """Per country and quarter, the line count and a HyperLogLog sketch of the buyers."""
-    lines = keep_dated(keep_filled(sales, "customer_key"), "order_date")
     return (
-        with_country(lines, territories, "territory_key")
+        with_country(customer_lines(sales), territories, "territory_key")
         .groupBy(
             "country", F.year("order_date").alias("year"), F.quarter("order_date").alias("quarter")
         )
@@ -53,10 +53,8 @@ def order_value_percentiles(sales: DataFrame, products: DataFrame) -> DataFrame:
     An order belongs to the quarter of its earliest line. The sketch holds doubles, so each estimate
     is traced back to an order to give its exact decimal value.
     """
-    lines = keep_filled(sales, "order_number").select(
-        "order_number", "order_date", "product_key", "order_quantity"
-    )
-    priced = keep_dated(lookup(lines, list_prices(products), ["product_key"]), "order_date")
+    lines = keep_dated(keep_filled(sales, "order_number"), "order_date", bulk=True)
+    priced = lookup(lines, list_prices(products), ["product_key"], keys_from=sales)
     first_day = F.min("order_date")
     orders = priced.groupBy("order_number").agg(
         F.year(first_day).alias("year"),

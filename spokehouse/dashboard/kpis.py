@@ -7,7 +7,7 @@ from spokehouse.functions.dates import Period, period_columns, period_number
 from spokehouse.functions.numbers import MONEY, ratio
 from spokehouse.gold import measures
 from spokehouse.gold.measures import QUANTITIES, REACH, REVENUES, UNITS
-from spokehouse.operators.frames import keep_dated, keep_filled, stack
+from spokehouse.operators.frames import stack
 from spokehouse.reports.rankings import subcategory_totals
 
 _DRILL_COLUMNS = ("category_name", "subcategory_name", "product_key")
@@ -32,7 +32,7 @@ def customer_churn(sales: DataFrame, period: Period = "year") -> DataFrame:
 
     Periods are named by ``year`` and, for shorter ones, by their ``quarter`` or ``month``.
     """
-    lines = keep_dated(keep_filled(sales, "customer_key"), "order_date")
+    lines = measures.customer_lines(sales)
     step = F.col("step")
     active = lines.select("customer_key", period_number("order_date", period).alias("step"))
     next_active = F.lead(step).over(Window.partitionBy("customer_key").orderBy(step))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.dates import period_columns, period_number
 from spokehouse.functions.numbers import ratio
 from spokehouse.gold import measures
-from spokehouse.operators.frames import keep_dated
+from spokehouse.operators.date_columns import keep_dated
 
 _GROWTH_COLUMNS = ("revenue", "previous_revenue", "growth")
 

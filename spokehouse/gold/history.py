@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import month_start
 from spokehouse.functions.numbers import total, value_of
-from spokehouse.operators.frames import keep_dated
+from spokehouse.operators.date_columns import keep_dated
 from spokehouse.operators.joins import as_of
 from spokehouse.operators.versions import change_periods, daily_versions
 
@@ -46,7 +46,7 @@ def revenue_at_historic_prices(
         F.col("repricing.product_price")
     )
     priced = (
-        as_of(keep_dated(daily, "day"), repricings, ["product_key"], "day", "repricing")
+        as_of(keep_dated(daily, "day", bulk=True), repricings, ["product_key"], "day", "repricing")
         .join(products.select("product_key", "product_price"), "product_key", "left")
         .withColumn("historic_price", in_force)
     )

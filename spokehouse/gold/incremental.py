@@ -34,19 +34,15 @@ class IncrementalFact:
         New ids follow the stored ones, so a late row gets a high id whatever its date. Only the
         new rows are sorted; the stored ones are just counted, from their files' footers.
         """
-        finished = self.finished_batches()
-        if batch in finished:
+        if tables.is_finished(self.spark, self._path(batch)):
             return False
-        stored_rows = self.read().count() if finished else 0
-        rows = star.sales_fact(sales, returns, first_id=stored_rows + 1)
+        rows = star.sales_fact(sales, returns, first_id=self.read().count() + 1)
         return tables.write_table(rows, self._path(batch))
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
-        finished = self.finished_batches()
-        if not finished:
-            raise FileNotFoundError(f"no finished batch under {self.root}")
-        return self.spark.read.parquet(*map(self._path, finished))
+        folders = map(self._path, self.finished_batches())
+        return self.spark.read.schema(star.FACT_SCHEMA).parquet(*folders)
 
     def _path(self, batch: str) -> str:
         return storage.join(self.root, _PREFIX + quote(batch, safe=""))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.numbers import MONEY, ratio
 from spokehouse.functions.text import full_name
-from spokehouse.operators.frames import type_dates
+from spokehouse.operators.date_columns import type_dates
 from spokehouse.operators.joins import lookup
 from spokehouse.silver.refine import refine
 from spokehouse.sources.datasets import SALES
@@ -41,7 +41,7 @@ def net_sales_by_product_join(sales: DataFrame, returns: DataFrame) -> DataFrame
     ).agg(F.count("*").alias("return_count"))
     sale = ("order_date", "product_key", "customer_key")
     # Once equal sales are counted and lie together, their pairs can be counted where they arise.
-    sold = type_dates(sales, "order_date").groupBy(*sale, "order_quantity").count()
+    sold = type_dates(sales, "order_date", bulk=True).groupBy(*sale, "order_quantity").count()
     together = sold.repartition(*sale)
     paired = lookup(together, returned, ["product_key"], keys_from=sales, unique=False)
     net_quantity = F.col("order_quantity").cast("bigint") - F.coalesce("returned", F.lit(0))

@@ -1,4 +1,4 @@
-"""The measures that all dashboard figures share.
+"""The measures and row sets that the dashboard, the analyses and the models share.
 
 A transaction is worth its quantity times the product's list price. A null quantity, a null price
 or an unknown product makes it worth 0, but never drops it. Gross revenue is the worth of the
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.numbers import money_total, total, value_of
 from spokehouse.gold.star import PURCHASE, RETURN
-from spokehouse.operators.frames import keep_dated
+from spokehouse.operators.date_columns import keep_dated
+from spokehouse.operators.frames import keep_filled
 from spokehouse.operators.joins import lookup_for_totals
 
 QUANTITIES = ("quantity", "return_quantity", "net_quantity")
@@ -27,6 +28,11 @@ def list_prices(products: DataFrame) -> DataFrame:
     return products.select("product_key", "product_price")
 
 
+def customer_lines(sales: DataFrame) -> DataFrame:
+    """The order lines that say who bought and when: with a customer key and a valid date."""
+    return keep_dated(keep_filled(sales, "customer_key"), "order_date", bulk=True)
+
+
 def with_country(rows: DataFrame, territories: DataFrame, key: str) -> DataFrame:
     """Add the ``country`` of the territory in column ``key``; null if that is null or unknown."""
     countries = territories.select(F.col("sales_territory_key").alias(key), "country")

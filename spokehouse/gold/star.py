@@ -7,7 +7,7 @@ here fill the placeholders with DataFrames; ``spokehouse.gold.views`` fills them
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.frames import type_dates
+from spokehouse.operators.date_columns import type_dates
 from spokehouse.operators.numbering import number_rows
 from spokehouse.sources.datasets import CUSTOMERS, TERRITORIES
 
@@ -15,6 +15,12 @@ PURCHASE = "Purchase"
 RETURN = "Return"
 
 FACT_ID = "sales_fact_id"
+FACT_SCHEMA = """
+    sales_fact_id bigint, transaction_date date, order_number string, product_key bigint,
+    customer_key bigint, sales_territory_key bigint, order_line_item int, quantity int,
+    transaction_type string, return_date date, return_quantity int, stock_date date,
+    net_quantity bigint
+"""
 
 # Ids follow date and product. The other columns break ties, so that ids are the same on every run.
 FACT_ORDER = (
@@ -89,7 +95,7 @@ def with_fact_ids(rows: DataFrame, first_id: int = 1) -> DataFrame:
     day = "transaction_date"
     spellings = rows.groupBy(day).count()
     day_sizes = type_dates(spellings, day).groupBy(day).agg(F.sum("count").alias("size"))
-    typed = type_dates(rows, day, "return_date", "stock_date")
+    typed = type_dates(type_dates(rows, "return_date"), day, "stock_date", bulk=True)
     return number_rows(typed, FACT_ORDER, FACT_ID, first_id, day_sizes)
 
 

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.numbers import total
-from spokehouse.gold.star import FACT_ID
-from spokehouse.sources import tables
+from spokehouse.gold.star import FACT_ID, FACT_SCHEMA
+from spokehouse.sources import storage, tables
+
+_NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def store_by_year(fact: DataFrame, path: str) -> DataFrame:
@@ -18,8 +20,11 @@ def store_by_year(fact: DataFrame, path: str) -> DataFrame:
 
 
 def read_year(spark: SparkSession, path: str, year: int | None) -> DataFrame:
-    """The rows of one year, or for None those without a date, from that folder alone."""
-    return spark.read.parquet(path).where(F.col("year").eqNullSafe(year))
+    """The rows of one year, or for None those without a date. No other folder is even listed."""
+    folder = storage.join(path, f"year={_NULL_FOLDER_VALUE if year is None else year}")
+    folders = [folder] if storage.exists(spark, folder) else []
+    rows = spark.read.schema(FACT_SCHEMA).parquet(*folders)
+    return rows.withColumn("year", F.lit(year).cast("int"))
 
 
 def year_summary(fact_by_year: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.analytics.customers import customer_lines
+from spokehouse.gold.measures import customer_lines
 from spokehouse.sources.tables import materialize
 
 _LOOKBACK_DAYS = {"days_half_year": 182, "days_quarter": 91}

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.numbers import total
-from spokehouse.operators.frames import keep_dated, keep_filled
+from spokehouse.operators.date_columns import keep_dated
+from spokehouse.operators.frames import keep_filled
 from spokehouse.operators.joins import lookup_for_totals
 from spokehouse.sources.tables import materialize
 

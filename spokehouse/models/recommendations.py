@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.analytics.customers import customer_lines
+from spokehouse.gold.measures import customer_lines
 from spokehouse.operators.frames import stack, top_k_within
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.numbering import number_rows

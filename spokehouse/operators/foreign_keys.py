@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from spokehouse.operators.frames import stack, type_dates
+from spokehouse.operators.date_columns import type_dates
+from spokehouse.operators.frames import stack
 
 
 def key_usage(

@@ -5,9 +5,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-
-from spokehouse.functions.dates import parse_date
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -15,23 +12,6 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
-def type_dates(rows: DataFrame, *columns: str) -> DataFrame:
-    """Parse those of ``columns`` that still hold date text; typed dates pass through.
-
-    Parsing costs several times as much as scanning. Jobs that total by day therefore take raw
-    feeds and silver tables alike, group first, and call this on the few groups.
-    """
-    return rows.withColumns({name: parse_date(name) for name in _text_columns(rows, columns)})
-
-
-def keep_dated(rows: DataFrame, *columns: str) -> DataFrame:
-    """Like ``type_dates``, but keep only the rows in which all of these dates are valid."""
-    for name in _text_columns(rows, columns):
-        # Spark would copy a plain projection into the filter below and parse every date twice.
-        rows = rows.withColumn(name, F.explode(F.array(parse_date(name))))
-    return keep_filled(rows, *columns)
-
-
 def keep_filled(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of ``columns`` is null. Unlike ``dropna``, it reaches the scan."""
     return rows.where(reduce(Column.__and__, map(F.isnotnull, columns)))
@@ -62,7 +42,3 @@ def top_k_within(
 
 def _ranking(measure: str, tie_breaker: str) -> list[Column]:
     return [F.desc_nulls_last(measure), F.asc_nulls_first(tie_breaker)]
-
-
-def _text_columns(rows: DataFrame, columns: Sequence[str]) -> list[str]:
-    return [name for name in columns if isinstance(rows.schema[name].dataType, StringType)]

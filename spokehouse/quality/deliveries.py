@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from spokehouse.functions.dates import month_start
 from spokehouse.functions.numbers import ratio, total
 from spokehouse.gold.star import PURCHASE, RETURN
-from spokehouse.operators.frames import keep_dated, keep_filled, stack
+from spokehouse.operators.date_columns import keep_dated
+from spokehouse.operators.frames import keep_filled, stack
 from spokehouse.operators.versions import newest_versions
 from spokehouse.silver.refine import refine
 from spokehouse.sources.datasets import SALES

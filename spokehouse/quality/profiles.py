@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
+from spokehouse.operators.date_columns import type_dates
 from spokehouse.operators.frames import stack
-from spokehouse.silver.refine import refine
 from spokehouse.sources.datasets import SALES
 
 
@@ -28,7 +28,8 @@ def profile(rows: DataFrame) -> DataFrame:
 
 def sales_for_product(sales: DataFrame, product_key: int) -> DataFrame:
     """Every order line of one product. The filter is applied inside the Parquet scan."""
-    return refine(sales.where(F.col("product_key") == product_key), SALES)
+    lines = sales.where(F.col("product_key") == product_key).select(*SALES.columns)
+    return type_dates(lines, *SALES.date_columns)
 
 
 def _column_statistics(field: StructField) -> list[Column]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.frames import type_dates
+from spokehouse.operators.date_columns import type_dates
 
 
 def daily_order_lines(sales: DataFrame) -> DataFrame:

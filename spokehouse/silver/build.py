@@ -90,25 +90,32 @@ def load_dataset(
 ) -> bool:
     """Type a dataset's bronze folders into one table of few files, setting refused records aside.
 
-    Returns whether the table was written. Writing it also counts what was refused, so bronze is
-    only read again for the quarantine if there is something to put there.
+    Returns whether the table was written. Writing it also counts the wrong headers and refused
+    records, so bronze is only read again if there is something to report.
     """
     table, quarantine = silver_path(silver_root, dataset), _quarantine_path(silver_root, dataset)
     if not any(tables.needs_writing(spark, path, mode) for path in (table, quarantine)):
         return False
 
     parts = read_bronze(spark, bronze_root, dataset.folder)
-    seen = Observation()
-    checked = validation.check_records(parts, dataset)
-    counted = checked.observe(seen, F.count("reason").alias("refused"))
+    headers, records = Observation(), Observation()
+    is_wrong = (F.col("part_no") == 0) & validation.has_wrong_header(dataset)
+    watched = parts.observe(headers, F.count_if(is_wrong).alias("wrong"))
+    checked = validation.check_records(watched, dataset)
+    counted = checked.observe(records, F.count("reason").alias("refused"))
     accepted = validation.accepted_rows(counted, dataset)
     written = tables.write_table(accepted.hint("rebalance"), table, mode)
 
+    errors = storage.join(silver_root, "_header_errors", dataset.name)
+    wrong_files = headers.get["wrong"] if written else parts.where(is_wrong).count()
+    if wrong_files or storage.exists(spark, errors):
+        tables.store(header_drift(parts, [dataset]), errors)
+    if wrong_files:
+        logger.error("refused %d file(s) with an unexpected header: %s", wrong_files, errors)
+
+    is_clean = written and not records.get["refused"]
     refused = validation.refused_records(parts, dataset)
-    is_clean = written and not seen.get["refused"]
-    if not is_clean:
-        _report_wrong_headers(parts, storage.join(silver_root, "_header_errors", dataset.name))
-    tables.write_table(refused.limit(0) if is_clean else refused, quarantine, "overwrite")
+    tables.store(refused.limit(0) if is_clean else refused, quarantine)
     return written
 
 
@@ -141,9 +148,3 @@ def silver_summary(spark: SparkSession, bronze_root: str, silver_root: str) -> D
 
 def _quarantine_path(silver_root: str, dataset: Dataset) -> str:
     return storage.join(silver_root, "_quarantine", dataset.name)
-
-
-def _report_wrong_headers(parts: DataFrame, path: str) -> None:
-    wrong_files = tables.store(header_drift(parts), path).count()
-    if wrong_files:
-        logger.error("%d file(s) with an unexpected header were refused; see %s", wrong_files, path)

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from spokehouse.operators.sizing import estimated_bytes
 from spokehouse.sources import tables
 
-TARGET_FILE_BYTES = 256 << 20
+TARGET_FILE_BYTES = 64 << 20
 
 
 def compact(table: DataFrame, target: str, files: int | None = None) -> DataFrame:
     """Write a stored table's rows to ``target``, which may be its own folder, in even files.
 
-    By default a small table gets one file, and a larger one a file for every 256 MB. The rows are
+    By default a small table gets one file, and a larger one a file for every 64 MB. The rows are
     shuffled rather than coalesced, so the scan stays parallel even for a single file.
     """
     if files is None:

@@ -43,7 +43,7 @@ def silver_products_load(spark: SparkSession, data_dir: str, root: str | None =
 def silver_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Set aside every record that cannot enter silver, and list their places and reasons."""
     lake = _landed(spark, data_dir, root)
-    path = storage.join(lake.silver, "_quarantine", "preview")
+    path = storage.join(lake.silver, "_quarantine_preview")
     return build.quarantine_bronze(spark, lake.bronze, path).drop("record")
 
 

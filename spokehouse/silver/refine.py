@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.text import full_name
-from spokehouse.operators.frames import type_dates
-from spokehouse.sources.datasets import CALENDAR, CUSTOMERS, Dataset
+from spokehouse.operators.date_columns import type_dates
+from spokehouse.sources.datasets import CALENDAR, CUSTOMERS, SALES, Dataset
 
 
 def refine(rows: DataFrame, dataset: Dataset, *kept: str) -> DataFrame:
@@ -14,7 +14,7 @@ def refine(rows: DataFrame, dataset: Dataset, *kept: str) -> DataFrame:
     The calendar gains ``month`` and ``year``, and customers gain ``fullname``. Nothing is cleaned
     or dropped: silver holds the same rows as its source, repeats included.
     """
-    typed = type_dates(rows, *dataset.date_columns)
+    typed = type_dates(rows, *dataset.date_columns, bulk=dataset == SALES)
     derived = []
     if dataset == CALENDAR:
         derived = [F.month("calendar_date").alias("month"), F.year("calendar_date").alias("year")]

@@ -9,13 +9,11 @@ A record is refused for the first of these reasons that applies:
 Empty fields and bad dates become null and refuse nothing, nor do unknown or repeated keys.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.bronze.files import each_record, with_record_no
-from spokehouse.bronze.inspection import header_names
+from spokehouse.bronze.files import each_record, header_names, record_fields, with_record_no
 from spokehouse.bronze.manifests import TARGET
-from spokehouse.functions.csv_text import split_fields
 from spokehouse.functions.numbers import PRICE, parse_number
 from spokehouse.silver.refine import refine
 from spokehouse.sources.datasets import Dataset
@@ -29,6 +27,11 @@ _PLAIN_NUMBERS = {
 }
 
 
+def has_wrong_header(dataset: Dataset) -> Column:
+    """Whether a part's header is not the dataset's; null for an empty file, which has none."""
+    return header_names() != dataset.expected_header()
+
+
 def check_records(parts: DataFrame, dataset: Dataset) -> DataFrame:
     """Every record of the parts, with its typed fields and its ``reason``, null if accepted."""
     return _check(_with_fields(_records(parts, dataset)), dataset)
@@ -44,7 +47,7 @@ def refused_records(parts: DataFrame, dataset: Dataset) -> DataFrame:
 
     One pattern clears the bulk of the records, so that only the doubtful ones are taken apart.
     """
-    is_doubtful = F.col("wrong_header") | ~F.col("record").rlike(_plainly_valid(dataset))
+    is_doubtful = F.isnotnull("reason") | ~F.col("record").rlike(_plainly_valid(dataset))
     checked = _check(_with_fields(_records(parts, dataset).where(is_doubtful)), dataset)
     numbered = with_record_no(checked.where(F.isnotnull("reason")), parts, TARGET)
     return numbered.select(*TARGET, "record_no", "reason", "bad_column", "record")
@@ -63,19 +66,18 @@ def recovered_rows(parts: DataFrame, dataset: Dataset) -> DataFrame:
     moved = parts.withColumn("names", header_names()).where(is_recoverable)
     records = each_record(moved.withColumn("places", places), "names", "places")
     in_order = F.transform("places", lambda place: F.get("fields", place))
-    realigned = _with_fields(records).select(
-        (F.size("fields") != F.size(names)).alias("wrong_header"), in_order.alias("fields")
-    )
+    misfit = F.when(F.size("fields") != F.size(names), "field_count")
+    realigned = _with_fields(records).select(misfit.alias("reason"), in_order.alias("fields"))
     return accepted_rows(_check(realigned, dataset), dataset)
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
-    return records.withColumn("fields", split_fields(F.col("record")))
+    return records.withColumn("fields", record_fields())
 
 
 def _records(parts: DataFrame, dataset: Dataset) -> DataFrame:
-    marked = parts.withColumn("wrong_header", header_names() != dataset.expected_header())
-    return each_record(marked, *TARGET, "wrong_header")
+    marked = parts.withColumn("reason", F.when(has_wrong_header(dataset), "header"))
+    return each_record(marked, *TARGET, "reason")
 
 
 def _plainly_valid(dataset: Dataset) -> str:
@@ -84,6 +86,7 @@ def _plainly_valid(dataset: Dataset) -> str:
 
 
 def _check(records: DataFrame, dataset: Dataset) -> DataFrame:
+    """Type the ``fields`` and, where a record has no ``reason`` yet, see if they give one."""
     texts = {
         field: F.nullif(F.get("fields", place), F.lit(""))
         for place, field in enumerate(dataset.fields)
@@ -99,7 +102,7 @@ def _check(records: DataFrame, dataset: Dataset) -> DataFrame:
     ]
     bad_column = F.coalesce(*unreadable, F.lit(None).cast("string"))
     reason = (
-        F.when(F.col("wrong_header"), "header")
+        F.when(F.isnotnull("reason"), F.col("reason"))
         .when(F.size("fields") != len(dataset.fields), "field_count")
         .when(bad_column.isNotNull(), "bad_number")
     )

@@ -55,7 +55,7 @@ class Dataset:
 
     def expected_header(self) -> Column:
         """The header names in lower case, as an array."""
-        return F.lit([field.header.lower() for field in self.fields])
+        return F.split(F.lit(",".join(field.header.lower() for field in self.fields)), ",")
 
     def owns(self, folder: Column) -> Column:
         """Whether a bronze folder belongs to this dataset."""

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokehouse.operators.frames import keep_dated, keep_filled, stack
+from spokehouse.gold.measures import customer_lines
+from spokehouse.operators.frames import keep_filled, stack
 from spokehouse.operators.upsert_table import UpsertTable
 from spokehouse.sources.datasets import SALES
 from spokehouse.streaming.arrivals import CATCH_UP, Pace
@@ -22,8 +23,7 @@ def start_customer_activity(
     values. An order spread over batches thus counts once, and no entry grows, however much one
     customer buys. Only the customers that a batch changed are merged into the table.
     """
-    arriving = pace.read(spark, sales_folder, SALES.feed)
-    lines = keep_dated(keep_filled(arriving, "customer_key"), "order_date")
+    lines = customer_lines(pace.read(spark, sales_folder, SALES.feed))
     numbered = keep_filled(lines, "order_number")
     orders = _first_sightings(numbered.select("customer_key", "order_number"))
     activity = (

@@ -5,7 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.gold import measures
 from spokehouse.gold.star import transactions
-from spokehouse.operators.frames import stack, type_dates
+from spokehouse.operators.date_columns import type_dates
+from spokehouse.operators.frames import stack
 from spokehouse.sources.datasets import RETURNS, SALES
 from spokehouse.sources.snapshots import SnapshotTable
 from spokehouse.streaming.arrivals import CATCH_UP, Pace

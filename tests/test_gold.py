@@ -99,12 +99,14 @@ def test_tables_that_have_fallen_behind_fail_the_check_until_rebuilt(spark, silv
 def test_reading_one_year_opens_no_other_folder(spark, tmp_path):
     sales = feed(spark, SALES, sale("1/1/2023"), sale("1/1/2024"), sale("never"))
     path = tmp_path / "fact"
-    yearly.store_by_year(star.sales_fact(sales, feed(spark, RETURNS)), str(path))
+    stored = yearly.store_by_year(star.sales_fact(sales, feed(spark, RETURNS)), str(path))
+    for file in (path / "year=2023").glob("*.parquet"):
+        file.write_text("made unreadable for this test")
 
-    for year, expected_id in ((2023, 2), (None, 1)):
+    for year, expected_ids in ((2024, [3]), (None, [1]), (1999, [])):
         rows = yearly.read_year(spark, str(path), year)
-        assert [row.sales_fact_id for row in rows.collect()] == [expected_id]
-        assert "PartitionFilters: [" in plan_of(rows)
+        assert rows.dtypes == stored.dtypes
+        assert [row.sales_fact_id for row in rows.collect()] == expected_ids
 
 
 def test_incremental_ids_never_change_and_batches_count_once(spark, tmp_path):

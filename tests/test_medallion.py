@@ -75,7 +75,9 @@ def test_the_commands_run_the_layers_one_by_one(spark, tmp_path, sources, capsys
 
     landed_bytes = (tmp_path / "bronze" / "Sales 2023" / "sales.csv").stat().st_size
     footprint = bag(spark.read.parquet(str(tmp_path / "footprint")))
-    assert len(footprint) == 8 + 8 + 5 and ("bronze", "Sales 2023", 1, landed_bytes) in footprint
+    folders = [(layer, path.name) for layer in layers for path in (tmp_path / layer).glob("[!_]*")]
+    assert bag(row[:2] for row in footprint) == bag(folders)
+    assert ("bronze", "Sales 2023", 1, landed_bytes) in footprint
     printed = capsys.readouterr().out
     assert "|2023|6 " in printed
     for word in ("landed", "refused_records", "extsales_fact", "with_date"):

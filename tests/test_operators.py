@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from itertools import combinations
 from random import Random
@@ -14,9 +14,11 @@ from spokehouse.operators import pairs
 from spokehouse.operators.batches import load_windows
 from spokehouse.operators.comparison import reconcile, same_rows
 from spokehouse.operators.components import connected_components
+from spokehouse.operators.date_columns import keep_dated, type_dates
 from spokehouse.operators.joins import as_of, lookup
 from spokehouse.operators.numbering import number_rows
 from spokehouse.operators.quantiles import exact_percentiles
+from tests.awkward_feeds import BAD_DATES, GOOD_DATES
 from tests.support import bag, frame, partition_sizes, session_settings
 
 
@@ -40,6 +42,15 @@ def test_lookup_spreads_a_key_that_holds_half_the_rows(spark, hot_key):
     assert max(partition_sizes(joined)) < 16_000 / 5
 
 
+def test_dates_typed_in_bulk_equal_parsed_ones(spark):
+    days = (date(1999, 12, 1) + timedelta(days=step) for step in range(0, 15_000, 7))
+    texts = [*GOOD_DATES, *BAD_DATES, *(f"{day.month}/{day.day}/{day.year}" for day in days)]
+    rows = frame(spark, "text string, a string, b string", zip(texts, texts, reversed(texts)))
+
+    for typing in (type_dates, keep_dated):
+        assert bag(typing(rows, "a", "b", bulk=True)) == bag(typing(rows, "a", "b"))
+
+
 def test_as_of_takes_the_latest_event_up_to_the_day_even_if_its_value_is_null(spark):
     day = [date(2024, 1, number) for number in range(1, 6)]
     events = [(1, day[1], "old"), (1, day[3], None), (None, day[0], "no key"), (1, None, "no day")]

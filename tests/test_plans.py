@@ -60,4 +60,7 @@ def test_top_k_per_group_is_cut_before_the_shuffle(spark, sample_feeds):
     ],
 )
 def test_tables_beyond_the_size_limit_are_neither_broadcast_nor_crossed(spark, sample_feeds, name):
-    assert not re.search("Broadcast|Cartesian|Python", plan_of(JOBS[name](spark, sample_feeds)))
+    tree = plan_of(JOBS[name](spark, sample_feeds)).partition("\n\n")[0]
+    assert not re.search("NestedLoop|Cartesian|Python", tree)
+    # The first leaf under a broadcast is what it is made of; only the fixed calendar may be there.
+    assert set(re.findall(r"BroadcastExchange.*?(Range|Scan)", tree, re.DOTALL)) <= {"Range"}
