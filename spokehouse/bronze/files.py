@@ -71,6 +71,8 @@ def finished_targets(spark: SparkSession, bronze_root: str) -> DataFrame:
 
 def read_bronze(spark: SparkSession, bronze_root: str, folder: str = "[!_]*") -> DataFrame:
     """The parts of all targets in the folders that match a pattern such as ``Sales *``."""
+    if not storage.exists(spark, bronze_root):
+        raise FileNotFoundError(f"there is no bronze root at {bronze_root}")
     files = spark.read.format("binaryFile").load(_matching(spark, bronze_root, folder))
     name = rf"([^/]+)/([^/]+?)(?:{PART_SEPARATOR}([0-9]+))?\z"
     lines = csv_text.split_lines(csv_text.drop_byte_order_mark(F.col("content").cast("string")))

@@ -12,8 +12,9 @@ many tasks. A part is a row with these columns, besides those that say which fil
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,7 +23,7 @@ from spokehouse.functions.csv_text import drop_byte_order_mark, split_lines
 from spokehouse.functions.numbers import total
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.sizing import estimated_bytes, tasks_for
-from spokehouse.sources import task_io
+from spokehouse.sources import storage, task_io
 from spokehouse.sources.tables import materialize
 
 _PROBED = "rel_url string, header string, body_start bigint, size bigint, is_seekable boolean"
@@ -41,7 +42,7 @@ class Host(Protocol):
 
 @dataclass(frozen=True)
 class RemoteHost:
-    """Files under an anonymous HTTP(S) address, an object store URI or a shared absolute path."""
+    """Files under an anonymous HTTP(S) address, an object store URI or a shared folder."""
 
     base_url: str
     part_bytes: int = 16 << 20
@@ -49,9 +50,8 @@ class RemoteHost:
     def find(self, addresses: DataFrame) -> DataFrame:
         """Ask the host for each address once, and keep its answers for the rest of the run."""
         spark, schema = addresses.sparkSession, StructType.fromDDL(_PROBED)
-        probe = partial(
-            task_io.probe_batches, base_url=self.base_url, schema=to_arrow_schema(schema)
-        )
+        base_url, arrow_schema = self._base_uri(spark), to_arrow_schema(schema)
+        probe = partial(task_io.probe_batches, base_url=base_url, schema=arrow_schema)
         distinct = addresses.select("rel_url").distinct()
         spread = distinct.repartition(spark.sparkContext.defaultParallelism)
         return materialize(spread.mapInArrow(probe, schema), "sources")
@@ -64,12 +64,21 @@ class RemoteHost:
             .withColumn("first_part", _part_numbers(body_bytes, self.part_bytes))
             .repartition(tasks_for(served.sparkSession, served.agg(total("size")).first()[0]))
         )
-        fetch = partial(task_io.fetch_batches, base_url=self.base_url, part_bytes=self.part_bytes)
+        base_url = self._base_uri(served.sparkSession)
+        fetch = partial(task_io.fetch_batches, base_url=base_url, part_bytes=self.part_bytes)
         schema = StructType([*requests.schema, *StructType.fromDDL(_FETCHED)])
         records = split_lines(F.col("content").cast("string")).alias("records")
         parts = requests.mapInArrow(fetch, schema)
         return parts.select(*wanted.columns, "part_no", "is_last", "header", records)
 
+    def _base_uri(self, spark: SparkSession) -> str:
+        if task_io.is_http(self.base_url):
+            return self.base_url
+        folder = unquote(self.base_url) if urlsplit(self.base_url).scheme else self.base_url
+        if not storage.exists(spark, folder):
+            raise FileNotFoundError(f"there is no source folder at {self.base_url}")
+        return storage.uri(spark, folder)
+
 
 @dataclass(frozen=True)
 class ArchiveHost:

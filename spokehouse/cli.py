@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.bronze.landing import ingest
 from spokehouse.dashboard.extract import refresh_extract
-from spokehouse.gold.build import build_gold
+from spokehouse.gold.build import GoldMismatchError, build_gold
 from spokehouse.gold.views import DEFAULT_NAMESPACE
 from spokehouse.plans.medallion import run_load
 from spokehouse.quality.footprint import storage_footprint
 from spokehouse.session import build_session
 from spokehouse.silver.build import build_silver, silver_summary
-from spokehouse.sources import tables
+from spokehouse.sources import storage, tables
 from spokehouse.sources.lake import Lake
+from spokehouse.sources.manifest import ManifestError
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -36,7 +37,7 @@ _OPTIONS = {
         "default": "ignore",
         "help": "keep finished tables (the default) or replace them",
     },
-    "--output": {"help": "store the result as a Parquet table here instead of printing its start"},
+    "--output": {"help": "new folder for the whole result as Parquet; otherwise it is printed"},
 }
 
 
@@ -59,9 +60,15 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:32}{_summary(job)}")
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    result = args.run(build_session(), args)
+    spark = build_session()
+    try:
+        if args.output and storage.exists(spark, args.output):
+            raise FileExistsError(f"{args.output} already exists")
+        result = args.run(spark, args)
+    except (FileExistsError, FileNotFoundError, GoldMismatchError, ManifestError) as error:
+        raise SystemExit(f"spokehouse: {error}") from error
     if args.output:
-        tables.write_table(result, args.output, "overwrite")
+        tables.write_table(result, args.output)
     else:
         result.show(50, truncate=False)
 

@@ -5,6 +5,7 @@ there, so an empty or half-written folder is never mistaken for a table. Writing
 what a write displaces is kept in ``_replaced`` beside the table, ready to be put back.
 """
 
+import logging
 from collections.abc import Sequence
 from typing import Literal, get_args
 
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.sources import storage
 
+logger = logging.getLogger(__name__)
+
 WriteMode = Literal["ignore", "overwrite"]
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -48,8 +51,11 @@ def write_table(
     parent, _, name = storage.qualified(spark, path).rpartition("/")
     attempt = storage.unique_name(name)
     incoming = storage.join(parent, "_incoming", attempt)
+    replaced = storage.join(parent, "_replaced", attempt)
+    if mode == "ignore":
+        logger.warning("%s is not a finished table and moves to %s", path, replaced)
     _write_parquet(rows, incoming, partition_by)
-    storage.move(spark, path, storage.join(parent, "_replaced", attempt))
+    storage.move(spark, path, replaced)
     storage.move(spark, incoming, path)
     return True
 

@@ -40,6 +40,11 @@ class Source(NamedTuple):
     is_seekable: bool
 
 
+def is_http(url: str) -> bool:
+    """Whether an address names a web server rather than a file system."""
+    return url.startswith(("http://", "https://"))
+
+
 def open_source(base_url: str, rel_url: str, offset: int = 0) -> Source:
     """Open a file under an HTTP or file system address, ``offset`` bytes into it.
 
@@ -48,7 +53,7 @@ def open_source(base_url: str, rel_url: str, offset: int = 0) -> Source:
     """
     if "\0" in rel_url or {"", ".", ".."} & set(unquote(rel_url).split("/")):
         raise FileNotFoundError(rel_url)
-    if base_url.startswith(("http://", "https://")):
+    if is_http(base_url):
         return _open_http(f"{base_url.rstrip('/')}/{quote(rel_url, safe='/%?=&')}", offset)
     file_system, root = _file_system(base_url)
     path = f"{root}/{rel_url}"

@@ -91,6 +91,24 @@ def test_the_commands_run_the_layers_one_by_one(spark, tmp_path, sources, capsys
     )
 
 
+@pytest.mark.parametrize(
+    "command, complaint",
+    [
+        ("silver --bronze={root}/typo --silver={root}/silver", "no bronze root"),
+        ("ingest --manifest={root}/ok.json --base-url={root}/typo --bronze={root}/b", "no source"),
+        ("ingest --manifest={root}/bad.json --base-url={root} --bronze={root}/b", "not a JSON"),
+        ("run customer_count --feeds={root} --output={root}", "already exists"),
+    ],
+)
+def test_a_mistake_stops_the_command_before_it_writes(spark, tmp_path, command, complaint):
+    write_texts(tmp_path, {"ok.json": "[]", "bad.json": "[,]"})
+
+    with pytest.raises(SystemExit, match=complaint):
+        cli.main(command.format(root=tmp_path).split())
+
+    assert {path.name for path in tmp_path.iterdir()} == {"ok.json", "bad.json"}
+
+
 def test_named_jobs_are_listed_and_run(spark, awkward_feeds, capsys):
     cli.main(["jobs"])
     assert "Count the customer accounts." in capsys.readouterr().out
