@@ -92,21 +92,28 @@ class ArchiveHost:
         return self.archive
 
     def fetch(self, served: DataFrame, wanted: DataFrame) -> DataFrame:
-        """Cut the bodies into parts and spread those evenly over the cluster."""
+        """Cut the bodies into parts and spread those evenly over the cluster.
+
+        A source that is wanted very often is copied at most once per task before the shuffle, and
+        for each of its requests only afterwards.
+        """
+        tasks = tasks_for(served.sparkSession, estimated_bytes(served))
+        request = F.struct(*wanted.columns)
+        lanes = wanted.groupBy("rel_url", F.pmod(F.hash(request), F.lit(tasks)))
         size, part_no, record_count = self.part_records, F.col("part_no"), F.size("lines") - 1
-        return (
-            served.join(wanted, "rel_url")
+        parts = (
+            served.join(lanes.agg(F.collect_list(request).alias("lane")), "rel_url")
             .withColumn("lines", split_lines(drop_byte_order_mark(F.col("body"))))
             .withColumn("part_no", _part_numbers(record_count, size))
             .select(
-                *wanted.columns,
+                "lane",
                 part_no,
                 ((part_no + 1) * size >= record_count).alias("is_last"),
                 F.get("lines", 0).alias("header"),
                 F.slice("lines", part_no * size + 2, size).alias("records"),
             )
-            .repartition(tasks_for(served.sparkSession, estimated_bytes(served)))
         )
+        return parts.repartition(tasks).select(F.inline("lane"), *parts.columns[1:])
 
 
 def _part_numbers(length: Column, part_length: int) -> Column:

@@ -75,21 +75,13 @@ def train_churn_model(history: DataFrame, cutoff: date, horizon_months: int) ->
     """Fit the model to the distinct buying days before the cutoff."""
     origins = [F.add_months(F.lit(cutoff), -steps * horizon_months) for steps in (1, 2)]
     # Buyers with the same habits and outcome train as one weighted example.
-    examples = (
-        buying_habits(history, origins, horizon_months)
-        .groupBy(*_HABITS, F.col("churned").cast("double").alias("label"))
-        .count()
-        .select(array_to_vector(F.array(*_features())).alias("features"), "label", "count")
-        .persist()
-    )
-    try:
-        if examples.select("label").distinct().count() < 2:
-            return _UNTRAINED
-        fitted = GeneralizedLinearRegression(
-            family="binomial", weightCol="count", regParam=1e-4
-        ).fit(examples)
-    finally:
-        examples.unpersist()
+    habits = buying_habits(history, origins, horizon_months)
+    examples = habits.groupBy(*_HABITS, F.col("churned").cast("double").alias("label")).count()
+    examples = materialize(examples, "churn-examples")
+    if examples.select("label").distinct().count() < 2:
+        return _UNTRAINED
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=1e-4)
+    fitted = regression.fit(examples.withColumn("features", array_to_vector(F.array(*_features()))))
     # The last digits depend on the order in which tasks finish; without them, reruns agree.
     return ChurnModel(round(fitted.intercept, 6), fitted.coefficients.toArray().round(6).tolist())
 

@@ -7,10 +7,12 @@ from spokehouse.functions.dates import month_start
 from spokehouse.functions.numbers import ratio, total
 from spokehouse.gold.star import PURCHASE, RETURN
 from spokehouse.operators.date_columns import keep_dated
-from spokehouse.operators.frames import keep_filled, stack
+from spokehouse.operators.frames import stack
+from spokehouse.operators.joins import lookup
 from spokehouse.operators.versions import newest_versions
 from spokehouse.silver.refine import refine
 from spokehouse.sources.datasets import SALES
+from spokehouse.sources.tables import materialize
 
 _LINE = ("order_number", "order_line_item")
 
@@ -22,7 +24,8 @@ def resent_order_lines(sales: DataFrame) -> DataFrame:
     right is the highest of the last load, and ``surplus_units`` is what the others add to it.
     """
     versions = (
-        keep_filled(sales, *_LINE)
+        _with_repeat_flag(sales)
+        .where("may_repeat")
         .groupBy(*SALES.columns)
         .agg(
             F.count("*").alias("copies"),
@@ -53,11 +56,11 @@ def without_resends(sales: DataFrame) -> DataFrame:
 
     Lines that lack an order or line number cannot be told from their copies, so they all stay.
     """
-    lines = refine(sales, SALES, "load_date")
+    lines = refine(_with_repeat_flag(sales), SALES, "load_date", "may_repeat")
     others = [name for name in SALES.columns if name not in (*_LINE, "order_quantity")]
     precedence = ["load_date", "order_quantity", *others]
-    latest = newest_versions(keep_filled(lines, *_LINE), _LINE, precedence)
-    return latest.unionByName(lines.where(F.isnull("order_number") | F.isnull("order_line_item")))
+    latest = newest_versions(lines.where("may_repeat"), _LINE, precedence)
+    return latest.unionByName(lines.where("NOT may_repeat")).drop("may_repeat")
 
 
 def late_arrivals(sales: DataFrame, returns: DataFrame, grace_days: int = 7) -> DataFrame:
@@ -83,6 +86,19 @@ def late_arrivals(sales: DataFrame, returns: DataFrame, grace_days: int = 7) ->
     )
 
 
+def _with_repeat_flag(sales: DataFrame) -> DataFrame:
+    """Add ``may_repeat``, which is true for every resent line and for hardly any other.
+
+    Resends are rare. Finding them by a hash of order and line number first means that only they
+    have to be grouped with all their columns.
+    """
+    is_numbered = F.isnotnull("order_number") & F.isnotnull("order_line_item")
+    hashed = sales.withColumn("line_hash", F.when(is_numbered, F.xxhash64(*_LINE)))
+    repeated = hashed.groupBy("line_hash").count().where(F.col("count") > 1)
+    found = lookup(hashed, materialize(repeated, "repeated-lines"), ["line_hash"])
+    return found.select(*sales.columns, F.isnotnull("count").alias("may_repeat"))
+
+
 def _arrivals(feed: DataFrame, transaction_type: str, day: str, quantity: str) -> DataFrame:
     loads = feed.groupBy(F.col(day).alias("day"), "load_date").agg(
         F.count("*").alias("rows"), F.sum(quantity).alias("units")

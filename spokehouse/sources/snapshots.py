@@ -34,11 +34,11 @@ class SnapshotTable:
         return self.spark.read.parquet(self._path(version))
 
     def commit(self, rows: DataFrame, version: int | None = None) -> None:
-        """Write the next snapshot, or snapshot ``version`` unless the table has got that far."""
-        current = self.version()
-        following = 0 if current is None else current + 1
-        if version is None or version >= following:
-            tables.write_table(rows, self._path(following if version is None else version))
+        """Write the next snapshot, or snapshot ``version`` unless that is already finished."""
+        if version is None:
+            current = self.version()
+            version = 0 if current is None else current + 1
+        tables.write_table(rows, self._path(version))
 
     def _path(self, version: int) -> str:
         return storage.join(self.root, f"v{version:010d}")

@@ -10,18 +10,26 @@ from pyspark.sql.streaming import StreamingQuery
 from spokehouse.gold.measures import customer_lines
 from spokehouse.operators.frames import keep_filled, stack
 from spokehouse.operators.upsert_table import UpsertTable
+from spokehouse.session import session_settings
 from spokehouse.sources.datasets import SALES
 from spokehouse.streaming.arrivals import CATCH_UP, Pace
 
 
 def start_customer_activity(
-    spark: SparkSession, sales_folder: str, table_root: str, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    sales_folder: str,
+    table_root: str,
+    pace: Pace = CATCH_UP,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Track the first and last order date, the lines and the distinct orders of every customer.
 
     Spark's state store remembers each order as an entry of its own and each customer as four
     values. An order spread over batches thus counts once, and no entry grows, however much one
     customer buys. Only the customers that a batch changed are merged into the table.
+
+    The state is split into ``state_partitions``, by default the session's shuffle partitions. The
+    first start fixes their number, and every batch pays for each, so size it to the feed.
     """
     lines = customer_lines(pace.read(spark, sales_folder, SALES.feed))
     numbered = keep_filled(lines, "order_number")
@@ -41,7 +49,9 @@ def start_customer_activity(
         _table(spark, table_root).merge(changed.withColumn("batch_id", F.lit(batch_id)))
 
     writer = activity.writeStream.outputMode("update").foreachBatch(merge_batch)
-    return pace.start(writer, table_root)
+    sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with session_settings(spark, sizing):
+        return pace.start(writer, table_root)
 
 
 def read_customer_activity(

@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from spokehouse.session import build_session
+from spokehouse.session import build_session, session_settings
 from tests.awkward_feeds import AWKWARD_FEEDS
-from tests.support import session_settings, write_feeds
+from tests.support import write_feeds
 
 
 @pytest.fixture(scope="session")

@@ -2,8 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
 
@@ -86,18 +85,6 @@ def plan_of(rows: DataFrame) -> str:
     return re.sub(r"#\d+L?", "", explain(rows._jdf.queryExecution(), "formatted"))
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def run_duckdb(statement: str, data_dir: str | Path) -> pa.Table:
     """The result of a statement over a folder of feeds."""
     with duckdb.connect() as database:

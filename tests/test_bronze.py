@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spokehouse.bronze import files, landing, provenance
 from spokehouse.bronze.hosts import ArchiveHost, RemoteHost
 from spokehouse.sources.manifest import ENTRY_FIELDS
-from tests.support import bag, feed, file_states, frame, write_texts
+from tests.support import bag, feed, file_states, frame, partition_sizes, write_texts
 
 LONG_FILE = "N\n" + "".join(f"{number}\n" for number in range(1, 101))
 
@@ -154,6 +154,15 @@ def test_a_large_source_is_split_into_parts_and_keeps_its_record_numbers(spark,
     assert numbered_records() == bag([(1, '"7"')])
 
 
+def test_copies_of_one_popular_source_are_spread_over_the_tasks(spark):
+    manifest = manifest_of(spark, *(("a", "F", f"{number}.txt") for number in range(400)))
+
+    sizes = partition_sizes(landing.target_parts(manifest, archive_host(spark, {"a": LONG_FILE})))
+
+    assert sum(sizes) == 400
+    assert max(sizes) <= 2 * 400 / spark.sparkContext.defaultParallelism
+
+
 def test_provenance_is_laid_out_by_load_date(spark, tmp_path):
     manifest = manifest_of(spark, ("a", "F", "a_20240105.txt"), ("a", "F", "undated.txt"))
     parts = landing.target_parts(manifest, archive_host(spark, {"a": "A\n1\n2\n"}))

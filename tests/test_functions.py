@@ -9,8 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from spokehouse.functions import csv_text, dates, numbers, text
+from spokehouse.session import session_settings
 from tests.awkward_feeds import BAD_DATES
-from tests.support import frame, session_settings
+from tests.support import frame
 
 
 def apply(spark, function, values, sql_type="string"):

@@ -10,11 +10,12 @@ from spokehouse.gold import build, history, marts, star, views, yearly
 from spokehouse.gold.incremental import IncrementalFact
 from spokehouse.gold.upserts import CustomerDimension
 from spokehouse.quality.integrity import reconcile_tables
+from spokehouse.session import session_settings
 from spokehouse.silver.build import append_silver, silver_from_feeds
 from spokehouse.silver.refine import refine
 from spokehouse.sources.datasets import CALENDAR, CUSTOMERS, PRODUCTS, RETURNS, SALES
 from spokehouse.sources.feeds import Feeds
-from tests.support import bag, feed, file_states, plan_of, session_settings, write_texts
+from tests.support import bag, feed, file_states, plan_of, write_texts
 
 
 def sale(day, quantity=1, product=1):

@@ -18,8 +18,9 @@ from spokehouse.operators.date_columns import keep_dated, type_dates
 from spokehouse.operators.joins import as_of, lookup
 from spokehouse.operators.numbering import number_rows
 from spokehouse.operators.quantiles import exact_percentiles
+from spokehouse.session import session_settings
 from tests.awkward_feeds import BAD_DATES, GOOD_DATES
-from tests.support import bag, frame, partition_sizes, session_settings
+from tests.support import bag, frame, partition_sizes
 
 
 @pytest.fixture

@@ -50,6 +50,18 @@ def test_every_record_is_either_loaded_or_quarantined_with_its_text(spark, roots
     assert bag(errors.select("p_file_name", "drift")) == bag([("swapped.txt", "changed")])
 
 
+@pytest.mark.parametrize("records, refused", [("", 0), ("1,2\n", 1)])
+def test_a_wrong_header_shows_even_if_nothing_loads(spark, tmp_path, caplog, records, refused):
+    bronze = write_texts(tmp_path / "bronze", {"Returns/r.txt": f"Some,Other\n{records}"})
+    silver = str(tmp_path / "silver")
+
+    assert build.load_dataset(spark, bronze, silver, RETURNS)
+
+    assert build.read_silver(spark, silver, RETURNS).isEmpty()
+    assert build.read_quarantine(spark, silver, [RETURNS]).count() == refused
+    assert "1 file(s) with an unexpected header" in caplog.text
+
+
 def test_a_rerun_writes_only_unfinished_tables_unless_told_to_overwrite(spark, roots, tmp_path):
     bronze, silver = roots
     build.load_dataset(spark, bronze, silver, RETURNS)
