@@ -1,9 +1,9 @@
 """The files of the bronze layer, and the receipts that tell which of them are finished.
 
 A target lies at ``<bronze root>/<folder>/<file name>``, with a header and every value quoted. A
-large one continues in ``<file name>~1``, ``~2`` and so on, each with the header again. No file is
-therefore larger than one part (see ``spokehouse.bronze.hosts``), and a task can check a file's
-records against its header without a shuffle.
+large one continues in ``<file name>~1``, ``~2`` and so on, each with the header again. Every file
+is thus one part (see ``spokehouse.bronze.hosts``), and a task can check its records against its
+header without a shuffle.
 """
 
 from collections.abc import Sequence
@@ -12,14 +12,17 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spokehouse.bronze.hosts import PART_BYTES, RemoteHost
 from spokehouse.bronze.manifests import TARGET
 from spokehouse.functions import csv_text
 from spokehouse.functions.text import lower_ascii
+from spokehouse.operators.sizing import estimated_bytes
 from spokehouse.operators.versions import newest_versions
 from spokehouse.sources import storage
 from spokehouse.sources.named_files import write_named_files
 from spokehouse.sources.task_io import PART_SEPARATOR
 
+_PATH = rf"([^/]+)/([^/]+?)(?:{PART_SEPARATOR}([0-9]+))?\z"
 _RECEIPTS = "_receipts"
 _RECEIPT_SCHEMA = (
     "p_sink_folder string, p_file_name string, run_no int, rel_url string, "
@@ -69,27 +72,50 @@ def finished_targets(spark: SparkSession, bronze_root: str) -> DataFrame:
     return newest_versions(copies, TARGET, ["run_no"]).where("is_whole").drop("is_whole")
 
 
-def read_bronze(spark: SparkSession, bronze_root: str, folder: str = "[!_]*") -> DataFrame:
-    """The parts of all targets in the folders that match a pattern such as ``Sales *``."""
-    if not storage.exists(spark, bronze_root):
-        raise FileNotFoundError(f"there is no bronze root at {bronze_root}")
-    files = spark.read.format("binaryFile").load(_matching(spark, bronze_root, folder))
-    name = rf"([^/]+)/([^/]+?)(?:{PART_SEPARATOR}([0-9]+))?\z"
+def read_bronze(
+    spark: SparkSession, bronze_root: str, folder: str = "[!_]*", part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """The parts of all targets in the folders that match a pattern such as ``Sales *``.
+
+    A file much larger than a part, as another tool may have landed it, is read by byte range.
+    ``part_no`` starts at 0 and rises through each target, but may skip numbers.
+    """
+    files = _bronze_files(spark, bronze_root, folder)
+    most_bytes = 3 * part_bytes
+    is_oversized = F.col("length") > most_bytes
     lines = csv_text.split_lines(csv_text.drop_byte_order_mark(F.col("content").cast("string")))
-    return files.withColumn("lines", lines).select(
-        F.regexp_extract("path", name, 1).alias("p_sink_folder"),
-        F.regexp_extract("path", name, 2).alias("p_file_name"),
-        F.coalesce(F.regexp_extract("path", name, 3).try_cast("int"), F.lit(0)).alias("part_no"),
+    small = files.where(~is_oversized).withColumn("lines", lines)
+    parts = small.select(
+        *TARGET,
+        F.col("base_no").alias("part_no"),
         F.get("lines", 0).alias("header"),
         F.slice("lines", 2, F.size("lines")).alias("records"),
     )
+    oversized = files.where(is_oversized).select(
+        *TARGET, "base_no", F.substring_index("path", "/", -2).alias("rel_url")
+    )
+    if estimated_bytes(files) <= most_bytes or oversized.isEmpty():
+        return parts
+
+    host = RemoteHost(storage.uri(spark, bronze_root), part_bytes)
+    ranges = host.fetch(host.find(oversized), oversized)
+    ranges = ranges.withColumn("part_no", F.col("base_no") + F.col("part_no"))
+    return parts.unionByName(ranges.select(*parts.columns))
+
 
+def list_targets(spark: SparkSession, bronze_root: str, folder: str) -> DataFrame:
+    """The folder and file name of each target that ``read_bronze`` would read, from the listing."""
+    return _bronze_files(spark, bronze_root, folder).where(F.col("base_no") == 0).select(*TARGET)
 
-def each_record(parts: DataFrame, *kept: str) -> DataFrame:
-    """One row per ``record``, with its ``part_no``, its ``place`` in the part and ``kept``."""
+
+def each_record(parts: DataFrame, *kept: str, keep_empty: bool = False) -> DataFrame:
+    """One row per ``record``, with its ``part_no``, its ``place`` in the part and ``kept``.
+
+    With ``keep_empty``, a part without records leaves one row whose record is null.
+    """
     # For a plain explode, Spark adds a filter on the array's size that splits every file twice.
-    records = F.posexplode_outer("records").alias("place", "record")
-    return parts.select(*kept, "part_no", records).where(F.isnotnull("record"))
+    records = parts.select(*kept, "part_no", F.posexplode_outer("records").alias("place", "record"))
+    return records if keep_empty else records.where(F.isnotnull("record"))
 
 
 @cache
@@ -113,6 +139,18 @@ def with_record_no(records: DataFrame, parts: DataFrame, file: Sequence[str]) ->
     return numbered.withColumn("record_no", F.col("record_no") + F.col("place"))
 
 
+def _bronze_files(spark: SparkSession, bronze_root: str, folder: str) -> DataFrame:
+    if not storage.exists(spark, bronze_root):
+        raise FileNotFoundError(f"there is no bronze root at {bronze_root}")
+    files = spark.read.format("binaryFile").load(_matching(spark, bronze_root, folder))
+    folder_name, file_name, part = (F.regexp_extract("path", _PATH, group) for group in (1, 2, 3))
+    # Each file leaves room after its own number for the ranges that it may be read in.
+    base_no = F.shiftleft(F.coalesce(part.try_cast("bigint"), F.lit(0)), 32)
+    return files.withColumns(
+        {"p_sink_folder": folder_name, "p_file_name": file_name, "base_no": base_no}
+    )
+
+
 def _matching(spark: SparkSession, parent: str, pattern: str) -> list[str]:
     names = storage.find(spark, storage.join(parent, pattern))
     return [storage.join(parent, name) for name in names]

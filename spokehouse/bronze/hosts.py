@@ -26,6 +26,9 @@ from spokehouse.operators.sizing import estimated_bytes, tasks_for
 from spokehouse.sources import storage, task_io
 from spokehouse.sources.tables import materialize
 
+# A task holds one part at a time, and several copies of it while it splits the lines.
+PART_BYTES = 8 << 20
+
 _PROBED = "rel_url string, header string, body_start bigint, size bigint, is_seekable boolean"
 _FETCHED = "part_no int, is_last boolean, content binary"
 
@@ -45,7 +48,7 @@ class RemoteHost:
     """Files under an anonymous HTTP(S) address, an object store URI or a shared folder."""
 
     base_url: str
-    part_bytes: int = 16 << 20
+    part_bytes: int = PART_BYTES
 
     def find(self, addresses: DataFrame) -> DataFrame:
         """Ask the host for each address once, and keep its answers for the rest of the run."""

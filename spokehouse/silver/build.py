@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.bronze.files import read_bronze
+from spokehouse.bronze.files import list_targets, read_bronze
 from spokehouse.bronze.inspection import header_drift
 from spokehouse.operators.comparison import table_shape
 from spokehouse.operators.frames import stack
@@ -98,22 +98,20 @@ def load_dataset(
         return False
 
     parts = read_bronze(spark, bronze_root, dataset.folder)
-    headers, records = Observation(), Observation()
-    is_wrong = (F.col("part_no") == 0) & validation.has_wrong_header(dataset)
-    watched = parts.observe(headers, F.count_if(is_wrong).alias("wrong"))
-    checked = validation.check_records(watched, dataset)
-    counted = checked.observe(records, F.count("reason").alias("refused"))
-    accepted = validation.accepted_rows(counted, dataset)
+    tally = Observation()
+    accepted = validation.accepted_rows(parts, dataset, tally)
     written = tables.write_table(accepted.hint("rebalance"), table, mode)
+    if not written:
+        # An earlier run stopped after the table, so its tally has to be taken again.
+        accepted.write.format("noop").mode("append").save()
 
+    wrong_headers, is_clean = tally.get["wrong_headers"], not tally.get["refused_records"]
     errors = storage.join(silver_root, "_header_errors", dataset.name)
-    wrong_files = headers.get["wrong"] if written else parts.where(is_wrong).count()
-    if wrong_files or storage.exists(spark, errors):
+    if wrong_headers or storage.exists(spark, errors):
         tables.store(header_drift(parts, [dataset]), errors)
-    if wrong_files:
-        logger.error("refused %d file(s) with an unexpected header: %s", wrong_files, errors)
+    if wrong_headers:
+        logger.error("refused %d file(s) with an unexpected header: %s", wrong_headers, errors)
 
-    is_clean = written and not records.get["refused"]
     refused = validation.refused_records(parts, dataset)
     tables.store(refused.limit(0) if is_clean else refused, quarantine)
     return written
@@ -132,7 +130,7 @@ def silver_summary(spark: SparkSession, bronze_root: str, silver_root: str) -> D
     """Per table: its bronze ``files``, their ``refused_records``, and the stored table's shape."""
 
     def summarize(dataset: Dataset) -> DataFrame:
-        files = read_bronze(spark, bronze_root, dataset.folder).where(F.col("part_no") == 0)
+        files = list_targets(spark, bronze_root, dataset.folder)
         refused = read_quarantine(spark, silver_root, [dataset])
         return table_shape(read_silver(spark, silver_root, dataset), dataset.name).select(
             "table_name",

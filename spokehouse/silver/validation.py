@@ -9,7 +9,7 @@ A record is refused for the first of these reasons that applies:
 Empty fields and bad dates become null and refuse nothing, nor do unknown or repeated keys.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spokehouse.bronze.files import each_record, header_names, record_fields, with_record_no
@@ -29,17 +29,26 @@ _PLAIN_NUMBERS = {
 
 def has_wrong_header(dataset: Dataset) -> Column:
     """Whether a part's header is not the dataset's; null for an empty file, which has none."""
-    return header_names() != dataset.expected_header()
+    # Unlike splitting the header, a pattern is compiled with the steps around it, so the part's
+    # lines are not copied in between.
+    names = ",".join(f'(?:{field.header}|"{field.header}")' for field in dataset.fields)
+    return ~F.col("header").rlike(rf"(?i)\A{names}\z")
 
 
-def check_records(parts: DataFrame, dataset: Dataset) -> DataFrame:
-    """Every record of the parts, with its typed fields and its ``reason``, null if accepted."""
-    return _check(_with_fields(_records(parts, dataset)), dataset)
+def accepted_rows(parts: DataFrame, dataset: Dataset, tally: Observation) -> DataFrame:
+    """The silver rows of the parts.
 
-
-def accepted_rows(checked: DataFrame, dataset: Dataset) -> DataFrame:
-    """The silver rows among checked records."""
-    return refine(checked.where(F.isnull("reason")), dataset)
+    Once they have been computed, ``tally`` holds the numbers of ``wrong_headers`` and of
+    ``refused_records`` that were met on the way.
+    """
+    checked = _check(_with_fields(_records(parts, dataset, keep_empty=True)), dataset)
+    opens_file = (F.col("part_no") == 0) & (F.coalesce("place", F.lit(0)) == 0)
+    counted = checked.observe(
+        tally,
+        F.count_if(opens_file & (F.col("reason") == "header")).alias("wrong_headers"),
+        F.count_if(F.isnotnull("record") & F.isnotnull("reason")).alias("refused_records"),
+    )
+    return refine(counted.where(F.isnotnull("record") & F.isnull("reason")), dataset)
 
 
 def refused_records(parts: DataFrame, dataset: Dataset) -> DataFrame:
@@ -68,16 +77,16 @@ def recovered_rows(parts: DataFrame, dataset: Dataset) -> DataFrame:
     in_order = F.transform("places", lambda place: F.get("fields", place))
     misfit = F.when(F.size("fields") != F.size(names), "field_count")
     realigned = _with_fields(records).select(misfit.alias("reason"), in_order.alias("fields"))
-    return accepted_rows(_check(realigned, dataset), dataset)
+    return refine(_check(realigned, dataset).where(F.isnull("reason")), dataset)
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
     return records.withColumn("fields", record_fields())
 
 
-def _records(parts: DataFrame, dataset: Dataset) -> DataFrame:
+def _records(parts: DataFrame, dataset: Dataset, keep_empty: bool = False) -> DataFrame:
     marked = parts.withColumn("reason", F.when(has_wrong_header(dataset), "header"))
-    return each_record(marked, *TARGET, "reason")
+    return each_record(marked, *TARGET, "reason", keep_empty=keep_empty)
 
 
 def _plainly_valid(dataset: Dataset) -> str:

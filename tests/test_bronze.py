@@ -154,6 +154,18 @@ def test_a_large_source_is_split_into_parts_and_keeps_its_record_numbers(spark,
     assert numbered_records() == bag([(1, '"7"')])
 
 
+def test_an_oversized_file_from_another_tool_is_read_by_byte_range(spark, tmp_path):
+    bronze = write_texts(tmp_path, {"My Folder/long.txt": LONG_FILE, "My Folder/b.txt": "N\nb\n"})
+
+    parts = files.read_bronze(spark, bronze, part_bytes=25)
+
+    assert bag(parts.select("p_file_name", "header")) == {("long.txt", "N"): 12, ("b.txt", "N"): 1}
+    records = files.with_record_no(files.each_record(parts, "p_file_name"), parts, ["p_file_name"])
+    assert bag(records.select("record_no", "record")) == bag(
+        [(1, "b"), *((number, str(number)) for number in range(1, 101))]
+    )
+
+
 def test_copies_of_one_popular_source_are_spread_over_the_tasks(spark):
     manifest = manifest_of(spark, *(("a", "F", f"{number}.txt") for number in range(400)))
 
