@@ -58,12 +58,14 @@ def rfm_scores(profiles: DataFrame) -> DataFrame:
 
 def cohort_retention(sales: DataFrame) -> DataFrame:
     """For each month's first-time buyers, how many of them bought in each later month."""
-    active = customer_lines(sales).select("customer_key", month_start("order_date").alias("month"))
-    first_month = F.min("month").over(Window.partitionBy("customer_key"))
     months_since = period_number("month", "month") - period_number("cohort_month", "month")
     cells = (
-        active.distinct()
-        .withColumn("cohort_month", first_month)
+        customer_lines(sales)
+        .groupBy("customer_key")
+        # The calendar bounds this set, however much a customer buys.
+        .agg(F.collect_set(month_start("order_date")).alias("months"))
+        .withColumn("cohort_month", F.array_min("months"))
+        .withColumn("month", F.explode("months"))
         .groupBy("cohort_month", months_since.alias("months_since"))
         .agg(F.count("*").alias("active_customers"))
     )

@@ -8,67 +8,67 @@ from spokehouse.sources.feeds import Feeds
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every buyer from 1 to 5 on recency, frequency and spending."""
+    """Grade buyers by how lately, how often and how much they buy, to aim campaigns."""
     feeds = Feeds(spark, data_dir)
     return customers.rfm_scores(customers.buyer_profiles(feeds.sales, feeds.products))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each month's first-time buyers through the months after."""
+    """Show how well the new buyers of each month are kept over time."""
     return customers.cohort_retention(Feeds(spark, data_dir).sales)
 
 
 def revenue_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Slice accounts, buyers and revenue by each customer attribute."""
+    """Show which kinds of customer buy, by gender, income, education and more."""
     feeds = Feeds(spark, data_dir)
     return customers.revenue_by_demographics(feeds.sales, feeds.customers, feeds.products)
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the accounts that belong to one person."""
+    """Tie together accounts that share an e-mail, or a name and birthday, to count people."""
     return identity.identity_clusters(Feeds(spark, data_dir).customers)
 
 
 def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare units bought and returned for every product."""
+    """Show for the whole catalogue what sells, what comes back and what never moves."""
     feeds = Feeds(spark, data_dir)
     return products.product_return_rates(transactions(feeds.sales, feeds.returns), feeds.products)
 
 
 def realized_margin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the profit on units sold and not returned, by year and subcategory."""
+    """Show what each subcategory really earned per year, after cost and returns."""
     feeds = Feeds(spark, data_dir)
     hierarchy = product_hierarchy(feeds.products, feeds.subcategories, feeds.categories)
     return products.realized_margin(transactions(feeds.sales, feeds.returns), hierarchy)
 
 
 def top_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ten products with the most revenue in each country and year."""
+    """Name each country's ten top earners of each year, to plan local ranges."""
     feeds = Feeds(spark, data_dir)
     return products.top_products_by_country(feeds.sales, feeds.products, feeds.territories)
 
 
 def returns_last_sale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tie each return to the latest earlier sale of its product in its territory."""
+    """Find the sale that each return most likely undoes, and returns that have none."""
     feeds = Feeds(spark, data_dir)
     return products.returns_last_sale(feeds.sales, feeds.returns)
 
 
 def stock_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure by subcategory how long goods lie in stock before they are ordered."""
+    """Show which subcategories sit longest on the shelf, and which are backordered."""
     feeds = Feeds(spark, data_dir)
     return products.stock_age(feeds.sales, feeds.products)
 
 
 def territory_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the territories on orders, buyers, revenue and returns."""
+    """Put all territories side by side, each with its weight in its continent."""
     feeds = Feeds(spark, data_dir)
     fact = transactions(feeds.sales, feeds.returns)
     return territories.territory_scorecard(fact, feeds.products, feeds.territories)
 
 
 def rolling_territory_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each territory's daily and trailing 28-day revenue on every calendar day."""
+    """Smooth each territory's revenue over four weeks, with a point for every day."""
     feeds = Feeds(spark, data_dir)
     return territories.rolling_territory_revenue(
         feeds.sales, feeds.products, feeds.territories, feeds.calendar
@@ -76,11 +76,11 @@ def rolling_territory_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the products that are bought together, and how much more often than by chance."""
+    """Find the products that sell each other, for cross-selling offers."""
     return baskets.basket_pairs(Feeds(spark, data_dir).sales)
 
 
 def frequent_subcategory_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every combination of subcategories that is often bought in one order."""
+    """Mine the mixes of subcategories that keep recurring in orders, to design bundles."""
     feeds = Feeds(spark, data_dir)
     return baskets.frequent_subcategory_sets(feeds.sales, feeds.products)

@@ -15,7 +15,7 @@ _TERRITORY = "sales_territory_key"
 def territory_scorecard(fact: DataFrame, products: DataFrame, territories: DataFrame) -> DataFrame:
     """Every territory's orders, buyers, revenue, return rate and share of its continent's sales."""
     parts = [
-        measures.fact_totals(fact, products, [_TERRITORY]),
+        measures.fact_subtotals(fact, products, [_TERRITORY]),
         fact.groupBy(_TERRITORY).agg(*measures.reach()),
     ]
     figures = (

@@ -11,23 +11,23 @@ from spokehouse.sources.lake import Lake
 
 
 def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Before a load, find sources that the manifest misses, repeats or lists in vain."""
+    """Compare the manifest with the host, to catch gaps and double copies before they load."""
     feeds = Feeds(spark, data_dir)
     return manifests.audit_manifest(feeds.manifest, feeds.archive)
 
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the listed files whose header differs from their dataset's."""
+    """Name the files whose columns changed or moved, so their sender can be told."""
     return inspection.header_drift(_listed_parts(spark, data_dir))
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the type of every bronze column from all its values."""
+    """Work out what type each landed column really has, for writing or checking a schema."""
     return inspection.infer_column_types(_listed_parts(spark, data_dir))
 
 
 def bronze_provenance(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store every record with its origin by load date, and count what each file contributed."""
+    """Store an audit copy of all records by load date, to trace any figure to its file."""
     path = storage.join(Lake.under(spark, root).bronze, "_provenance", "records")
     stored = provenance.store_provenance(_listed_parts(spark, data_dir), path)
     return provenance.provenance_summary(stored)
@@ -36,7 +36,7 @@ def bronze_provenance(spark: SparkSession, data_dir: str, root: str | None = Non
 def bronze_quoted_round_trip(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Export the products in the bronze text format, and return what the new files read back as."""
+    """Export the products as quoted CSV, and read them back to show that nothing is lost."""
     products = Feeds(spark, data_dir).products
     path = storage.join(Lake.under(spark, root).bronze, "_exports", storage.unique_name("products"))
     write_delimited(products, path)

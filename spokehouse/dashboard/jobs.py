@@ -14,56 +14,56 @@ from spokehouse.sources.lake import Lake
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the headline figures: revenue, purchases and returns."""
+    """Fill the dashboard's top row: revenue, orders, buyers and the return rate."""
     feeds = Feeds(spark, data_dir)
     return kpis.kpi_summary(transactions(feeds.sales, feeds.returns), feeds.products)
 
 
 def customer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the share of each year's buyers who buy nothing in the next."""
+    """Show how many buyers are lost from one year to the next."""
     return kpis.customer_churn(Feeds(spark, data_dir).sales)
 
 
 def quarterly_customer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the share of each quarter's buyers who buy nothing in the next."""
+    """Show how many buyers are lost from one quarter to the next."""
     return kpis.customer_churn(Feeds(spark, data_dir).sales, "quarter")
 
 
 def product_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give units and revenue at every level of the product hierarchy."""
+    """Precompute the totals that a click from all products down to one passes through."""
     feeds = Feeds(spark, data_dir)
     hierarchy = product_hierarchy(feeds.products, feeds.subcategories, feeds.categories)
     return kpis.product_drilldown(transactions(feeds.sales, feeds.returns), hierarchy)
 
 
 def subcategory_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each subcategory's share of transactions and of revenue."""
+    """Weigh the subcategories against each other, to size them in a word cloud."""
     feeds = Feeds(spark, data_dir)
     hierarchy = product_hierarchy(feeds.products, feeds.subcategories, feeds.categories)
     return kpis.subcategory_weights(feeds.sales, hierarchy)
 
 
 def quarterly_sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each country's revenue by quarter."""
+    """Trace gross and net revenue through the quarters, country by country."""
     feeds = Feeds(spark, data_dir)
     fact = transactions(feeds.sales, feeds.returns)
     return trends.quarterly_sales_by_country(fact, feeds.products, feeds.territories)
 
 
 def yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each year, quarter and month with the same period a year earlier."""
+    """Show growth free of the seasons, by setting each period against a year before."""
     feeds = Feeds(spark, data_dir)
     return trends.yoy_growth(feeds.sales, feeds.products)
 
 
 def qoq_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each quarter's revenue with the quarter before."""
+    """Show short-term momentum, as the change in revenue from quarter to quarter."""
     feeds = Feeds(spark, data_dir)
     return trends.qoq_growth(feeds.sales, feeds.products)
 
 
 def ytd_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each day's revenue and the year's total so far."""
+    """Track how far revenue has come in its year, day by day."""
     feeds = Feeds(spark, data_dir)
     return trends.ytd_revenue(feeds.sales, feeds.products)
 
@@ -71,7 +71,7 @@ def ytd_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_customers(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Store a buyer sketch per country and quarter, and estimate buyers at every grain."""
+    """Count buyers roughly from stored sketches, so that a new slice needs no scan."""
     feeds = Feeds(spark, data_dir)
     sketches = estimates.buyer_sketches(feeds.sales, feeds.territories)
     path = storage.join(Lake.under(spark, root).gold, "buyer_sketches")
@@ -79,13 +79,13 @@ def approx_active_customers(
 
 
 def approx_order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper percentiles of order value in each quarter."""
+    """Show roughly what a typical and a very large order were worth in each quarter."""
     feeds = Feeds(spark, data_dir)
     return estimates.order_value_percentiles(feeds.sales, feeds.products)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Rebuild the tables that the dashboard reads, then refresh its extract from their files."""
+    """Rebuild the tables that the dashboard rests on, then its extract from their files."""
     root = root or storage.work_folder(spark, "lake")
     lake = Lake.under(spark, root)
     steps = [

@@ -16,7 +16,7 @@ _DRILL_LEVELS = ["product", "subcategory", "category", "total"]
 
 def kpi_summary(fact: DataFrame, products: DataFrame) -> DataFrame:
     """One row of revenue, orders, buyers, units and the share of units that came back."""
-    parts = stack([measures.fact_totals(fact, products), fact.agg(*measures.reach())])
+    parts = stack([measures.fact_subtotals(fact, products), fact.agg(*measures.reach())])
     return parts.agg(*measures.added_up(*REVENUES, *REACH, *UNITS)).select(
         "gross_revenue",
         (F.col("gross_revenue") - F.col("net_revenue")).cast(MONEY).alias("returned_revenue"),
@@ -32,13 +32,14 @@ def customer_churn(sales: DataFrame, period: Period = "year") -> DataFrame:
 
     Periods are named by ``year`` and, for shorter ones, by their ``quarter`` or ``month``.
     """
-    lines = measures.customer_lines(sales)
     step = F.col("step")
-    active = lines.select("customer_key", period_number("order_date", period).alias("step"))
-    next_active = F.lead(step).over(Window.partitionBy("customer_key").orderBy(step))
     return (
-        active.distinct()
-        .withColumn("is_gone", ~next_active.eqNullSafe(step + 1))
+        measures.customer_lines(sales)
+        .groupBy("customer_key")
+        # The calendar bounds this set, however much a customer buys.
+        .agg(F.collect_set(period_number("order_date", period)).alias("steps"))
+        .withColumn("step", F.explode("steps"))
+        .withColumn("is_gone", ~F.array_contains("steps", step + 1))
         .groupBy(step)
         .agg(F.count("*").alias("buyers"), F.count_if("is_gone").alias("churned"))
         .withColumn("latest", F.max(step).over(Window.partitionBy()))

@@ -18,7 +18,7 @@ def quarterly_sales_by_country(
 ) -> DataFrame:
     """Gross and net revenue per country and quarter. A return counts where and when it was made."""
     day, territory = "transaction_date", "sales_territory_key"
-    daily = keep_dated(measures.fact_totals(fact, products, [day, territory]), day)
+    daily = keep_dated(measures.fact_subtotals(fact, products, [day, territory]), day)
     return (
         measures.with_country(daily, territories, territory)
         .groupBy("country", F.year(day).alias("year"), F.quarter(day).alias("quarter"))

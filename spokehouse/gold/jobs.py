@@ -27,44 +27,44 @@ CUSTOMER_BATCH_STARTS = (date(2024, 1, 1),)
 def gold_build(
     spark: SparkSession, data_dir: str, root: str | None = None, namespace: str = DEFAULT_NAMESPACE
 ) -> DataFrame:
-    """Type the feeds into silver, materialize the star schema, and describe its five tables."""
+    """Go from the feeds to five checked star tables that BI tools can query by name."""
     lake = Lake.under(spark, root)
     silver_from_feeds(Feeds(spark, data_dir), lake.silver)
     return build.build_gold(spark, lake.silver, lake.gold, namespace)
 
 
 def gold_sales_fact(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store purchases and returns as one fact table with gapless, repeatable ids."""
+    """Store the fact, in which every sale and return has an id that a rebuild repeats."""
     feeds = Feeds(spark, data_dir)
     return _store(star.sales_fact(feeds.sales, feeds.returns), root, "sales_fact")
 
 
 def gold_products_dim(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store product, subcategory and category flattened into the product dimension."""
+    """Store each product with its parents' names, which spares BI tools two joins."""
     feeds = Feeds(spark, data_dir)
     dimension = star.products_dim(feeds.products, feeds.subcategories, feeds.categories)
     return _store(dimension, root, "products_dim")
 
 
 def gold_customers_dim(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store the customer dimension."""
+    """Store the customers with everything that figures can be sliced by."""
     customers = refine(Feeds(spark, data_dir).customers, CUSTOMERS)
     return _store(star.customers_dim(customers), root, "customers_dim")
 
 
 def gold_territories_dim(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store the territory dimension."""
+    """Store the regions, countries and continents that figures roll up to."""
     return _store(star.territories_dim(Feeds(spark, data_dir).territories), root, "territories_dim")
 
 
 def gold_calendar_dim(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store the calendar dimension, with weekday, month and year."""
+    """Store the days with the names of their weekday and month, for chart axes."""
     calendar = refine(Feeds(spark, data_dir).calendar, CALENDAR)
     return _store(star.calendar_dim(calendar), root, "calendar_dim")
 
 
 def gold_fact_by_year(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store the fact table in one folder per year, and summarize each stored year."""
+    """Store the fact in yearly folders, so old years cost current reports nothing."""
     feeds = Feeds(spark, data_dir)
     fact = star.sales_fact(feeds.sales, feeds.returns)
     return yearly.year_summary(yearly.store_by_year(fact, _path(spark, root, "sales_fact_by_year")))
@@ -76,7 +76,7 @@ def gold_fact_incremental(
     root: str | None = None,
     batch_starts: Sequence[date] = FACT_BATCH_STARTS,
 ) -> DataFrame:
-    """Backfill the growing fact table from the feeds, one batch of load dates at a time."""
+    """Backfill the growing fact batch by batch, for readers that rely on stable ids."""
     feeds = Feeds(spark, data_dir)
     fact = IncrementalFact(spark, _path(spark, root, "sales_fact_incremental"))
     for batch, arrived in load_windows(batch_starts).items():
@@ -90,7 +90,7 @@ def customers_upsert(
     root: str | None = None,
     batch_starts: Sequence[date] = CUSTOMER_BATCH_STARTS,
 ) -> DataFrame:
-    """Store the customer dimension and merge the later deliveries into it, batch by batch."""
+    """Bring the stored customers up to date with the files that were delivered since."""
     feeds = Feeds(spark, data_dir)
     dimension = CustomerDimension(spark, _path(spark, root, "customers_current"))
     dimension.create(feeds.customers)
@@ -100,44 +100,44 @@ def customers_upsert(
 
 
 def product_price_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store the periods in which each product's cost and price held."""
+    """Store when each cost and price applied, which the latest product file cannot tell."""
     feeds = Feeds(spark, data_dir)
     periods = history.price_periods(feeds.products, feeds.product_updates)
     return tables.store(periods, _path(spark, root, "product_price_history"))
 
 
 def customer_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store the periods in which each customer's income, family and occupation held."""
+    """Store when each customer's income, family and job applied, to see them as they were."""
     feeds = Feeds(spark, data_dir)
     periods = history.demographic_periods(feeds.customers, feeds.customer_updates)
     return tables.store(periods, _path(spark, root, "customer_history"))
 
 
 def revenue_at_historic_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restate monthly revenue at the prices in force on each order date."""
+    """Show by month how far revenue at the first list price is from that at the day's price."""
     feeds = Feeds(spark, data_dir)
     return history.revenue_at_historic_prices(feeds.sales, feeds.products, feeds.product_updates)
 
 
 def enriched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach customer name, product name and price to every order line."""
+    """Give analysts the order lines with names and prices already joined on."""
     feeds = Feeds(spark, data_dir)
     return marts.enriched_sales(feeds.sales, feeds.customers, feeds.products)
 
 
 def net_sales_product_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net each sale against every return of its product, counting equal rows."""
+    """Show what joining sales to returns on product alone gives, for comparison with the fact."""
     feeds = Feeds(spark, data_dir)
     return marts.net_sales_by_product_join(feeds.sales, feeds.returns)
 
 
 def fiscal_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each calendar day with its fiscal quarter and period."""
+    """Map days to labels such as Q1-2023, by which finance reports."""
     return marts.fiscal_calendar(Feeds(spark, data_dir).calendar)
 
 
 def product_margins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each product's price as a multiple of its cost."""
+    """Show the markup on every product, and so which ones are priced below cost."""
     feeds = Feeds(spark, data_dir)
     hierarchy = star.product_hierarchy(feeds.products, feeds.subcategories, feeds.categories)
     return marts.product_margins(hierarchy)

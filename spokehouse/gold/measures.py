@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.numbers import money_total, total, value_of
-from spokehouse.gold.star import PURCHASE, RETURN
+from spokehouse.gold.star import RETURN
 from spokehouse.operators.date_columns import keep_dated
 from spokehouse.operators.frames import keep_filled
 from spokehouse.operators.joins import lookup_for_totals
@@ -62,19 +62,31 @@ def added_up(*measures: str) -> list[Column]:
     return [(money_total if name in REVENUES else total)(name).alias(name) for name in measures]
 
 
-def fact_totals(fact: DataFrame, products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``ROWS``, ``UNITS`` and ``REVENUES`` by coarse fact columns, such as date and territory."""
-    kind = F.col("transaction_type")
-    additive = [*ROWS, *QUANTITIES]
+def fact_subtotals(fact: DataFrame, products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``ROWS``, ``UNITS`` and ``REVENUES`` by coarse fact columns, such as date and territory.
+
+    Purchases and returns have a subtotal each, for the caller to add up. That way every row is
+    priced once, and exact pricing is most of the cost.
+    """
+    is_return = F.col("is_return")
     counted = fact.select(
         *by,
         "product_key",
-        (kind == PURCHASE).cast("int").alias("purchase_rows"),
-        (kind == RETURN).cast("int").alias("return_rows"),
-        *QUANTITIES,
+        (F.col("transaction_type") == RETURN).alias("is_return"),
+        F.lit(1).alias("rows"),
+        "net_quantity",
     )
+    additive = ["rows", "net_quantity"]
     priced = lookup_for_totals(counted, list_prices(products), ["product_key"], additive)
-    return priced.groupBy(*by).agg(*added_up(*ROWS), *units_and_revenues())
+    rows, units, value = F.sum("rows"), F.sum("net_quantity"), value_of("net_quantity")
+    return priced.groupBy(*by, is_return).agg(
+        F.when(~is_return, rows).alias("purchase_rows"),
+        F.when(is_return, rows).alias("return_rows"),
+        F.when(~is_return, units).alias("units_bought"),
+        F.when(is_return, -units).alias("units_returned"),
+        F.when(~is_return, value).alias("gross_revenue"),
+        value.alias("net_revenue"),
+    )
 
 
 def dated_revenue(sales: DataFrame, products: DataFrame, by: Sequence[str] = ()) -> DataFrame:

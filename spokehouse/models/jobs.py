@@ -10,7 +10,7 @@ from spokehouse.sources.feeds import Feeds
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn five segments of buyers from their recency, frequency and spending."""
+    """Let five kinds of buyer emerge from the data, in place of fixed score bands."""
     feeds = Feeds(spark, data_dir)
     return segments.customer_segments(buyer_profiles(feeds.sales, feeds.products))
 
@@ -18,14 +18,14 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_prediction(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 1, 1)
 ) -> DataFrame:
-    """Predict who will buy nothing in the half year from the cutoff, beside what happened."""
+    """Rate each buyer's risk of half a year's silence from the cutoff, beside the outcome."""
     return churn.churn_prediction(Feeds(spark, data_dir).sales, cutoff)
 
 
 def demand_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1)
 ) -> DataFrame:
-    """Forecast 13 weeks of units per subcategory from the cutoff, beside what happened."""
+    """Plan stock: 13 weeks of units per subcategory from the cutoff, beside the outcome."""
     feeds = Feeds(spark, data_dir)
     return demand.demand_forecast(feeds.sales, feeds.products, cutoff)
 
@@ -33,6 +33,6 @@ def demand_forecast(
 def product_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 1, 1)
 ) -> DataFrame:
-    """Recommend each buyer ten products that they had not bought by the cutoff."""
+    """Pick ten products to offer each buyer, from what was bought before the cutoff."""
     feeds = Feeds(spark, data_dir)
     return recommendations.product_recommendations(feeds.sales, feeds.products, cutoff)

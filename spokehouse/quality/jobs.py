@@ -9,36 +9,36 @@ from spokehouse.sources.feeds import Feeds
 
 
 def sales_feed_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows and columns of each yearly sales feed."""
+    """Measure each yearly feed, which shows at a glance if one came in short."""
     return profiles.feed_shapes(Feeds(spark, data_dir).sales)
 
 
 def sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every source column of the sales feed."""
+    """Summarize each sales column, so that gaps and absurd values stand out."""
     return profiles.profile(refine(Feeds(spark, data_dir).sales, SALES))
 
 
 def sales_for_product(spark: SparkSession, data_dir: str, product_key: int = 397) -> DataFrame:
-    """Look up every order line of one product."""
+    """Pull the raw lines of one product, to check a figure by hand."""
     return profiles.sales_for_product(Feeds(spark, data_dir).sales, product_key)
 
 
 def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure null and orphan keys on every relationship of the star schema."""
+    """Count the rows that each join of the star would lose for a null or unknown key."""
     return integrity.integrity_audit(Feeds(spark, data_dir).of)
 
 
 def resent_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the order lines that were delivered more than once."""
+    """List the lines that were sent again, with the units that count twice as a result."""
     return deliveries.resent_order_lines(Feeds(spark, data_dir).sales)
 
 
 def sales_without_resends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one version of every order line, so that resent lines no longer inflate the figures."""
+    """Keep one version of every order line, so that resends no longer inflate the figures."""
     return deliveries.without_resends(Feeds(spark, data_dir).sales)
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show by month how late purchases and returns arrive."""
+    """Measure delivery delays by month, to decide when a month can be closed."""
     feeds = Feeds(spark, data_dir)
     return deliveries.late_arrivals(feeds.sales, feeds.returns)

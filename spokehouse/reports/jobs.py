@@ -8,49 +8,49 @@ from spokehouse.sources.feeds import Feeds
 
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten categories with the most revenue."""
+    """Show where the money comes from: the top ten categories."""
     feeds = Feeds(spark, data_dir)
     hierarchy = product_hierarchy(feeds.products, feeds.subcategories, feeds.categories)
     return rankings.category_revenue(feeds.sales, hierarchy, feeds.categories)
 
 
 def subcategory_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every subcategory that sold, by revenue."""
+    """Break revenue down one level further, for all subcategories with a sale."""
     feeds = Feeds(spark, data_dir)
     hierarchy = product_hierarchy(feeds.products, feeds.subcategories, feeds.categories)
     return rankings.subcategory_revenue(feeds.sales, hierarchy)
 
 
 def base_product_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten base products with the highest summed unit profit."""
+    """Show which ten product families are priced furthest above their cost."""
     return rankings.base_product_profit(Feeds(spark, data_dir).products)
 
 
 def top_selling_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten products that are on the most order lines."""
+    """Name the ten best sellers, by how often they are ordered."""
     feeds = Feeds(spark, data_dir)
     return rankings.top_selling_products(feeds.sales, feeds.products)
 
 
 def top_returned_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten base products with the most return records."""
+    """Name the ten product families that come back most often."""
     feeds = Feeds(spark, data_dir)
     return rankings.top_returned_products(feeds.returns, feeds.products)
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten customers with the most transactions."""
+    """Name the ten most frequent buyers and what they spent."""
     feeds = Feeds(spark, data_dir)
     return rankings.top_customers(feeds.sales, feeds.customers, feeds.products)
 
 
 def daily_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the order lines of each day."""
+    """Show how busy each day was, in order lines."""
     return volumes.daily_order_lines(Feeds(spark, data_dir).sales)
 
 
 def yearly_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the units ordered in each year."""
+    """Show how the volume in units develops from year to year."""
     return volumes.yearly_quantity(Feeds(spark, data_dir).sales)
 
 
@@ -60,7 +60,7 @@ def customer_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adhoc_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the feeds as session views and answer the five top-ten reports in SQL."""
+    """Open the feeds to ad-hoc SQL as session views, and answer all top tens from them."""
     feeds = Feeds(spark, data_dir)
     for dataset in adhoc.VIEW_DATASETS:
         adhoc.register_view(feeds.of(dataset), dataset)

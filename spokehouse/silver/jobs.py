@@ -19,29 +19,29 @@ from spokehouse.sources.lake import Lake
 
 
 def silver_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Load all eight silver tables and describe each."""
+    """Load every dataset from its CSV files, and account for what was kept and refused."""
     lake = _landed(spark, data_dir, root)
     build.build_silver(spark, lake.bronze, lake.silver)
     return build.silver_summary(spark, lake.bronze, lake.silver)
 
 
 def silver_sales_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Load all yearly sales folders as one typed table."""
+    """Load the sales files of all years into the one table that reports read."""
     return _load(spark, data_dir, root, SALES)
 
 
 def silver_customers_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Load the customer files, adding each customer's full name."""
+    """Load the customer files, with a full name for reports to show."""
     return _load(spark, data_dir, root, CUSTOMERS)
 
 
 def silver_products_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Load the product files, with their quoted text and exact prices."""
+    """Load the product files without altering a description or a price."""
     return _load(spark, data_dir, root, PRODUCTS)
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Set aside every record that cannot enter silver, and list their places and reasons."""
+    """Preview what a load would refuse, down to the record, so sources can be fixed first."""
     lake = _landed(spark, data_dir, root)
     path = storage.join(lake.silver, "_quarantine_preview")
     return build.quarantine_bronze(spark, lake.bronze, path).drop("record")
@@ -55,7 +55,7 @@ def silver_sales_recovery(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def silver_calendar(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Type the calendar feed, add month and year, and write the silver table."""
+    """Load the calendar feed as real dates that reports can group by month and year."""
     silver_root = Lake.under(spark, root).silver
     build.write_silver(Feeds(spark, data_dir).calendar, CALENDAR, silver_root)
     return build.read_silver(spark, silver_root, CALENDAR)

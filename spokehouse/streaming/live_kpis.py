@@ -31,7 +31,7 @@ def start_live_kpis(
     figures = SnapshotTable(spark, table_root)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        totals = type_dates(measures.fact_totals(batch, products, [_DAY, _TERRITORY]), _DAY)
+        totals = type_dates(measures.fact_subtotals(batch, products, [_DAY, _TERRITORY]), _DAY)
         parts = [measures.with_country(totals, territories, _TERRITORY)]
         if batch_id > 0:
             parts.append(figures.read(batch_id - 1))
