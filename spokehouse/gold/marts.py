@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from spokehouse.functions.numbers import MONEY, ratio
 from spokehouse.functions.text import full_name
 from spokehouse.operators.date_columns import type_dates
-from spokehouse.operators.joins import lookup
+from spokehouse.operators.frames import stack
+from spokehouse.operators.joins import lookup, lookup_in_pieces
+from spokehouse.operators.sizing import estimated_bytes, tasks_for
 from spokehouse.silver.refine import refine
 from spokehouse.sources.datasets import SALES
 
@@ -42,11 +44,13 @@ def net_sales_by_product_join(sales: DataFrame, returns: DataFrame) -> DataFrame
     sale = ("order_date", "product_key", "customer_key")
     # Once equal sales are counted and lie together, their pairs can be counted where they arise.
     sold = type_dates(sales, "order_date", bulk=True).groupBy(*sale, "order_quantity").count()
-    together = sold.repartition(*sale)
-    paired = lookup(together, returned, ["product_key"], keys_from=sales, unique=False)
+    together = sold.repartition(tasks_for(sales.sparkSession, estimated_bytes(sales)), *sale)
+    pieces = lookup_in_pieces(together, returned, ["product_key"], keys_from=sales, unique=False)
     net_quantity = F.col("order_quantity").cast("bigint") - F.coalesce("returned", F.lit(0))
-    return paired.groupBy(*sale, net_quantity.alias("net_quantity")).agg(
-        F.sum(F.col("count") * F.coalesce("return_count", F.lit(1))).alias("copies")
+    copies = F.sum(F.col("count") * F.coalesce("return_count", F.lit(1)))
+    return stack(
+        pairs.groupBy(*sale, net_quantity.alias("net_quantity")).agg(copies.alias("copies"))
+        for pairs in pieces
     )
 
 

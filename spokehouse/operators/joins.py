@@ -28,9 +28,8 @@ def lookup(
     on: Sequence[str],
     how: JoinKind = "left",
     keys_from: DataFrame | None = None,
-    unique: bool = True,
 ) -> DataFrame:
-    """Join every row to a table, with the same result as a plain join.
+    """Join every row to a table that has one row per key, with the same result as a plain join.
 
     Beyond broadcast size, a probe of the keys finds the hot ones, null included. Their rows stay
     where they are and meet a broadcast of just those keys; only the other rows are shuffled.
@@ -42,21 +41,37 @@ def lookup(
         how: Whether rows without a match stay.
         keys_from: A frame with the same keys as ``rows`` that is cheaper to probe, such as
             ``rows`` before an earlier join.
-        unique: Whether the table has one row per key, which bounds the broadcast of the hot keys.
-            If not, their rows are counted first.
+    """
+    return stack(lookup_in_pieces(rows, table, on, how, keys_from))
+
+
+def lookup_in_pieces(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: JoinKind = "left",
+    keys_from: DataFrame | None = None,
+    unique: bool = True,
+) -> list[DataFrame]:
+    """The result of ``lookup`` as one or two pieces that share no key.
+
+    Each piece still has its partitioning, which a union would make Spark forget. If the table is
+    not ``unique`` by key, the hot keys' rows are counted before they are broadcast.
     """
     keys = list(on)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
+        return [rows.join(F.broadcast(table), keys, how)]
 
     key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
     hot_hashes = _common_values(rows if keys_from is None else keys_from, key_hash)
     is_hot = key_hash.isin(hot_hashes)
     hot_table = table.where(is_hot)
     if not hot_hashes or not (unique or hot_table.count() <= _MOST_BROADCAST_ROWS):
-        return rows.join(table, keys, how)
-    cold = rows.where(~is_hot).join(table, keys, how)
-    return cold.unionByName(rows.where(is_hot).join(F.broadcast(hot_table), keys, how))
+        return [rows.join(table, keys, how)]
+    return [
+        rows.where(~is_hot).join(table, keys, how),
+        rows.where(is_hot).join(F.broadcast(hot_table), keys, how),
+    ]
 
 
 def lookup_for_totals(

@@ -127,6 +127,14 @@ def test_components_close_long_chains_and_keep_others_apart(spark):
     assert bag(found) == bag((node, min(chain)) for chain in chains for node in sorted(chain)[1:])
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_hub_hands_all_its_nodes_on_to_a_lower_one(spark):
+    spokes = spark.range(10, 20_000).select("id", F.lit(5).cast("bigint"))
+    links = frame(spark, "a bigint, b bigint", [(19_999, 1)]).union(spokes)
+
+    assert connected_components(links).groupBy("root").count().collect() == [(1, 19_991)]
+
+
 @pytest.mark.parametrize("threshold", ["10m", "-1"])
 @pytest.mark.parametrize("min_baskets", [1, 3])
 def test_pair_counts_are_exact_whatever_is_held_back(spark, min_baskets, threshold):
