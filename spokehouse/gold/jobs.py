@@ -27,7 +27,10 @@ CUSTOMER_BATCH_STARTS = (date(2024, 1, 1),)
 def gold_build(
     spark: SparkSession, data_dir: str, root: str | None = None, namespace: str = DEFAULT_NAMESPACE
 ) -> DataFrame:
-    """Go from the feeds to five checked star tables that BI tools can query by name."""
+    """Go from the feeds to five checked star tables that BI tools can query by name.
+
+    Views and external tables of the same names in ``namespace`` are pointed at the new files.
+    """
     lake = Lake.under(spark, root)
     silver_from_feeds(Feeds(spark, data_dir), lake.silver)
     return build.build_gold(spark, lake.silver, lake.gold, namespace)
