@@ -47,6 +47,7 @@ def rfm_scores(profiles: DataFrame) -> DataFrame:
     values = profiles.select(*(merit.cast(MONEY).alias(name) for name, merit in merits.items()))
     stacked = values.unpivot([], list(merits), "score", "merit")
     fifths = exact_percentiles(stacked, ["score"], "merit", _FIFTHS)
+    # One row per score.
     cut_points = {name: cuts for name, *cuts in fifths.collect()}
 
     def score(name: str) -> Column:

@@ -69,6 +69,7 @@ def order_value_percentiles(sales: DataFrame, products: DataFrame) -> DataFrame:
         F.min(F.when(as_double == F.col("picks")[place], F.col("value"))).alias(name)
         for place, name in enumerate(_PERCENTILES)
     )
+    # One row per quarter, so the calendar bounds the broadcast.
     return (
         orders.join(F.broadcast(quarters), ["year", "quarter"], "left")
         .groupBy("year", "quarter")
