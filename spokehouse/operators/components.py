@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.frames import stack
 from spokehouse.operators.joins import lookup
-from spokehouse.sources.tables import materialize
+from spokehouse.sources.tables import ScratchCopy
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,11 +20,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = [F.col(name) for name in links.columns]
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = materialize(edges.where(F.col("node") != F.col("root")).distinct(), "links")
-    while not _is_settled(edges):
-        edges = materialize(_skip_ahead(edges), "links")
-        edges = materialize(_merge_roots(edges), "links")
-    return edges
+    current = ScratchCopy(edges.where(F.col("node") != F.col("root")).distinct(), "links")
+    while not _is_settled(current.rows):
+        for step in (_skip_ahead, _merge_roots):
+            previous, current = current, ScratchCopy(step(current.rows), "links")
+            previous.release()
+    return current.rows
 
 
 def _is_settled(edges: DataFrame) -> bool:

@@ -61,13 +61,24 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return join(_shared_root(spark), unique_name(label))
 
 
+class ScratchFolder:
+    """A new folder in the shared work folder, which goes away when the application ends."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self.path = work_folder(spark, label)
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.cancelDeleteOnExit(self._location)
+        self._file_system.delete(self._location, True)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder in the shared work folder that goes away when the application ends."""
-    path = work_folder(spark, label)
-    file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+    """The path of a new ``ScratchFolder``."""
+    return ScratchFolder(spark, label).path
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -66,13 +66,27 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Compute ``rows`` once, into shared scratch storage, for the steps that follow.
 
     Unlike a cache, the copy survives the loss of executors. It also cuts the lineage and gives
-    Spark the true size of the rows to plan joins with.
+    Spark the true size of the rows to plan joins with. It goes away when the application ends.
     """
-    return store(rows, storage.join(storage.scratch_folder(rows.sparkSession, label), "rows"))
+    return ScratchCopy(rows, label, compression).rows
+
+
+class ScratchCopy:
+    """Materialized ``rows`` whose space can be given back early, as the passes of a loop do."""
+
+    def __init__(self, rows: DataFrame, label: str, compression: str = "snappy") -> None:
+        self._folder = storage.ScratchFolder(rows.sparkSession, label)
+        path = storage.join(self._folder.path, "rows")
+        rows.write.parquet(path, compression=compression)
+        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def release(self) -> None:
+        """Remove the copy. Nothing may read ``rows`` afterwards."""
+        self._folder.remove()
 
 
 def _write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
