@@ -47,7 +47,7 @@ _CONTEXTS = (
 # No text without one of these holds a secret. Arrow tests that far faster than the patterns run.
 _HINTS = r"(?i:pass|pw|secret|token|credential|key|auth|contraseña)|://|AKIA|[0-9a-f]{32}"
 
-_REFERENCE = re.compile(r"\$[{(].*|\$[A-Z_]+|\{.*|%\(.*|%\w+%|<.*>|\[.*\]|[A-Za-z_][\w.]*[(\[].*")
+_REFERENCE = re.compile(r"\$[{(].*|\$[A-Z_]+|\{.*|%\(.*|%\w+%|<.*>|<\w*|\[.*\]|[A-Za-z_][\w.]*[(\[].*")
 _SPAN = "struct<kind: string, start: long, end: long, log_guesses: double, shape: string>"
 
 
