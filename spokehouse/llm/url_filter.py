@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm.tasks import column
-from spokehouse.operators.frames import stack
-from spokehouse.operators.joins import lookup_in_pieces
+from spokehouse.operators.joins import lookup
 from spokehouse.sources.tables import materialize
 
 # Every URL carries this token. Rules without a whole literal token are filed under it.
@@ -84,7 +83,7 @@ def filter_urls(
     urls = _parse(pages.select(column(id_col).alias("id"), column(url_col).alias("url")))
     probes = urls.withColumn("token", F.explode(_url_tokens()))
     index = materialize(index_rules(rules, probes), "rule-index")
-    candidates = stack(lookup_in_pieces(probes, index, ["token"], unique=False))
+    candidates = lookup(probes, index, ["token"])
 
     standing = F.struct(F.col("rule_kind") == "site", F.length("rule"), "verdict", "rule", "rule_kind")
     best = F.max(F.when(F.regexp_like("target", "regex"), standing)).alias("best")
