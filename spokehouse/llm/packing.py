@@ -70,7 +70,7 @@ def pack_pieces(
     """Add to each piece its ``sequence_id``, and its ``offset`` there, gapless from 0.
 
     Pieces are dealt by hash into shards that are packed independently. Each shard sees the whole
-    mix of lengths, whatever the skew, and costs at most one partly filled sequence of its own. Only
+    mix of lengths, whatever the skew, and so packs nearly as tightly as one pool would. Only
     ids and lengths are shuffled for this. Pieces of equal length are placed in order of ``doc_id``
     and ``piece``, so a rerun gives the same sequences.
 
