@@ -1,7 +1,10 @@
 """Paths on whatever file system Spark is set up for, and the cluster's shared work folder."""
 
+import json
 import tempfile
 import uuid
+from contextlib import closing
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -29,6 +32,29 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().getName() for match in file_system.globStatus(location) or [])
 
 
+def find_below(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """The paths under ``root`` that match a glob pattern such as ``*/part-*``, relative to it."""
+    file_system, location = _resolve(spark, join(root, pattern))
+    paths = (match.getPath().toString() for match in file_system.globStatus(location) or [])
+    return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths)
+
+
+def write_note(spark: SparkSession, path: str, content: object) -> None:
+    """Write a small new JSON file, which appears whole or not at all."""
+    unfinished = join(path.rpartition("/")[0], unique_name("_unfinished"))
+    file_system, location = _resolve(spark, unfinished)
+    with closing(file_system.create(location)) as stream:
+        stream.write(json.dumps(content).encode())
+    move(spark, unfinished, path)
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """The content of a file that ``write_note`` wrote."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, which means the same in every session."""
     return _resolve(spark, path)[1].toString()
@@ -46,7 +72,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder to a path that is still free."""
+    """Rename a file or folder to a path that is still free."""
     file_system, old = _resolve(spark, source)
     new = _resolve(spark, target)[1]
     if file_system.exists(new):

@@ -1,12 +1,13 @@
 """Snappy Parquet tables that are safe to write again after a stop.
 
-A table is a plain Parquet folder. It counts as finished once Spark has put its success marker
-there, so an empty or half-written folder is never mistaken for a table. Writing deletes nothing:
-what a write displaces is kept in ``_replaced`` beside the table, ready to be put back.
+A table is a plain Parquet folder, whichever tool wrote it. A write of this module first leaves a
+start marker in the folder, and Spark adds its success marker at the end. Only a folder with the
+first and without the second is taken for half-written. Writing deletes nothing: what a write
+displaces is kept in ``_replaced`` beside the table, ready to be put back.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,28 @@ logger = logging.getLogger(__name__)
 
 WriteMode = Literal["ignore", "overwrite"]
 
+START_MARKER = "_STARTED"
 SUCCESS_MARKER = "_SUCCESS"
+REPLACED = "_replaced"
+
+_INCOMING = "_incoming"
+_STREAM_LOG = "_spark_metadata"
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:
-    """Whether a complete table lies at ``path``."""
-    return storage.exists(spark, storage.join(path, SUCCESS_MARKER))
+    """Whether a complete table lies at ``path``, after completing a replacement that was cut off."""
+    if not storage.exists(spark, path):
+        return _resume_replacement(spark, path)
+    if any(storage.exists(spark, storage.join(path, sign)) for sign in (SUCCESS_MARKER, _STREAM_LOG)):
+        return True
+    is_own = storage.exists(spark, storage.join(path, START_MARKER))
+    return not is_own and bool(storage.find(spark, storage.join(path, "[!_.]*")))
+
+
+def origin_of(spark: SparkSession, path: str) -> dict:
+    """What ``write_table`` was told about where the table's rows came from; empty if nothing."""
+    marker = storage.join(path, START_MARKER)
+    return storage.read_note(spark, marker) if storage.exists(spark, marker) else {}
 
 
 def needs_writing(spark: SparkSession, path: str, mode: WriteMode) -> bool:
@@ -33,28 +50,32 @@ def needs_writing(spark: SparkSession, path: str, mode: WriteMode) -> bool:
 
 
 def write_table(
-    rows: DataFrame, path: str, mode: WriteMode = "ignore", partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    mode: WriteMode = "ignore",
+    partition_by: Sequence[str] = (),
+    origin: Mapping[str, object] | None = None,
 ) -> bool:
     """Write ``rows`` as the table at ``path`` and tell whether anything was written.
 
-    ``ignore`` leaves a finished table untouched. ``overwrite`` replaces it whole, but only once
+    ``ignore`` leaves an existing table untouched. ``overwrite`` replaces it whole, but only once
     the new rows are complete: a failed write leaves the old table in place, and ``rows`` may be
-    read from the very table that they replace.
+    read from the very table that they replace. ``origin`` is kept with the table.
     """
     spark = rows.sparkSession
     if not needs_writing(spark, path, mode):
         return False
-    if not storage.exists(spark, path):
-        _write_parquet(rows, path, partition_by)
+    if not storage.exists(spark, path) and not _resume_replacement(spark, path):
+        _write_parquet(rows, path, partition_by, origin)
         return True
 
     parent, _, name = storage.qualified(spark, path).rpartition("/")
     attempt = storage.unique_name(name)
-    incoming = storage.join(parent, "_incoming", attempt)
-    replaced = storage.join(parent, "_replaced", attempt)
+    incoming = storage.join(parent, _INCOMING, attempt)
+    replaced = storage.join(parent, REPLACED, attempt)
     if mode == "ignore":
         logger.warning("%s is not a finished table and moves to %s", path, replaced)
-    _write_parquet(rows, incoming, partition_by)
+    _write_parquet(rows, incoming, partition_by, origin)
     storage.move(spark, path, replaced)
     storage.move(spark, incoming, path)
     return True
@@ -89,9 +110,23 @@ class ScratchCopy:
         self._folder.remove()
 
 
-def _write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def _write_parquet(
+    rows: DataFrame, path: str, partition_by: Sequence[str], origin: Mapping[str, object] | None
+) -> None:
+    storage.write_note(rows.sparkSession, storage.join(path, START_MARKER), origin or {})
     (
         rows.write.partitionBy(*partition_by)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        .parquet(path, compression="snappy")
+        .parquet(path, mode="append", compression="snappy")
     )
+
+
+def _resume_replacement(spark: SparkSession, path: str) -> bool:
+    """If a stop fell between taking the old table away and putting the new one there, do that."""
+    parent, _, name = storage.qualified(spark, path).rpartition("/")
+    for attempt in storage.find(spark, storage.join(parent, _INCOMING, "*")):
+        is_for_path = attempt.rpartition("-")[0] == name
+        if is_for_path and storage.exists(spark, storage.join(parent, REPLACED, attempt)):
+            storage.move(spark, storage.join(parent, _INCOMING, attempt), path)
+            return True
+    return False

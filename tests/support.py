@@ -2,7 +2,8 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spokehouse.sources import storage
 from spokehouse.sources.datasets import Dataset
 from spokehouse.sources.feeds import FEED_SCHEMAS
 
@@ -75,6 +77,21 @@ def file_states(folder: Path | str) -> dict[str, tuple[int, int]]:
     return {str(path): (path.stat().st_ino, path.stat().st_mtime_ns) for path in files}
 
 
+@contextmanager
+def stopped_at_move_to(ending: str) -> Iterator[None]:
+    """Expect the block to stop where it moves something to a path that ends in this pattern."""
+    move = storage.move
+
+    def stopping(spark: SparkSession, source: str, target: str) -> None:
+        if re.search(f"{ending}$", target):
+            raise InterruptedError(target)
+        move(spark, source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(storage, "move", stopping)
+        yield
+
+
 def partition_sizes(rows: DataFrame) -> list[int]:
     return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
 
