@@ -1,9 +1,10 @@
 """The files of the bronze layer, and the receipts that tell which of them are finished.
 
-A target lies at ``<bronze root>/<folder>/<file name>``, with a header and every value quoted. A
-large one continues in ``<file name>~1``, ``~2`` and so on, each with the header again. Every file
-is thus one part (see ``spokehouse.bronze.hosts``), and a task can check its records against its
-header without a shuffle.
+A target is the folder ``<bronze root>/<folder>/<file name>``, whatever its size. It holds one file
+per part (see ``spokehouse.bronze.hosts``), ``part-00000`` and so on, each with the header and every
+value quoted. So any CSV reader that is pointed at a target gets all of it, and a task can check its
+records against its header without a shuffle. A plain file that another tool has put in the place of
+a target is read as well.
 """
 
 from collections.abc import Sequence
@@ -15,26 +16,32 @@ from pyspark.sql import functions as F
 from spokehouse.bronze.hosts import PART_BYTES, RemoteHost
 from spokehouse.bronze.manifests import TARGET
 from spokehouse.functions import csv_text
+from spokehouse.functions.numbers import total
 from spokehouse.functions.text import lower_ascii
-from spokehouse.operators.sizing import estimated_bytes
+from spokehouse.operators.sizing import estimated_bytes, tasks_for
 from spokehouse.operators.versions import newest_versions
 from spokehouse.sources import storage
-from spokehouse.sources.named_files import write_named_files
-from spokehouse.sources.task_io import PART_SEPARATOR
+from spokehouse.sources.named_files import read_named_files, write_named_files
+from spokehouse.sources.task_io import VISIBLE_SUFFIX
 
-_PATH = rf"([^/]+)/([^/]+?)(?:{PART_SEPARATOR}([0-9]+))?\z"
 _RECEIPTS = "_receipts"
 _RECEIPT_SCHEMA = (
     "p_sink_folder string, p_file_name string, run_no int, rel_url string, "
-    "part_no int, is_last boolean, records int"
+    "part_no int, is_last boolean, records int, source_bytes bigint"
 )
+_USUAL_RECORD_BYTES = 100
+
+
+def last_run(spark: SparkSession, bronze_root: str) -> int:
+    """The number of the latest landing run on a bronze root, or 0 if there was none."""
+    runs = storage.find(spark, storage.join(bronze_root, _RECEIPTS, "[0-9]*"))
+    return max(map(int, runs), default=0)
 
 
 def start_run(spark: SparkSession, bronze_root: str) -> int:
     """Claim the next run number of a bronze root, counting from 1."""
-    receipts = storage.join(bronze_root, _RECEIPTS)
-    run_no = max(map(int, storage.find(spark, storage.join(receipts, "[0-9]*"))), default=0) + 1
-    storage.make_folder(spark, storage.join(receipts, str(run_no)))
+    run_no = last_run(spark, bronze_root) + 1
+    storage.make_folder(spark, storage.join(bronze_root, _RECEIPTS, str(run_no)))
     return run_no
 
 
@@ -49,6 +56,7 @@ def write_bronze(parts: DataFrame, bronze_root: str, run_no: int) -> None:
         "part_no",
         "is_last",
         F.size("records").alias("records"),
+        "source_bytes",
         F.concat_ws("/", *TARGET).alias("path"),
         content.alias("content"),
     )
@@ -56,9 +64,10 @@ def write_bronze(parts: DataFrame, bronze_root: str, run_no: int) -> None:
 
 
 def finished_targets(spark: SparkSession, bronze_root: str) -> DataFrame:
-    """Every complete target, with the ``run_no`` that copied it, its ``rel_url`` and ``records``.
+    """Every complete target, with the ``run_no`` that copied it, its ``rel_url`` and its size.
 
-    A target is complete when the last run that touched it has left a receipt for all its parts.
+    The size is given as ``records``, ``source_bytes`` and ``parts``. A target is complete when the
+    last run that touched it has left a receipt for all its parts.
     """
     folders = _matching(spark, storage.join(bronze_root, _RECEIPTS), "*")
     receipts = spark.read.schema(_RECEIPT_SCHEMA).parquet(*folders)
@@ -67,7 +76,12 @@ def finished_targets(spark: SparkSession, bronze_root: str) -> DataFrame:
         receipts.repartition(*TARGET)
         .distinct()
         .groupBy(*TARGET, "run_no", "rel_url")
-        .agg(F.sum("records").alias("records"), (F.count("*") == part_count).alias("is_whole"))
+        .agg(
+            F.sum("records").alias("records"),
+            F.sum("source_bytes").alias("source_bytes"),
+            part_count.alias("parts"),
+            (F.count("*") == part_count).alias("is_whole"),
+        )
     )
     return newest_versions(copies, TARGET, ["run_no"]).where("is_whole").drop("is_whole")
 
@@ -80,20 +94,11 @@ def read_bronze(
     A file much larger than a part, as another tool may have landed it, is read by byte range.
     ``part_no`` starts at 0 and rises through each target, but may skip numbers.
     """
-    files = _bronze_files(spark, bronze_root, folder)
+    files = stored_files(spark, bronze_root, folder)
     most_bytes = 3 * part_bytes
     is_oversized = F.col("length") > most_bytes
-    lines = csv_text.split_lines(csv_text.drop_byte_order_mark(F.col("content").cast("string")))
-    small = files.where(~is_oversized).withColumn("lines", lines)
-    parts = small.select(
-        *TARGET,
-        F.col("base_no").alias("part_no"),
-        F.get("lines", 0).alias("header"),
-        F.slice("lines", 2, F.size("lines")).alias("records"),
-    )
-    oversized = files.where(is_oversized).select(
-        *TARGET, "base_no", F.substring_index("path", "/", -2).alias("rel_url")
-    )
+    parts = _split_into_lines(files.where(~is_oversized).withColumnRenamed("base_no", "part_no"))
+    oversized = files.where(is_oversized).select(*TARGET, "base_no", "rel_url")
     if estimated_bytes(files) <= most_bytes or oversized.isEmpty():
         return parts
 
@@ -103,9 +108,18 @@ def read_bronze(
     return parts.unionByName(ranges.select(*parts.columns))
 
 
+def read_targets(targets: DataFrame, bronze_root: str) -> DataFrame:
+    """The parts of some of the ``finished_targets``. No other file is opened or even listed."""
+    numbers = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part_no")
+    wanted = targets.select(*TARGET, F.concat_ws("/", *TARGET).alias("path"), numbers)
+    records = targets.agg(total("records")).first()[0]
+    spread = wanted.repartition(tasks_for(targets.sparkSession, records * _USUAL_RECORD_BYTES))
+    return _split_into_lines(read_named_files(spread, bronze_root))
+
+
 def list_targets(spark: SparkSession, bronze_root: str, folder: str) -> DataFrame:
     """The folder and file name of each target that ``read_bronze`` would read, from the listing."""
-    return _bronze_files(spark, bronze_root, folder).where(F.col("base_no") == 0).select(*TARGET)
+    return stored_files(spark, bronze_root, folder).where(F.col("base_no") == 0).select(*TARGET)
 
 
 def each_record(parts: DataFrame, *kept: str, keep_empty: bool = False) -> DataFrame:
@@ -131,23 +145,50 @@ def record_fields() -> Column:
 
 
 def with_record_no(records: DataFrame, parts: DataFrame, file: Sequence[str]) -> DataFrame:
-    """Add ``record_no``, which counts from 1 through all ``parts`` of the record's ``file``."""
-    size = F.size("records")
+    """Add ``record_no``, which counts from 1 through all ``parts`` of the record's ``file``.
+
+    The parts need their ``records``, or just the number of those as ``record_count``.
+    """
+    size = F.col("record_count") if "record_count" in parts.columns else F.size("records")
     before = F.sum(size).over(Window.partitionBy(*file).orderBy("part_no")) - size
     starts = parts.select(*file, "part_no", (before + 1).alias("record_no"))
     numbered = records.join(starts, [*file, "part_no"])
     return numbered.withColumn("record_no", F.col("record_no") + F.col("place"))
 
 
-def _bronze_files(spark: SparkSession, bronze_root: str, folder: str) -> DataFrame:
+def require_root(spark: SparkSession, bronze_root: str) -> None:
+    """Fail if there is no such folder, so that a mistyped root never passes for an empty one."""
     if not storage.exists(spark, bronze_root):
         raise FileNotFoundError(f"there is no bronze root at {bronze_root}")
-    files = spark.read.format("binaryFile").load(_matching(spark, bronze_root, folder))
-    folder_name, file_name, part = (F.regexp_extract("path", _PATH, group) for group in (1, 2, 3))
-    # Each file leaves room after its own number for the ranges that it may be read in.
-    base_no = F.shiftleft(F.coalesce(part.try_cast("bigint"), F.lit(0)), 32)
+
+
+def stored_files(spark: SparkSession, bronze_root: str, folder: str = "[!_]*") -> DataFrame:
+    """The files in the folders that match a pattern, with their target, ``length`` and ``content``."""
+    require_root(spark, bronze_root)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(_matching(spark, bronze_root, folder))
+    root = storage.join(storage.qualified(spark, bronze_root), "")
+    rel_url = F.substr("path", F.lit(len(root) + 1))
+    folder_name, file_name, part = (F.split_part(rel_url, F.lit("/"), F.lit(n)) for n in (1, 2, 3))
+    number = F.regexp_extract(part, "[0-9]+", 0).try_cast("bigint")
     return files.withColumns(
-        {"p_sink_folder": folder_name, "p_file_name": file_name, "base_no": base_no}
+        {
+            "rel_url": rel_url,
+            "p_sink_folder": folder_name,
+            "p_file_name": F.rtrim(file_name, F.lit(VISIBLE_SUFFIX)),
+            # Each file leaves room after its own number for the ranges that it may be read in.
+            "base_no": F.shiftleft(F.coalesce(number, F.lit(0)), 32),
+        }
+    )
+
+
+def _split_into_lines(files: DataFrame) -> DataFrame:
+    lines = csv_text.split_lines(csv_text.drop_byte_order_mark(F.col("content").cast("string")))
+    return files.withColumn("lines", lines).select(
+        *TARGET,
+        "part_no",
+        F.get("lines", 0).alias("header"),
+        F.slice("lines", 2, F.size("lines")).alias("records"),
     )
 
 

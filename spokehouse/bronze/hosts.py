@@ -7,6 +7,7 @@ many tasks. A part is a row with these columns, besides those that say which fil
 - ``is_last``: whether it ends the file.
 - ``header``: the file's first non-empty line, or null if there is none.
 - ``records``: the part's non-empty lines, as an array.
+- ``source_bytes``: the part's share of the file's size. The shares of a file add up to that size.
 """
 
 from dataclasses import dataclass
@@ -42,6 +43,9 @@ class Host(Protocol):
     def fetch(self, served: DataFrame, wanted: DataFrame) -> DataFrame:
         """Extend each ``wanted`` row by the parts of its ``rel_url``, which ``find`` has served."""
 
+    def outline(self, served: DataFrame) -> DataFrame:
+        """Per served ``rel_url``, its ``header`` and ``record_count``. No record is shuffled."""
+
 
 @dataclass(frozen=True)
 class RemoteHost:
@@ -72,7 +76,14 @@ class RemoteHost:
         schema = StructType([*requests.schema, *StructType.fromDDL(_FETCHED)])
         records = split_lines(F.col("content").cast("string")).alias("records")
         parts = requests.mapInArrow(fetch, schema)
-        return parts.select(*wanted.columns, "part_no", "is_last", "header", records)
+        header_bytes = F.when(F.col("part_no") == 0, F.col("body_start")).otherwise(0)
+        size = (header_bytes + F.length("content")).alias("source_bytes")
+        return parts.select(*wanted.columns, "part_no", "is_last", "header", records, size)
+
+    def outline(self, served: DataFrame) -> DataFrame:
+        """Count the records of each part where it is downloaded."""
+        parts = self.fetch(served, served.select("rel_url")).groupBy("rel_url", "header")
+        return parts.agg(F.sum(F.size("records")).alias("record_count"))
 
     def _base_uri(self, spark: SparkSession) -> str:
         if task_io.is_http(self.base_url):
@@ -104,6 +115,7 @@ class ArchiveHost:
         request = F.struct(*wanted.columns)
         lanes = wanted.groupBy("rel_url", F.pmod(F.hash(request), F.lit(tasks)))
         size, part_no, record_count = self.part_records, F.col("part_no"), F.size("lines") - 1
+        body_bytes = F.when(part_no == 0, F.octet_length("body")).otherwise(0)
         parts = (
             served.join(lanes.agg(F.collect_list(request).alias("lane")), "rel_url")
             .withColumn("lines", split_lines(drop_byte_order_mark(F.col("body"))))
@@ -114,10 +126,17 @@ class ArchiveHost:
                 ((part_no + 1) * size >= record_count).alias("is_last"),
                 F.get("lines", 0).alias("header"),
                 F.slice("lines", part_no * size + 2, size).alias("records"),
+                body_bytes.cast("bigint").alias("source_bytes"),
             )
         )
         return parts.repartition(tasks).select(F.inline("lane"), *parts.columns[1:])
 
+    def outline(self, served: DataFrame) -> DataFrame:
+        """Count the records of each body where it is read."""
+        split = served.withColumn("lines", split_lines(drop_byte_order_mark(F.col("body"))))
+        records = F.greatest(F.size("lines") - 1, F.lit(0)).alias("record_count")
+        return split.select("rel_url", F.get("lines", 0).alias("header"), records)
+
 
 def _part_numbers(length: Column, part_length: int) -> Column:
     last = F.greatest(F.ceil(length / part_length) - 1, F.lit(0)).cast("int")

@@ -13,19 +13,20 @@ from spokehouse.functions.text import is_filled
 from spokehouse.sources.datasets import DATASETS, Dataset
 
 
-def header_drift(parts: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
+def header_drift(outlines: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """The files of these datasets whose header is not the expected one.
 
     Reading such a file by position would put values into the wrong columns. ``drift`` is
-    ``reordered`` if it has just the expected names and ``changed`` otherwise.
+    ``reordered`` if it has just the expected names and ``changed`` otherwise. ``outlines`` has the
+    ``header`` and ``record_count`` of each file or part.
     """
     folder = F.col("p_sink_folder")
     expected = F.coalesce(
         *(F.when(dataset.owns(folder), dataset.expected_header()) for dataset in datasets)
     )
     headers = (
-        parts.groupBy(*TARGET, "header")
-        .agg(F.sum(F.size("records")).alias("records"))
+        outlines.groupBy(*TARGET, "header")
+        .agg(F.sum("record_count").alias("records"))
         .withColumns({"found": header_names(), "expected": expected})
     )
     is_reordered = F.sort_array("found") == F.sort_array("expected")

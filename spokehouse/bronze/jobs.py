@@ -18,7 +18,9 @@ def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the files whose columns changed or moved, so their sender can be told."""
-    return inspection.header_drift(_listed_parts(spark, data_dir))
+    feeds = Feeds(spark, data_dir)
+    outlines = landing.target_outlines(feeds.manifest, ArchiveHost(feeds.archive))
+    return inspection.header_drift(outlines)
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

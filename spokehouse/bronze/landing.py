@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spokehouse.bronze import files, manifests
 from spokehouse.bronze.hosts import Host, RemoteHost
 from spokehouse.bronze.manifests import TARGET
+from spokehouse.operators.joins import lookup
 from spokehouse.sources.manifest import read_manifest
 from spokehouse.sources.tables import materialize
 
@@ -63,6 +64,13 @@ def target_parts(manifest: DataFrame, host: Host) -> DataFrame:
     return host.fetch(served, manifests.winning_entries(manifest, served))
 
 
+def target_outlines(manifest: DataFrame, host: Host) -> DataFrame:
+    """The ``header`` and ``record_count`` that each target of this manifest would have."""
+    served = host.find(manifests.listed_addresses(manifest))
+    outlines = materialize(host.outline(served), "outlines")
+    return lookup(manifests.winning_entries(manifest, outlines), outlines, ["rel_url"], "inner")
+
+
 def fetch_records(addresses: DataFrame, host: Host) -> DataFrame:
     """Fetch each ``rel_url`` once and split it into numbered records and their ``fields``.
 

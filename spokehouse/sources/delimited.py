@@ -1,5 +1,7 @@
 """Whole tables as CSV folders, through Spark's own reader and writer."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -15,9 +17,9 @@ _FORMAT = {
 }
 
 
-def write_delimited(rows: DataFrame, path: str) -> None:
+def write_delimited(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new CSV folder with a header in each file and every value in double quotes."""
-    rows.write.options(**_FORMAT).csv(path, quoteAll=True, lineSep="\n")
+    rows.write.partitionBy(*partition_by).options(**_FORMAT).csv(path, quoteAll=True, lineSep="\n")
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -30,15 +32,26 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str) ->
     return reader.csv(path, schema, multiLine=True, lineSep="\n")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    multi_line: bool = True,
+    line_end: str | None = None,
+) -> DataFrame:
     """Read a CSV folder, or all folders that match a pattern such as ``Sales *``, as one table.
 
     A file whose header differs, or a record that does not fit, fails the read instead of putting
     values into the wrong columns. Feeds that may hold such records belong in
-    ``spokehouse.silver.build``, which sets them aside. Without a schema, the types are inferred in
-    an extra pass that takes each file whole, so very large files need a declared one.
+    ``spokehouse.silver.build``, which sets them aside.
+
+    Args:
+        spark: The session.
+        path: A folder or a pattern.
+        schema: Without one, the types are inferred in an extra pass with the same settings.
+        multi_line: Whether quoted values may hold line breaks. Each file is then read by one task,
+            so turn this off for very large files that have none.
+        line_end: What ends a record. By default, each file's first line break tells.
     """
     reader = spark.read.options(**_FORMAT, enforceSchema=False, mode="FAILFAST")
-    # Inference by lines would take a header that is quoted or cased differently for a record.
-    schema = schema or reader.csv(path, inferSchema=True, multiLine=True).schema
-    return reader.csv(path, schema, multiLine=False)
+    return reader.csv(path, schema, inferSchema=True, multiLine=multi_line, lineSep=line_end)

@@ -1,14 +1,19 @@
 """The control file: a JSON array of copy orders, each naming a source and its bronze target."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from spokehouse.functions.csv_text import drop_byte_order_mark
+from spokehouse.operators.joins import lookup
+from spokehouse.sources.json_arrays import page_batches
 from spokehouse.sources.tables import materialize
 
 ENTRY_FIELDS = ("p_rel_url", "p_sink_folder", "p_file_name")
 
-_ENTRIES = f"array<struct<{', '.join(f'{name}: string' for name in ENTRY_FIELDS)}>>"
+_ROWS = f"page string, place bigint, {', '.join(f'{name} string' for name in ENTRY_FIELDS)}"
 
 
 class ManifestError(ValueError):
@@ -18,33 +23,26 @@ class ManifestError(ValueError):
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """The entries of a manifest, with their place in it as ``entry_no`` from 1.
 
-    ``path`` is one JSON file. As an array cannot be read in pieces, a very long manifest may also
-    be a folder of such files, which count in the order of their names. The entries are read once
-    and kept, so an edit during a run does not reach that run.
+    ``path`` is one JSON file of any size, which one task streams through. To be read in parallel, a
+    manifest may also be a folder of such files, which count in the order of their names. The
+    entries are read once and kept, so an edit during a run does not reach that run.
 
     Raises:
         ManifestError: If a file is not a JSON array of records, for instance for a trailing comma.
     """
-    pages = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("page"),
-        drop_byte_order_mark(F.col("value")).alias("text"),
-    )
-    # The parser stops after the first value. Inside a further array, text after it is an error.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "text", F.lit(", null]")))
-    is_valid = F.size(F.try_variant_get(wrapped, "$", f"array<{_ENTRIES}>")) == 2
-    records = F.try_variant_get(wrapped, "$[0]", _ENTRIES)
-    parsed = pages.select("page", F.when(is_valid, records).alias("entries"))
-    parsed = materialize(parsed, "manifest")
-
-    is_broken = ~F.coalesce(F.forall("entries", F.isnotnull), F.lit(False))
-    page_count, broken = parsed.agg(F.count("*"), F.min(F.when(is_broken, F.col("page")))).first()
+    pages = spark.read.load(path, "binaryFile").select(F.col("_metadata.file_path").alias("page"))
+    schema = StructType.fromDDL(_ROWS)
+    parse = partial(page_batches, fields=ENTRY_FIELDS, schema=to_arrow_schema(schema))
+    rows = materialize(pages.mapInArrow(parse, schema), "manifest")
+
+    ends = rows.where(F.isnull("place")).select("page", F.lit(True).alias("is_valid"))
+    invalid = F.min(F.when(F.isnull("is_valid"), F.col("page")))
+    page_count, broken = pages.join(ends, "page", "left").agg(F.count("*"), invalid).first()
     if broken or not page_count:
         raise ManifestError(f"{broken or path} is not a JSON array of records")
 
-    size = F.size("entries")
-    before = F.sum(size).over(Window.orderBy("page")) - size
-    return (
-        parsed.join(parsed.select("page", before.alias("before")), "page")
-        .select("before", F.posexplode("entries"))
-        .select((F.col("before") + F.col("pos") + 1).alias("entry_no"), "col.*")
-    )
+    entries = rows.where(F.isnotnull("place"))
+    before = F.sum("count").over(Window.orderBy("page")) - F.col("count")
+    starts = entries.groupBy("page").count().select("page", before.alias("before"))
+    numbered = lookup(entries, materialize(starts, "pages"), ["page"], "inner")
+    return numbered.select((F.col("before") + F.col("place") + 1).alias("entry_no"), *ENTRY_FIELDS)

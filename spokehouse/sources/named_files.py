@@ -1,9 +1,10 @@
-"""A sink for files whose names are given by the data."""
+"""A sink and a source for files whose names are given by the data."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spokehouse.sources import storage, task_io
 
@@ -14,8 +15,8 @@ def write_named_files(parts: DataFrame, root: str, journal: str | None = None) -
     Every file appears at once and whole, and a task that is repeated writes the same bytes again.
 
     Args:
-        parts: Rows of a trusted relative ``path``, a ``part_no`` from 0, ``is_last`` and the text
-            ``content``. Part 0 is written at the path itself and part n at ``<path>~n``.
+        parts: Rows of a trusted relative ``path`` and the text ``content``. If they also have a
+            ``part_no`` from 0 and ``is_last``, the path is a folder of ``part-00000`` and so on.
         root: A folder on a file system that PyArrow can reach from the executors.
         journal: A folder under the root. As files are finished, their rows are added to it as
             Parquet, without the content, so it stays true even if the job fails halfway.
@@ -25,3 +26,13 @@ def write_named_files(parts: DataFrame, root: str, journal: str | None = None) -
     as_bytes = parts.withColumn("content", F.col("content").cast("binary"))
     written = as_bytes.mapInArrow(write, parts.drop("content").schema)
     written.write.format("noop").mode("append").save()
+
+
+def read_named_files(parts: DataFrame, root: str) -> DataFrame:
+    """Add to each row of ``path`` and ``part_no`` the ``content`` that was written for it.
+
+    Spark's own readers want their paths in a list, which would have to pass through one machine.
+    """
+    read = partial(task_io.read_batches, root_uri=storage.uri(parts.sparkSession, root))
+    schema = StructType([*parts.schema, *StructType.fromDDL("content binary")])
+    return parts.mapInArrow(read, schema)

@@ -1,13 +1,15 @@
 """The byte-level reading and writing that tasks do to fetch sources and to land named files.
 
 Spark has no source for HTTP and no sink that names its files, so these few steps are Python. They
-only move bytes; all parsing happens in Spark. The module is shipped with the tasks, so executors
+only move bytes; CSV is parsed in Spark. The module is shipped with the tasks, so executors
 need PyArrow but not this package, and it must import nothing else from the package.
 """
 
 import errno
+import hashlib
 import io
 import itertools
+import re
 import sys
 import uuid
 from collections.abc import Iterator
@@ -24,8 +26,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
-# No safe file name holds this character, so the name of a later part never meets another file's.
-PART_SEPARATOR = "~"
+# A folder cannot hold every address under its own name: "a//b" and "a/b" would be one file, and
+# "../b" would lie outside. It serves such a file from here, under the SHA-256 of its address.
+BY_DIGEST = "_by_digest"
+NOT_A_PLAIN_PATH = rf"(?:^|/)[.]{{0,2}}(?![^/])|\x00|^{BY_DIGEST}(?![^/])"
+
+# No safe file name holds this character. It ends the folder of a target that Spark would skip.
+VISIBLE_SUFFIX = "~"
 
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _ENDING_THAT_SPARK_SKIPS = "._COPYING_"
@@ -45,20 +52,28 @@ def is_http(url: str) -> bool:
     return url.startswith(("http://", "https://"))
 
 
+def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a URI, and the path within it."""
+    file_system, root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return file_system, root.rstrip("/")
+
+
 def open_source(base_url: str, rel_url: str, offset: int = 0) -> Source:
     """Open a file under an HTTP or file system address, ``offset`` bytes into it.
 
     Raises:
         FileNotFoundError: If there is no such file, or the address does not lie under the base.
     """
-    if "\0" in rel_url or {"", ".", ".."} & set(unquote(rel_url).split("/")):
-        raise FileNotFoundError(rel_url)
     if is_http(base_url):
+        if "\0" in rel_url or rel_url.startswith("/") or ".." in unquote(rel_url).split("/"):
+            raise FileNotFoundError(rel_url)
         return _open_http(f"{base_url.rstrip('/')}/{quote(rel_url, safe='/%?=&')}", offset)
-    file_system, root = _file_system(base_url)
+    file_system, root = open_file_system(base_url)
     path = f"{root}/{rel_url}"
-    if not _is_file(file_system, path):
-        raise FileNotFoundError(rel_url)
+    if re.search(NOT_A_PLAIN_PATH, rel_url) or not _is_file(file_system, path):
+        path = f"{root}/{BY_DIGEST}/{hashlib.sha256(rel_url.encode()).hexdigest()}"
+        if not _is_file(file_system, path):
+            raise FileNotFoundError(rel_url)
     file = file_system.open_input_file(path)
     file.seek(offset)
     return Source(io.BufferedReader(file), file.size(), is_seekable=True)
@@ -129,15 +144,27 @@ def fetch_batches(batches: Batches, base_url: str, part_bytes: int) -> Batches:
                 )
 
 
+def read_batches(batches: Batches, root_uri: str) -> Batches:
+    """Extend every row of ``path`` and ``part_no`` by the ``content`` of that part."""
+    file_system, root = open_file_system(root_uri)
+    for batch in batches:
+        for index, part in enumerate(batch.to_pylist()):
+            path = _part_path(f"{root}/{part['path']}", part["part_no"])
+            with file_system.open_input_stream(path, compression=None) as stream:
+                content = pa.array([stream.read()], pa.binary())
+            yield batch.slice(index, 1).append_column("content", content)
+
+
 def write_batches(batches: Batches, root_uri: str, journal: str | None) -> Batches:
-    """Write every row's ``content`` as a part of its ``path``, then journal the other columns."""
-    file_system, root = _file_system(root_uri)
+    """Write every row's ``content`` at or under its ``path``, then journal the other columns."""
+    file_system, root = open_file_system(root_uri)
     for batch in batches:
         receipts = batch.drop_columns("content")
         for part, content in zip(receipts.to_pylist(), batch["content"]):
             path = f"{root}/{part['path']}"
-            _put(file_system, _part_path(path, part["part_no"]), content.as_buffer())
-            if part["is_last"]:
+            file = _part_path(path, part["part_no"]) if "part_no" in part else path
+            _put(file_system, file, content.as_buffer())
+            if part.get("is_last"):
                 _blank_parts_after(file_system, path, part["part_no"])
         if journal:
             encoded = io.BytesIO()
@@ -162,11 +189,6 @@ def _open_http(url: str, offset: int) -> Source:
     return Source(response, int(length) if length else None, bool(length) and has_ranges)
 
 
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    file_system, root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    return file_system, root.rstrip("/")
-
-
 def _is_file(file_system: fs.FileSystem, path: str) -> bool:
     try:
         return file_system.get_file_info(path).is_file
@@ -177,8 +199,8 @@ def _is_file(file_system: fs.FileSystem, path: str) -> bool:
 
 
 def _part_path(path: str, part_no: int) -> str:
-    is_numbered = part_no > 0 or path.endswith(_ENDING_THAT_SPARK_SKIPS)
-    return f"{path}{PART_SEPARATOR}{part_no}" if is_numbered else path
+    folder = path + VISIBLE_SUFFIX if path.endswith(_ENDING_THAT_SPARK_SKIPS) else path
+    return f"{folder}/part-{part_no:05d}"
 
 
 def _put(file_system: fs.FileSystem, path: str, content: bytes | pa.Buffer) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spokehouse.bronze import files, landing, provenance
 from spokehouse.bronze.hosts import ArchiveHost, RemoteHost
 from spokehouse.sources.manifest import ENTRY_FIELDS
-from tests.support import bag, feed, file_states, frame, partition_sizes, write_texts
+from tests.support import bag, feed, file_states, frame, partition_sizes, plan_of, write_texts
 
 LONG_FILE = "N\n" + "".join(f"{number}\n" for number in range(1, 101))
 
@@ -24,7 +24,7 @@ def archive_host(spark, sources, **options):
 
 
 def landed_texts(bronze):
-    found = Path(bronze).glob("[!_]*/*")
+    found = Path(bronze).glob("[!_]*/*/*")
     return {str(path.relative_to(bronze)): path.read_bytes().decode() for path in found}
 
 
@@ -54,7 +54,7 @@ def test_ingest_lands_quoted_files_and_reports_every_entry(spark, tmp_path):
         ]
     )
     quoted = '"A","B"\n"1","x,\\"y"\n"back\\\\",""\n"short"\n'
-    assert landed_texts(bronze) == {"My Folder/a.txt": quoted}
+    assert landed_texts(bronze) == {"My Folder/a.txt/part-00000": quoted}
     assert {path.name for path in tmp_path.iterdir()} == {"manifest.json", "the host", bronze.name}
 
 
@@ -149,9 +149,12 @@ def test_a_large_source_is_split_into_parts_and_keeps_its_record_numbers(spark,
     assert len(landed_texts(bronze)) == 12
     assert all(text.startswith('"N"\n') for text in landed_texts(bronze).values())
     assert numbered_records() == bag((number, f'"{number}"') for number in range(1, 101))
+    assert bag(spark.read.csv(f"{bronze}/F/n.txt", header=True)) == bag((str(n),) for n in range(1, 101))
+    assert files.finished_targets(spark, bronze).first().source_bytes == len(LONG_FILE)
 
     landing.land(manifest_of(spark, ("short.csv", "F", "n.txt")), hosts[kind], bronze)
     assert numbered_records() == bag([(1, '"7"')])
+    assert bag(spark.read.csv(f"{bronze}/F/n.txt", header=True)) == bag([("7",)])
 
 
 def test_an_oversized_file_from_another_tool_is_read_by_byte_range(spark, tmp_path):
@@ -175,6 +178,19 @@ def test_copies_of_one_popular_source_are_spread_over_the_tasks(spark):
     assert max(sizes) <= 2 * 400 / spark.sparkContext.defaultParallelism
 
 
+@pytest.mark.parametrize("kind", ["remote", "archive"])
+def test_outlines_are_taken_without_shuffling_a_record(spark, tmp_path, kind):
+    sources = {"long": LONG_FILE, "empty": ""}
+    hosts = {"remote": RemoteHost(write_texts(tmp_path, sources), 25), "archive": archive_host(spark, sources)}
+    manifest = manifest_of(spark, ("long", "F", "a"), ("long", "F", "b"), ("empty", "F", "c"))
+
+    outlines = landing.target_outlines(manifest, hosts[kind])
+
+    expected = [("a", "N", 100), ("b", "N", 100), ("c", None, 0)]
+    assert bag(outlines.select("p_file_name", "header", "record_count")) == bag(expected)
+    assert "Exchange" not in plan_of(hosts["archive"].outline(hosts["archive"].archive))
+
+
 def test_provenance_is_laid_out_by_load_date(spark, tmp_path):
     manifest = manifest_of(spark, ("a", "F", "a_20240105.txt"), ("a", "F", "undated.txt"))
     parts = landing.target_parts(manifest, archive_host(spark, {"a": "A\n1\n2\n"}))

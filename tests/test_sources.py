@@ -1,5 +1,6 @@
 """Reading manifests, CSV folders and remote files. All damaged input is made up for the tests."""
 
+import hashlib
 import io
 import json
 from datetime import date
@@ -9,8 +10,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
-from spokehouse.sources import task_io
+from spokehouse.sources import json_arrays, task_io
 from spokehouse.sources.delimited import read_csv, read_delimited, write_delimited
 from spokehouse.sources.manifest import ManifestError, read_manifest
 from tests.awkward_feeds import TRICKY_TEXTS
@@ -41,6 +43,27 @@ def test_an_invalid_manifest_fails(spark, tmp_path, text):
         read_manifest(spark, str(tmp_path / "manifest.json"))
 
 
+def test_a_manifest_of_200_megabytes_loads(spark, tmp_path):
+    entry = ENTRY.replace("a.csv", "folder/" * 1420 + "a.csv")
+    write_texts(tmp_path, {"manifest.json": f"[{', '.join([entry] * 21_000)}]"})
+    entries = read_manifest(spark, str(tmp_path / "manifest.json"))
+    assert entries.agg(F.count_distinct("entry_no"), F.max("entry_no")).first() == (21_000, 21_000)
+
+
+@pytest.mark.parametrize("characters", [1, 2, 7])
+def test_records_may_span_any_number_of_reads(monkeypatch, characters):
+    monkeypatch.setattr(json_arrays, "_CHARACTERS_AT_ONCE", characters)
+    records = [{"a": '}], "{'}, {}, {"b": [1, {"c": None}]}]
+    stream = io.StringIO(f" {json.dumps(records, indent=3)}  \n")
+    assert list(json_arrays.array_records(stream)) == records
+
+
+def test_an_inferring_read_takes_line_breaks_in_values(spark, tmp_path):
+    rows = frame(spark, "id int, note string", [(1, "two\nlines"), (2, "one")])
+    write_delimited(rows, str(tmp_path / "out"))
+    assert bag(read_csv(spark, str(tmp_path / "out"))) == bag(rows)
+
+
 def test_delimited_text_is_quoted_and_reads_back_unchanged(spark, tmp_path):
     records = [(number, text, text) for number, text in enumerate(TRICKY_TEXTS)]
     rows = frame(spark, "id int, middle string, last string", records)
@@ -136,3 +159,21 @@ def test_addresses_outside_the_base_are_never_requested(monkeypatch, rel_url):
     asked = serve(monkeypatch, b"A\n1\n")
     assert task_io.probe(BASE_URL, rel_url) is None
     assert asked == []
+
+
+@pytest.mark.parametrize("rel_url", ["a//b.csv", "./c.csv", "x%2F%2Fy.csv"])
+def test_odd_addresses_within_the_base_are_requested_as_they_are(monkeypatch, rel_url):
+    asked = serve(monkeypatch, b"A\n1\n")
+    assert task_io.probe(BASE_URL, rel_url)["header"] == "A"
+    assert asked == [f"{BASE_URL}/{rel_url}"]
+
+
+def test_a_folder_serves_each_address_from_a_file_of_its_own(tmp_path):
+    plain, odd = ["a/b.csv", "c.csv", "x%2F%2Fy.csv"], ["a//b.csv", "./c.csv", "/d.csv", "a"]
+    names = {f"_by_digest/{hashlib.sha256(url.encode()).hexdigest()}": url for url in odd}
+    write_texts(tmp_path / "host", names | dict(zip(plain, plain)) | {"../outside.csv": "Secret"})
+    base_url = (tmp_path / "host").as_uri()
+
+    assert [task_io.probe(base_url, url)["header"] for url in plain + odd] == plain + odd
+    for unserved in ("a/./b.csv", "/c.csv", "../outside.csv", *names):
+        assert task_io.probe(base_url, unserved) is None
