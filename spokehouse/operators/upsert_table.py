@@ -3,24 +3,27 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from spokehouse.operators.frames import stack
-from spokehouse.operators.sizing import estimated_bytes
-from spokehouse.operators.versions import DELIVERY_ORDER, merge_versions, newest_versions
+from spokehouse.operators.frames import keep_filled, stack
+from spokehouse.operators.versions import DELIVERY_ORDER, newest_versions
 from spokehouse.sources import storage
 from spokehouse.sources.snapshots import SnapshotTable
+from spokehouse.sources.tables import ScratchCopy
 
-_REWRITE_AT_SHARE = 0.1
-_MOST_PENDING_BATCHES = 32
+_BUCKET = "key_bucket"
 
 
 class UpsertTable:
-    """Snapshots of the whole table, and the small batches that wait for the next snapshot.
+    """A table in buckets of keys. A merge writes anew just the buckets that its batch touches.
 
-    A batch is stored first, which computes it exactly once and makes it take effect whole or not
-    at all. It is then merged into a new snapshot. That is wasteful when a few rows change in a huge
-    table, so beyond ``rewrite_bytes`` batches stay pending, and are applied on reading, until they
-    amount to a tenth of the table.
+    Each merge is a numbered snapshot of those buckets, which also notes the snapshot that holds
+    each of the others. So it takes effect whole or not at all, and works alike at every size. A
+    snapshot expires once neither the current state nor the one before needs it.
+
+    Rows without a key are left out. Of rows that tie in key and ``order``, the highest by the other
+    columns stays. The first write fixes the number of ``buckets``; aim at a few hundred MB each.
     """
 
     def __init__(
@@ -29,38 +32,45 @@ class UpsertTable:
         root: str,
         key: str,
         order: Sequence[str] = DELIVERY_ORDER,
-        rewrite_bytes: int = 1 << 30,
+        buckets: int = 16,
     ) -> None:
-        self._snapshots = SnapshotTable(spark, root)
-        self._batches = SnapshotTable(spark, storage.join(root, "batches"))
-        self._key, self._order, self._rewrite_bytes = key, order, rewrite_bytes
+        self._spark, self._snapshots = spark, SnapshotTable(spark, root)
+        self._key, self._order, self._buckets = key, order, buckets
 
     def create(self, rows: DataFrame) -> None:
-        """Store the starting rows, whose keys are unique, unless the table exists."""
-        self._snapshots.commit(rows, version=0)
+        """Store the starting rows, one per key, unless the table exists."""
+        if self._snapshots.version() is None:
+            self.merge(rows)
 
     def merge(self, batch: DataFrame) -> None:
         """Update known keys and insert new ones. Merging a batch again changes no row."""
-        version = self._snapshots.version()
-        if version is None:
-            self.create(newest_versions(batch, [self._key], self._order))
-            return
-        number = (self._batches.version() or 0) + 1
-        self._batches.commit(batch, number)
+        current = self._snapshots.version()
+        version = 0 if current is None else current + 1
+        before = self._snapshots.origin(current)["homes"] if version else [None] * self._buckets
+        bucket = F.pmod(F.xxhash64(F.col(self._key).cast("string")), F.lit(len(before)))
 
-        stored, changes = self._snapshots.read(version), self._pending(version, number)
-        affordable = max(self._rewrite_bytes, estimated_bytes(changes) / _REWRITE_AT_SHARE)
-        if estimated_bytes(stored) <= affordable or number - version >= _MOST_PENDING_BATCHES:
-            self._snapshots.commit(merge_versions(stored, changes, self._key, self._order), number)
+        changes = ScratchCopy(keep_filled(batch, self._key), "batch")
+        touched = {number for (number,) in changes.rows.select(bucket).distinct().collect()}
+        if touched or not version:
+            rows = stack([self._read(current, touched), changes.rows]) if version else changes.rows
+            others = [name for name in rows.columns if name not in (self._key, *self._order)]
+            merged = newest_versions(rows, [self._key], [*self._order, *others])
+            homes = [version if number in touched else home for number, home in enumerate(before)]
+            origin = {"homes": homes, "schema": merged.schema.jsonValue()}
+            placed = merged.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+            self._snapshots.commit(placed, version, [_BUCKET], origin)
+            self._snapshots.expire(keep={current, *homes, *before})
+        changes.release()
 
     def read(self) -> DataFrame:
         """The newest version of every key."""
-        version, last_batch = self._snapshots.version(), self._batches.version() or 0
-        stored = self._snapshots.read(version)
-        if last_batch == version:
-            return stored
-        return merge_versions(stored, self._pending(version, last_batch), self._key, self._order)
+        return self._read(self._snapshots.version())
 
-    def _pending(self, version: int, last_batch: int) -> DataFrame:
-        """The batches that a snapshot lacks. Its version is the number of the last one it has."""
-        return stack(map(self._batches.read, range(version + 1, last_batch + 1)))
+    def _read(self, version: int | None, only: set[int] | None = None) -> DataFrame:
+        origin = self._snapshots.origin(version)
+        folders = [
+            storage.join(self._snapshots.path(home), f"{_BUCKET}={number}")
+            for number, home in enumerate(origin["homes"])
+            if home is not None and (only is None or number in only)
+        ]
+        return self._spark.read.schema(StructType.fromJson(origin["schema"])).parquet(*folders)

@@ -29,15 +29,15 @@ def merge_versions(
 ) -> DataFrame:
     """Update known keys and insert new ones; an older version never replaces a newer one.
 
-    ``stored`` has one row per non-null key. The outcome does not depend on how the versions are
-    cut into batches or how often a batch is merged. When the batch's keys fit a broadcast, the
-    stored rows that it leaves alone are not shuffled.
+    Each key of the batch, null among them, ends with one row. Stored rows of other keys stay as
+    they are, and are not even shuffled when the batch's keys fit a broadcast. The outcome does not
+    depend on that, on how the versions are cut into batches, or on how often a batch is merged.
     """
-    touched = batch.select(key)
-    if not fits_broadcast(touched):
-        return newest_versions(stack([stored, batch]), [key], order)
-    contested = stored.join(F.broadcast(touched), key, "left_semi")
-    untouched = stored.join(F.broadcast(touched), key, "left_anti")
+    touched = batch.select(F.col(key).alias("_touched")).distinct()
+    touched = F.broadcast(touched) if fits_broadcast(touched) else touched
+    same_key = F.col(key).eqNullSafe(F.col("_touched"))
+    contested = stored.join(touched, same_key, "left_semi")
+    untouched = stored.join(touched, same_key, "left_anti")
     return stack([untouched, newest_versions(stack([contested, batch]), [key], order)])
 
 

@@ -1,5 +1,6 @@
 """Tables that change batch by batch while they are being read."""
 
+from collections.abc import Container, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,7 @@ class SnapshotTable:
     """A folder of numbered Parquet tables, of which the newest finished one is current.
 
     Each change is written as the next snapshot, so readers never see part of a change and a stop
-    leaves the last complete one in force. There must be one writer at a time. Old snapshots stay
-    until the storage's retention rules expire them.
+    leaves the last complete one in force. There must be one writer at a time.
     """
 
     spark: SparkSession
@@ -21,24 +21,52 @@ class SnapshotTable:
 
     def version(self) -> int | None:
         """The number of the current snapshot, or None before the first is finished."""
-        for name in reversed(storage.find(self.spark, storage.join(self.root, "v[0-9]*"))):
-            if tables.is_finished(self.spark, storage.join(self.root, name)):
-                return int(name.removeprefix("v"))
-        return None
+        finished = (n for n in reversed(self._listed()) if tables.is_finished(self.spark, self.path(n)))
+        return next(finished, None)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the current snapshot, or of an earlier ``version``."""
-        version = self.version() if version is None else version
-        if version is None:
-            raise FileNotFoundError(f"no finished snapshot under {self.root}")
-        return self.spark.read.parquet(self._path(version))
+        return self.spark.read.parquet(self.path(version))
 
-    def commit(self, rows: DataFrame, version: int | None = None) -> None:
+    def origin(self, version: int | None = None) -> dict:
+        """What was noted with the current snapshot, or with an earlier ``version``."""
+        return tables.origin_of(self.spark, self.path(version))
+
+    def commit(
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        partition_by: Sequence[str] = (),
+        origin: Mapping[str, object] | None = None,
+    ) -> None:
         """Write the next snapshot, or snapshot ``version`` unless that is already finished."""
         if version is None:
             current = self.version()
             version = 0 if current is None else current + 1
-        tables.write_table(rows, self._path(version))
+        tables.write_table(rows, self.path(version), "ignore", partition_by, origin)
+
+    def expire(self, keep: Container[int | None] = ()) -> None:
+        """Set the snapshots before the current one aside in ``_replaced``, but for those to ``keep``.
+
+        That keeps the table's own listing short, and nothing in ``_replaced`` is ever current.
+        """
+        current = self.version() or 0
+        for version in self._listed():
+            if version < current and version not in keep:
+                aside = storage.join(self.root, tables.REPLACED, _name(version))
+                storage.move(self.spark, self.path(version), aside)
+
+    def path(self, version: int | None = None) -> str:
+        """The folder of the current snapshot, or of another ``version``."""
+        version = self.version() if version is None else version
+        if version is None:
+            raise FileNotFoundError(f"no finished snapshot under {self.root}")
+        return storage.join(self.root, _name(version))
+
+    def _listed(self) -> list[int]:
+        names = storage.find(self.spark, storage.join(self.root, "v[0-9]*"))
+        return [int(name.removeprefix("v")) for name in names]
+
 
-    def _path(self, version: int) -> str:
-        return storage.join(self.root, f"v{version:010d}")
+def _name(version: int) -> str:
+    return f"v{version:010d}"

@@ -27,6 +27,7 @@ def start_live_kpis(
 
     The figures are sums, so the table itself is all the state there is, and it has only a row per
     day and country. Each snapshot is numbered after its batch, which makes a replay a no-op.
+    Only the last two snapshots stay in the table.
     """
     figures = SnapshotTable(spark, table_root)
 
@@ -37,6 +38,7 @@ def start_live_kpis(
             parts.append(figures.read(batch_id - 1))
         sums = measures.added_up(*measures.ROWS, *measures.UNITS, *measures.REVENUES)
         figures.commit(stack(parts).groupBy(_DAY, "country").agg(*sums), batch_id)
+        figures.expire(keep=[batch_id - 1])
 
     arriving = transactions(
         pace.read(spark, sales_folder, SALES.feed),
