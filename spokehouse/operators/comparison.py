@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from spokehouse.functions.numbers import total
 
 
-def table_shape(rows: DataFrame, table_name: str) -> DataFrame:
-    """One row: ``table_name``, ``row_count``, ``column_count`` and ``null_cells``."""
+def table_shape(rows: DataFrame, table_name: str, *more: Column) -> DataFrame:
+    """One row: ``table_name``, ``row_count``, ``column_count``, ``null_cells`` and ``more``."""
     width = len(rows.columns)
     filled_cells = sum(F.count(name) for name in rows.columns)
     return rows.agg(
@@ -15,6 +15,7 @@ def table_shape(rows: DataFrame, table_name: str) -> DataFrame:
         F.count("*").alias("row_count"),
         F.lit(width).alias("column_count"),
         (F.count("*") * width - filled_cells).alias("null_cells"),
+        *more,
     )
 
 

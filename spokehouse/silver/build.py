@@ -8,16 +8,15 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.bronze.files import list_targets, read_bronze
-from spokehouse.bronze.inspection import header_drift
-from spokehouse.operators.comparison import table_shape
+from spokehouse.bronze.files import finished_targets, last_run, list_targets, read_bronze
+from spokehouse.operators.comparison import same_rows, table_shape
 from spokehouse.operators.frames import stack
 from spokehouse.session import run_together
-from spokehouse.silver import validation
 from spokehouse.silver.refine import refine
+from spokehouse.silver.validation import CheckedRecords
 from spokehouse.sources import storage, tables
 from spokehouse.sources.datasets import DATASETS, Dataset
 from spokehouse.sources.feeds import Feeds
@@ -31,6 +30,16 @@ def silver_path(silver_root: str, dataset: Dataset) -> str:
     return storage.join(silver_root, dataset.name)
 
 
+def quarantine_path(silver_root: str, dataset: Dataset) -> str:
+    """The folder of the records that a dataset refused."""
+    return storage.join(silver_root, "_quarantine", dataset.name)
+
+
+def header_errors_path(silver_root: str, dataset: Dataset) -> str:
+    """The folder that lists a dataset's files with a wrong header."""
+    return storage.join(silver_root, "_header_errors", dataset.name)
+
+
 def read_silver(spark: SparkSession, silver_root: str, dataset: Dataset) -> DataFrame:
     """A dataset's silver table."""
     return spark.read.parquet(silver_path(silver_root, dataset))
@@ -40,7 +49,7 @@ def read_quarantine(
     spark: SparkSession, silver_root: str, datasets: Sequence[Dataset] = DATASETS
 ) -> DataFrame:
     """The records that these datasets refused."""
-    return spark.read.parquet(*(_quarantine_path(silver_root, dataset) for dataset in datasets))
+    return spark.read.parquet(*(quarantine_path(silver_root, dataset) for dataset in datasets))
 
 
 def write_silver(
@@ -61,12 +70,18 @@ def silver_from_feeds(
     datasets: Sequence[Dataset] = DATASETS,
     mode: WriteMode = "ignore",
 ) -> None:
-    """Write silver tables from Parquet feeds, whose numbers need no validation."""
-    run_together(
-        feeds.spark,
-        lambda dataset: write_silver(feeds.of(dataset), dataset, silver_root, mode),
-        datasets,
-    )
+    """Write silver tables from Parquet feeds, whose numbers need no validation.
+
+    A table that ``ignore`` mode keeps is compared with its feed, and a difference is logged.
+    """
+
+    def write(dataset: Dataset) -> None:
+        feed = feeds.of(dataset)
+        if not write_silver(feed, dataset, silver_root, mode):
+            if not same_rows(refine(feed, dataset), read_silver(feeds.spark, silver_root, dataset)):
+                logger.warning("silver %s differs from its feed; use 'overwrite'", dataset.name)
+
+    run_together(feeds.spark, write, datasets)
 
 
 def build_silver(
@@ -90,38 +105,55 @@ def load_dataset(
 ) -> bool:
     """Type a dataset's bronze folders into one table of few files, setting refused records aside.
 
-    Returns whether the table was written. Writing it also counts the wrong headers and refused
-    records, so bronze is only read again if there is something to report.
+    Returns whether the table was written. Each bronze file is read once, however dirty it is.
     """
-    table, quarantine = silver_path(silver_root, dataset), _quarantine_path(silver_root, dataset)
+    table, quarantine = silver_path(silver_root, dataset), quarantine_path(silver_root, dataset)
     if not any(tables.needs_writing(spark, path, mode) for path in (table, quarantine)):
         return False
 
-    parts = read_bronze(spark, bronze_root, dataset.folder)
-    tally = Observation()
-    accepted = validation.accepted_rows(parts, dataset, tally)
-    written = tables.write_table(accepted.hint("rebalance"), table, mode)
-    if not written:
-        # An earlier run stopped after the table, so its tally has to be taken again.
-        accepted.write.format("noop").mode("append").save()
-
-    wrong_headers, is_clean = tally.get["wrong_headers"], not tally.get["refused_records"]
-    errors = storage.join(silver_root, "_header_errors", dataset.name)
-    if wrong_headers or storage.exists(spark, errors):
-        tables.store(header_drift(parts, [dataset]), errors)
-    if wrong_headers:
-        logger.error("refused %d file(s) with an unexpected header: %s", wrong_headers, errors)
-
-    refused = validation.refused_records(parts, dataset)
-    tables.store(refused.limit(0) if is_clean else refused, quarantine)
+    origin = {"bronze_run": last_run(spark, bronze_root)}
+    checked = CheckedRecords(read_bronze(spark, bronze_root, dataset.folder), dataset)
+
+    def write_accepted() -> bool:
+        return tables.write_table(checked.accepted().hint("rebalance"), table, mode, origin=origin)
+
+    def report_headers() -> None:
+        errors = header_errors_path(silver_root, dataset)
+        report_wrong_headers(tables.store(checked.wrong_headers(), errors), errors)
+
+    def set_aside() -> None:
+        tables.write_table(checked.refused(), quarantine, "overwrite")
+
+    written, *_ = run_together(spark, lambda step: step(), [write_accepted, report_headers, set_aside])
+    checked.release()
     return written
 
 
+def report_wrong_headers(files: DataFrame, path: str) -> None:
+    """Log an error if there are files with a wrong header, and say where they are listed."""
+    if count := files.count():
+        logger.error("refused %d file(s) with an unexpected header: %s", count, path)
+
+
+def stale_tables(spark: SparkSession, bronze_root: str, silver_root: str) -> list[str]:
+    """The tables of ``build_silver`` whose dataset has had files landed since they were written."""
+    folder, run_no = F.col("p_sink_folder"), F.col("run_no")
+    newest_runs = finished_targets(spark, bronze_root).agg(
+        *(F.max(F.when(dataset.owns(folder), run_no)) for dataset in DATASETS)
+    )
+    origins = (tables.origin_of(spark, silver_path(silver_root, dataset)) for dataset in DATASETS)
+    return [
+        dataset.name
+        for dataset, newest, origin in zip(DATASETS, newest_runs.first(), origins)
+        if newest and newest > origin.get("bronze_run", 0)
+    ]
+
+
 def quarantine_bronze(spark: SparkSession, bronze_root: str, path: str) -> DataFrame:
     """Without loading anything, store the records that silver would refuse, and return them."""
 
     def refused(dataset: Dataset) -> DataFrame:
-        return validation.refused_records(read_bronze(spark, bronze_root, dataset.folder), dataset)
+        return CheckedRecords(read_bronze(spark, bronze_root, dataset.folder), dataset).refused()
 
     return tables.store(stack(run_together(spark, refused, DATASETS)), path)
 
@@ -142,7 +174,3 @@ def silver_summary(spark: SparkSession, bronze_root: str, silver_root: str) -> D
         )
 
     return stack(run_together(spark, summarize, DATASETS))
-
-
-def _quarantine_path(silver_root: str, dataset: Dataset) -> str:
-    return storage.join(silver_root, "_quarantine", dataset.name)

@@ -1,22 +1,5 @@
--- uses: bronze/landed_files, bronze/expected_headers
-WITH records AS (
-    SELECT *,
-           list_position(list_transform(fields, lambda field, place: field = '' OR CASE types[place]
-               WHEN 'b' THEN regexp_full_match(field, '-?\d+') AND try_cast(field AS INT8) NOT NULL
-               WHEN 'i' THEN regexp_full_match(field, '-?\d+') AND try_cast(field AS INT) NOT NULL
-               WHEN 'p' THEN regexp_full_match(field, '-?0*\d{1,14}(\.\d{1,4})?')
-               ELSE true END), false) AS unreadable
-    FROM landed_files
-    JOIN expected_headers ON p_sink_folder LIKE folder
-    JOIN source_records USING (rel_url)
-    WHERE record_no > 0
-)
-SELECT table_name, p_sink_folder, p_file_name, record_no,
-       CASE WHEN header <> expected THEN 'header'
-            WHEN len(fields) <> len(expected) THEN 'field_count'
-            WHEN unreadable > 0 THEN 'bad_number' END AS reason,
-       CASE WHEN reason = 'bad_number' THEN spelled[unreadable] END AS bad_column,
-       [nullif(field, '') FOR field IN fields] AS texts,
-       [CASE WHEN regexp_full_match(field, '\d\d?/\d\d?/\d{4}') AND field NOT LIKE '%/0000'
-             THEN try_strptime(field, '%m/%d/%Y')::DATE END FOR field IN fields] AS dates
-FROM records
+-- uses: bronze/landed_files, silver/checked_sources
+SELECT p_sink_folder, p_file_name, checked_sources.*
+FROM landed_files
+JOIN expected_headers ON p_sink_folder LIKE folder
+JOIN checked_sources USING (table_name, rel_url)

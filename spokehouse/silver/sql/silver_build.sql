@@ -1,16 +1,5 @@
 -- uses: silver/checked_records
-WITH accepted AS (
-    -- A bad date is one more null than the empty fields; in the calendar, month and year follow it.
-    SELECT table_name,
-           len(texts) - list_count(texts) + CASE table_name
-               WHEN 'sales' THEN list_count(texts[1:2]) - list_count(dates[1:2])
-               WHEN 'returns' THEN list_count(texts[1:1]) - list_count(dates[1:1])
-               WHEN 'customers' THEN list_count(texts[5:5]) - list_count(dates[5:5])
-               WHEN 'calendar' THEN list_count(texts) + 2 - 3 * list_count(dates)
-               ELSE 0 END AS null_count
-    FROM checked_records
-    WHERE reason IS NULL
-)
+WITH accepted AS (FROM checked_records WHERE reason IS NULL)
 SELECT table_name,
        (SELECT count(*) FROM landed_files WHERE p_sink_folder LIKE folder) AS files,
        (SELECT count(reason) FROM checked_records WHERE table_name = dataset.table_name)

@@ -9,22 +9,16 @@ A record is refused for the first of these reasons that applies:
 Empty fields and bad dates become null and refuse nothing, nor do unknown or repeated keys.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.bronze.files import each_record, header_names, record_fields, with_record_no
+from spokehouse.bronze.inspection import header_drift
 from spokehouse.bronze.manifests import TARGET
-from spokehouse.functions.numbers import PRICE, parse_number
+from spokehouse.functions.numbers import parse_number
 from spokehouse.silver.refine import refine
 from spokehouse.sources.datasets import Dataset
-
-# Values that are certainly acceptable: text without escapes, and numbers too short to overflow.
-_PLAIN_TEXT = r'[^"\\]*+'
-_PLAIN_NUMBERS = {
-    "int": "-?[0-9]{1,9}+",
-    "bigint": "-?[0-9]{1,18}+",
-    PRICE: r"-?[0-9]{1,14}+(?:\.[0-9]{1,4}+)?",
-}
+from spokehouse.sources.tables import ScratchCopy
 
 
 def has_wrong_header(dataset: Dataset) -> Column:
@@ -35,31 +29,56 @@ def has_wrong_header(dataset: Dataset) -> Column:
     return ~F.col("header").rlike(rf"(?i)\A{names}\z")
 
 
-def accepted_rows(parts: DataFrame, dataset: Dataset, tally: Observation) -> DataFrame:
-    """The silver rows of the parts.
+class CheckedRecords:
+    """The parts of a dataset, read and parsed once, and all that a load derives from that.
 
-    Once they have been computed, ``tally`` holds the numbers of ``wrong_headers`` and of
-    ``refused_records`` that were met on the way.
+    The outcome is kept in scratch storage until ``release``: the typed values of accepted records,
+    the text of refused ones, and on the first row of each part its header and size.
     """
-    checked = _check(_with_fields(_records(parts, dataset, keep_empty=True)), dataset)
-    opens_file = (F.col("part_no") == 0) & (F.coalesce("place", F.lit(0)) == 0)
-    counted = checked.observe(
-        tally,
-        F.count_if(opens_file & (F.col("reason") == "header")).alias("wrong_headers"),
-        F.count_if(F.isnotnull("record") & F.isnotnull("reason")).alias("refused_records"),
-    )
-    return refine(counted.where(F.isnotnull("record") & F.isnull("reason")), dataset)
-
 
-def refused_records(parts: DataFrame, dataset: Dataset) -> DataFrame:
-    """The other records, with their file, ``record_no``, ``reason``, ``bad_column`` and text.
-
-    One pattern clears the bulk of the records, so that only the doubtful ones are taken apart.
-    """
-    is_doubtful = F.isnotnull("reason") | ~F.col("record").rlike(_plainly_valid(dataset))
-    checked = _check(_with_fields(_records(parts, dataset).where(is_doubtful)), dataset)
-    numbered = with_record_no(checked.where(F.isnotnull("reason")), parts, TARGET)
-    return numbered.select(*TARGET, "record_no", "reason", "bad_column", "record")
+    def __init__(self, parts: DataFrame, dataset: Dataset) -> None:
+        marked = parts.withColumns(
+            {"reason": F.when(has_wrong_header(dataset), "header"), "size": F.size("records")}
+        )
+        records = each_record(marked, *TARGET, "reason", "header", "size", keep_empty=True)
+        opens_part, is_record = F.coalesce("place", F.lit(0)) == 0, F.isnotnull("record")
+        is_refused = is_record & F.isnotnull("reason")
+        outcome = _check(_with_fields(records), dataset).select(
+            *TARGET,
+            "part_no",
+            F.when(opens_part, F.col("header")).alias("header"),
+            F.when(opens_part, F.col("size")).alias("record_count"),
+            (is_record & F.isnull("reason")).alias("is_accepted"),
+            F.when(is_refused, F.struct("place", "reason", "bad_column", "record")).alias("refusal"),
+            *dataset.columns,
+        )
+        self._dataset, self._copy = dataset, ScratchCopy(outcome, "checked")
+
+    def accepted(self, *kept: str) -> DataFrame:
+        """The silver rows, followed by any ``kept`` columns that name their file."""
+        return refine(self._copy.rows.where("is_accepted"), self._dataset, *kept)
+
+    def refused(self) -> DataFrame:
+        """The other records, with their file, ``record_no``, ``reason``, ``bad_column`` and text."""
+        records = self._copy.rows.where(F.isnotnull("refusal.reason"))
+        records = records.select(*TARGET, "part_no", "refusal.*")
+        numbered = with_record_no(records, self._outlines(), TARGET)
+        return numbered.select(*TARGET, "record_no", "reason", "bad_column", "record")
+
+    def wrong_headers(self) -> DataFrame:
+        """The files whose header is not the dataset's, and how it differs."""
+        return header_drift(self._outlines(), [self._dataset])
+
+    def accepted_per_file(self) -> DataFrame:
+        """The number of ``accepted`` records of each file, empty files included."""
+        return self._copy.rows.groupBy(*TARGET).agg(F.count_if("is_accepted").alias("accepted"))
+
+    def release(self) -> None:
+        """Give the scratch storage back."""
+        self._copy.release()
+
+    def _outlines(self) -> DataFrame:
+        return self._copy.rows.where(F.isnotnull("record_count"))
 
 
 def recovered_rows(parts: DataFrame, dataset: Dataset) -> DataFrame:
@@ -84,16 +103,6 @@ def _with_fields(records: DataFrame) -> DataFrame:
     return records.withColumn("fields", record_fields())
 
 
-def _records(parts: DataFrame, dataset: Dataset, keep_empty: bool = False) -> DataFrame:
-    marked = parts.withColumn("reason", F.when(has_wrong_header(dataset), "header"))
-    return each_record(marked, *TARGET, "reason", keep_empty=keep_empty)
-
-
-def _plainly_valid(dataset: Dataset) -> str:
-    values = (_PLAIN_NUMBERS.get(field.sql_type, _PLAIN_TEXT) for field in dataset.fields)
-    return r"\A" + ",".join(f'"(?:{value})?+"' for value in values) + r"\z"
-
-
 def _check(records: DataFrame, dataset: Dataset) -> DataFrame:
     """Type the ``fields`` and, where a record has no ``reason`` yet, see if they give one."""
     texts = {

@@ -164,3 +164,8 @@ CALENDAR = Dataset(
 )
 
 DATASETS = (SALES, RETURNS, PRODUCTS, SUBCATEGORIES, CATEGORIES, CUSTOMERS, TERRITORIES, CALENDAR)
+
+
+def dataset_of(folder: Column) -> Column:
+    """The name of the dataset that a bronze folder belongs to; null if there is none."""
+    return F.coalesce(*(F.when(dataset.owns(folder), dataset.name) for dataset in DATASETS))

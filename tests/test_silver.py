@@ -50,6 +50,29 @@ def test_every_record_is_either_loaded_or_quarantined_with_its_text(spark, roots
     assert bag(errors.select("p_file_name", "drift")) == bag([("swapped.txt", "changed")])
 
 
+def test_a_dirty_load_reads_each_bronze_file_once(spark, roots, monkeypatch):
+    parts_read, read_bronze = spark.sparkContext.accumulator(0), build.read_bronze
+
+    def count(batches):
+        for batch in batches:
+            parts_read.add(len(batch))
+            yield batch
+
+    def read_and_count(*arguments):
+        parts = read_bronze(*arguments)
+        return parts.mapInArrow(count, parts.schema)
+
+    monkeypatch.setattr(build, "read_bronze", read_and_count)
+    build.load_dataset(spark, *roots, SALES)
+    assert parts_read.value == 3
+
+
+def test_a_kept_table_that_differs_from_its_feed_is_reported(spark, awkward_feeds, empty_feeds, tmp_path, caplog):
+    for folder, warnings in ((awkward_feeds, 0), (awkward_feeds, 0), (empty_feeds, 1), (empty_feeds, 2)):
+        build.silver_from_feeds(Feeds(spark, folder), str(tmp_path), [RETURNS])
+        assert caplog.text.count("silver returns differs from its feed") == warnings
+
+
 @pytest.mark.parametrize("records, refused", [("", 0), ("1,2\n", 1)])
 def test_a_wrong_header_shows_even_if_nothing_loads(spark, tmp_path, caplog, records, refused):
     bronze = write_texts(tmp_path / "bronze", {"Returns/r.txt": f"Some,Other\n{records}"})
@@ -66,7 +89,7 @@ def test_a_rerun_writes_only_unfinished_tables_unless_told_to_overwrite(spark, r
     bronze, silver = roots
     build.load_dataset(spark, bronze, silver, RETURNS)
     before = file_states(build.silver_path(silver, RETURNS))
-    write_texts(tmp_path, {"silver/sales/part-0.parquet": "cut off"})
+    write_texts(tmp_path, {"silver/sales/_STARTED": "{}", "silver/sales/part-0.parquet": "cut off"})
     write_texts(tmp_path, {"bronze/Returns/new.txt": BRONZE["Returns/r.txt"]})
 
     written = build.build_silver(spark, bronze, silver)

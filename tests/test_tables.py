@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.upsert_table import UpsertTable
 from spokehouse.sources import catalog, storage, tables
+from spokehouse.sources.amendments import Amendment, LoadLog
 from spokehouse.sources.snapshots import SnapshotTable
-from tests.support import bag, file_states, frame
+from tests.support import bag, file_states, frame, stopped_at_move_to
 
 
 def ids(spark, path):
@@ -39,12 +40,62 @@ def test_tables_are_snappy_parquet(spark, tmp_path):
 
 def test_a_half_written_folder_is_set_aside_and_written_again(spark, tmp_path):
     path = tmp_path / "table"
-    path.mkdir()
+    with pytest.raises(PySparkException):
+        tables.write_table(failing_rows(spark), str(path))
     (path / "part-0.parquet").write_text("cut off")
 
     assert tables.write_table(spark.range(2), str(path))
     assert ids(spark, path) == [0, 1]
-    assert [file.read_text() for file in tmp_path.glob("_replaced/*/*")] == ["cut off"]
+    assert [file.read_text() for file in tmp_path.glob("_replaced/*/part-*")] == ["cut off"]
+
+
+def test_ignore_leaves_the_tables_of_streams_and_other_tools_untouched(spark, tmp_path):
+    foreign, streamed = tmp_path / "foreign", tmp_path / "streamed"
+    foreign.mkdir()
+    parquet.write_table(spark.range(3).toArrow(), foreign / "data.parquet")
+    stream = spark.readStream.schema("id long").parquet(str(foreign)).writeStream
+    stream = stream.option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True)
+    stream.start(str(streamed), "parquet").awaitTermination()
+    before = file_states(tmp_path)
+
+    assert not any(tables.write_table(spark.range(0), str(path)) for path in (foreign, streamed))
+    assert file_states(tmp_path) == before
+
+
+def test_a_stop_between_the_two_moves_of_an_overwrite_is_made_good(spark, tmp_path):
+    path = str(tmp_path / "table")
+    tables.write_table(spark.range(1), path)
+
+    with stopped_at_move_to("/table"):
+        tables.write_table(spark.range(2), path, "overwrite")
+
+    assert not tables.write_table(spark.range(0), path)
+    assert ids(spark, path) == [0, 1]
+
+
+def test_an_amendment_rewrites_only_the_files_that_hold_withdrawn_rows(spark, tmp_path):
+    log, path = LoadLog(spark, str(tmp_path / "a root")), str(tmp_path / "a root" / "table")
+    first = Amendment(log)
+    for rows in ([(1, "a"), (2, "b")], [(3, "c")]):
+        first.add(path, frame(spark, "id int, source string", rows).coalesce(1))
+    first.commit()
+    before = file_states(path)
+
+    def amend():
+        amendment = Amendment(log)
+        amendment.add(path, frame(spark, "id int, source string", [(4, "a")]))
+        amendment.withdraw(path, frame(spark, "source string", [("a",), ("z",)]))
+        amendment.commit()
+
+    with stopped_at_move_to("committed.json"):
+        amend()
+    assert file_states(path) == before
+    with stopped_at_move_to(r"_replaced/.*\.parquet"):
+        amend()
+    assert Amendment(log).number == 3
+    assert ids(spark, path) == [2, 3, 4]
+    kept = [name for name in before.keys() & file_states(path).keys() if name.endswith(".parquet")]
+    assert [ids(spark, name) for name in kept] == [[3]]
 
 
 def test_overwrite_may_read_the_table_it_replaces_and_keeps_the_old_one(spark, tmp_path):
@@ -87,12 +138,10 @@ def test_a_failed_snapshot_leaves_the_last_one_and_can_be_written_again(spark, t
     assert (table.version(), table.read().count()) == (1, 2)
 
 
-@pytest.mark.parametrize("rewrite_bytes, snapshots", [(1 << 30, 4), (0, 1)])
-def test_upserts_agree_whether_batches_are_merged_or_kept_pending(
-    spark, tmp_path, rewrite_bytes, snapshots
-):
+@pytest.mark.parametrize("buckets", [1, 16])
+def test_upserts_agree_whatever_the_buckets_and_old_snapshots_expire(spark, tmp_path, buckets):
     schema = "key bigint, version int, text string"
-    table = UpsertTable(spark, str(tmp_path), "key", ["version"], rewrite_bytes)
+    table = UpsertTable(spark, str(tmp_path), "key", ["version"], buckets)
     padding = F.sha2(F.col("id").cast("string"), 256)
     table.create(spark.range(5_000).select("id", F.lit(0), padding).toDF("key", "version", "text"))
     newer = frame(spark, schema, [(1, 5, "new"), (1, 4, "stale"), (-1, 1, None)])
@@ -103,15 +152,23 @@ def test_upserts_agree_whether_batches_are_merged_or_kept_pending(
     assert table.read().count() == 5_001
     changed = table.read().where("version > 0")
     assert bag(changed) == bag([(1, 5, "new"), (-1, 1, None), (2, 3, "other")])
-    assert len(list(tmp_path.glob("v*"))) == snapshots
+    assert len(list(tmp_path.glob("v*3/key_bucket=*"))) == min(buckets, 2)
 
-    table.merge(table.read().where("key > 2").withColumn("version", F.lit(9)))
-    assert len(list(tmp_path.glob("v*"))) == snapshots + 1
+    for _ in range(2):
+        table.merge(table.read().where("key > 2").withColumn("version", F.lit(9)))
+    assert sorted(path.name[-1] for path in tmp_path.glob("v*")) == ["4", "5"]
     assert bag(table.read().where("version < 9").select("key", "version")) == bag(
         [(-1, 1), (0, 0), (1, 5), (2, 3)]
     )
 
 
+def test_a_new_upsert_table_has_one_row_per_key(spark, tmp_path):
+    rows = frame(spark, "key int, version int, text string", [(1, 0, "b"), (1, 0, "a"), (None, 0, "c")])
+    table = UpsertTable(spark, str(tmp_path), "key", ["version"])
+    table.create(rows)
+    assert bag(table.read()) == bag([(1, 0, "b")])
+
+
 def test_a_managed_table_is_never_replaced_by_an_external_one(spark, tmp_path):
     catalog.create_namespace(spark, "kept")
     spark.range(3).write.saveAsTable("kept.numbers")
