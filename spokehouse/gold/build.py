@@ -1,15 +1,21 @@
-"""Materializing the star schema as external Snappy Parquet tables."""
+"""Materializing the star schema as external Snappy Parquet tables, the fact by year."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from spokehouse.gold import star, views
+from spokehouse.gold import star, views, yearly
 from spokehouse.operators.comparison import same_rows, table_shape
 from spokehouse.operators.frames import stack
 from spokehouse.session import run_together
 from spokehouse.sources import catalog, storage, tables
 from spokehouse.sources.tables import WriteMode
 
+# Where members have been inferred, this column tells them from those of the build.
+STATUS, ORIGINAL = "status", "original"
+
+_IDS_PER_RANGE = 50_000
+
 
 class GoldMismatchError(RuntimeError):
     """A stored gold table does not hold the rows of its view."""
@@ -25,9 +31,33 @@ def table_path(gold_root: str, member: str) -> str:
     return storage.join(gold_root, table_name(member))
 
 
-def read_gold(spark: SparkSession, gold_root: str, member: str) -> DataFrame:
-    """A member of the star, read from its folder."""
-    return spark.read.parquet(table_path(gold_root, member))
+def read_gold(spark: SparkSession, gold_root: str, member: str, inferred: bool = True) -> DataFrame:
+    """A member of the star, read from its folder, with or without any ``inferred`` members."""
+    path = table_path(gold_root, member)
+    if member == "sales_fact":
+        return spark.read.schema(star.FACT_SCHEMA).parquet(path).drop(yearly.YEAR)
+    rows = spark.read.parquet(path)
+    return rows if inferred else _originals(rows)
+
+
+def write_gold(rows: DataFrame, gold_root: str, member: str, mode: WriteMode = "overwrite") -> None:
+    """Store a member of the star. The fact gets one folder per year."""
+    path = table_path(gold_root, member)
+    if member == "sales_fact":
+        tables.write_table(yearly.with_year(rows), path, mode, [yearly.YEAR])
+    else:
+        tables.write_table(rows, path, mode)
+
+
+def register_table(
+    spark: SparkSession, gold_root: str, member: str, schema: StructType, namespace: str
+) -> DataFrame:
+    """Make a stored member queryable by name. A filter on the fact's ``year`` skips other folders."""
+    name, path = table_name(member), table_path(gold_root, member)
+    partition = f"{yearly.YEAR} int" if member == "sales_fact" else None
+    catalog.create_namespace(spark, namespace)
+    catalog.register_external(spark, namespace, name, path, schema, partition)
+    return spark.table(catalog.identifier(namespace, name))
 
 
 def build_gold(
@@ -51,12 +81,12 @@ def build_gold(
     views.publish_views(spark, silver_root, namespace)
 
     def build(member: str) -> DataFrame:
-        name, path = table_name(member), table_path(gold_root, member)
-        view = views.read_view(spark, member, namespace)
-        if tables.needs_writing(spark, path, mode):
-            tables.write_table(_table_rows(view), path, mode)
-        catalog.register_external(spark, namespace, name, path, view.schema)
-        stored = spark.table(catalog.identifier(namespace, name))
+        name, view = table_name(member), views.read_view(spark, member, namespace)
+        if tables.needs_writing(spark, table_path(gold_root, member), mode):
+            write_gold(_table_rows(view), gold_root, member, mode)
+        schema = read_gold(spark, gold_root, member).schema
+        registered = register_table(spark, gold_root, member, schema, namespace)
+        stored = _originals(registered).select(view.columns)
         if not _matches(view, stored):
             raise GoldMismatchError(f"{name} differs from its view; rebuild it with 'overwrite'")
         return table_shape(stored, name)
@@ -71,11 +101,24 @@ def _table_rows(view: DataFrame) -> DataFrame:
     return star.with_fact_ids(view.drop(star.FACT_ID))
 
 
+def _originals(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(STATUS) == ORIGINAL).drop(STATUS) if STATUS in rows.columns else rows
+
+
 def _matches(view: DataFrame, stored: DataFrame) -> bool:
-    """Whether the rows are equal and, for the fact, the ids are exactly 1 to the row count."""
+    """Whether the rows are equal and, for the fact, the ids run from 1 in the view's order."""
     if not same_rows(view.drop(star.FACT_ID), stored):
         return False
     if star.FACT_ID not in view.columns:
         return True
     ids = stored.sparkSession.range(1, stored.count() + 1).select(F.col("id").alias(star.FACT_ID))
-    return same_rows(ids, stored)
+    return same_rows(ids, stored) and _follows_order(stored)
+
+
+def _follows_order(fact: DataFrame) -> bool:
+    """Whether the sort key never falls as the id rises. Neighbouring ranges of ids share a row."""
+    place, key = F.col(star.FACT_ID), F.struct(*star.FACT_ORDER)
+    ranges = F.sequence(F.floor((place - 1) / _IDS_PER_RANGE), F.floor(place / _IDS_PER_RANGE))
+    previous = F.lag(key).over(Window.partitionBy("range").orderBy(place))
+    ranged = fact.withColumn("range", F.explode(ranges))
+    return ranged.withColumn("falls", key < previous).where("falls").count() == 0

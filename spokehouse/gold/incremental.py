@@ -1,48 +1,82 @@
 """A fact table that grows batch by batch and never changes an id that it has given out."""
 
 from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokehouse.gold import star
+from spokehouse.operators.comparison import same_rows
 from spokehouse.sources import storage, tables
 
-_PREFIX = "batch="
+_STORED_SCHEMA = f"{star.FACT_SCHEMA}, load_date date"
+
+
+class Batch(NamedTuple):
+    """A finished batch: its folder, and the load dates of its rows."""
+
+    path: str
+    load_dates: set[date]
 
 
 @dataclass(frozen=True)
 class IncrementalFact:
     """A Parquet table with one folder per batch. There must be one writer at a time.
 
-    A batch's success marker is the lasting record that it is finished. It is committed together
-    with the batch's rows, so a stop can never leave the record and the rows in disagreement.
+    Each batch records the load dates that it really holds. That record and its success marker lie
+    in the folder of its rows, so a stop can never leave them in disagreement.
     """
 
     spark: SparkSession
     root: str
 
-    def finished_batches(self) -> list[str]:
-        """The names of the batches that are complete."""
-        folders = storage.find(self.spark, storage.join(self.root, f"{_PREFIX}*"))
-        names = (unquote(folder.removeprefix(_PREFIX)) for folder in folders)
-        return [name for name in names if tables.is_finished(self.spark, self._path(name))]
+    def finished_batches(self) -> list[Batch]:
+        """The batches that are complete, oldest first."""
+        markers = storage.find_below(self.spark, self.root, f"batch=*/{tables.SUCCESS_MARKER}")
+        paths = (storage.join(self.root, marker.partition("/")[0]) for marker in markers)
+        dates = {path: tables.origin_of(self.spark, path)["load_dates"] for path in paths}
+        return [Batch(path, set(map(date.fromisoformat, days))) for path, days in dates.items()]
+
+    def append(self, sales: DataFrame, returns: DataFrame) -> bool:
+        """Add the offered rows that the table lacks as a new batch; tell whether there were any.
 
-    def append(self, batch: str, sales: DataFrame, returns: DataFrame) -> bool:
-        """Add the rows of a named batch, unless it is finished; tell whether they were added.
+        Offer all rows of a ``load_date`` together. Those of dates that no batch holds are new. The
+        others are compared with the batches of their dates, so that a day which has grown adds just
+        its surplus, and nothing is stored twice however the offers overlap.
 
         New ids follow the stored ones, so a late row gets a high id whatever its date. Only the
         new rows are sorted; the stored ones are just counted, from their files' footers.
         """
-        if tables.is_finished(self.spark, self._path(batch)):
+        new, load_date = star.transactions(sales, returns, ["load_date"]), F.col("load_date")
+        batches, days = self.finished_batches(), _load_dates(new)
+        if overlapping := [batch for batch in batches if batch.load_dates & days]:
+            is_held = load_date.isin(days & set().union(*(b.load_dates for b in overlapping)))
+            again = star.with_typed_dates(new.where(is_held))
+            held = self._read(overlapping).where(is_held).select(again.columns)
+            new = star.with_typed_dates(new.where(~is_held))
+            if not same_rows(again, held):
+                new = new.union(tables.materialize(again.exceptAll(held), "surplus"))
+            days = _load_dates(new)
+        if not days:
             return False
-        rows = star.sales_fact(sales, returns, first_id=self.read().count() + 1)
-        return tables.write_table(rows, self._path(batch))
+
+        rows = star.with_fact_ids(new, first_id=self._read(batches).count() + 1)
+        path = storage.join(self.root, f"batch={len(batches) + 1:06d}")
+        return tables.write_table(rows, path, origin={"load_dates": sorted(map(str, days))})
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
-        folders = map(self._path, self.finished_batches())
-        return self.spark.read.schema(star.FACT_SCHEMA).parquet(*folders)
+        return self._read(self.finished_batches()).drop("load_date")
+
+    def _read(self, batches: list[Batch]) -> DataFrame:
+        return self.spark.read.schema(_STORED_SCHEMA).parquet(*(batch.path for batch in batches))
+
 
-    def _path(self, batch: str) -> str:
-        return storage.join(self.root, _PREFIX + quote(batch, safe=""))
+def _load_dates(rows: DataFrame) -> set[date]:
+    """The calendar bounds this set, however many rows there are."""
+    days = {day for (day,) in rows.select("load_date").distinct().collect()}
+    if None in days:
+        raise ValueError("every row needs a load_date, which decides whether it is stored already")
+    return days

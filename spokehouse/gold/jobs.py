@@ -8,69 +8,95 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.gold import build, history, marts, star, yearly
+from spokehouse.gold import build, history, inferred, marts, self_service, star, yearly
+from spokehouse.gold.from_feeds import ensure_gold, star_member
 from spokehouse.gold.incremental import IncrementalFact
 from spokehouse.gold.upserts import CustomerDimension
 from spokehouse.gold.views import DEFAULT_NAMESPACE
 from spokehouse.operators.batches import load_windows
 from spokehouse.silver.build import silver_from_feeds
-from spokehouse.silver.refine import refine
 from spokehouse.sources import storage, tables
-from spokehouse.sources.datasets import CALENDAR, CUSTOMERS
+from spokehouse.sources.datasets import CALENDAR, CATEGORIES, PRODUCTS, SUBCATEGORIES
 from spokehouse.sources.feeds import Feeds
 from spokehouse.sources.lake import Lake
+from spokehouse.sources.tables import WriteMode
 
 FACT_BATCH_STARTS = (date(2024, 7, 1), date(2024, 10, 1))
 CUSTOMER_BATCH_STARTS = (date(2024, 1, 1),)
 
 
 def gold_build(
-    spark: SparkSession, data_dir: str, root: str | None = None, namespace: str = DEFAULT_NAMESPACE
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    namespace: str = DEFAULT_NAMESPACE,
+    mode: WriteMode = "ignore",
 ) -> DataFrame:
     """Go from the feeds to five checked star tables that BI tools can query by name.
 
-    Views and external tables of the same names in ``namespace`` are pointed at the new files.
+    Views and external tables of the same names in ``namespace`` are pointed at the new files. Under
+    a root that was built before, changed feeds are reported, and ``overwrite`` takes them in.
     """
     lake = Lake.under(spark, root)
-    silver_from_feeds(Feeds(spark, data_dir), lake.silver)
-    return build.build_gold(spark, lake.silver, lake.gold, namespace)
+    silver_from_feeds(Feeds(spark, data_dir), lake.silver, mode=mode)
+    return build.build_gold(spark, lake.silver, lake.gold, namespace, mode)
 
 
 def gold_sales_fact(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the fact, in which every sale and return has an id that a rebuild repeats."""
-    feeds = Feeds(spark, data_dir)
-    return _store(star.sales_fact(feeds.sales, feeds.returns), root, "sales_fact")
+    return _store(spark, data_dir, root, "sales_fact")
 
 
 def gold_products_dim(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store each product with its parents' names, which spares BI tools two joins."""
-    feeds = Feeds(spark, data_dir)
-    dimension = star.products_dim(feeds.products, feeds.subcategories, feeds.categories)
-    return _store(dimension, root, "products_dim")
+    return _store(spark, data_dir, root, "products_dim")
 
 
 def gold_customers_dim(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the customers with everything that figures can be sliced by."""
-    customers = refine(Feeds(spark, data_dir).customers, CUSTOMERS)
-    return _store(star.customers_dim(customers), root, "customers_dim")
+    return _store(spark, data_dir, root, "customers_dim")
 
 
 def gold_territories_dim(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the regions, countries and continents that figures roll up to."""
-    return _store(star.territories_dim(Feeds(spark, data_dir).territories), root, "territories_dim")
+    return _store(spark, data_dir, root, "territories_dim")
 
 
 def gold_calendar_dim(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the days with the names of their weekday and month, for chart axes."""
-    calendar = refine(Feeds(spark, data_dir).calendar, CALENDAR)
-    return _store(star.calendar_dim(calendar), root, "calendar_dim")
+    return _store(spark, data_dir, root, "calendar_dim")
 
 
 def gold_fact_by_year(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the fact in yearly folders, so old years cost current reports nothing."""
-    feeds = Feeds(spark, data_dir)
-    fact = star.sales_fact(feeds.sales, feeds.returns)
-    return yearly.year_summary(yearly.store_by_year(fact, _path(spark, root, "sales_fact_by_year")))
+    fact = star_member(Feeds(spark, data_dir), "sales_fact")
+    path = _path(spark, root, build.table_name("sales_fact"))
+    return yearly.year_summary(yearly.store_by_year(fact, path))
+
+
+def gold_inferred_members(
+    spark: SparkSession, data_dir: str, root: str | None = None, namespace: str = "gold_complete"
+) -> DataFrame:
+    """Give every key of the fact a member, so that no join of the star loses a sale."""
+    feeds, lake = Feeds(spark, data_dir), Lake.under(spark, root)
+    ensure_gold(feeds, lake)
+    deliveries = inferred.delivered_members(
+        feeds.product_updates, feeds.customer_updates, feeds.subcategories, feeds.categories
+    )
+    return inferred.infer_members(spark, lake.gold, deliveries, namespace)
+
+
+def gold_self_service_sql(
+    spark: SparkSession, data_dir: str, root: str | None = None, namespace: str = DEFAULT_NAMESPACE
+) -> DataFrame:
+    """Open the fact, the fiscal periods and the margins to SQL by name, and report across them."""
+    lake = Lake.under(spark, root)
+    viewed = [CALENDAR, PRODUCTS, SUBCATEGORIES, CATEGORIES]
+    ensure_gold(Feeds(spark, data_dir), lake, ["sales_fact"], viewed)
+    schema = build.read_gold(spark, lake.gold, "sales_fact").schema
+    build.register_table(spark, lake.gold, "sales_fact", schema, namespace)
+    self_service.publish_analyst_views(spark, lake.silver, namespace)
+    return self_service.margin_report(spark, namespace)
 
 
 def gold_fact_incremental(
@@ -79,11 +105,11 @@ def gold_fact_incremental(
     root: str | None = None,
     batch_starts: Sequence[date] = FACT_BATCH_STARTS,
 ) -> DataFrame:
-    """Backfill the growing fact batch by batch, for readers that rely on stable ids."""
+    """Add what was loaded since to the fact, batch by batch, for readers that rely on stable ids."""
     feeds = Feeds(spark, data_dir)
     fact = IncrementalFact(spark, _path(spark, root, "sales_fact_incremental"))
-    for batch, arrived in load_windows(batch_starts).items():
-        fact.append(batch, feeds.sales.where(arrived), feeds.returns.where(arrived))
+    for arrived in load_windows(batch_starts).values():
+        fact.append(feeds.sales.where(arrived), feeds.returns.where(arrived))
     return fact.read()
 
 
@@ -150,5 +176,7 @@ def _path(spark: SparkSession, root: str | None, folder: str) -> str:
     return storage.join(Lake.under(spark, root).gold, folder)
 
 
-def _store(rows: DataFrame, root: str | None, member: str) -> DataFrame:
-    return tables.store(rows, _path(rows.sparkSession, root, build.table_name(member)))
+def _store(spark: SparkSession, data_dir: str, root: str | None, member: str) -> DataFrame:
+    gold_root = Lake.under(spark, root).gold
+    build.write_gold(star_member(Feeds(spark, data_dir), member), gold_root, member)
+    return build.read_gold(spark, gold_root, member)

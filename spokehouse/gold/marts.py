@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.numbers import MONEY, ratio
+from spokehouse.functions.numbers import MONEY
 from spokehouse.functions.text import full_name
 from spokehouse.operators.date_columns import type_dates
 from spokehouse.operators.frames import stack
@@ -12,6 +12,18 @@ from spokehouse.operators.sizing import estimated_bytes, tasks_for
 from spokehouse.silver.refine import refine
 from spokehouse.sources.datasets import SALES
 
+# As in ``spokehouse.gold.star``, one definition serves both a DataFrame and a catalog view.
+FISCAL_CALENDAR_SQL = """
+    SELECT calendar_date, quarter(calendar_date) AS fiscal_quarter,
+           concat_ws('', 'Q', quarter(calendar_date), '-', year(calendar_date)) AS fiscal_period
+    FROM {calendar}
+"""
+PRODUCT_MARGINS_SQL = """
+    SELECT product_key, product_name, category_name, subcategory_name,
+           try_divide(double(product_price), double(product_cost)) + 0D AS margin_multiplier
+    FROM {hierarchy}
+"""
+
 
 def enriched_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every order line with its customer's name, its product's name and price, and its revenue.
@@ -45,7 +57,7 @@ def net_sales_by_product_join(sales: DataFrame, returns: DataFrame) -> DataFrame
     # Once equal sales are counted and lie together, their pairs can be counted where they arise.
     sold = type_dates(sales, "order_date", bulk=True).groupBy(*sale, "order_quantity").count()
     together = sold.repartition(tasks_for(sales.sparkSession, estimated_bytes(sales)), *sale)
-    pieces = lookup_in_pieces(together, returned, ["product_key"], keys_from=sales, unique=False)
+    pieces = lookup_in_pieces(together, returned, ["product_key"], keys_from=sales)
     net_quantity = F.col("order_quantity").cast("bigint") - F.coalesce("returned", F.lit(0))
     copies = F.sum(F.col("count") * F.coalesce("return_count", F.lit(1)))
     return stack(
@@ -56,19 +68,10 @@ def net_sales_by_product_join(sales: DataFrame, returns: DataFrame) -> DataFrame
 
 def fiscal_calendar(calendar: DataFrame) -> DataFrame:
     """Each day's fiscal quarter and period, such as ``Q1-2023``. Fiscal years start in January."""
-    quarter = F.quarter("calendar_date")
-    period = F.concat_ws("", F.lit("Q"), quarter, F.lit("-"), F.year("calendar_date"))
-    return type_dates(calendar, "calendar_date").select(
-        "calendar_date", quarter.alias("fiscal_quarter"), period.alias("fiscal_period")
-    )
+    typed = type_dates(calendar, "calendar_date")
+    return calendar.sparkSession.sql(FISCAL_CALENDAR_SQL, calendar=typed)
 
 
 def product_margins(hierarchy: DataFrame) -> DataFrame:
     """Each product's price as a multiple of its cost; null where the cost is zero or unknown."""
-    return hierarchy.select(
-        "product_key",
-        "product_name",
-        "category_name",
-        "subcategory_name",
-        ratio("product_price", "product_cost").alias("margin_multiplier"),
-    )
+    return hierarchy.sparkSession.sql(PRODUCT_MARGINS_SQL, hierarchy=hierarchy)

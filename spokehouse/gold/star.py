@@ -4,6 +4,8 @@ Each definition is Spark SQL with a placeholder for every silver table that it r
 here fill the placeholders with DataFrames; ``spokehouse.gold.views`` fills them with folders.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,17 +38,17 @@ FACT_ORDER = (
     "stock_date",
 )
 
-TRANSACTIONS_SQL = f"""
+_TRANSACTIONS_SQL = f"""
     SELECT order_date AS transaction_date, order_number, product_key, customer_key,
            territory_key AS sales_territory_key, order_line_item, order_quantity AS quantity,
            '{PURCHASE}' AS transaction_type, NULL AS return_date, 0 AS return_quantity, stock_date,
-           bigint(order_quantity) AS net_quantity
+           bigint(order_quantity) AS net_quantity{{carried}}
     FROM {{sales}}
     UNION ALL
     SELECT return_date, NULL, product_key, NULL,
            territory_key, NULL, 0,
            '{RETURN}', return_date, return_quantity, NULL,
-           -bigint(return_quantity)
+           -bigint(return_quantity){{carried}}
     FROM {{returns}}
 """
 
@@ -81,22 +83,34 @@ CALENDAR_DIM_SQL = """
 """
 
 
-def transactions(sales: DataFrame, returns: DataFrame) -> DataFrame:
+def transactions_sql(carried: Sequence[str] = ()) -> str:
+    """The definition of ``transactions``."""
+    return _TRANSACTIONS_SQL.replace("{carried}", "".join(f", {name}" for name in carried))
+
+
+def transactions(sales: DataFrame, returns: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """The fact's rows without their ids: one per order line and one per return.
 
     A return names no order, so the two feeds are stacked and never joined. Dates stay as they
-    come, typed or as text.
+    come, typed or as text. ``carried`` names further columns that both feeds have.
     """
-    return sales.sparkSession.sql(TRANSACTIONS_SQL, sales=sales, returns=returns)
+    return sales.sparkSession.sql(transactions_sql(carried), sales=sales, returns=returns)
+
 
+def with_typed_dates(rows: DataFrame) -> DataFrame:
+    """Transactions with all three of their dates typed."""
+    return type_dates(type_dates(rows, "return_date"), "transaction_date", "stock_date", bulk=True)
 
-def with_fact_ids(rows: DataFrame, first_id: int = 1) -> DataFrame:
-    """Transactions with typed dates, and with ids that run from ``first_id`` without gaps."""
+
+def with_fact_ids(rows: DataFrame, first_id: int = 1, ties: Sequence[str] = ()) -> DataFrame:
+    """Transactions with typed dates, and with ids that run from ``first_id`` without gaps.
+
+    ``ties`` names carried columns that order the rows which are otherwise equal.
+    """
     day = "transaction_date"
     spellings = rows.groupBy(day).count()
     day_sizes = type_dates(spellings, day).groupBy(day).agg(F.sum("count").alias("size"))
-    typed = type_dates(type_dates(rows, "return_date"), day, "stock_date", bulk=True)
-    return number_rows(typed, FACT_ORDER, FACT_ID, first_id, day_sizes)
+    return number_rows(with_typed_dates(rows), [*FACT_ORDER, *ties], FACT_ID, first_id, day_sizes)
 
 
 def sales_fact(sales: DataFrame, returns: DataFrame, first_id: int = 1) -> DataFrame:

@@ -1,47 +1,63 @@
 """The star schema as catalog views, which store nothing and follow the silver folders."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.gold import star
 from spokehouse.session import run_together
-from spokehouse.sources import catalog, storage
+from spokehouse.sources import catalog, datasets, storage
 from spokehouse.sources.datasets import DATASETS
 
 DEFAULT_NAMESPACE = "gold"
 
-# A view cannot store sorted slices as the fact table does, so it counts its way to the same ids:
-# the rows of earlier days, plus those of lower products that day, plus the place among the rest.
-# Both joins are on unique keys, and Spark drops them and the windows unless the id is selected.
-_FACT_VIEW_SQL = f"""
-    WITH keyed AS (
-        SELECT *, struct(transaction_date) AS day, struct(transaction_date, product_key) AS run
-        FROM ({star.TRANSACTIONS_SQL})
-    ),
-    days AS (
-        SELECT day, sum(size) OVER (ORDER BY day) - size AS before_day
-        FROM (SELECT day, count(*) AS size FROM keyed GROUP BY day)
-    ),
-    runs AS (
-        SELECT run,
-               sum(size) OVER (PARTITION BY run.transaction_date ORDER BY run) - size AS before_run
-        FROM (SELECT run, count(*) AS size FROM keyed GROUP BY run)
+# Ever finer runs of the fact's order. The start of an order number sorts as the whole number does,
+# and spreads the orders of a best seller's busiest day over many runs.
+_RUNS = ("transaction_date", "product_key", "left(order_number, 6)", "order_number")
+
+
+def _fact_view_sql() -> str:
+    """A view cannot store sorted slices as the table does, so it counts its way to the same ids.
+
+    At each level it counts the rows of the earlier runs within the run above, and only the rows of
+    one product in one order are ever sorted together. All joins are on unique keys, and Spark drops
+    them and the windows unless the id is selected.
+    """
+    levels = range(len(_RUNS))
+    runs = [f"run{level}" for level in levels]
+    keys = (f"struct({', '.join(_RUNS[: level + 1])}) AS {runs[level]}" for level in levels)
+    joins = (
+        f"""LEFT JOIN (
+            SELECT {run}, sum(size) OVER (PARTITION BY above ORDER BY {run}) - size AS before_{run}
+            FROM (SELECT {run}, first({above}) AS above, count(*) AS size FROM keyed GROUP BY {run})
+        ) USING ({run})"""
+        for above, run in zip(["0", *runs], runs)
     )
-    SELECT before_day + before_run + row_number() OVER (
-               PARTITION BY keyed.run ORDER BY {", ".join(star.FACT_ORDER[2:])}
-           ) AS {star.FACT_ID},
-           keyed.* EXCEPT (day, run)
-    FROM keyed
-    LEFT JOIN days ON keyed.day = days.day
-    LEFT JOIN runs ON keyed.run = runs.run
-"""
+    offsets = [f"before_{run}" for run in runs]
+    return f"""
+        WITH keyed AS (SELECT *, {", ".join(keys)} FROM ({star.transactions_sql()}))
+        SELECT {" + ".join(offsets)} + row_number() OVER (
+                   PARTITION BY {runs[-1]} ORDER BY {", ".join(star.FACT_ORDER[3:])}
+               ) AS {star.FACT_ID},
+               * EXCEPT ({", ".join(runs + offsets)})
+        FROM keyed {" ".join(joins)}
+    """
+
 
 VIEW_SQL = {
-    "sales_fact": _FACT_VIEW_SQL,
+    "sales_fact": _fact_view_sql(),
     "products_dim": star.PRODUCTS_DIM_SQL,
     "customers_dim": star.CUSTOMERS_DIM_SQL,
     "territories_dim": star.TERRITORIES_DIM_SQL,
     "calendar_dim": star.CALENDAR_DIM_SQL,
 }
+SOURCES = {
+    "sales_fact": [datasets.SALES, datasets.RETURNS],
+    "products_dim": [datasets.PRODUCTS, datasets.SUBCATEGORIES, datasets.CATEGORIES],
+    "customers_dim": [datasets.CUSTOMERS],
+    "territories_dim": [datasets.TERRITORIES],
+    "calendar_dim": [datasets.CALENDAR],
+}
 
 
 def view_name(member: str) -> str:
@@ -50,9 +66,12 @@ def view_name(member: str) -> str:
 
 
 def publish_views(
-    spark: SparkSession, silver_root: str, namespace: str = DEFAULT_NAMESPACE
+    spark: SparkSession,
+    silver_root: str,
+    namespace: str = DEFAULT_NAMESPACE,
+    definitions: Mapping[str, str] = VIEW_SQL,
 ) -> None:
-    """Create the namespace if it is missing, and create or replace the five views in it."""
+    """Create the namespace if it is missing, and create or replace the five views, or others."""
     catalog.create_namespace(spark, namespace)
     root = storage.qualified(spark, silver_root)
     folders = {
@@ -62,9 +81,9 @@ def publish_views(
 
     def publish(member: str) -> None:
         name = catalog.identifier(namespace, view_name(member))
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {VIEW_SQL[member].format(**folders)}")
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {definitions[member].format(**folders)}")
 
-    run_together(spark, publish, VIEW_SQL)
+    run_together(spark, publish, definitions)
 
 
 def read_view(spark: SparkSession, member: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:

@@ -7,16 +7,23 @@ from spokehouse.functions.numbers import total
 from spokehouse.gold.star import FACT_ID, FACT_SCHEMA
 from spokehouse.sources import storage, tables
 
+YEAR = "year"
+
 _NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
+def with_year(fact: DataFrame) -> DataFrame:
+    """The fact with the column that its folders are named by."""
+    return fact.withColumn(YEAR, F.year("transaction_date"))
+
+
 def store_by_year(fact: DataFrame, path: str) -> DataFrame:
     """Write the fact by ``year`` of its transaction date and return it as read back.
 
     Rows without a date are kept under a null year. Every task writes the rows it already has, so
     there is no shuffle and a large year does not end up in one task.
     """
-    return tables.store(fact.withColumn("year", F.year("transaction_date")), path, ["year"])
+    return tables.store(with_year(fact), path, [YEAR])
 
 
 def read_year(spark: SparkSession, path: str, year: int | None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+from pyarrow import compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,26 +34,26 @@ def number_rows(
             a date: each value and its row count as ``size``. When they show that no value is too
             common for one task, the rows are numbered value by value, at half the cost.
     """
-    if group_sizes is not None and _are_even(group_sizes):
-        numbered = _number_by_group(rows, order_by, group_sizes)
+    # One row per group, so few that they are computed once and kept here.
+    sizes = None if group_sizes is None else group_sizes.toArrow()
+    if sizes is not None and _are_even(sizes, rows.sparkSession.sparkContext.defaultParallelism):
+        numbered = _number_by_group(rows, order_by, sizes)
     else:
         numbered = _number_by_slice(rows, order_by)
     return numbered.select((F.col("_rows_before") + first).alias(name), *rows.columns)
 
 
-def _are_even(group_sizes: DataFrame) -> bool:
-    largest, all_rows = group_sizes.agg(F.max("size"), F.sum("size")).first()
-    fair_share = (all_rows or 0) / group_sizes.sparkSession.sparkContext.defaultParallelism
-    return (largest or 0) <= min(max(fair_share, _ALWAYS_SMALL_ROWS), _MOST_ROWS_PER_TASK)
+def _are_even(sizes: pa.Table, tasks: int) -> bool:
+    largest, all_rows = (measure(sizes["size"]).as_py() or 0 for measure in (pc.max, pc.sum))
+    return largest <= min(max(all_rows / tasks, _ALWAYS_SMALL_ROWS), _MOST_ROWS_PER_TASK)
 
 
-def _number_by_group(
-    rows: DataFrame, order_by: Sequence[Column | str], group_sizes: DataFrame
-) -> DataFrame:
+def _number_by_group(rows: DataFrame, order_by: Sequence[Column | str], sizes: pa.Table) -> DataFrame:
     """A row's place in its group, plus the sizes of the groups before."""
     lead = order_by[0]
-    earlier = F.sum("size").over(Window.orderBy(lead)) - F.col("size")
-    starts = group_sizes.select(F.col(lead).alias("_group"), earlier.alias("_start"))
+    sizes = sizes.sort_by(lead, null_placement="at_start")
+    earlier = pc.subtract(pc.cumulative_sum(sizes["size"]), sizes["size"])
+    starts = rows.sparkSession.createDataFrame(pa.table({"_group": sizes[lead], "_start": earlier}))
     place = F.row_number().over(Window.partitionBy(lead).orderBy(*order_by)) - 1
     return (
         rows.withColumn("_place", place)

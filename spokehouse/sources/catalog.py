@@ -17,15 +17,26 @@ def create_namespace(spark: SparkSession, namespace: str) -> None:
 
 
 def register_external(
-    spark: SparkSession, namespace: str, table: str, path: str, schema: StructType
+    spark: SparkSession,
+    namespace: str,
+    table: str,
+    path: str,
+    schema: StructType,
+    partition: str | None = None,
 ) -> None:
     """Make a Parquet folder queryable by name, in place of any external table of that name.
 
     A managed table of that name is refused, since dropping one would delete its files.
+    ``partition`` declares a further column that subfolders are named by, such as ``year int``.
     """
     name = identifier(namespace, table)
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{namespace}.{table} exists and is not an external table")
         spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, storage.qualified(spark, path), "parquet", schema)
+    layout = f"PARTITIONED BY ({partition})" if partition else ""
+    location = storage.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+    columns = schema.toNullable().toDDL()
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION '{location}'")
+    if partition:
+        spark.catalog.recoverPartitions(name)
