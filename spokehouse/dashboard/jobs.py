@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.dashboard import estimates, extract, kpis, trends
-from spokehouse.gold import jobs as gold_jobs
+from spokehouse.dashboard import estimates, extract, kpis, serving, trends
+from spokehouse.gold.from_feeds import ensure_gold
 from spokehouse.gold.star import product_hierarchy, transactions
-from spokehouse.session import run_together
-from spokehouse.silver.build import silver_from_feeds
 from spokehouse.sources import storage, tables
 from spokehouse.sources.datasets import PRODUCTS
 from spokehouse.sources.feeds import Feeds
@@ -85,14 +83,18 @@ def approx_order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Rebuild the tables that the dashboard rests on, then its extract from their files."""
-    root = root or storage.work_folder(spark, "lake")
-    lake = Lake.under(spark, root)
-    steps = [
-        lambda: gold_jobs.gold_sales_fact(spark, data_dir, root),
-        lambda: gold_jobs.gold_products_dim(spark, data_dir, root),
-        lambda: gold_jobs.gold_territories_dim(spark, data_dir, root),
-        lambda: silver_from_feeds(Feeds(spark, data_dir), lake.silver, [PRODUCTS], "overwrite"),
-    ]
-    run_together(spark, lambda step: step(), steps)
+    """Rebuild the dashboard's extract from the gold files, building those only if they are absent."""
+    lake = _with_gold(spark, data_dir, root)
     return extract.refresh_extract(spark, lake.silver, lake.gold)
+
+
+def dashboard_from_gold(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Serve every measure of the dashboard in one narrow table, from the gold files."""
+    lake = _with_gold(spark, data_dir, root)
+    return serving.as_measures(serving.gold_reports(spark, lake.silver, lake.gold))
+
+
+def _with_gold(spark: SparkSession, data_dir: str, root: str | None) -> Lake:
+    lake, members = Lake.under(spark, root), ["sales_fact", "products_dim", "territories_dim"]
+    ensure_gold(Feeds(spark, data_dir), lake, members, [PRODUCTS])
+    return lake

@@ -6,7 +6,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.gold import build, history, marts, star, views, yearly
+from spokehouse.dashboard.jobs import dashboard_from_gold, dashboard_refresh
+from spokehouse.gold import build, history, jobs, marts, star, views, yearly
 from spokehouse.gold.incremental import IncrementalFact
 from spokehouse.gold.upserts import CustomerDimension
 from spokehouse.quality.integrity import reconcile_tables
@@ -15,11 +16,11 @@ from spokehouse.silver.build import append_silver, silver_from_feeds
 from spokehouse.silver.refine import refine
 from spokehouse.sources.datasets import CALENDAR, CUSTOMERS, PRODUCTS, RETURNS, SALES
 from spokehouse.sources.feeds import Feeds
-from tests.support import bag, feed, file_states, plan_of, write_texts
+from tests.support import bag, feed, file_states, partition_sizes, plan_of, write_feeds, write_texts
 
 
-def sale(day, quantity=1, product=1):
-    return {"order_date": day, "product_key": product, "order_quantity": quantity}
+def sale(day, quantity=1, product=1, **others):
+    return {"order_date": day, "product_key": product, "order_quantity": quantity, **others}
 
 
 @pytest.fixture
@@ -72,7 +73,8 @@ def test_built_tables_are_external_and_equal_their_views_ids_included(spark, sil
     for member in views.VIEW_SQL:
         name = f"built.{build.table_name(member)}"
         assert spark.catalog.getTable(name).tableType == "EXTERNAL"
-        assert bag(spark.table(name)) == bag(views.read_view(spark, member, "built"))
+        view = views.read_view(spark, member, "built")
+        assert bag(spark.table(name).select(view.columns)) == bag(view)
 
     written = file_states(gold)
     build.build_gold(spark, silver, gold, "built")
@@ -97,6 +99,85 @@ def test_tables_that_have_fallen_behind_fail_the_check_until_rebuilt(spark, silv
     assert differences() == (0, 0)
 
 
+@pytest.mark.parametrize("swapped", [(1, 2), (10, 11)])
+def test_a_fact_with_two_ids_swapped_fails_the_check(spark, tmp_path, monkeypatch, swapped):
+    monkeypatch.setattr(build, "_IDS_PER_RANGE", 10)
+    sales = [sale("1/1/2023", product=key) for key in [None, *range(20)]]
+    folder = write_feeds(tmp_path / "feeds", {SALES.feed: sales})
+    fact = jobs.gold_sales_fact(spark, folder, str(tmp_path))
+    wrong = fact.replace(dict([swapped, swapped[::-1]]), subset=[star.FACT_ID])
+    build.write_gold(wrong, str(tmp_path / "gold"), "sales_fact")
+
+    with pytest.raises(build.GoldMismatchError, match="extsales_fact"):
+        jobs.gold_build(spark, folder, str(tmp_path), "swapped")
+
+
+def test_the_view_spreads_a_best_sellers_busiest_day_over_the_tasks(spark, tmp_path):
+    sales = feed(spark, SALES, sale("1/1/2023")).drop("order_number")
+    sales = sales.join(spark.range(8000).select(F.format_string("SO%07d", "id").alias("order_number")))
+    append_silver(sales, SALES, str(tmp_path))
+    append_silver(feed(spark, RETURNS), RETURNS, str(tmp_path))
+    views.publish_views(spark, str(tmp_path), "busy", {"sales_fact": views.VIEW_SQL["sales_fact"]})
+
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        view = views.read_view(spark, "sales_fact", "busy")
+        is_right = F.col("order_number") == F.format_string("SO%07d", F.col(star.FACT_ID) - 1)
+        sizes = partition_sizes(view.where(is_right))
+    assert sum(sizes) == 8000 and max(sizes) < 8000 / 6
+
+
+def test_a_query_by_name_for_one_year_opens_only_its_folder(spark, awkward_feeds, tmp_path):
+    jobs.gold_self_service_sql(spark, awkward_feeds, str(tmp_path), "analysts")
+    query = "SELECT count(*), sum(quantity) FROM analysts.extsales_fact WHERE {} = 2024"
+    expected = spark.sql(query.format("year(transaction_date)")).first()
+    for file in tmp_path.glob("gold/*/year=*/*.parquet"):
+        if file.parent.name != "year=2024":
+            file.write_text("made unreadable for this test")
+
+    assert expected[0] > 0 and spark.sql(query.format("year")).first() == expected
+    assert [path.name for path in (tmp_path / "gold").iterdir()] == ["extsales_fact"]
+
+
+def test_placeholders_are_filled_on_delivery_and_all_else_stays(spark, tmp_path):
+    def member(key, name, subcategory=1, **others):
+        return {"product_key": key, "product_name": name, "product_subcategory_key": subcategory, **others}
+
+    feeds = {
+        SALES.feed: [sale("never", product=key) for key in (1, 2, 2, 3, None)],
+        PRODUCTS.feed: [member(1, "Known"), member(9, "Unsold")],
+        "product_subcategories": [(1, "Road", 1)],
+        "product_categories": [(1, "Bikes")],
+    }
+    updates = [member(1, "Renamed"), member(2, "Late"), member(3, "Placed"), member(3, "Lost", 7)]
+    updates = [{**update, "update_id": number} for number, update in enumerate(updates)]
+    early = write_feeds(tmp_path / "early", feeds)
+    late = write_feeds(tmp_path / "late", {**feeds, "product_updates": updates})
+
+    def members(folder):
+        return bag(jobs.gold_inferred_members(spark, folder, str(tmp_path), "whole").drop("table_name"))
+
+    lasting = [("1", "original", "Known", 1), ("9", "original", "Unsold", 0), ("3", "placeholder", None, 1)]
+    assert members(early) == bag([*lasting, ("2", "placeholder", None, 2)])
+    fact = file_states(tmp_path / "gold" / "extsales_fact")
+    assert members(late) == bag([*lasting, ("2", "filled", "Late", 2)])
+    everything = file_states(tmp_path / "gold")
+    members(late)
+    jobs.gold_build(spark, late, str(tmp_path), "whole")
+    assert file_states(tmp_path / "gold") == everything and fact.items() <= everything.items()
+
+
+@pytest.mark.parametrize("job", [dashboard_refresh, dashboard_from_gold])
+def test_the_dashboard_is_served_from_existing_gold_and_leaves_it_alone(spark, tmp_path, job):
+    prices = {PRODUCTS.feed: [{"product_key": 1, "product_price": Decimal(10)}]}
+    sold = write_feeds(tmp_path / "sold", {SALES.feed: [sale("1/1/2023", 3)], **prices})
+    first = bag(job(spark, sold, str(tmp_path)))
+    tables = [file_states(folder) for folder in sorted(tmp_path.glob("gold/ext*"))]
+
+    assert bag(job(spark, write_feeds(tmp_path / "unsold", prices), str(tmp_path))) == first
+    assert any(30 in row for row in first)
+    assert [file_states(folder) for folder in sorted(tmp_path.glob("gold/ext*"))] == tables
+
+
 def test_reading_one_year_opens_no_other_folder(spark, tmp_path):
     sales = feed(spark, SALES, sale("1/1/2023"), sale("1/1/2024"), sale("never"))
     path = tmp_path / "fact"
@@ -112,21 +193,37 @@ def test_reading_one_year_opens_no_other_folder(spark, tmp_path):
 
 def test_incremental_ids_never_change_and_batches_count_once(spark, tmp_path):
     fact, no_returns = IncrementalFact(spark, str(tmp_path)), feed(spark, RETURNS)
-    june = feed(spark, SALES, sale("6/2/2024"), sale("6/1/2024"))
-    late = feed(spark, SALES, sale("1/1/2020"), sale("1/1/2020"))
+    loads = [date(2024, 6, 30), date(2024, 7, 1)]
+    june = feed(spark, SALES, *(sale(f"6/{day}/2024", load_date=loads[0]) for day in (2, 1)))
+    late = feed(spark, SALES, *[sale("1/1/2020", load_date=loads[1])] * 2)
 
-    assert fact.append("2024/06", june, no_returns)
-    write_texts(tmp_path, {"batch=late/part-0.parquet": "cut off by a stop"})
+    assert fact.append(june, no_returns)
+    write_texts(tmp_path / "batch=000002", {"_STARTED": "{}", "part-0.parquet": "cut off by a stop"})
     assert fact.read().count() == 2
-    assert fact.append("late", late, no_returns)
-    assert not fact.append("2024/06", june, no_returns)
+    assert fact.append(late, no_returns)
+    assert not fact.append(june, no_returns)
 
-    assert fact.finished_batches() == ["2024/06", "late"]
+    assert [batch.load_dates for batch in fact.finished_batches()] == [{day} for day in loads]
     assert bag(fact.read().select("sales_fact_id", "transaction_date")) == bag(
         [(1, date(2024, 6, 1)), (2, date(2024, 6, 2)), (3, date(2020, 1, 1)), (4, date(2020, 1, 1))]
     )
 
 
+def test_a_grown_feed_and_an_added_cutoff_leave_one_row_per_line(spark, tmp_path):
+    days = [date(2024, 11, 1), date(2024, 12, 1), date(2025, 2, 1)]
+    lines = [sale("1/1/2024", units, load_date=day) for units, day in enumerate(days, 1)]
+
+    def run(count, lines, *cutoffs):
+        folder = write_feeds(tmp_path / f"feeds-{count}", {SALES.feed: lines})
+        fact = jobs.gold_fact_incremental(spark, folder, str(tmp_path), cutoffs)
+        return sorted(fact.select("sales_fact_id", "quantity").collect())
+
+    assert run(1, lines[:2], date(2024, 10, 1)) == [(1, 1), (2, 2)]
+    assert run(2, lines, date(2024, 10, 1)) == [(1, 1), (2, 2), (3, 3)]
+    assert run(3, lines, date(2024, 10, 1), date(2024, 11, 15)) == [(1, 1), (2, 2), (3, 3)]
+    assert run(4, [*lines, lines[0]]) == [(1, 1), (2, 2), (3, 3), (4, 1)]
+
+
 def test_customer_merges_ignore_batch_order_and_replays(spark, tmp_path):
     def version(update_id, key, month, name):
         loaded = {"update_id": update_id, "load_date": date(2024, month, 1)}
