@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.bronze.landing import ingest
 from spokehouse.dashboard.extract import refresh_extract
+from spokehouse.dashboard.serving import as_measures, gold_reports
 from spokehouse.gold.build import GoldMismatchError, build_gold
+from spokehouse.gold.self_service import publish_analyst_views
 from spokehouse.gold.views import DEFAULT_NAMESPACE
-from spokehouse.plans.medallion import run_load
+from spokehouse.plans.medallion import run_daily_load, run_load
 from spokehouse.quality.footprint import storage_footprint
 from spokehouse.session import build_session
 from spokehouse.silver.build import build_silver, silver_summary
+from spokehouse.silver.incremental import load_new_files
 from spokehouse.sources import storage, tables
 from spokehouse.sources.lake import Lake
 from spokehouse.sources.manifest import ManifestError
@@ -84,8 +87,14 @@ def _silver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return silver_summary(spark, args.bronze, args.silver)
 
 
+def _silver_append(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take only the new and replaced bronze files into silver."""
+    return load_new_files(spark, args.bronze, args.silver).summary().orderBy("table_name")
+
+
 def _gold(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish the star schema over silver, store it and check it."""
+    publish_analyst_views(spark, args.silver, args.namespace)
     return build_gold(spark, args.silver, args.gold, args.namespace, args.mode)
 
 
@@ -96,15 +105,28 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return summary.orderBy("year")
 
 
+def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Carry only the new and replaced files of a manifest through all three layers."""
+    lake = Lake(args.bronze, args.silver, args.gold)
+    run = run_daily_load(spark, args.manifest, args.base_url, lake, args.namespace)
+    print(f"gold lagged silver by {run.gold_lag} load(s) and is now up to date")
+    return run.silver.summary().orderBy("table_name")
+
+
+def _measures(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Compute every measure of the dashboard from the gold files."""
+    return as_measures(gold_reports(spark, args.silver, args.gold))
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild the dashboard's extract from the gold files."""
     return refresh_extract(spark, args.silver, args.gold)
 
 
 def _footprint(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Show the files and bytes of every folder of the three layers."""
+    """Show the files and bytes of every table of the three layers, beside their sources."""
     lake = Lake(args.bronze, args.silver, args.gold)
-    return storage_footprint(spark, lake).orderBy("layer", "folder")
+    return storage_footprint(spark, lake).orderBy("layer", "table_name")
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -125,8 +147,11 @@ def _parser() -> argparse.ArgumentParser:
 
     add("ingest", _ingest, "--manifest --base-url --bronze")
     add("silver", _silver, "--bronze --silver --mode")
+    add("silver-append", _silver_append, "--bronze --silver")
     add("gold", _gold, "--silver --gold --namespace --mode")
     add("load", _load, "--manifest --base-url --bronze --silver --gold --namespace --mode")
+    add("daily", _daily, "--manifest --base-url --bronze --silver --gold --namespace")
+    add("measures", _measures, "--silver --gold")
     add("refresh", _refresh, "--silver --gold")
     add("footprint", _footprint, "--bronze --silver --gold")
     add("run", _run, "--feeds").add_argument("job", choices=available_jobs(), metavar="job")

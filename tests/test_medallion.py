@@ -52,8 +52,9 @@ def test_a_rerun_redoes_nothing_and_overwrite_takes_in_new_files(spark, tmp_path
     assert file_states(tmp_path / "lake") == finished
 
     publish(tmp_path / "host", {**sources, "more.csv": (datasets.RETURNS, "1/1/2024,1,1,1")})
-    assert bag(run_load(spark, *outside, lake, "loaded")) == bag(SUMMARY)
-    assert caplog.text.count("finished silver tables were kept") == 1
+    for warnings in (1, 2):
+        assert bag(run_load(spark, *outside, lake, "loaded")) == bag(SUMMARY)
+        assert caplog.text.count("gold is stale: files of returns landed") == warnings
     assert bag(run_load(spark, *outside, lake, "loaded", "overwrite")) == bag(
         [*SUMMARY, (2024, 0, 1, -1, 5, 5, 1, 0, 1, 0)]
     )
@@ -70,17 +71,22 @@ def test_the_commands_run_the_layers_one_by_one(spark, tmp_path, sources, capsys
     cli.main(["gold", silver, gold, "--namespace=commands"])
     cli.main(["load", *outside, bronze, silver, gold, "--namespace=commands"])
     cli.main(["refresh", silver, gold, f"--output={tmp_path / 'extract'}"])
+    cli.main(["measures", silver, gold])
     cli.main(["footprint", bronze, silver, gold, f"--output={tmp_path / 'footprint'}"])
     cli.main(["run", "yearly_quantity", f"--feeds={tmp_path / 'silver'}"])
 
-    landed_bytes = (tmp_path / "bronze" / "Sales 2023" / "sales.csv").stat().st_size
+    landed_bytes = (tmp_path / "bronze" / "Sales 2023" / "sales.csv" / "part-00000").stat().st_size
     footprint = bag(spark.read.parquet(str(tmp_path / "footprint")))
-    folders = [(layer, path.name) for layer in layers for path in (tmp_path / layer).glob("[!_]*")]
-    assert bag(row[:2] for row in footprint) == bag(folders)
-    assert ("bronze", "Sales 2023", 1, landed_bytes) in footprint
+    tables = [*tmp_path.glob("[bs]*/[!_]*"), *tmp_path.glob("gold/ext*")]
+    assert bag(row[:2] for row in footprint) == bag(path.parts[-2:] for path in tables)
+    sold, returned = ((tmp_path / "host" / name).stat().st_size for name in ("sales.csv", "returns.csv"))
+    assert ("bronze", "Sales 2023", 4, 1, sold, 1, landed_bytes, landed_bytes / sold) in footprint
+    sizes = [path.stat().st_size for path in tmp_path.glob("gold/extsales_fact/*/*.parquet")]
+    fact_figures = (4, 2, sold + returned, len(sizes), sum(sizes), sum(sizes) / (sold + returned))
+    assert ("gold", "extsales_fact", *fact_figures) in footprint
     printed = capsys.readouterr().out
     assert "|2023|6 " in printed
-    for word in ("landed", "refused_records", "extsales_fact", "with_date"):
+    for word in ("landed", "refused_records", "extsales_fact", "with_date", "kpi_summary"):
         assert word in printed
     assert bag(spark.read.parquet(str(tmp_path / "extract"))) == bag(
         [
