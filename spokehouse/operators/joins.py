@@ -29,10 +29,11 @@ def lookup(
     how: JoinKind = "left",
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join every row to a table that has one row per key, with the same result as a plain join.
+    """Join every row to a table that has few rows per key, with the same result as a plain join.
 
     Beyond broadcast size, a probe of the keys finds the hot ones, null included. Their rows stay
-    where they are and meet a broadcast of just those keys; only the other rows are shuffled.
+    where they are and meet a broadcast of just those keys, once that is counted and found small.
+    Only the other rows are shuffled.
 
     Args:
         rows: The large side.
@@ -51,12 +52,10 @@ def lookup_in_pieces(
     on: Sequence[str],
     how: JoinKind = "left",
     keys_from: DataFrame | None = None,
-    unique: bool = True,
 ) -> list[DataFrame]:
     """The result of ``lookup`` as one or two pieces that share no key.
 
-    Each piece still has its partitioning, which a union would make Spark forget. If the table is
-    not ``unique`` by key, the hot keys' rows are counted before they are broadcast.
+    Each piece still has its partitioning, which a union would make Spark forget.
     """
     keys = list(on)
     if fits_broadcast(table):
@@ -66,7 +65,7 @@ def lookup_in_pieces(
     hot_hashes = _common_values(rows if keys_from is None else keys_from, key_hash)
     is_hot = key_hash.isin(hot_hashes)
     hot_table = table.where(is_hot)
-    if not hot_hashes or not (unique or hot_table.count() <= _MOST_BROADCAST_ROWS):
+    if not hot_hashes or hot_table.count() > _MOST_BROADCAST_ROWS:
         return [rows.join(table, keys, how)]
     return [
         rows.where(~is_hot).join(table, keys, how),

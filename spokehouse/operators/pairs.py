@@ -4,10 +4,11 @@ A basket of n items holds n²/2 pairs, so a few huge baskets could swamp everyth
 defused by prefix filtering (Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data
 Cleaning", 2006). Each item holds back its ``min_baskets - 1`` largest baskets. A pair that shares
 ``min_baskets`` baskets still meets in the smallest of them, which neither item can have held
-back. Only pairs that do meet are then looked up in the held-back baskets, so counts stay exact.
+back. Only pairs that do meet, and could still reach the threshold, are stored and then looked up in
+the held-back baskets, so counts stay exact.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.frames import stack, top_k_within
@@ -24,45 +25,72 @@ def frequent_pairs(members: DataFrame, min_baskets: int, large_size: int = 32) -
         large_size: Only baskets with more items are held back. This changes the work, not the
             result.
     """
+    common = members.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
+    members = lookup(members, materialize(common, "common-items"), ["item"], "inner")
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(F.col("size") > large_size), "large-baskets")
-    in_large = materialize(lookup(members, large, ["basket"], "inner"), "large-members")
-    held = top_k_within(in_large, ["item"], "size", "basket", min_baskets - 1)
-    held = held.select("basket", "item")
+    sized = lookup(members, large, ["basket"])
+    in_large = materialize(sized.where(F.isnotnull("size")), "large-members")
 
-    offered = lookup(members, large, ["basket"]).join(held, ["basket", "item"], "left_anti")
-    met = materialize(_meetings(offered, large_size), "pairs")
-    counts = stack([met, _with_held_back(met, held, in_large)])
-    frequent = counts.where(F.col("shared") >= min_baskets)
-    return frequent.groupBy("item_a", "item_b").agg(F.max("shared").alias("shared"))
+    largest = top_k_within(in_large, ["item"], "size", "basket", min_baskets)
+    is_held = F.col("position") < min_baskets
+    reserves = largest.groupBy("item").agg(
+        F.collect_list(F.when(is_held, F.struct("basket", "size"))).alias("held"),
+        F.max(F.when(~is_held, F.col("size"))).alias("largest_offered"),
+    )
+    reserves = materialize(reserves, "held-baskets")
+    held = reserves.select("item", F.explode("held.basket").alias("basket"))
+    offered = in_large.join(held, ["basket", "item"], "left_anti")
+
+    meetings = [_pairs_in_small(sized.where(F.isnull("size"))), _pairs_in_large(offered, large_size)]
+    met = stack(meetings).groupBy("item_a", "item_b").agg(F.count("*").alias("shared"))
+    for side in ("a", "b"):
+        item, reserve = F.col("item").alias(f"item_{side}"), F.struct("*").alias(side)
+        met = lookup(met, reserves.select(item, reserve), [f"item_{side}"], keys_from=members.select(item))
+    met = met.select("item_a", "item_b", "shared", _open_questions().alias("questions"))
+    hopeful = materialize(met.where(F.col("shared") + F.size("questions") >= min_baskets), "pairs")
+
+    questions = hopeful.select("item_a", "item_b", F.inline("questions"))
+    confirmed = lookup(questions, in_large.select("basket", "item"), ["basket", "item"], "inner")
+    counts = stack([hopeful.drop("questions"), confirmed.withColumn("shared", F.lit(1))])
+    totals = counts.groupBy("item_a", "item_b").agg(F.sum("shared").alias("shared"))
+    return totals.where(F.col("shared") >= min_baskets)
+
+
+def _pairs_in_small(members: DataFrame) -> DataFrame:
+    """The pairs of baskets of bounded size, formed inside each basket's array without a join."""
+    baskets = members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    firsts = baskets.select("items", F.posexplode("items").alias("place", "item_a"))
+    later = F.slice("items", F.col("place") + 2, F.size("items"))
+    return firsts.select("item_a", F.explode(later).alias("item_b"))
 
 
-def _meetings(members: DataFrame, block_size: int) -> DataFrame:
-    """Count the offered baskets of each pair. A large basket is joined block by block."""
-    blocks = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
+def _pairs_in_large(members: DataFrame, block_size: int) -> DataFrame:
+    """The pairs of large baskets, each of which is joined with itself block by block."""
+    blocks = F.ceil(F.col("size") / block_size)
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
     own_block = F.pmod(F.xxhash64("item"), blocks)
     firsts = members.select("basket", F.col("item").alias("item_a"), every_block.alias("block"))
     seconds = members.select("basket", F.col("item").alias("item_b"), own_block.alias("block"))
-    return (
-        firsts.join(seconds.hint("merge"), ["basket", "block"])
-        .where(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("shared"))
-    )
+    pairs = firsts.join(seconds.hint("merge"), ["basket", "block"])
+    return pairs.where(F.col("item_a") < F.col("item_b")).select("item_a", "item_b")
 
 
-def _with_held_back(met: DataFrame, held: DataFrame, in_large: DataFrame) -> DataFrame:
-    """The full counts of the pairs whose items are both in large baskets.
+def _open_questions() -> Column:
+    """The baskets that one item of a pair held back and the other ``item`` could be in.
 
-    Each basket that either item held back adds one if the other item is in it too.
+    It can only be in such a basket if it held that back too, or offered one at least as large.
     """
-    lists = held.groupBy("item").agg(F.collect_list("basket").alias("baskets"))
-    pairs = lookup(met, lists.toDF("item_a", "held_a"), ["item_a"], "inner")
-    pairs = lookup(pairs, lists.toDF("item_b", "held_b"), ["item_b"], "inner", keys_from=met)
-    is_held_by_a = F.array_contains("held_a", F.col("basket"))
-    questions = pairs.withColumn("basket", F.explode(F.array_union("held_a", "held_b"))).withColumn(
-        "item", F.when(is_held_by_a, F.col("item_b")).otherwise(F.col("item_a"))
-    )
-    found = lookup(questions, in_large.select("basket", "item"), ["basket", "item"], "inner")
-    return found.groupBy("item_a", "item_b").agg((F.max("shared") + F.count("*")).alias("shared"))
+
+    def questions(holder: Column, other: Column, counts_common: bool) -> Column:
+        def is_open(held: Column) -> Column:
+            is_common = F.array_contains(other.held, held)
+            return F.when(is_common, counts_common).otherwise(held["size"] <= other.largest_offered)
+
+        return F.transform(
+            F.filter(holder.held, is_open),
+            lambda held: F.struct(held.basket.alias("basket"), other["item"].alias("item")),
+        )
+
+    a, b = F.col("a"), F.col("b")
+    return F.coalesce(F.concat(questions(a, b, True), questions(b, a, False)), F.array())

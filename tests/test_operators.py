@@ -10,7 +10,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.operators import pairs
+from spokehouse.operators import joins, pairs
 from spokehouse.operators.batches import load_windows
 from spokehouse.operators.comparison import reconcile, same_rows
 from spokehouse.operators.components import connected_components
@@ -18,9 +18,11 @@ from spokehouse.operators.date_columns import keep_dated, type_dates
 from spokehouse.operators.joins import as_of, lookup
 from spokehouse.operators.numbering import number_rows
 from spokehouse.operators.quantiles import exact_percentiles
+from spokehouse.operators.versions import merge_versions
 from spokehouse.session import session_settings
+from spokehouse.sources.tables import materialize
 from tests.awkward_feeds import BAD_DATES, GOOD_DATES
-from tests.support import bag, frame, partition_sizes
+from tests.support import bag, frame, partition_sizes, plan_of
 
 
 @pytest.fixture
@@ -43,6 +45,23 @@ def test_lookup_spreads_a_key_that_holds_half_the_rows(spark, hot_key):
     assert max(partition_sizes(joined)) < 16_000 / 5
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("limit, is_broadcast", [(50, True), (49, False)])
+def test_the_rows_of_hot_keys_are_counted_before_a_broadcast(spark, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(joins, "_MOST_BROADCAST_ROWS", limit)
+    rows, table = (spark.range(size).select((F.col("id") % 1).alias("key")) for size in (9000, 50))
+    assert ("Broadcast" in plan_of(lookup(rows, table, ["key"]))) == is_broadcast
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_a_merge_gives_the_same_rows_on_both_sides_of_the_broadcast_limit(spark, threshold):
+    stored = frame(spark, "key int, version int", [(1, 0), (1, 0), (2, 0), (2, 0), (None, 0)])
+    batch = frame(spark, "key int, version int", [(2, 1), (None, 1)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        merged = bag(merge_versions(stored, batch, "key", ["version"]))
+    assert merged == bag([(1, 0), (1, 0), (2, 1), (None, 1)])
+
+
 def test_dates_typed_in_bulk_equal_parsed_ones(spark):
     days = (date(1999, 12, 1) + timedelta(days=step) for step in range(0, 15_000, 7))
     texts = [*GOOD_DATES, *BAD_DATES, *(f"{day.month}/{day.day}/{day.year}" for day in days)]
@@ -158,6 +177,21 @@ def test_two_huge_baskets_count_without_their_billions_of_pairs(spark):
     assert bag(pairs.frequent_pairs(small.union(huge), min_baskets=3)) == bag([(5, 6, 3)])
 
 
+def test_only_pairs_that_can_reach_the_threshold_are_stored(spark, monkeypatch):
+    stored = {}
+    monkeypatch.setattr(pairs, "materialize", lambda rows, n: stored.setdefault(n, materialize(rows, n)))
+    # Items on a grid share its rows and columns; those on its diagonal also share a smaller basket.
+    cells = [(row, column) for row in range(40) for column in range(40)]
+    records = [(basket, 40 * row + column) for row, column in cells for basket in (row, 40 + column)]
+    records += [(100 + item, item) for item in range(1600)] + [(80, 41 * n) for n in range(35)]
+    records += [(basket, item) for basket in (81, 82, 83) for item in (0, 41)] + [(84, 1), (84, 2)]
+
+    found = pairs.frequent_pairs(frame(spark, "basket int, item int", records), min_baskets=3)
+
+    assert bag(found) == bag([(0, 41, 4)])
+    assert stored["pairs"].count() == 1
+
+
 def test_reconcile_pairs_repeats_one_to_one_and_matches_nulls(spark):
     view = frame(spark, "a int, b string", [(1, "x")] * 3 + [(None, None), (2, "y")])
     table = frame(spark, "a int, b string", [(1, "x"), (None, None), (2, "Y")])
