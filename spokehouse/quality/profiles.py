@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField
+from pyspark.sql.types import NumericType, StringType, StructField
 
 from spokehouse.operators.date_columns import type_dates
 from spokehouse.operators.frames import stack
@@ -20,10 +20,13 @@ def feed_shapes(sales: DataFrame) -> DataFrame:
 def profile(rows: DataFrame) -> DataFrame:
     """One row per column of any table: non-null count, mean, sample deviation and extremes.
 
-    Unlike ``describe``, it covers dates and keeps the statistics numeric. Each column is read
-    once, by an aggregation of its own, as text extremes would slow down one shared by all.
+    Unlike ``describe``, it covers dates and keeps the statistics numeric. The columns of fixed
+    width share one aggregation. The text columns share another, as their extremes need a slower one.
     """
-    return stack(rows.agg(*_column_statistics(field)) for field in rows.schema)
+    texts = [field for field in rows.schema if isinstance(field.dataType, StringType)]
+    groups = filter(None, ([field for field in rows.schema if field not in texts], texts))
+    lists = (F.array(*(F.struct(*_column_statistics(field)) for field in group)) for group in groups)
+    return stack(rows.agg(found.alias("columns")).select(F.inline("columns")) for found in lists)
 
 
 def sales_for_product(sales: DataFrame, product_key: int) -> DataFrame:
