@@ -1,6 +1,6 @@
 """Predicting which buyers will buy nothing in the coming months.
 
-The model learns by replaying the past: it looks at the buyers as they were one and two horizons
+The model learns by replaying the past: it looks at the buyers as they were some horizons
 before the cutoff, and at whether they then came back. Nothing from the cutoff on reaches it.
 """
 
@@ -18,8 +18,8 @@ from spokehouse.sources.tables import materialize
 
 _LOOKBACK_DAYS = {"days_half_year": 182, "days_quarter": 91}
 _HABITS = ("recency_days", "days_ever", *_LOOKBACK_DAYS)
-# A silence of more than two years says no more, and stray ancient dates must not tilt the fit.
-_LONGEST_SILENCE = 730
+# Every further silent day counts, but ever less, so that stray ancient dates cannot tilt the fit.
+_DAYS_TO_HALF_WEIGHT = 730
 
 
 @dataclass(frozen=True)
@@ -35,19 +35,24 @@ class ChurnModel:
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 
-# With nothing to learn from, the odds are even after 100 silent days and rise with the silence.
+# With nothing to learn from, the odds are even after 116 silent days and rise with the silence.
 _UNTRAINED = ChurnModel(intercept=-2.0, weights=[0.2])
 
 
-def churn_prediction(sales: DataFrame, cutoff: date, horizon_months: int = 6) -> DataFrame:
+def churn_prediction(
+    sales: DataFrame, cutoff: date, horizon_months: int = 6, training_origins: int = 2
+) -> DataFrame:
     """For everyone who bought before the cutoff, the predicted and the actual outcome.
 
     ``churn_probability`` is the chance of no purchase in the months from the cutoff on, and
-    ``churned`` is whether that came true as far as ``sales`` shows.
+    ``churned`` is whether that came true as far as ``sales`` shows. The model learns from
+    ``training_origins`` earlier dates, one horizon apart; more of them help a long and stable
+    history. At each, a buyer's habits cover all earlier purchases.
     """
     days = customer_lines(sales).select("customer_key", "order_date").distinct()
     days = materialize(days, "buying-days")
-    model = train_churn_model(days.where(F.col("order_date") < cutoff), cutoff, horizon_months)
+    history = days.where(F.col("order_date") < cutoff)
+    model = train_churn_model(history, cutoff, horizon_months, training_origins)
     return buying_habits(days, [F.lit(cutoff)], horizon_months).select(
         "customer_key", "recency_days", "churned", model.probability().alias("churn_probability")
     )
@@ -71,9 +76,12 @@ def buying_habits(days: DataFrame, origins: Sequence[Column], horizon_months: in
     )
 
 
-def train_churn_model(history: DataFrame, cutoff: date, horizon_months: int) -> ChurnModel:
+def train_churn_model(
+    history: DataFrame, cutoff: date, horizon_months: int, training_origins: int
+) -> ChurnModel:
     """Fit the model to the distinct buying days before the cutoff."""
-    origins = [F.add_months(F.lit(cutoff), -steps * horizon_months) for steps in (1, 2)]
+    steps = range(1, training_origins + 1)
+    origins = [F.add_months(F.lit(cutoff), -step * horizon_months) for step in steps]
     # Buyers with the same habits and outcome train as one weighted example.
     habits = buying_habits(history, origins, horizon_months)
     examples = habits.groupBy(*_HABITS, F.col("churned").cast("double").alias("label")).count()
@@ -87,6 +95,7 @@ def train_churn_model(history: DataFrame, cutoff: date, horizon_months: int) ->
 
 
 def _features() -> list[Column]:
-    silence = F.sqrt(F.least("recency_days", F.lit(_LONGEST_SILENCE)))
+    days = F.col("recency_days")
+    silence = F.sqrt(days / (1 + days / _DAYS_TO_HALF_WEIGHT))
     loyalty = F.log1p("days_ever")
     return [silence, loyalty, silence * loyalty, *map(F.log1p, _LOOKBACK_DAYS)]

@@ -3,12 +3,14 @@
 The whole business has a smooth yearly rhythm and a growth rate, which its totals show clearly.
 Single subcategories are noisier, but each has its own season. So the total of a week is forecast
 first, and then shared out as the subcategories shared the same calendar month in past years.
+All history counts, with weights that fade with age.
 """
 
+import math
 from collections import Counter
 from collections.abc import Mapping
 from datetime import date, timedelta
-from statistics import fmean
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,27 +23,32 @@ from spokehouse.sources.tables import materialize
 
 _KEY = "product_subcategory_key"
 _YEAR_WEEKS = 52
-_HISTORY_YEARS = 3
 _SMOOTHING_WEEKS = 2
-_RECENT_WEEKS = 8
+# The weight of a year of history against the year after it.
+YEARLY_FADE = 0.7
+# Without a year of history, a week weighs this much against the week after it.
+_WEEKLY_FADE = 0.9
+# How much the log of yearly sales usually moves. Growth that is less certain than this is damped.
+_USUAL_CHANGE = 0.25
 # A month's shares are blended with the all-year shares, which weigh as much as this many units.
 _PRIOR_UNITS = 300
 
 
 def demand_forecast(
-    sales: DataFrame, products: DataFrame, cutoff: date, weeks: int = 13
+    sales: DataFrame, products: DataFrame, cutoff: date, weeks: int = 13, fade: float = YEARLY_FADE
 ) -> DataFrame:
     """For every subcategory sold before the cutoff and each week from it, forecast and outcome.
 
     ``forecast_units`` is learned from the lines before the cutoff alone. ``actual_units`` is what
-    ``sales`` shows for the week that begins on ``week_start``.
+    ``sales`` shows for the week that begins on ``week_start``. ``fade`` is the weight of a year of
+    history against the year after it.
     """
     demand = materialize(daily_demand(sales, products), "demand")
     is_past = F.col("order_date") < cutoff
     week_start = F.date_sub("order_date", F.datediff("order_date", F.lit(cutoff)) % 7)
     actual = demand.where(~is_past).groupBy(_KEY, week_start.alias("week_start")).sum("units")
     return (
-        forecast_weeks(demand.where(is_past), cutoff, weeks)
+        forecast_weeks(demand.where(is_past), cutoff, weeks, fade)
         .join(actual, [_KEY, "week_start"], "left")
         .select(
             _KEY,
@@ -61,20 +68,23 @@ def daily_demand(sales: DataFrame, products: DataFrame) -> DataFrame:
     return keep_dated(subtotals, "order_date")
 
 
-def forecast_weeks(history: DataFrame, cutoff: date, weeks: int) -> DataFrame:
+def forecast_weeks(history: DataFrame, cutoff: date, weeks: int, fade: float) -> DataFrame:
     """``forecast_units`` per subcategory and ``week_start``, from demand before the cutoff."""
-    is_recent = F.col("order_date") >= cutoff - timedelta(weeks=_YEAR_WEEKS * _HISTORY_YEARS)
-    units = F.when(is_recent, F.greatest("units", F.lit(0)))
-    # One number per day of three years, however large the history is.
-    by_day = dict(history.where(is_recent).groupBy("order_date").agg(F.sum(units)).collect())
+    sold = F.greatest("units", F.lit(0))
+    # One number per day, so the calendar bounds this however large the history is.
+    by_day = dict(sorted(history.groupBy("order_date").agg(F.sum(sold)).collect()))
+    last_day = max(by_day, default=cutoff)
     by_week, by_month = Counter(), Counter()
-    for day, sold in by_day.items():
-        by_week[(day - cutoff).days // 7] += sold
-        by_month[day.month] += sold
+    for day, amount in by_day.items():
+        by_week[(day - cutoff).days // 7] += amount
+        by_month[day.month] += amount * fade ** ((last_day - day).days / 365)
+    # A decimal weight keeps the sums exact, so they do not depend on the order of the rows.
+    weight = F.pow(F.lit(fade), F.datediff(F.lit(last_day), "order_date") / 365)
+    units = sold * weight.cast("decimal(13,12)")
 
     def share_of(month: int) -> Column:
-        all_year = F.col("all_year") / max(by_month.total(), 1)
-        in_month = F.col("monthly")[month - 1]
+        all_year = F.col("all_year").cast("double") / max(by_month.total(), 1)
+        in_month = F.col("monthly")[month - 1].cast("double")
         return (in_month + _PRIOR_UNITS * all_year) / (by_month[month] + _PRIOR_UNITS)
 
     def outlook(week: int, expected: float) -> Column:
@@ -84,7 +94,7 @@ def forecast_weeks(history: DataFrame, cutoff: date, weeks: int) -> DataFrame:
         return F.struct(F.lit(start).alias("week_start"), forecast.alias("forecast_units"))
 
     monthly = (total(F.when(F.month("order_date") == month, units)) for month in range(1, 13))
-    outlooks = (outlook(*pair) for pair in enumerate(forecast_totals(by_week, weeks)))
+    outlooks = (outlook(*pair) for pair in enumerate(forecast_totals(by_week, weeks, fade)))
     return (
         history.groupBy(_KEY)
         .agg(total(units).alias("all_year"), F.array(*monthly).alias("monthly"))
@@ -92,32 +102,59 @@ def forecast_weeks(history: DataFrame, cutoff: date, weeks: int) -> DataFrame:
     )
 
 
-def forecast_totals(past: Mapping[int, int], weeks: int) -> list[float]:
+def forecast_totals(past: Mapping[int, float], weeks: int, fade: float = YEARLY_FADE) -> list[float]:
     """The total units of weeks 0, 1, ... given those of the weeks -1, -2, ... before them.
 
-    A week is expected to repeat the weeks around it in past years, scaled by the yearly growth.
-    With less than a year of history, it is expected to repeat the most recent weeks.
+    A week is expected to repeat the weeks around it in all past years, scaled by the yearly growth.
+    Where the history has no such weeks, it is expected to repeat its weeks, the recent ones most.
     """
+    known = trading_weeks(past)
+    last, growth = max(known), _yearly_growth(known, fade)
+    # Growth only acts while the business trades, so it is never carried across a long silence.
+    trend = {week: growth ** ((n - len(known)) / _YEAR_WEEKS) for n, week in enumerate(known)}
+
+    def forecast(week: int) -> float:
+        weights = {
+            earlier: fade ** ((last - earlier) / _YEAR_WEEKS)
+            for earlier in known
+            if week - earlier > _SMOOTHING_WEEKS
+            and (week - earlier + _SMOOTHING_WEEKS) % _YEAR_WEEKS <= 2 * _SMOOTHING_WEEKS
+        }
+        if sum(weights.values()) < fade**2:
+            weights = {earlier: _WEEKLY_FADE ** (last - earlier) for earlier in known}
+        level = sum(weight * known[earlier] for earlier, weight in weights.items())
+        scale = sum(weight * trend[earlier] for earlier, weight in weights.items())
+        return level / scale * growth ** (week / _YEAR_WEEKS)
+
+    return [forecast(week) for week in range(weeks)]
+
+
+def trading_weeks(past: Mapping[int, float]) -> dict[int, float]:
+    """The units of every week in which the business traded, in order.
+
+    A week without sales counts as 0, unless it lies in a silence of more than a year. So sparse
+    demand is not inflated, and a stray date such as 1/1/1900 opens no century of empty weeks.
+    """
+    known = {}
+    for week, following in pairwise([*sorted(past), 0]):
+        end = following if following - week <= _YEAR_WEEKS else week + 1
+        known |= dict.fromkeys(range(week, end), 0) | {week: past[week]}
     # The history may begin in the middle of its first week.
-    known = {week: past[week] for week in sorted(past)[1:]} or dict(past) or {-1: 0}
-    growth = _yearly_growth(known)
-    recent = fmean(list(known.values())[-_RECENT_WEEKS:])
-    lags = [
-        years * _YEAR_WEEKS + offset
-        for years in range(1, _HISTORY_YEARS + 1)
-        for offset in range(-_SMOOTHING_WEEKS, _SMOOTHING_WEEKS + 1)
+    return dict(list(known.items())[1:]) or known or {-1: 0}
+
+
+def _yearly_growth(known: Mapping[int, float], fade: float) -> float:
+    """Weeks against the same weeks a year earlier, drawn towards 1 as far as they disagree."""
+    last = max(known)
+    pairs = [
+        (fade ** ((last - week) / _YEAR_WEEKS), known[week - _YEAR_WEEKS], units)
+        for week, units in known.items()
+        if week - _YEAR_WEEKS in known
     ]
-    forecasts = []
-    for week in range(weeks):
-        seen = (lag for lag in lags if week - lag in known)
-        alike = [known[week - lag] * growth ** (lag / _YEAR_WEEKS) for lag in seen]
-        forecasts.append(fmean(alike) if alike else recent)
-    return forecasts
-
-
-def _yearly_growth(known: Mapping[int, int]) -> float:
-    """Weeks against the same weeks a year earlier, believed only between halving and doubling."""
-    repeated = [week for week in known if week - _YEAR_WEEKS in known]
-    earlier = sum(known[week - _YEAR_WEEKS] for week in repeated)
-    later = sum(known[week] for week in repeated)
-    return min(max(later / earlier, 0.5), 2.0) if earlier else 1.0
+    earlier = sum(weight * before for weight, before, _ in pairs)
+    later = sum(weight * after for weight, _, after in pairs)
+    if len(pairs) < 2 or not earlier or not later:
+        return 1.0
+    change = math.log(later / earlier)
+    doubt = sum((weight * (after / later - before / earlier)) ** 2 for weight, before, after in pairs)
+    return math.exp(change * _USUAL_CHANGE**2 / (_USUAL_CHANGE**2 + doubt))

@@ -40,14 +40,14 @@ def customer_segments(profiles: DataFrame, segments: int = 5) -> DataFrame:
 def _fit_centres(
     profiles: DataFrame, features: list[Column], segments: int, tasks: int
 ) -> list[list[float]]:
-    # Buyers within a hundredth of a deviation train as one weighted point. The points are put in
-    # a fixed order, since the seeded start depends on the order in which it meets them.
+    # Buyers with equal measures train as one weighted point. The points are put in a fixed order,
+    # since the seeded start depends on the order in which it meets them.
     points = (
-        profiles.groupBy(F.array(*(F.rint(value * 100) / 100 for value in features)).alias("point"))
+        profiles.groupBy(*_MEASURES)
         .count()
-        .repartition(tasks, "point")
-        .sortWithinPartitions("point")
-        .select(array_to_vector("point").alias("features"), "count")
+        .repartition(tasks, *_MEASURES)
+        .sortWithinPartitions(*_MEASURES)
+        .select(array_to_vector(F.array(*features)).alias("features"), "count")
         .persist()
     )
 

@@ -1,7 +1,7 @@
 """The models beat their simple baselines on held-out time, and never see that time."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from itertools import islice
 
 import numpy as np
@@ -12,7 +12,7 @@ from spokehouse.analytics.customers import buyer_profiles
 from spokehouse.crosscheck import crosscheck_sql
 from spokehouse.functions.dates import parse_date
 from spokehouse.models import churn, demand, jobs, recommendations, segments
-from spokehouse.sources.datasets import SALES
+from spokehouse.sources.datasets import PRODUCTS, SALES
 from spokehouse.sources.feeds import Feeds
 from tests.support import bag, feed, frame, run_duckdb
 
@@ -115,10 +115,39 @@ def test_forecasts_of_odd_feeds_cover_every_week(spark, odd_feeds):
 def test_total_forecasts_carry_growth_forward_or_repeat_a_short_history():
     growing = {week: 1000 * 1.2 ** (week / 52) for week in range(-120, 0)}
     assert demand.forecast_totals(growing, 2) == pytest.approx([1000, 1000 * 1.2 ** (1 / 52)])
-    assert demand.forecast_totals({-3: 1, -2: 10, -1: 20}, 2) == [15, 15]
+    assert demand.forecast_totals({-3: 1, -2: 10, -1: 20}, 2) == pytest.approx([29 / 1.9] * 2)
     assert demand.forecast_totals({}, 1) == [0]
 
 
+def test_weeks_without_sales_count_as_zero_but_a_stray_date_adds_none():
+    sparse = dict.fromkeys(range(-160, 0, 4), 100)
+    assert sum(demand.forecast_totals(sparse, 12)) == pytest.approx(300, rel=0.01)
+    with_stray = demand.forecast_totals({-6496: 1, **dict.fromkeys(range(-30, 0), 50)}, 13)
+    assert with_stray == pytest.approx([50] * 13)
+
+
+def test_old_years_move_the_forecast_and_fast_growth_is_not_cut_off():
+    steady = dict.fromkeys(range(-400, 0), 100)
+    assert demand.forecast_totals(steady | {-260: 5000}, 1)[0] > 1.3 * demand.forecast_totals(steady, 1)[0]
+    tripling = {week: 1000 * 3 ** (week / 52) for week in range(-120, 0)}
+    assert demand.forecast_totals(tripling, 1) == pytest.approx([1000])
+
+
+def test_a_history_that_ended_years_ago_still_gives_a_forecast(spark):
+    days = (date(2021, 1, 3) - timedelta(days=age) for age in range(800))
+    lines = ({"order_date": f"{day:%m/%d/%Y}", "product_key": 1, "order_quantity": 10} for day in days)
+    products = feed(spark, PRODUCTS, {"product_key": 1, "product_subcategory_key": 1})
+    found = demand.demand_forecast(feed(spark, SALES, *lines), products, date(2024, 7, 1))
+    assert [row.forecast_units for row in found.collect()] == pytest.approx([70] * 13)
+
+
+def test_every_further_silent_day_raises_the_risk_of_churn(spark):
+    lines = [{"customer_key": year, "order_date": f"1/1/{year}"} for year in (1900, 2015, 2020)]
+    found = churn.churn_prediction(feed(spark, SALES, *lines), date(2024, 1, 1), training_origins=4)
+    risks = [row.churn_probability for row in found.orderBy("customer_key").collect()]
+    assert risks[0] > risks[1] > risks[2]
+
+
 def recommended_and_bought(spark, data_dir):
     """The recommendations per buyer, once checked for their form, and what was bought when."""
     before, after, lists = defaultdict(set), defaultdict(set), defaultdict(list)
