@@ -1,3 +1,3 @@
 """A retail sales lakehouse on PySpark: CSV feeds in, star schema and reports out."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
