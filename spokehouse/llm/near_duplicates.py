@@ -1,9 +1,10 @@
 """Group documents that are exact or near copies of each other.
 
 1. One pass sketches every text with ``order_minhash``. Exact copies collapse to one document.
-2. Documents that share a sketch form a bucket. Large buckets are salted into blocks of bounded
-   size, and one task verifies each block with ``alignment``. It returns a spanning forest, never
-   pairs. As every sketch salts differently, a huge group of copies connects in linear work.
+2. Documents that share a sketch form a bucket. Small buckets with the same first document merge,
+   and large ones are salted into blocks of bounded size. One task verifies each block with
+   ``alignment`` and returns a spanning forest, never pairs. As every sketch salts differently, a
+   huge group of copies connects in linear work.
 3. A split bucket may still hide links between its blocks. Documents with too many k-mers that no
    other has cannot be part of one. Of the rest, those outside the bucket's largest class meet all
    others, block against block. So no candidate is capped or dropped.
@@ -25,6 +26,8 @@ from spokehouse.operators.joins import lookup
 from spokehouse.sources.tables import materialize
 
 _MOST_DOCUMENTS_PER_BLOCK = 1000
+# Buckets up to this share of a block may merge. A document leads at most one bucket per sketch.
+_LOAD_OF_A_SMALL_BUCKET = 0.25
 
 
 @dataclass(frozen=True)
@@ -54,14 +57,13 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id``, and whether it is ``kept`` for its class.
 
-    Two documents are linked if they share a sketch and their alignment reaches ``threshold``.
-    ``class_id`` is the lowest id that a chain of links reaches, and that document is the kept one.
+    Two documents are linked if their sketches bring them together and their alignment reaches
+    ``threshold``. ``class_id`` is the lowest id that a chain of links reaches; that one is kept.
 
     Whole texts are compared, however long, ignoring case and the kind of white space. Texts without
     words, null among them, are copies of each other. Rows that share an id are one document, which
     any of its texts can link. Rows with a null id are left out, other columns are ignored, and an
-    empty table gives an empty result. ``words_per_block`` bounds the memory of a task and has no
-    effect on the result.
+    empty table gives an empty result. ``words_per_block`` bounds the memory of a task.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
@@ -69,7 +71,7 @@ def near_duplicate_classes(
     texts = docs.select(
         tasks.column(id_col).cast("long").alias("doc_id"), tasks.text_of(text_col).alias("text")
     ).where(F.col("doc_id").isNotNull())
-    summary = "fingerprint binary, n_kmers long, buckets array<long>"
+    summary = "fingerprint binary, n_kmers long, sketches array<long>"
     sketched = tasks.map_values(texts, F.col("text"), ["doc_id"], summary, lambda: sketcher.summarize)
     sketched = materialize(sketched, "sketches")
 
@@ -116,26 +118,28 @@ def _collapse_copies(sketched: DataFrame) -> tuple[DataFrame, DataFrame]:
     copied = materialize(groups.where(F.col("root") < F.col("last")).drop("last"), "copied")
     marked = lookup(sketched, copied, ["fingerprint"])
     is_copy = F.coalesce("root", "doc_id") != F.col("doc_id")
-    return marked.where(~is_copy), marked.where(is_copy).select(F.col("doc_id").alias("node"), "root")
+    links = marked.where(is_copy).select(F.col("doc_id").alias("node"), "root")
+    return marked.where(~is_copy), links
 
 
 def _shared_buckets(originals: DataFrame, words_per_block: int) -> DataFrame:
-    """The members of buckets with several documents; of buckets with the same members, only one.
+    """The members of the buckets that hold several documents.
 
     ``load`` is the share of a block that a document takes, and ``blocks`` what its bucket needs.
+    Near copies meet under most sketches, so merging their buckets spares sending them many times.
     """
-    load = F.greatest(F.col("n_kmers") / words_per_block, F.lit(1 / _MOST_DOCUMENTS_PER_BLOCK))
-    entries = originals.select("doc_id", "n_kmers", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(
+    least_load = F.lit(1 / _MOST_DOCUMENTS_PER_BLOCK)
+    load = F.least(F.greatest(F.col("n_kmers") / words_per_block, least_load), F.lit(1.0))
+    entries = originals.select("doc_id", "n_kmers", F.explode("sketches").alias("sketch"))
+    is_small = F.sum(load) <= _LOAD_OF_A_SMALL_BUCKET
+    buckets = entries.groupBy("sketch").agg(
+        F.when(is_small, F.xxhash64(F.min("doc_id"))).otherwise(F.col("sketch")).alias("bucket"),
+        F.ceil(F.sum(load)).alias("blocks"),
         F.count("*").alias("size"),
-        F.ceil(F.sum(F.least(load, F.lit(1.0)))).alias("blocks"),
-        F.sum(F.xxhash64("doc_id").cast("decimal(20, 0)")).alias("roster"),
     )
-    shared = buckets.where(F.col("size") > 1).groupBy("roster", "size")
-    shared = shared.agg(F.min("bucket").alias("bucket"), F.max("blocks").alias("blocks"))
-    shared = materialize(shared.select("bucket", "blocks"), "buckets")
-    members = materialize(lookup(entries, shared, ["bucket"], "inner"), "members")
-    return members.withColumn("load", F.least(load, F.lit(1.0)))
+    shared = materialize(buckets.where(F.col("size") > 1).drop("size"), "buckets")
+    members = lookup(entries, shared, ["sketch"], "inner").drop("sketch").distinct()
+    return materialize(members, "members").withColumn("load", load)
 
 
 def _salt(blocks: Column) -> Column:
