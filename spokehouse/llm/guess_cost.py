@@ -54,6 +54,7 @@ _REPEATS = [re.compile(rf"(?s)(.{{1,{_LONGEST_PATTERN}}}{lazy})\1+") for lazy in
 
 _BRUTE_FORCE_PER_CHARACTER = 1.0
 _COST_OF_A_JOINT = 0.3
+_WINDOW = 1024
 
 
 class Segment(NamedTuple):
@@ -89,12 +90,32 @@ class GuessModel:
         self._ranks = prefixes | {word: rank for rank, word in enumerate(ranked, 1)}
 
     def guess(self, value: str) -> Guess:
-        """The cheapest way to guess ``value``. Each joint between two segments costs a little."""
+        """The cheapest way to guess ``value``. Each joint between two segments costs a little.
+
+        To bound the memory, a very long value is covered window by window.
+        """
+        cost, segments = -_COST_OF_A_JOINT, []
+        for shift in range(0, len(value), _WINDOW):
+            for kind, start, end, own_cost in self._cheapest_cover(value[shift : shift + _WINDOW]):
+                segments.append(Segment(kind, shift + start, shift + end, own_cost))
+                cost += _COST_OF_A_JOINT + own_cost
+        return Guess(max(cost, 0.0), segments)
+
+    def patterns(self, value: str) -> Iterator[Segment]:
+        """Every span of ``value`` that a pattern explains."""
+        yield from self._words(value)
+        yield from self._repeats(value)
+        yield from _walks(value)
+        for pattern, guesses in _DATES:
+            for found in pattern.finditer(value):
+                yield Segment("date", *found.span(1), math.log10(guesses))
+
+    def _cheapest_cover(self, value: str) -> list[Segment]:
         ending_at: dict[int, list[Segment]] = {}
         for segment in self.patterns(value):
             ending_at.setdefault(segment.end, []).append(segment)
 
-        best, last, brute_start = [-_COST_OF_A_JOINT], [], 0
+        best, last, brute_start = [0.0], [], 0
 
         def total(segment: Segment) -> float:
             return best[segment.start] + _COST_OF_A_JOINT + segment.cost
@@ -110,16 +131,7 @@ class GuessModel:
         while end:
             segments.append(last[end - 1])
             end = segments[-1].start
-        return Guess(max(best[-1], 0.0), segments[::-1])
-
-    def patterns(self, value: str) -> Iterator[Segment]:
-        """Every span of ``value`` that a pattern explains."""
-        yield from self._words(value)
-        yield from self._repeats(value)
-        yield from _walks(value)
-        for pattern, guesses in _DATES:
-            for found in pattern.finditer(value):
-                yield Segment("date", *found.span(1), math.log10(guesses))
+        return segments[::-1]
 
     def _words(self, value: str) -> Iterator[Segment]:
         lower = "".join(letter.lower()[0] for letter in value)

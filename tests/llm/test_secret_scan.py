@@ -78,6 +78,14 @@ def test_guess_cost_tells_passwords_from_placeholders(text, found):
     assert [(span.kind, text[span.start : span.end]) for span in scanner().scan(text)] == found
 
 
+def test_a_very_long_value_is_rated_whole():
+    guess = GuessModel().guess("a" * 3072 + "T9v#Lq2&Zp")
+    assert [segment[:3] for segment in guess.segments[-2:]] == [
+        ("repeat", 2048, 3072),
+        ("brute_force", 3072, 3082),
+    ]
+
+
 def test_base_spans_equal_those_of_the_plain_patterns(spark, tmp_path):
     parts = ["Token", "API_key", "paſſword", "to\u212aen", "=", ": ", '"', "'", " ", "\n", "😀"]
     parts += ["secret=", "AKIA", "AKIA0123", "ABCDEFGH", "0123456789abcdef", "abc", "x.y/z"]
