@@ -50,6 +50,7 @@ _FURNITURE_WORDS = set(
     promo comment comments reply replies discussion
     """.split()
 )
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
 _STATE_CLASS = re.compile(r"\b(?:has|with|no|is|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Like siblings beyond this many, as in a long thread, share one node. So do all like paragraphs.
@@ -154,8 +155,9 @@ class _Reader:
     def _role(self, tag: str, attributes: dict[str, str]) -> str:
         words = _name_words(attributes) if attributes else set()
         if tag == "header" or "header" in words:
-            return "" if self._open_tags["article"] else FURNITURE
-        if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS or attributes and _is_hidden(attributes):
+            is_inside = self._open_tags["article"] or self._open_tags["main"]
+            return "" if is_inside or words & _ARTICLE_WORDS else FURNITURE
+        if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS or _is_hidden(attributes):
             return FURNITURE
         if tag == "article" or attributes.get("role") == "article":
             return ARTICLE

@@ -20,7 +20,11 @@ _ATTENUATION = 0.9
 _MOST_STYLES_THAT_COUNT = 4
 # Keeps the nodes of a site whose pages are all equal comparable by their amount of text.
 _LEAST_IMPORTANCE = 0.01
-_SHARE_OF_A_HEADED_BRANCH = 0.2
+# From this share of another's important text on, a branch is more than a note beside it.
+_SUBSTANTIAL_SHARE = 0.2
+# These tags, without a class or an id, say nothing about whether two siblings belong together.
+_LAYOUT_TAGS = {"div", "table", "tr", "td"}
+_LISTING_TAGS = {"ul", "ol", "dl", "table", "caption", "tr", "td", "th"}
 
 
 @dataclass(eq=False)
@@ -72,8 +76,8 @@ def main_nodes(nodes: list[StyleNode], threshold: float) -> list[bool]:
 
     The main text lies in the heaviest branch that the markup calls an article, or else in the
     smallest branch that holds the bulk of the important text. Within it, a branch goes if its
-    importance is below ``threshold`` times that of the body text. Plain paragraphs and headings of
-    an article always stay, since a page does not lose its text for having copies.
+    importance is below ``threshold`` times that of the body text. Plain paragraphs, headings, lists
+    and tables of an article always stay, since a page does not lose its text for having copies.
     """
     for node in nodes[1:]:
         nodes[node.parent].children.append(node)
@@ -88,7 +92,8 @@ def main_nodes(nodes: list[StyleNode], threshold: float) -> list[bool]:
         top = inner
 
     def stays(node: StyleNode) -> bool:
-        is_running_text = top.role == ARTICLE and node.role in (PROSE, HEADLINE)
+        is_listing = node.signature in _LISTING_TAGS and node.plain > node.size / 2
+        is_running_text = top.role == ARTICLE and (node.role in (PROSE, HEADLINE) or is_listing)
         return is_running_text or node.importance >= cutoff or node.mass > top.mass / 2
 
     kept = [top]
@@ -117,16 +122,30 @@ def _marked_branch(root: StyleNode) -> StyleNode:
 
 def _dominant_child(node: StyleNode, cutoff: float) -> StyleNode | None:
     """The child that holds the main text, if nothing beside it looks like a part of that text."""
-    important = [child for child in node.children if child.importance >= cutoff]
     headed = [child for child in node.children if child.headline >= cutoff]
     best = max(headed or node.children, key=lambda child: child.mass, default=None)
-    share = _SHARE_OF_A_HEADED_BRANCH if headed else 0.5
-    if not best or len(best.children) < 1 or best.mass <= share * node.mass:
+    if not best or not (best.children or best.signature.startswith("td")):
         return None
-    if headed and all(child.role == HEADLINE for child in best.children):
+    body = best.mass - sum(child.mass for child in best.children if child.role == HEADLINE)
+    if body <= (_SUBSTANTIAL_SHARE if headed else 0.5) * node.mass:
         return None
-    continues = (node.own_mass and node.content >= cutoff) or any(
-        other is not best and (other.role or other.signature == best.signature)
-        for other in important
-    )
-    return None if continues else best
+
+    # Beside a branch with both headline and body, only substantial text can be its continuation.
+    substantial = _SUBSTANTIAL_SHARE * best.mass
+    least_mass = substantial if headed else 0.0
+
+    def continues(other: StyleNode) -> bool:
+        if other.signature != best.signature:
+            return bool(other.role) and other.mass > least_mass
+        if other.signature not in _LAYOUT_TAGS:
+            return True
+        return not headed and other.mass > substantial and bool(_shape(other) & _shape(best))
+
+    others = (child for child in node.children if child is not best and child.importance >= cutoff)
+    has_own_text = node.own_mass > least_mass and node.content >= cutoff
+    return None if has_own_text or any(map(continues, others)) else best
+
+
+def _shape(node: StyleNode) -> set[str]:
+    """The kinds of children that hold a node's text. The empty one is the node itself."""
+    return {child.signature for child in node.children} | ({""} if node.own_mass else set())

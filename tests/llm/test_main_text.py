@@ -31,6 +31,23 @@ TEMPLATES = {
     "{body}</div><div class=r><div class=s><p>{random}</p></div></div></div><div class=t>Bye</div>",
 }
 
+# Single pages, where neither entropy nor names can help, with their articles.
+FIRST, SECOND, NOTE = prose(1, 120), prose(2, 50), prose(3, 12)
+UNNAMED = [
+    (
+        f"<div>{NOTE}</div><div><h1>Title</h1><p>{FIRST}</div><div><div><p>{SECOND}</div></div><p>{NOTE}",
+        f"Title {FIRST}",
+    ),
+    (
+        f"<table><tr><td>{NOTE}<tr><td>{MENU}<td>{FIRST}<br>{SECOND}<td>{NOTE}</table>",
+        f"{FIRST} {SECOND}",
+    ),
+    (f"{MENU}<div><p>{FIRST}</div><div><p>{SECOND}</div>", f"{FIRST} {SECOND}"),
+    (f"<h1>Title</h1><div>{FIRST}</div><div>{NOTE}</div>", f"Title {FIRST} {NOTE}"),
+    (f"<section><h1>Title</h1><p>{FIRST}</section><section>{NOTE}", f"Title {FIRST} {NOTE}"),
+    (f"<div class=post-header><h1>Title</h1></div><div><p>{FIRST}", f"Title {FIRST}"),
+]
+
 
 def page(site, n):
     title, paragraphs = prose(n, 5), [prose(100 * n + k + 1000, 30) for k in range(1 + n % 4)]
@@ -52,6 +69,12 @@ def extracted(spark, tmp_path_factory):
     cases |= {f"lone-{site}": [page(site, 3)] for site in ("semantic", "named")}
     cases |= {f"equal-{site}": [page(site, 3)] * 5 for site in ("semantic", "named")}
     cases["copied"] = [page("bare", n if n % 3 else 1) for n in range(60)]
+    cases |= {f"unnamed-{n}": [pair] for n, pair in enumerate(UNNAMED)}
+    table = "<table><tr><th>Size<td>{}</table><ul><li><a href=/x>More</a></ul>"
+    cases["listing"] = [
+        (f"<article><p>{prose(n, 30)}{table.format(n)}</article>", f"{prose(n, 30)} Size {n}")
+        for n in range(5)
+    ]
     long = prose(1, 200_000)
     cases["odd"] = [(None, ""), ("", ""), (f"<nav>{MENU}</nav><footer>Bye</footer>", "")]
     cases["plain"] = [("no  markup", "no markup")]
@@ -69,7 +92,12 @@ def extracted(spark, tmp_path_factory):
 
 @pytest.mark.parametrize(
     "case",
-    [*TEMPLATES, *"lone-semantic lone-named equal-semantic equal-named copied odd plain long".split()],
+    [
+        *TEMPLATES,
+        *(f"{kind}-{site}" for kind in ("lone", "equal") for site in ("semantic", "named")),
+        *(f"unnamed-{n}" for n in range(len(UNNAMED))),
+        *("copied", "listing", "odd", "plain", "long"),
+    ],
 )
 def test_exactly_the_article_is_left(extracted, case):
     found, expected = extracted[case]
