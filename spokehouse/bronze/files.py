@@ -163,7 +163,7 @@ def require_root(spark: SparkSession, bronze_root: str) -> None:
 
 
 def stored_files(spark: SparkSession, bronze_root: str, folder: str = "[!_]*") -> DataFrame:
-    """The files in the folders that match a pattern, with their target, ``length`` and ``content``."""
+    """The files of the folders that match a pattern: their target, ``length`` and ``content``."""
     require_root(spark, bronze_root)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = reader.load(_matching(spark, bronze_root, folder))

@@ -83,7 +83,7 @@ def approx_order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Rebuild the dashboard's extract from the gold files, building those only if they are absent."""
+    """Rebuild the dashboard's extract from the gold files, which are built only if absent."""
     lake = _with_gold(spark, data_dir, root)
     return extract.refresh_extract(spark, lake.silver, lake.gold)
 

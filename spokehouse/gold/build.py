@@ -52,7 +52,7 @@ def write_gold(rows: DataFrame, gold_root: str, member: str, mode: WriteMode = "
 def register_table(
     spark: SparkSession, gold_root: str, member: str, schema: StructType, namespace: str
 ) -> DataFrame:
-    """Make a stored member queryable by name. A filter on the fact's ``year`` skips other folders."""
+    """Make a stored member queryable by name. A filter on the fact's ``year`` skips folders."""
     name, path = table_name(member), table_path(gold_root, member)
     partition = f"{yearly.YEAR} int" if member == "sales_fact" else None
     catalog.create_namespace(spark, namespace)

@@ -75,7 +75,9 @@ def update_gold(
 
     def register(member: str) -> None:
         is_fact = member == "sales_fact"
-        rows = traced_fact(spark, gold_root) if is_fact else views.read_view(spark, member, namespace)
+        rows = traced_fact(spark, gold_root) if is_fact else views.read_view(
+            spark, member, namespace
+        )
         build.register_table(spark, gold_root, member, rows.schema, namespace)
 
     run_together(spark, register, views.VIEW_SQL)
@@ -87,7 +89,9 @@ def traced_fact(spark: SparkSession, gold_root: str) -> DataFrame:
     return spark.read.schema(_TRACED_FACT).parquet(path).drop(yearly.YEAR)
 
 
-def _new_fact_rows(spark: SparkSession, silver_root: str, after_load: int, first_id: int) -> DataFrame:
+def _new_fact_rows(
+    spark: SparkSession, silver_root: str, after_load: int, first_id: int
+) -> DataFrame:
     sales, returns = (
         read_silver(spark, silver_root, dataset).where(F.col("load_no") > after_load)
         for dataset in (SALES, RETURNS)

@@ -1,8 +1,8 @@
 """Placeholders for the keys that the fact uses before the master files deliver them.
 
 Without them, every inner join of the star silently drops those sales. Each dimension gains a column
-``status``: ``original`` for the members of the build, ``placeholder`` for a bare key, and ``filled``
-once a delivery has supplied the rest. Original members and the fact never change.
+``status``: ``original`` for the members of the build, ``placeholder`` for a bare key, and
+``filled`` once a delivery has supplied the rest. Original members and the fact never change.
 """
 
 from collections.abc import Mapping
@@ -44,7 +44,7 @@ def delivered_members(
     subcategories: DataFrame,
     categories: DataFrame,
 ) -> dict[str, DataFrame]:
-    """Dimension rows from the newest update of each key. A product needs a place in the hierarchy."""
+    """Dimension rows from each key's newest update. A product needs a place in the hierarchy."""
     products = newest_versions(product_updates, ["product_key"])
     customers = refine(newest_versions(customer_updates, ["customer_key"]), CUSTOMERS)
     return {

@@ -105,7 +105,7 @@ def gold_fact_incremental(
     root: str | None = None,
     batch_starts: Sequence[date] = FACT_BATCH_STARTS,
 ) -> DataFrame:
-    """Add what was loaded since to the fact, batch by batch, for readers that rely on stable ids."""
+    """Add newly loaded rows to the fact in batches, for readers that rely on stable ids."""
     feeds = Feeds(spark, data_dir)
     fact = IncrementalFact(spark, _path(spark, root, "sales_fact_incremental"))
     for arrived in load_windows(batch_starts).values():

@@ -102,7 +102,9 @@ def forecast_weeks(history: DataFrame, cutoff: date, weeks: int, fade: float) ->
     )
 
 
-def forecast_totals(past: Mapping[int, float], weeks: int, fade: float = YEARLY_FADE) -> list[float]:
+def forecast_totals(
+    past: Mapping[int, float], weeks: int, fade: float = YEARLY_FADE
+) -> list[float]:
     """The total units of weeks 0, 1, ... given those of the weeks -1, -2, ... before them.
 
     A week is expected to repeat the weeks around it in all past years, scaled by the yearly growth.
@@ -156,5 +158,7 @@ def _yearly_growth(known: Mapping[int, float], fade: float) -> float:
     if len(pairs) < 2 or not earlier or not later:
         return 1.0
     change = math.log(later / earlier)
-    doubt = sum((weight * (after / later - before / earlier)) ** 2 for weight, before, after in pairs)
+    doubt = sum(
+        (weight * (after / later - before / earlier)) ** 2 for weight, before, after in pairs
+    )
     return math.exp(change * _USUAL_CHANGE**2 / (_USUAL_CHANGE**2 + doubt))

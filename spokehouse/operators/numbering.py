@@ -48,7 +48,9 @@ def _are_even(sizes: pa.Table, tasks: int) -> bool:
     return largest <= min(max(all_rows / tasks, _ALWAYS_SMALL_ROWS), _MOST_ROWS_PER_TASK)
 
 
-def _number_by_group(rows: DataFrame, order_by: Sequence[Column | str], sizes: pa.Table) -> DataFrame:
+def _number_by_group(
+    rows: DataFrame, order_by: Sequence[Column | str], sizes: pa.Table
+) -> DataFrame:
     """A row's place in its group, plus the sizes of the groups before."""
     lead = order_by[0]
     sizes = sizes.sort_by(lead, null_placement="at_start")

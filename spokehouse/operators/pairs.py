@@ -42,11 +42,16 @@ def frequent_pairs(members: DataFrame, min_baskets: int, large_size: int = 32) -
     held = reserves.select("item", F.explode("held.basket").alias("basket"))
     offered = in_large.join(held, ["basket", "item"], "left_anti")
 
-    meetings = [_pairs_in_small(sized.where(F.isnull("size"))), _pairs_in_large(offered, large_size)]
+    meetings = [
+        _pairs_in_small(sized.where(F.isnull("size"))),
+        _pairs_in_large(offered, large_size),
+    ]
     met = stack(meetings).groupBy("item_a", "item_b").agg(F.count("*").alias("shared"))
     for side in ("a", "b"):
         item, reserve = F.col("item").alias(f"item_{side}"), F.struct("*").alias(side)
-        met = lookup(met, reserves.select(item, reserve), [f"item_{side}"], keys_from=members.select(item))
+        met = lookup(
+            met, reserves.select(item, reserve), [f"item_{side}"], keys_from=members.select(item)
+        )
     met = met.select("item_a", "item_b", "shared", _open_questions().alias("questions"))
     hopeful = materialize(met.where(F.col("shared") + F.size("questions") >= min_baskets), "pairs")
 

@@ -21,11 +21,14 @@ def profile(rows: DataFrame) -> DataFrame:
     """One row per column of any table: non-null count, mean, sample deviation and extremes.
 
     Unlike ``describe``, it covers dates and keeps the statistics numeric. The columns of fixed
-    width share one aggregation. The text columns share another, as their extremes need a slower one.
+    width share one aggregation. The text columns share another, as their extremes need a slower
+    one.
     """
     texts = [field for field in rows.schema if isinstance(field.dataType, StringType)]
     groups = filter(None, ([field for field in rows.schema if field not in texts], texts))
-    lists = (F.array(*(F.struct(*_column_statistics(field)) for field in group)) for group in groups)
+    lists = (
+        F.array(*(F.struct(*_column_statistics(field)) for field in group)) for group in groups
+    )
     return stack(rows.agg(found.alias("columns")).select(F.inline("columns")) for found in lists)
 
 

@@ -124,7 +124,9 @@ def load_dataset(
     def set_aside() -> None:
         tables.write_table(checked.refused(), quarantine, "overwrite")
 
-    written, *_ = run_together(spark, lambda step: step(), [write_accepted, report_headers, set_aside])
+    written, *_ = run_together(
+        spark, lambda step: step(), [write_accepted, report_headers, set_aside]
+    )
     checked.release()
     return written
 

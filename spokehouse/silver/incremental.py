@@ -1,7 +1,7 @@
 """The daily silver load, which reads only the bronze files that are new or were replaced.
 
-Every row, refused ones too, carries its file and the number of its load. Each load keeps a record of
-the files that it took in, and the next one compares those records with bronze's receipts.
+Every row, refused ones too, carries its file and the number of its load. Each load keeps a record
+of the files that it took in, and the next one compares those records with bronze's receipts.
 """
 
 from dataclasses import dataclass
@@ -40,7 +40,7 @@ class SilverLoad:
     files: DataFrame
 
     def summary(self) -> DataFrame:
-        """Per table: the files and rows that the run added and replaced, and the totals as of now."""
+        """Per table: the files and rows that the run added and replaced, and the totals now."""
         spark = self.files.sparkSession
         changes = self.files.groupBy("table_name").agg(
             F.count_if(F.isnull("withdrawn")).alias("files_added"),
@@ -66,8 +66,9 @@ def load_new_files(spark: SparkSession, bronze_root: str, silver_root: str) -> S
     """Bring the eight silver tables up to date with bronze, without rebuilding them.
 
     New files are appended. A file that was landed again from another source loses its old rows, in
-    the table and among the refused records, and gains its new ones. The tables then hold the rows of
-    a full build. A run that stopped can simply be repeated, and one with nothing to do writes nothing.
+    the table and among the refused records, and gains its new ones. The tables then hold the rows
+    of a full build. A run that stopped can simply be repeated, and one with nothing to do writes
+    nothing.
 
     Raises:
         FileExistsError: If a table was written in another way, so that its rows name no file.
@@ -85,8 +86,9 @@ def load_new_files(spark: SparkSession, bronze_root: str, silver_root: str) -> S
         own = pending.where(F.col("table_name") == dataset.name)
         checked = CheckedRecords(files.read_targets(own, bronze_root), dataset)
         errors = build.header_errors_path(silver_root, dataset)
+        accepted = checked.accepted(*TARGET).hint("rebalance", *TARGET)
         outputs = {
-            build.silver_path(silver_root, dataset): checked.accepted(*TARGET).hint("rebalance", *TARGET),
+            build.silver_path(silver_root, dataset): accepted,
             build.quarantine_path(silver_root, dataset): checked.refused(),
             errors: checked.wrong_headers(),
         }
@@ -143,4 +145,6 @@ def _refuse_foreign_tables(spark: SparkSession, silver_root: str, is_first: bool
         path = build.silver_path(silver_root, dataset)
         is_rebuilt = storage.exists(spark, storage.join(path, tables.START_MARKER))
         if is_rebuilt or is_first and tables.is_finished(spark, path):
-            raise FileExistsError(f"{path} was not written by the daily load; use a new silver root")
+            raise FileExistsError(
+                f"{path} was not written by the daily load; use a new silver root"
+            )

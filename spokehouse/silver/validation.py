@@ -42,14 +42,14 @@ class CheckedRecords:
         )
         records = each_record(marked, *TARGET, "reason", "header", "size", keep_empty=True)
         opens_part, is_record = F.coalesce("place", F.lit(0)) == 0, F.isnotnull("record")
-        is_refused = is_record & F.isnotnull("reason")
+        refusal = F.struct("place", "reason", "bad_column", "record")
         outcome = _check(_with_fields(records), dataset).select(
             *TARGET,
             "part_no",
             F.when(opens_part, F.col("header")).alias("header"),
             F.when(opens_part, F.col("size")).alias("record_count"),
             (is_record & F.isnull("reason")).alias("is_accepted"),
-            F.when(is_refused, F.struct("place", "reason", "bad_column", "record")).alias("refusal"),
+            F.when(is_record & F.isnotnull("reason"), refusal).alias("refusal"),
             *dataset.columns,
         )
         self._dataset, self._copy = dataset, ScratchCopy(outcome, "checked")
@@ -59,7 +59,7 @@ class CheckedRecords:
         return refine(self._copy.rows.where("is_accepted"), self._dataset, *kept)
 
     def refused(self) -> DataFrame:
-        """The other records, with their file, ``record_no``, ``reason``, ``bad_column`` and text."""
+        """The other records: their file, ``record_no``, ``reason``, ``bad_column`` and text."""
         records = self._copy.rows.where(F.isnotnull("refusal.reason"))
         records = records.select(*TARGET, "part_no", "refusal.*")
         numbered = with_record_no(records, self._outlines(), TARGET)

@@ -72,11 +72,13 @@ class Amendment:
         """Stage ``rows`` as new files of the table."""
         staged = storage.join(self.folder, storage.unique_name("staged"))
         rows.write.partitionBy(*partition_by).parquet(staged, compression="snappy")
-        for file in storage.find_below(self._log.spark, staged, "*/" * len(partition_by) + "part-*"):
+        for file in storage.find_below(
+            self._log.spark, staged, "*/" * len(partition_by) + "part-*"
+        ):
             self._moves.append((self._relative(staged, file), self._relative(table, file)))
 
     def withdraw(self, table: str, keys: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Stage the removal of the rows that equal one of the distinct ``keys`` in their columns."""
+        """Stage the removal of the rows that match one of the distinct ``keys``."""
         names, spark = keys.columns, self._log.spark
         lows, highs = keys.agg(F.array(*map(F.min, names)), F.array(*map(F.max, names))).first()
         if None in lows or not storage.find(spark, storage.join(table, "[!_.]*")):
@@ -86,8 +88,9 @@ class Amendment:
         for name, low, high in zip(names, lows, highs):
             rows = rows.where(F.col(name).between(low, high))
         # One name per data file to be rewritten, and Spark holds a listing of all files anyway.
-        holding = rows.select("_file", *names).distinct().join(keys, names).select("_file").distinct()
-        files = ["/".join(unquote(uri).split("/")[-1 - len(partition_by) :]) for (uri,) in holding.collect()]
+        holding = rows.select("_file", *names).distinct().join(keys, names).select("_file")
+        paths = (unquote(uri).split("/") for (uri,) in holding.distinct().collect())
+        files = ["/".join(path[-1 - len(partition_by) :]) for path in paths]
         if not files:
             return
 

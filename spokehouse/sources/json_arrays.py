@@ -1,7 +1,7 @@
 """Reading a JSON array record by record, inside a task.
 
-Spark's JSON reader holds a whole array in memory and overlooks text after its end. Like ``task_io``,
-this module is shipped with the tasks.
+Spark's JSON reader holds a whole array in memory and overlooks text after its end. Like
+``task_io``, this module is shipped with the tasks.
 """
 
 import io

@@ -21,7 +21,9 @@ class SnapshotTable:
 
     def version(self) -> int | None:
         """The number of the current snapshot, or None before the first is finished."""
-        finished = (n for n in reversed(self._listed()) if tables.is_finished(self.spark, self.path(n)))
+        finished = (
+            n for n in reversed(self._listed()) if tables.is_finished(self.spark, self.path(n))
+        )
         return next(finished, None)
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -46,7 +48,7 @@ class SnapshotTable:
         tables.write_table(rows, self.path(version), "ignore", partition_by, origin)
 
     def expire(self, keep: Container[int | None] = ()) -> None:
-        """Set the snapshots before the current one aside in ``_replaced``, but for those to ``keep``.
+        """Set the earlier snapshots aside in ``_replaced``, but for those to ``keep``.
 
         That keeps the table's own listing short, and nothing in ``_replaced`` is ever current.
         """

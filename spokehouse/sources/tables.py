@@ -27,10 +27,11 @@ _STREAM_LOG = "_spark_metadata"
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:
-    """Whether a complete table lies at ``path``, after completing a replacement that was cut off."""
+    """Whether a complete table lies at ``path``, after finishing a cut-off replacement."""
     if not storage.exists(spark, path):
         return _resume_replacement(spark, path)
-    if any(storage.exists(spark, storage.join(path, sign)) for sign in (SUCCESS_MARKER, _STREAM_LOG)):
+    signs = (storage.join(path, name) for name in (SUCCESS_MARKER, _STREAM_LOG))
+    if any(storage.exists(spark, sign) for sign in signs):
         return True
     is_own = storage.exists(spark, storage.join(path, START_MARKER))
     return not is_own and bool(storage.find(spark, storage.join(path, "[!_.]*")))

@@ -149,7 +149,9 @@ def test_a_large_source_is_split_into_parts_and_keeps_its_record_numbers(spark,
     assert len(landed_texts(bronze)) == 12
     assert all(text.startswith('"N"\n') for text in landed_texts(bronze).values())
     assert numbered_records() == bag((number, f'"{number}"') for number in range(1, 101))
-    assert bag(spark.read.csv(f"{bronze}/F/n.txt", header=True)) == bag((str(n),) for n in range(1, 101))
+    assert bag(spark.read.csv(f"{bronze}/F/n.txt", header=True)) == bag(
+        (str(n),) for n in range(1, 101)
+    )
     assert files.finished_targets(spark, bronze).first().source_bytes == len(LONG_FILE)
 
     landing.land(manifest_of(spark, ("short.csv", "F", "n.txt")), hosts[kind], bronze)
@@ -181,7 +183,10 @@ def test_copies_of_one_popular_source_are_spread_over_the_tasks(spark):
 @pytest.mark.parametrize("kind", ["remote", "archive"])
 def test_outlines_are_taken_without_shuffling_a_record(spark, tmp_path, kind):
     sources = {"long": LONG_FILE, "empty": ""}
-    hosts = {"remote": RemoteHost(write_texts(tmp_path, sources), 25), "archive": archive_host(spark, sources)}
+    hosts = {
+        "remote": RemoteHost(write_texts(tmp_path, sources), 25),
+        "archive": archive_host(spark, sources),
+    }
     manifest = manifest_of(spark, ("long", "F", "a"), ("long", "F", "b"), ("empty", "F", "c"))
 
     outlines = landing.target_outlines(manifest, hosts[kind])

@@ -16,8 +16,8 @@ from spokehouse.sources.datasets import PRODUCTS, SALES
 from tests.awkward_feeds import header
 from tests.support import bag, feed, write_feeds
 
-JAN_5, JAN_20, APR_1, NEXT_JAN = date(2023, 1, 5), date(2023, 1, 20), date(2023, 4, 1), date(2024, 1, 9)
-JANUARY, LATER = date(2023, 1, 1), date(2024, 2, 1)
+JANUARY, JAN_5, JAN_20 = date(2023, 1, 1), date(2023, 1, 5), date(2023, 1, 20)
+APR_1, NEXT_JAN, LATER = date(2023, 4, 1), date(2024, 1, 9), date(2024, 2, 1)
 
 
 def product(key, name, subcategory, cost=None, price=None):
@@ -26,11 +26,17 @@ def product(key, name, subcategory, cost=None, price=None):
 
 def account(key, email, first_name=None, birth_date=None, income=None, **others):
     person = {"first_name": first_name, "last_name": "Bo", "birth_date": birth_date}
-    return {"customer_key": key, "email_address": email, "annual_income": income, **person, **others}
+    return {
+        "customer_key": key,
+        "email_address": email,
+        "annual_income": income,
+        **person,
+        **others,
+    }
 
 
 SHOP = {
-    # Order date, stock date, order, product, customer, territory, line, quantity, feed and load date.
+    # Order and stock date, order, product, customer, territory, line, quantity, feed and load date.
     "order_lines": [
         ("1/5/2023", "1/1/2023", "A", 1, 1, 1, 1, 2, "Sales 2023", JAN_5),
         ("01/05/2023", "1/1/2023", "A", 1, 1, 1, 1, 2, "Sales 2023", JAN_5),
@@ -63,7 +69,11 @@ SHOP = {
         account(1, None, income="$1", update_id=2, load_date=APR_1),
         account(1, None, income=None, update_id=3, load_date=APR_1),
     ],
-    "territories": [(1, "North", "Aland", "East"), (2, "South", "Boland", "East"), (3, "Far", None, None)],
+    "territories": [
+        (1, "North", "Aland", "East"),
+        (2, "South", "Boland", "East"),
+        (3, "Far", None, None),
+    ],
     "calendar_days": [("1/5/2023",), ("2/1/2023",), ("02/01/2023",), ("2/2/2023",)],
     "feed_manifest": [
         (1, "moved", "Sales 2023", "a"),
@@ -134,7 +144,8 @@ EXPECTED = {
     ),
     "gold_self_service_sql": (
         "true",
-        "year, fiscal_period, category_name, fact_rows, net_quantity, int(mean_margin_multiplier * 10)",
+        "year, fiscal_period, category_name, fact_rows, net_quantity, "
+        "int(mean_margin_multiplier * 10)",
         [
             (2023, "Q1-2023", "Cycling", 3, 6, 19),
             (2023, None, "Cycling", 5, -2, 16),
@@ -156,7 +167,11 @@ EXPECTED = {
     "revenue_by_demographics": (
         "attribute IN ('gender', 'income_band')",
         "*",
-        [("gender", None, 4, 3, 230), ("income_band", "50000", 2, 2, 200), ("income_band", None, 2, 1, 30)],
+        [
+            ("gender", None, 4, 3, 230),
+            ("income_band", "50000", 2, 2, 200),
+            ("income_band", None, 2, 1, 30),
+        ],
     ),
     "customer_identity_clusters": ("true", "*", [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1)]),
     "customer_history": (
@@ -167,7 +182,11 @@ EXPECTED = {
     "product_return_rates": (
         "true",
         "*",
-        [(1, "Road", 6, 16, 2, 14, 0.125), (2, "Helmet", 3, 4, 3, 1, 0.75), (3, "Unsold", 0, 0, 0, 0, None)],
+        [
+            (1, "Road", 6, 16, 2, 14, 0.125),
+            (2, "Helmet", 3, 4, 3, 1, 0.75),
+            (3, "Unsold", 0, 0, 0, 0, None),
+        ],
     ),
     "realized_margin": (
         "true",
@@ -182,7 +201,12 @@ EXPECTED = {
     "top_products_by_country": (
         "year = 2023",
         "country, position, product_name, revenue",
-        [("Aland", 1, "Road", 40), ("Aland", 2, "Helmet", 40), ("Boland", 1, "Road", 30), ("Boland", 2, "Helmet", 0)],
+        [
+            ("Aland", 1, "Road", 40),
+            ("Aland", 2, "Helmet", 40),
+            ("Boland", 1, "Road", 30),
+            ("Boland", 2, "Helmet", 0),
+        ],
     ),
     "returns_last_sale": (
         "true",
@@ -251,7 +275,10 @@ EXPECTED = {
     "late_arrivals": (
         "late_rows > 0",
         "*",
-        [("Purchase", date(2024, 1, 1), 3, 1, 3, 23 / 3, 23), ("Return", JANUARY, 3, 1, 3, 71 / 3, 71)],
+        [
+            ("Purchase", date(2024, 1, 1), 3, 1, 3, 23 / 3, 23),
+            ("Return", JANUARY, 3, 1, 3, 71 / 3, 71),
+        ],
     ),
     "sales_profile": (
         "column_name LIKE 'order%'",
@@ -285,7 +312,11 @@ def test_job_gives_the_figures_worked_out_by_hand(outcomes, name):
 
 def test_a_set_of_subcategories_is_frequent_from_its_tenth_basket_on(spark):
     baskets = [[1, 3, 2]] * 10 + [[1, 4]] * 9 + [[1, 1, 9]] + [[9]]
-    lines = ({"order_number": str(n), "product_key": key} for n, keys in enumerate(baskets) for key in keys)
+    lines = (
+        {"order_number": str(n), "product_key": key}
+        for n, keys in enumerate(baskets)
+        for key in keys
+    )
     products = feed(spark, PRODUCTS, *SHOP["products"], product(4, "Bell", 10))
     found = frequent_subcategory_sets(feed(spark, SALES, *lines), products)
     assert bag(found) == bag([("1", 1, 20, 1.0), ("2", 1, 10, 0.5), ("1,2", 2, 10, 0.5)])

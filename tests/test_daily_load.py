@@ -27,8 +27,16 @@ SOURCES = {
     "returns.csv": (RETURNS, "never,1,1,1"),
     "regions.csv": (TERRITORIES, "1,North,Aland,East"),
 }
-FIRST_DAY = [("2022.csv", "Sales 2022", "a"), ("other.csv", "Sales 2023", "a"), ("wrong.csv", "Sales 2023", "b")]
-SECOND_DAY = [("mended.csv", "Sales 2023", "b"), ("returns.csv", "Returns", "a"), ("regions.csv", "Territories", "a")]
+FIRST_DAY = [
+    ("2022.csv", "Sales 2022", "a"),
+    ("other.csv", "Sales 2023", "a"),
+    ("wrong.csv", "Sales 2023", "b"),
+]
+SECOND_DAY = [
+    ("mended.csv", "Sales 2023", "b"),
+    ("returns.csv", "Returns", "a"),
+    ("regions.csv", "Territories", "a"),
+]
 FINAL_FACT = [
     (1, date(2022, 6, 1), 5, "a", 1),
     (2, date(2023, 6, 1), 2, "a", 1),
@@ -68,7 +76,10 @@ def test_a_grown_manifest_is_carried_through_without_a_rebuild(spark, tmp_path,
     def contents(of):
         silver = [read_silver(spark, of.silver, dataset).drop(*BOOKKEEPING) for dataset in DATASETS]
         gold = [read_gold(spark, of.gold, member).drop(FACT_ID) for member in views.VIEW_SQL]
-        return [bag(rows) for rows in (*silver, *gold, read_quarantine(spark, of.silver).drop("load_no"))]
+        return [
+            bag(rows)
+            for rows in (*silver, *gold, read_quarantine(spark, of.silver).drop("load_no"))
+        ]
 
     load_layers(spark, *outside[1], rebuilt, "rebuilt")
     assert contents(lake) == contents(rebuilt)
@@ -80,7 +91,9 @@ def test_a_grown_manifest_is_carried_through_without_a_rebuild(spark, tmp_path,
     assert "gold lagged silver by 0 load(s)" in capsys.readouterr().out
 
 
-def test_stops_before_and_after_each_commit_lose_and_double_nothing(spark, tmp_path, outside, caplog):
+def test_stops_before_and_after_each_commit_lose_and_double_nothing(
+    spark, tmp_path, outside, caplog
+):
     lake = Lake.under(spark, str(tmp_path / "lake"))
     run_daily_load(spark, *outside[0], lake, "daily")
 
@@ -92,7 +105,9 @@ def test_stops_before_and_after_each_commit_lose_and_double_nothing(spark, tmp_p
 
     assert caplog.text.count("gold lags silver by 1 load(s)") == 2
     assert registered_fact(spark) == bag(FINAL_FACT)
-    assert bag(read_silver(spark, lake.silver, SALES).select("order_quantity")) == bag([(5,), (2,), (9,)])
+    assert bag(read_silver(spark, lake.silver, SALES).select("order_quantity")) == bag(
+        [(5,), (2,), (9,)]
+    )
     assert bag(read_quarantine(spark, lake.silver).select("record")) == bag([('"short"',)])
 
 

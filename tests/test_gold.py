@@ -114,7 +114,9 @@ def test_a_fact_with_two_ids_swapped_fails_the_check(spark, tmp_path, monkeypatc
 
 def test_the_view_spreads_a_best_sellers_busiest_day_over_the_tasks(spark, tmp_path):
     sales = feed(spark, SALES, sale("1/1/2023")).drop("order_number")
-    sales = sales.join(spark.range(8000).select(F.format_string("SO%07d", "id").alias("order_number")))
+    sales = sales.join(
+        spark.range(8000).select(F.format_string("SO%07d", "id").alias("order_number"))
+    )
     append_silver(sales, SALES, str(tmp_path))
     append_silver(feed(spark, RETURNS), RETURNS, str(tmp_path))
     views.publish_views(spark, str(tmp_path), "busy", {"sales_fact": views.VIEW_SQL["sales_fact"]})
@@ -140,7 +142,12 @@ def test_a_query_by_name_for_one_year_opens_only_its_folder(spark, awkward_feeds
 
 def test_placeholders_are_filled_on_delivery_and_all_else_stays(spark, tmp_path):
     def member(key, name, subcategory=1, **others):
-        return {"product_key": key, "product_name": name, "product_subcategory_key": subcategory, **others}
+        return {
+            "product_key": key,
+            "product_name": name,
+            "product_subcategory_key": subcategory,
+            **others,
+        }
 
     feeds = {
         SALES.feed: [sale("never", product=key) for key in (1, 2, 2, 3, None)],
@@ -154,9 +161,15 @@ def test_placeholders_are_filled_on_delivery_and_all_else_stays(spark, tmp_path)
     late = write_feeds(tmp_path / "late", {**feeds, "product_updates": updates})
 
     def members(folder):
-        return bag(jobs.gold_inferred_members(spark, folder, str(tmp_path), "whole").drop("table_name"))
+        return bag(
+            jobs.gold_inferred_members(spark, folder, str(tmp_path), "whole").drop("table_name")
+        )
 
-    lasting = [("1", "original", "Known", 1), ("9", "original", "Unsold", 0), ("3", "placeholder", None, 1)]
+    lasting = [
+        ("1", "original", "Known", 1),
+        ("9", "original", "Unsold", 0),
+        ("3", "placeholder", None, 1),
+    ]
     assert members(early) == bag([*lasting, ("2", "placeholder", None, 2)])
     fact = file_states(tmp_path / "gold" / "extsales_fact")
     assert members(late) == bag([*lasting, ("2", "filled", "Late", 2)])
@@ -198,7 +211,9 @@ def test_incremental_ids_never_change_and_batches_count_once(spark, tmp_path):
     late = feed(spark, SALES, *[sale("1/1/2020", load_date=loads[1])] * 2)
 
     assert fact.append(june, no_returns)
-    write_texts(tmp_path / "batch=000002", {"_STARTED": "{}", "part-0.parquet": "cut off by a stop"})
+    write_texts(
+        tmp_path / "batch=000002", {"_STARTED": "{}", "part-0.parquet": "cut off by a stop"}
+    )
     assert fact.read().count() == 2
     assert fact.append(late, no_returns)
     assert not fact.append(june, no_returns)

@@ -79,7 +79,9 @@ def test_the_commands_run_the_layers_one_by_one(spark, tmp_path, sources, capsys
     footprint = bag(spark.read.parquet(str(tmp_path / "footprint")))
     tables = [*tmp_path.glob("[bs]*/[!_]*"), *tmp_path.glob("gold/ext*")]
     assert bag(row[:2] for row in footprint) == bag(path.parts[-2:] for path in tables)
-    sold, returned = ((tmp_path / "host" / name).stat().st_size for name in ("sales.csv", "returns.csv"))
+    sold, returned = (
+        (tmp_path / "host" / name).stat().st_size for name in ("sales.csv", "returns.csv")
+    )
     assert ("bronze", "Sales 2023", 4, 1, sold, 1, landed_bytes, landed_bytes / sold) in footprint
     sizes = [path.stat().st_size for path in tmp_path.glob("gold/extsales_fact/*/*.parquet")]
     fact_figures = (4, 2, sold + returned, len(sizes), sum(sizes), sum(sizes) / (sold + returned))

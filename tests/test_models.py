@@ -128,14 +128,17 @@ def test_weeks_without_sales_count_as_zero_but_a_stray_date_adds_none():
 
 def test_old_years_move_the_forecast_and_fast_growth_is_not_cut_off():
     steady = dict.fromkeys(range(-400, 0), 100)
-    assert demand.forecast_totals(steady | {-260: 5000}, 1)[0] > 1.3 * demand.forecast_totals(steady, 1)[0]
+    assert demand.forecast_totals(steady, 1) == pytest.approx([100])
+    assert demand.forecast_totals(steady | {-260: 5000}, 1)[0] > 130
     tripling = {week: 1000 * 3 ** (week / 52) for week in range(-120, 0)}
     assert demand.forecast_totals(tripling, 1) == pytest.approx([1000])
 
 
 def test_a_history_that_ended_years_ago_still_gives_a_forecast(spark):
     days = (date(2021, 1, 3) - timedelta(days=age) for age in range(800))
-    lines = ({"order_date": f"{day:%m/%d/%Y}", "product_key": 1, "order_quantity": 10} for day in days)
+    lines = (
+        {"order_date": f"{day:%m/%d/%Y}", "product_key": 1, "order_quantity": 10} for day in days
+    )
     products = feed(spark, PRODUCTS, {"product_key": 1, "product_subcategory_key": 1})
     found = demand.demand_forecast(feed(spark, SALES, *lines), products, date(2024, 7, 1))
     assert [row.forecast_units for row in found.collect()] == pytest.approx([70] * 13)

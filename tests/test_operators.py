@@ -47,7 +47,9 @@ def test_lookup_spreads_a_key_that_holds_half_the_rows(spark, hot_key):
 
 @pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize("limit, is_broadcast", [(50, True), (49, False)])
-def test_the_rows_of_hot_keys_are_counted_before_a_broadcast(spark, monkeypatch, limit, is_broadcast):
+def test_the_rows_of_hot_keys_are_counted_before_a_broadcast(
+    spark, monkeypatch, limit, is_broadcast
+):
     monkeypatch.setattr(joins, "_MOST_BROADCAST_ROWS", limit)
     rows, table = (spark.range(size).select((F.col("id") % 1).alias("key")) for size in (9000, 50))
     assert ("Broadcast" in plan_of(lookup(rows, table, ["key"]))) == is_broadcast
@@ -179,10 +181,14 @@ def test_two_huge_baskets_count_without_their_billions_of_pairs(spark):
 
 def test_only_pairs_that_can_reach_the_threshold_are_stored(spark, monkeypatch):
     stored = {}
-    monkeypatch.setattr(pairs, "materialize", lambda rows, n: stored.setdefault(n, materialize(rows, n)))
+    monkeypatch.setattr(
+        pairs, "materialize", lambda rows, n: stored.setdefault(n, materialize(rows, n))
+    )
     # Items on a grid share its rows and columns; those on its diagonal also share a smaller basket.
     cells = [(row, column) for row in range(40) for column in range(40)]
-    records = [(basket, 40 * row + column) for row, column in cells for basket in (row, 40 + column)]
+    records = [
+        (basket, 40 * row + column) for row, column in cells for basket in (row, 40 + column)
+    ]
     records += [(100 + item, item) for item in range(1600)] + [(80, 41 * n) for n in range(35)]
     records += [(basket, item) for basket in (81, 82, 83) for item in (0, 41)] + [(84, 1), (84, 2)]
 

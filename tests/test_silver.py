@@ -67,8 +67,15 @@ def test_a_dirty_load_reads_each_bronze_file_once(spark, roots, monkeypatch):
     assert parts_read.value == 3
 
 
-def test_a_kept_table_that_differs_from_its_feed_is_reported(spark, awkward_feeds, empty_feeds, tmp_path, caplog):
-    for folder, warnings in ((awkward_feeds, 0), (awkward_feeds, 0), (empty_feeds, 1), (empty_feeds, 2)):
+def test_a_kept_table_that_differs_from_its_feed_is_reported(
+    spark, awkward_feeds, empty_feeds, tmp_path, caplog
+):
+    for folder, warnings in (
+        (awkward_feeds, 0),
+        (awkward_feeds, 0),
+        (empty_feeds, 1),
+        (empty_feeds, 2),
+    ):
         build.silver_from_feeds(Feeds(spark, folder), str(tmp_path), [RETURNS])
         assert caplog.text.count("silver returns differs from its feed") == warnings
 

@@ -163,7 +163,9 @@ def test_upserts_agree_whatever_the_buckets_and_old_snapshots_expire(spark, tmp_
 
 
 def test_a_new_upsert_table_has_one_row_per_key(spark, tmp_path):
-    rows = frame(spark, "key int, version int, text string", [(1, 0, "b"), (1, 0, "a"), (None, 0, "c")])
+    rows = frame(
+        spark, "key int, version int, text string", [(1, 0, "b"), (1, 0, "a"), (None, 0, "c")]
+    )
     table = UpsertTable(spark, str(tmp_path), "key", ["version"])
     table.create(rows)
     assert bag(table.read()) == bag([(1, 0, "b")])
