@@ -84,12 +84,11 @@ def build_gold(
         name, view = table_name(member), views.read_view(spark, member, namespace)
         if tables.needs_writing(spark, table_path(gold_root, member), mode):
             write_gold(_table_rows(view), gold_root, member, mode)
-        schema = read_gold(spark, gold_root, member).schema
-        registered = register_table(spark, gold_root, member, schema, namespace)
-        stored = _originals(registered).select(view.columns)
-        if not _matches(view, stored):
+        stored = read_gold(spark, gold_root, member)
+        registered = register_table(spark, gold_root, member, stored.schema, namespace)
+        if not _matches(view, _originals(registered)):
             raise GoldMismatchError(f"{name} differs from its view; rebuild it with 'overwrite'")
-        return table_shape(stored, name)
+        return table_shape(_originals(stored), name)
 
     return stack(run_together(spark, build, views.VIEW_SQL))
 

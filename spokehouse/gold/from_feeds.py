@@ -38,7 +38,7 @@ def ensure_gold(
     """Write those of these gold and ``silver`` tables that are absent, and leave the rest alone."""
 
     def ensure(member: str) -> None:
-        if not tables.is_finished(feeds.spark, build.table_path(lake.gold, member)):
+        if tables.needs_writing(feeds.spark, build.table_path(lake.gold, member), "ignore"):
             build.write_gold(star_member(feeds, member), lake.gold, member, "ignore")
 
     steps = [partial(ensure, member) for member in members]

@@ -70,13 +70,15 @@ def infer_members(
         GoldMismatchError: If a key of the fact still lacks a member afterwards.
     """
     fact = build.read_gold(spark, gold_root, "sales_fact")
+    build.register_table(spark, gold_root, "sales_fact", fact.schema, namespace)
 
     def complete(member: str) -> DataFrame:
         fact_key, key, label = _LINKS[member]
         used = keep_filled(fact, fact_key).groupBy(F.col(fact_key).alias(key)).count()
         used = tables.materialize(used, "used-keys")
         stored = build.read_gold(spark, gold_root, member)
-        if completed := _completed(stored, used.select(key), deliveries.get(member)):
+        completed = _completed(stored, used.select(key), deliveries.get(member, stored.limit(0)))
+        if completed is not None:
             stored = tables.store(completed, build.table_path(gold_root, member))
         build.register_table(spark, gold_root, member, stored.schema, namespace)
         if not used.join(stored, key, "left_anti").isEmpty():
@@ -95,7 +97,7 @@ def infer_members(
     return stack(run_together(spark, complete, _LINKS))
 
 
-def _completed(stored: DataFrame, used: DataFrame, delivered: DataFrame | None) -> DataFrame | None:
+def _completed(stored: DataFrame, used: DataFrame, delivered: DataFrame) -> DataFrame | None:
     """The dimension with all ``used`` keys and the deliveries applied; None if it is so already."""
     (key,), status = used.columns, F.col(build.STATUS)
     is_marked = build.STATUS in stored.columns
@@ -103,7 +105,7 @@ def _completed(stored: DataFrame, used: DataFrame, delivered: DataFrame | None)
     unknown = used.join(marked, key, "left_anti")
     waiting = marked.where(status == PLACEHOLDER).select(key).union(unknown)
     waiting = tables.materialize(waiting, "placeholders")
-    filled = (delivered or stored.limit(0)).join(waiting, key, "left_semi").dropDuplicates([key])
+    filled = delivered.join(waiting, key, "left_semi").dropDuplicates([key])
     if is_marked and unknown.isEmpty() and filled.isEmpty():
         return None
     return stack(

@@ -75,7 +75,7 @@ def gold_fact_by_year(spark: SparkSession, data_dir: str, root: str | None = Non
 
 
 def gold_inferred_members(
-    spark: SparkSession, data_dir: str, root: str | None = None, namespace: str = "gold_complete"
+    spark: SparkSession, data_dir: str, root: str | None = None, namespace: str = DEFAULT_NAMESPACE
 ) -> DataFrame:
     """Give every key of the fact a member, so that no join of the star loses a sale."""
     feeds, lake = Feeds(spark, data_dir), Lake.under(spark, root)
@@ -96,7 +96,8 @@ def gold_self_service_sql(
     schema = build.read_gold(spark, lake.gold, "sales_fact").schema
     build.register_table(spark, lake.gold, "sales_fact", schema, namespace)
     self_service.publish_analyst_views(spark, lake.silver, namespace)
-    return self_service.margin_report(spark, namespace)
+    # Computed at once, since a later job may point the same names at other files.
+    return tables.materialize(self_service.margin_report(spark, namespace), "margin-report")
 
 
 def gold_fact_incremental(

@@ -108,7 +108,8 @@ def load_dataset(
     Returns whether the table was written. Each bronze file is read once, however dirty it is.
     """
     table, quarantine = silver_path(silver_root, dataset), quarantine_path(silver_root, dataset)
-    if not any(tables.needs_writing(spark, path, mode) for path in (table, quarantine)):
+    errors = header_errors_path(silver_root, dataset)
+    if not any([tables.needs_writing(spark, path, mode) for path in (table, quarantine, errors)]):
         return False
 
     origin = {"bronze_run": last_run(spark, bronze_root)}
@@ -118,7 +119,6 @@ def load_dataset(
         return tables.write_table(checked.accepted().hint("rebalance"), table, mode, origin=origin)
 
     def report_headers() -> None:
-        errors = header_errors_path(silver_root, dataset)
         report_wrong_headers(tables.store(checked.wrong_headers(), errors), errors)
 
     def set_aside() -> None:

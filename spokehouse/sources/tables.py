@@ -27,9 +27,7 @@ _STREAM_LOG = "_spark_metadata"
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:
-    """Whether a complete table lies at ``path``, after finishing a cut-off replacement."""
-    if not storage.exists(spark, path):
-        return _resume_replacement(spark, path)
+    """Whether a complete table lies at ``path``."""
     signs = (storage.join(path, name) for name in (SUCCESS_MARKER, _STREAM_LOG))
     if any(storage.exists(spark, sign) for sign in signs):
         return True
@@ -44,9 +42,14 @@ def origin_of(spark: SparkSession, path: str) -> dict:
 
 
 def needs_writing(spark: SparkSession, path: str, mode: WriteMode) -> bool:
-    """Whether a write in this mode would go ahead, so that callers can skip preparing one."""
+    """Whether a write in this mode would go ahead, so that callers can skip preparing one.
+
+    A replacement of the table that a stop cut off is completed first.
+    """
     if mode not in get_args(WriteMode):
         raise ValueError(f"mode must be one of {get_args(WriteMode)}, not {mode!r}")
+    if not storage.exists(spark, path):
+        _resume_replacement(spark, path)
     return mode == "overwrite" or not is_finished(spark, path)
 
 
@@ -66,7 +69,7 @@ def write_table(
     spark = rows.sparkSession
     if not needs_writing(spark, path, mode):
         return False
-    if not storage.exists(spark, path) and not _resume_replacement(spark, path):
+    if not storage.exists(spark, path):
         _write_parquet(rows, path, partition_by, origin)
         return True
 
@@ -122,12 +125,11 @@ def _write_parquet(
     )
 
 
-def _resume_replacement(spark: SparkSession, path: str) -> bool:
+def _resume_replacement(spark: SparkSession, path: str) -> None:
     """If a stop fell between taking the old table away and putting the new one there, do that."""
     parent, _, name = storage.qualified(spark, path).rpartition("/")
     for attempt in storage.find(spark, storage.join(parent, _INCOMING, "*")):
         is_for_path = attempt.rpartition("-")[0] == name
         if is_for_path and storage.exists(spark, storage.join(parent, REPLACED, attempt)):
             storage.move(spark, storage.join(parent, _INCOMING, attempt), path)
-            return True
-    return False
+            return
