@@ -53,8 +53,9 @@ class CoverTree:
     """Nested levels of nodes whose radii halve, from a root that covers all down to single points.
 
     A node's centre is one of its points and stays a centre at all lower levels. Every point lies
-    within the level's radius of its centre, and the centres of siblings lie further apart than that.
-    ``order`` lists the input rows so that each node covers one range; all else follows that order.
+    within the level's radius of its centre, and the centres of siblings lie further apart than
+    that. ``order`` lists the input rows so that each node covers one range; all else follows that
+    order.
     """
 
     def __init__(self, vectors: np.ndarray) -> None:
@@ -117,7 +118,9 @@ def traverse(left: CoverTree, right: CoverTree, threshold: float) -> Iterator[Ma
                     waiting.append((depth + 1, a[pairs[:1]], b[pairs]))
             if matches.any():
                 a, b = a[matches], b[matches]
-                yield Matches(ours.bounds[a], ours.bounds[a + 1], theirs.bounds[b], theirs.bounds[b + 1])
+                yield Matches(
+                    ours.bounds[a], ours.bounds[a + 1], theirs.bounds[b], theirs.bounds[b + 1]
+                )
 
 
 def farthest_first(points: np.ndarray, count: int) -> np.ndarray:

@@ -1,9 +1,9 @@
 """Link embeddings whose cosine reaches a threshold, exactly, by dual traversal of cover trees.
 
 The top of the tree is Spark's. A label with many vectors is split into cells around pivots, and a
-crowded cell is salted into blocks of bounded size. Pairs of cells whose covering radii cannot bridge
-the gap between their pivots are pruned before anything is shuffled. Each remaining pair of blocks
-is a tile, where one task descends both trees with ``cover_tree``.
+crowded cell is salted into blocks of bounded size. Pairs of cells whose covering radii cannot
+bridge the gap between their pivots are pruned before anything is shuffled. Each remaining pair of
+blocks is a tile, where one task descends both trees with ``cover_tree``.
 
 Equal vectors are compared once, with a weight. A tile returns counts and a spanning forest, so the
 links within a cloud of near copies are counted but never listed.
@@ -52,7 +52,8 @@ def embedding_classes(
 
     Vectors are linked if their labels and lengths are equal and their cosine, in double precision,
     reaches ``threshold``; equal vectors always do. Without ``label_col``, all labels are equal.
-    ``component_id`` is the lowest id that a chain of links reaches, and that vector is the kept one.
+    ``component_id`` is the lowest id that a chain of links reaches, and that vector is the kept
+    one.
 
     A vector links with nothing if its label is null, or if it is null, zero, or holds a null or
     non-finite component. A repeated id counts once, and rows with a null id are left out. Other
@@ -133,11 +134,13 @@ def _seats(points: DataFrame, threshold: float, block_size: int) -> DataFrame:
     own = F.shiftleft("cell", 32) + salt + 1
     other = F.shiftleft("other", 32) + F.col("other_salt")
     tile = F.xxhash64("space", F.least(own, other), F.greatest(own, other))
-    return met.select(tile.alias("tile"), (own <= other).alias("is_left"), "point", "weight", "vector")
+    return met.select(
+        tile.alias("tile"), (own <= other).alias("is_left"), "point", "weight", "vector"
+    )
 
 
 def _pivots(points: DataFrame, count: int) -> np.ndarray:
-    """Unit vectors that lie far apart. Zeros pad vectors to a common length, which keeps distances."""
+    """Unit vectors that lie far apart. Padding to a common length with zeros keeps distances."""
     sample = points.orderBy(F.xxhash64("point")).select("vector").head(count * _SAMPLE_PER_PIVOT)
     vectors = [row.vector for row in sample] or [[1.0]]
     width = max(map(len, vectors))
@@ -162,7 +165,7 @@ def _place_in_cells(batches: Batches, pivots: Broadcast) -> Batches:
 def _reachable_cells(
     placed: DataFrame, pivots: np.ndarray, threshold: float, block_size: int
 ) -> DataFrame:
-    """Each cell's number of ``blocks``, and as ``others`` the at most 256 cells that it must meet."""
+    """Each cell's number of ``blocks``, and the ``others`` to meet: one per pivot at most."""
     cells = placed.groupBy("space", "cell").agg(
         F.max("gap").alias("radius"), F.ceil(F.count("*") / block_size).alias("blocks")
     )

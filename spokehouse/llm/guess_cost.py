@@ -21,9 +21,9 @@ PLACEHOLDER_WORDS = """
 
 # Passwords at the top of published frequency lists, the most common first.
 COMMON_PASSWORDS = """
-    123456 123456789 qwerty 12345678 111111 abc123 iloveyou admin welcome monkey dragon letmein login
-    princess sunshine football baseball master shadow superman batman trustno1 freedom whatever hello
-    starwars hunter root guest summer winter spring autumn
+    123456 123456789 qwerty 12345678 111111 abc123 iloveyou admin welcome monkey dragon letmein
+    login princess sunshine football baseball master shadow superman batman trustno1 freedom
+    whatever hello starwars hunter root guest summer winter spring autumn
 """.split()
 
 # The rows of a US keyboard, plain and with shift. Spaces line the keys up in slanted columns.

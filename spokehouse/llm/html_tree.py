@@ -9,6 +9,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
@@ -28,9 +29,9 @@ _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _PROSE_TAGS = _HEADINGS | {"p", "li", "dt", "dd", "blockquote", "pre", "figure", "figcaption"}
 _WIDGET_TAGS = {"button", "select", "svg", "template", "object", "video", "audio", "canvas"}
 _FURNITURE_TAGS = _WIDGET_TAGS | {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
-_BLOCK_TAGS = (_PROSE_TAGS | _FURNITURE_TAGS).union(
-    "div section article main ul ol dl table tr td th caption address center details summary".split()
-)
+LISTING_TAGS = {"ul", "ol", "dl", "table", "caption", "tr", "td", "th"}
+_GROUPING_TAGS = {"div", "section", "article", "main", "address", "center", "details", "summary"}
+_BLOCK_TAGS = _PROSE_TAGS | _FURNITURE_TAGS | LISTING_TAGS | _GROUPING_TAGS
 # The open elements that a start tag closes by itself, besides a paragraph.
 _CLOSES = dict.fromkeys(_HEADINGS, _HEADINGS) | {
     "li": {"li"},
@@ -69,12 +70,20 @@ class _Node:
     link_characters: int = 0
 
 
+class _Element(NamedTuple):
+    """An open element: its tag, its node, and how many children of each signature it has had."""
+
+    tag: str
+    node: int
+    children: dict[str, int]
+
+
 class _Reader:
     def __init__(self, site: str) -> None:
         self.nodes = [_Node(_hash(site), -1, "", "")]
         self.blocks: list[tuple[int, str]] = []
         self._numbers: dict[tuple, int] = {}
-        self._open: list[tuple[str, int, dict[str, int]]] = [("", 0, {})]
+        self._open = [_Element("", 0, {})]
         self._open_tags: Counter[str] = Counter()
         self._pending: list[str] = []
         self._link_depth = 0
@@ -94,9 +103,10 @@ class _Reader:
         self._end_block()
 
     def _add_text(self, text: str) -> None:
-        self._pending.append(unescape(text))
+        text = unescape(text)
+        self._pending.append(text)
         if self._link_depth:
-            self.nodes[self._open[-1][1]].link_characters += len(" ".join(self._pending[-1].split()))
+            self.nodes[self._open[-1].node].link_characters += len(" ".join(text.split()))
 
     def _start(self, tag: str, rest: str) -> None:
         if tag in _BLOCK_TAGS or tag == "span" or "-" in tag:
@@ -110,7 +120,7 @@ class _Reader:
     def _end(self, tag: str) -> None:
         if tag == "a":
             self._link_depth = 0
-        elif self._open_tags[tag] and (tag != "span" or self._open[-1][0] == tag):
+        elif self._open_tags[tag] and (tag != "span" or self._open[-1].tag == tag):
             while self._close_element() != tag:
                 continue
         elif tag in ("p", "br"):
@@ -120,27 +130,28 @@ class _Reader:
         role = self._role(tag, attributes)
         if tag == "span":
             # A span only counts if it is furniture, or to find the end of one that is.
-            if self._open[-1][0] != tag and (role != FURNITURE or self._open_tags["pre"]):
+            if self._open[-1].tag != tag and (role != FURNITURE or self._open_tags["pre"]):
                 return
         elif tag not in _WIDGET_TAGS:
-            while (last := self._open[-1][0]) in ("p", "span") or last in _CLOSES.get(tag, ()):
+            while (last := self._open[-1].tag) in ("p", "span") or last in _CLOSES.get(tag, ()):
                 self._close_element()
         self._end_block()
 
         _, parent, siblings = self._open[-1]
         signature = _signature(tag, attributes)
         siblings[signature] = siblings.get(signature, 0) + (tag not in _PROSE_TAGS)
-        key = (self.nodes[parent].path, signature, role, min(siblings[signature], _MOST_LIKE_SIBLINGS))
+        ordinal = min(siblings[signature], _MOST_LIKE_SIBLINGS)
+        key = (self.nodes[parent].path, signature, role, ordinal)
         if key not in self._numbers:
             self._numbers[key] = len(self.nodes)
             self.nodes.append(_Node(_hash(key), parent, signature, role))
             self.nodes[parent].children.append(signature)
-        self._open.append((tag, self._numbers[key], {}))
+        self._open.append(_Element(tag, self._numbers[key], {}))
         self._open_tags[tag] += 1
 
     def _close_element(self) -> str:
         self._end_block()
-        tag = self._open.pop()[0]
+        tag = self._open.pop().tag
         self._open_tags[tag] -= 1
         if len(self._open) < self._link_depth:
             self._link_depth = 0
@@ -148,8 +159,8 @@ class _Reader:
 
     def _end_block(self) -> None:
         if self._pending and (text := " ".join("".join(self._pending).split())):
-            self.blocks.append((self._open[-1][1], text))
-            self.nodes[self._open[-1][1]].characters += len(text)
+            self.blocks.append((self._open[-1].node, text))
+            self.nodes[self._open[-1].node].characters += len(text)
         self._pending.clear()
 
     def _role(self, tag: str, attributes: dict[str, str]) -> str:

@@ -1,7 +1,7 @@
 """Each operator with its production settings, as ``job(spark, data_dir)`` over a corpus folder.
 
-The folder holds ``documents.parquet``, ``embeddings.parquet`` and ``pages.parquet``. Tokenizer files
-come from the folder that the environment variable TOKENIZER_DIR names.
+The folder holds ``documents.parquet``, ``embeddings.parquet`` and ``pages.parquet``. Tokenizer
+files come from the folder that the environment variable TOKENIZER_DIR names.
 """
 
 import pyarrow as pa
@@ -37,7 +37,9 @@ SITE_RULES = (
 # Where that policy is silent: words of gambling, adult, spam and tracking hosts, and pages that
 # hold no prose.
 _UNWANTED_HOST_WORDS = "casino poker bets betting adult porn xxx pills viagra spam ads tracker"
-_UNWANTED_PAGES = "/ads/ /login^ /wp-login.php /cart^ /checkout^ /search?*q= ^sessionid= .exe| .zip|"
+_UNWANTED_PAGES = (
+    "/ads/ /login^ /wp-login.php /cart^ /checkout^ /search?*q= ^sessionid= .exe| .zip|"
+)
 PATTERN_RULES = (
     *(
         ("block", shape.format(word))
@@ -139,7 +141,8 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every piece of every document in a training sequence, with a checksum of its ids."""
-    pieces = cut_into_pieces(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER))
+    documents = read_table(spark, data_dir, "documents")
+    pieces = cut_into_pieces(documents, tokenizer_file(BYTE_TOKENIZER))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 

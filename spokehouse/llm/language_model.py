@@ -76,7 +76,9 @@ def fit_machine(
 class Tournament:
     """One-versus-one machines among some classes: the families, or the languages of one family."""
 
-    def __init__(self, names: Sequence[str], machines: Mapping[tuple[str, str], np.ndarray]) -> None:
+    def __init__(
+        self, names: Sequence[str], machines: Mapping[tuple[str, str], np.ndarray]
+    ) -> None:
         self.names = sorted(names)
         pairs = list(combinations(self.names, 2))
         self._weights = np.zeros((N_FEATURES, len(pairs)), np.float32)

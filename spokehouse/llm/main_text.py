@@ -42,10 +42,10 @@ def extract_main_text(
     collapsed, and blocks are joined in page order by one space. A branch counts as template if its
     importance is below ``threshold`` times that of the body text.
 
-    Pages are read whole, however long or deep. A null or empty page gives an empty text. Pages whose
-    URL is null or has no host form one site. Where a site has one page, or only equal ones, links
-    and markup alone decide. Repeated rows stay repeated, nulls in kept columns stay null, and a kept
-    column named like a result gives way to it.
+    Pages are read whole, however long or deep. A null or empty page gives an empty text. Pages
+    whose URL is null or has no host form one site. Where a site has one page, or only equal ones,
+    links and markup alone decide. Repeated rows stay repeated, nulls in kept columns stay null, and
+    a kept column named like a result gives way to it.
     """
     kept = tasks.without_names(keep, ["text", "n_chars"])
     host = F.lower(F.regexp_extract(tasks.text_of(url_col), "://([^/?#]*)", 1))
@@ -102,4 +102,5 @@ def _read_pages(pages: pa.Array) -> list:
 
 def _prune_layout(layout: pa.Table, threshold: float) -> Iterator[list]:
     rows = layout.sort_by("number").drop_columns(["layout", "number", "path"]).to_pylist()
-    yield [layout["layout"][:1].to_pylist(), [main_nodes([StyleNode(**r) for r in rows], threshold)]]
+    stays = main_nodes([StyleNode(**row) for row in rows], threshold)
+    yield [layout["layout"][:1].to_pylist(), [stays]]

@@ -115,7 +115,7 @@ class MergeRules:
         return holds
 
     def _build_trie(self, merges: list[tuple[int, int, int]], sound: np.ndarray) -> None:
-        """Index the tokens that encode their own text. A symbol is also the node that it leads to."""
+        """Index the tokens that encode their own text. A symbol doubles as its own node."""
         spelling = {symbol: (symbol,) for symbol in np.flatnonzero(self._born < 0).tolist()}
         node_of = {symbol: symbol for symbol in spelling}
         children: dict[tuple[int, int], int] = {}

@@ -2,15 +2,15 @@
 
 Importance follows Yi, Liu and Li, "Eliminating Noisy Information in Web Pages for Data Mining"
 (2003). Content is important if its blocks are peculiar to single pages, and presentation if the
-sequence of a node's children varies. Entropy cannot tell reader comments from the article, and knows
-nothing of a site with one page. So text in links, and branches that the markup names as furniture,
-have no importance.
+sequence of a node's children varies. Entropy cannot tell reader comments from the article, and
+knows nothing of a site with one page. So text in links, and branches that the markup names as
+furniture, have no importance.
 """
 
 import math
 from dataclasses import dataclass, field
 
-from spokehouse.llm.html_tree import ARTICLE, FURNITURE, HEADLINE, MAIN, PROSE
+from spokehouse.llm.html_tree import ARTICLE, FURNITURE, HEADLINE, LISTING_TAGS, MAIN, PROSE
 
 # A block on this many pages is template text for certain, however large the site.
 PAGES_OF_A_TEMPLATE = 16
@@ -24,7 +24,6 @@ _LEAST_IMPORTANCE = 0.01
 _SUBSTANTIAL_SHARE = 0.2
 # These tags, without a class or an id, say nothing about whether two siblings belong together.
 _LAYOUT_TAGS = {"div", "table", "tr", "td"}
-_LISTING_TAGS = {"ul", "ol", "dl", "table", "caption", "tr", "td", "th"}
 
 
 @dataclass(eq=False)
@@ -52,7 +51,7 @@ class StyleNode:
         self.is_headed = self.role in (HEADLINE, MAIN) or any(c.is_headed for c in self.children)
 
     def weigh(self, page_plain: float) -> None:
-        """Find the branch's ``importance``, and its ``mass`` of important text, after its children's."""
+        """Find the branch's ``importance`` and ``mass`` of important text, children first."""
         wraps_the_page = self.is_headed and self.plain > page_plain / 2
         self.is_furniture = self.role == FURNITURE and not wraps_the_page
         self.children = [child for child in self.children if not child.is_furniture]
@@ -92,7 +91,7 @@ def main_nodes(nodes: list[StyleNode], threshold: float) -> list[bool]:
         top = inner
 
     def stays(node: StyleNode) -> bool:
-        is_listing = node.signature in _LISTING_TAGS and node.plain > node.size / 2
+        is_listing = node.signature in LISTING_TAGS and node.plain > node.size / 2
         is_running_text = top.role == ARTICLE and (node.role in (PROSE, HEADLINE) or is_listing)
         return is_running_text or node.importance >= cutoff or node.mass > top.mass / 2
 
@@ -111,11 +110,12 @@ def _branch(top: StyleNode) -> list[StyleNode]:
 
 
 def _marked_branch(root: StyleNode) -> StyleNode:
-    """The heaviest article or main element, unless it is a mere teaser beside the headline's text."""
+    """The heaviest article or main element, unless it is a teaser beside the headline's text."""
     for role in (ARTICLE, MAIN):
         marked = [node for node in _branch(root) if node.role == role]
-        best = max(marked, key=lambda node: (node.headline >= root.headline, node.mass), default=None)
-        if best and (best.headline >= root.headline or best.mass > root.mass / 2):
+        headed = [node for node in marked if node.headline >= root.headline]
+        best = max(headed or marked, key=lambda node: node.mass, default=None)
+        if best and (headed or best.mass > root.mass / 2):
             return best
     return root
 

@@ -47,7 +47,10 @@ _CONTEXTS = (
 # No text without one of these holds a secret. Arrow tests that far faster than the patterns run.
 _HINTS = r"(?i:pass|pw|secret|token|credential|key|auth|contraseña)|://|AKIA|[0-9a-f]{32}"
 
-_REFERENCE = re.compile(r"\$[{(].*|\$[A-Z_]+|\{.*|%\(.*|%\w+%|<.*>|<\w*|\[.*\]|[A-Za-z_][\w.]*[(\[].*")
+# Variables, template slots and calls, which stand for a secret without being one.
+_NOT_A_LITERAL = re.compile(
+    r"\$[{(].*|\$[A-Z_]+|\{.*|%\(.*|%\w+%|<.*>|<\w*|\[.*\]|[A-Za-z_][\w.]*[(\[].*"
+)
 _SPAN = "struct<kind: string, start: long, end: long, log_guesses: double, shape: string>"
 
 
@@ -97,7 +100,7 @@ class SecretScanner:
 
     def _judge(self, text: str, start: int, end: int) -> Span | None:
         value = text[start:end]
-        if len(value) < 4 or _REFERENCE.fullmatch(value):
+        if len(value) < 4 or _NOT_A_LITERAL.fullmatch(value):
             return None
         guess = self._model.guess(value)
         if value.lower() not in COMMON_PASSWORDS:

@@ -75,7 +75,9 @@ class Vocabulary:
 
         self._spells_bytes = settings["decoder"] is not None
         spell = _as_bytes if self._spells_bytes else lambda name: name.encode() + b" "
-        self._spellings = pa.array([spell(names[n]) if n in names else b"" for n in range(size + 1)])
+        self._spellings = pa.array(
+            [spell(names[n]) if n in names else b"" for n in range(size + 1)]
+        )
         self.is_lossless = self._spells_bytes and not suffix and self._normalizer is None
         self.token_bytes = pc.binary_length(self._spellings).to_numpy()
 
@@ -117,7 +119,7 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes the texts of one task. It remembers a bounded number of the chunks that it has met."""
+    """Encodes the texts of one task. It remembers a bounded number of chunks that it has met."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary

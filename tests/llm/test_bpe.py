@@ -22,6 +22,7 @@ from spokehouse.llm.vocabulary import Encoder, Vocabulary, tokenizer_file
 from tests.llm.corpus import AWKWARD_TEXTS, documents, library, library_ids, prose
 from tests.support import bag, frame
 
+any_character = st.characters(codec="utf-8") | st.sampled_from(" \n\xa0\u2003'sé")
 both_tokenizers = pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 
 
@@ -87,7 +88,7 @@ def test_only_words_whose_proposal_fails_are_merged(monkeypatch):
 
 @both_tokenizers
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from(" \n\xa0\u2003'sé")), min_size=1))
+@given(st.lists(st.text(any_character), min_size=1))
 def test_any_text_is_encoded_and_decoded_as_the_library_does(name, texts):
     ids, offsets = Encoder(loaded(name)).encode(pa.array(texts))
     expected = [library_ids(name, text) for text in texts]
@@ -124,7 +125,9 @@ def test_odd_ids_decode_to_a_defined_text(spark):
 
 
 def test_clashing_columns_null_ids_repeats_and_empty_tables(spark):
-    rows = frame(spark, "doc_id long, text string, N_Tokens string, value int", [(None, "a", "x", 7)] * 2)
+    rows = frame(
+        spark, "doc_id long, text string, N_Tokens string, value int", [(None, "a", "x", 7)] * 2
+    )
     rows = rows.withColumnRenamed("value", "odd.`name")
     encoded = encode_texts(rows, tokenizer_file(BYTE_TOKENIZER), keep=rows.columns)
     assert encoded.columns == ["doc_id", "text", "odd.`name", "token_ids", "n_tokens"]
@@ -144,6 +147,7 @@ def test_the_job_gives_the_digests_of_the_library(spark, sample_feeds):
     expected = []
     for doc in parquet.read_table(f"{sample_feeds}/documents.parquet").to_pylist():
         ids = library_ids(WORD_TOKENIZER, doc["text"])
-        contents = np.array(ids, "<u4").tobytes(), library(WORD_TOKENIZER).decode(ids, False).encode()
-        expected.append((doc["doc_id"], len(ids), *(hashlib.sha256(c).hexdigest() for c in contents)))
+        contents = np.array(ids, "<u4"), library(WORD_TOKENIZER).decode(ids, False).encode()
+        digests = (hashlib.sha256(content).hexdigest() for content in contents)
+        expected.append((doc["doc_id"], len(ids), *digests))
     assert bag(jobs.bpe_round_trip(spark, sample_feeds)) == bag(expected)

@@ -23,8 +23,8 @@ TEMPLATES = {
     "<div class=cookie-note>{random}</div><div class='post post-{n}'><h1>{title}</h1>{body}</div>"
     "<div class=comment><p>{random} {random} {random}</div><div class=sidebar>{random}</div></div>",
     "bare": f"<div>{MENU}</div><div>{{advert}}</div><div><div><h2>{{title}}</h2>{{body}}"
-    f"<div>Tell a friend</div></div><div><a href=/{{n}}>{{random}}</a></div></div><div>{LEGAL}</div>"
-    "<div>Served in {n} ms</div>",
+    f"<div>Tell a friend</div></div><div><a href=/{{n}}>{{random}}</a></div></div>"
+    f"<div>{LEGAL}</div><div>Served in {{n}} ms</div>",
     "table": f"<table><tr><td colspan=2>Welcome<tr><td>{MENU}<td><b>{{title}}</b>{{body}}"
     f"<tr><td><p>{LEGAL}</table>",
     "obscure": f"<div class=a1>{MENU}</div>{{banner}}<div class=zz><div class=q><h1>{{title}}</h1>"
@@ -35,7 +35,8 @@ TEMPLATES = {
 FIRST, SECOND, NOTE = prose(1, 120), prose(2, 50), prose(3, 12)
 UNNAMED = [
     (
-        f"<div>{NOTE}</div><div><h1>Title</h1><p>{FIRST}</div><div><div><p>{SECOND}</div></div><p>{NOTE}",
+        f"<div>{NOTE}</div><div><h1>Title</h1><p>{FIRST}</div>"
+        f"<div><div><p>{SECOND}</div></div><p>{NOTE}",
         f"Title {FIRST}",
     ),
     (
@@ -85,7 +86,10 @@ def extracted(spark, tmp_path_factory):
     found = sorted(jobs.page_main_texts(spark, folder).collect())
     assert all(row.n_chars == len(row.text) for row in found)
     return {
-        case: ([row.text for row in found if row.url == f"http://{case}.test/"], [p[1] for p in pairs])
+        case: (
+            [row.text for row in found if row.url == f"http://{case}.test/"],
+            [p[1] for p in pairs],
+        )
         for case, pairs in cases.items()
     }
 
@@ -123,9 +127,13 @@ def test_careless_markup_is_read_as_a_browser_would(html, blocks):
 
 def test_text_is_template_on_the_site_that_repeats_it_and_content_elsewhere(spark, no_broadcasts):
     def rows(host, notes):
-        return [(n, host, f"<div>{prose(n, 30)}</div><div>{note}</div>") for n, note in enumerate(notes)]
+        return [
+            (n, host, f"<div>{prose(n, 30)}</div><div>{note}</div>") for n, note in enumerate(notes)
+        ]
 
-    pages = rows("http://a.test", ["A note"] * 3) + rows("http://b.test", ["A note", "Two", "Three"])
+    pages = rows("http://a.test", ["A note"] * 3) + rows(
+        "http://b.test", ["A note", "Two", "Three"]
+    )
     found = extract_main_text(frame(spark, PAGES, pages)).where("page_id = 0").select("url", "text")
     assert dict(found.collect()) == {
         "http://a.test": prose(0, 30),

@@ -56,7 +56,8 @@ def test_only_long_documents_are_cut_and_no_token_is_lost(spark, tmp_path):
         cuts = [0, *reversed(range(len(ids), 0, -2048))]
         for piece, (start, end) in enumerate(itertools.pairwise(cuts)):
             expected.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end])))
-    rows = jobs.packing_plan(spark, write_table(tmp_path, "documents", documents(spark, texts))).collect()
+    folder = write_table(tmp_path, "documents", documents(spark, texts))
+    rows = jobs.packing_plan(spark, folder).collect()
     assert bag(row[:5] for row in rows) == bag(expected)
     assert max(sequence_sizes(rows)) == 2048
 

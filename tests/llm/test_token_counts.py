@@ -72,16 +72,22 @@ def test_a_token_that_forms_across_two_fields_counts_once(spark):
     rows = frame(spark, "doc_id long, start string, end string", [(1, "the inter", "net")])
     text, sections = joined_fields(["start", "end"], separator="")
     found = count(rows.withColumn("text", text), sections, keep=rows.columns).dropna()
-    assert bag(found.select("section", "n_tokens", "n_crossing")) == bag([("start", 2, 1), ("end", 0, 0)])
+    assert bag(found.select("section", "n_tokens", "n_crossing")) == bag(
+        [("start", 2, 1), ("end", 0, 0)]
+    )
 
 
 def test_the_paragraphs_of_every_document_add_up_to_its_tokens(spark, tmp_path):
     texts = [*AWKWARD_TEXTS, "One. Two\nthree\n\nfour", prose(1, 30_000).replace("ly ", ".\n")]
-    found = jobs.section_token_counts(spark, write_table(tmp_path, "documents", documents(spark, texts)))
+    found = jobs.section_token_counts(
+        spark, write_table(tmp_path, "documents", documents(spark, texts))
+    )
     assert "Exchange" not in plan_of(found)
     totals = found.groupBy("doc_id", "doc_tokens").agg(F.sum("n_tokens"), F.max("end"))
     sizes = [len(library_ids(BYTE_TOKENIZER, text)) for text in texts]
-    assert bag(totals) == bag((n, sizes[n], sizes[n], len(text or "")) for n, text in enumerate(texts))
+    assert bag(totals) == bag(
+        (n, sizes[n], sizes[n], len(text or "")) for n, text in enumerate(texts)
+    )
     short = found.where(F.col("doc_id") == len(AWKWARD_TEXTS)).select("section", "end")
     assert bag(short) == bag([("lead", 5), ("body", 9), ("body", 15), ("body", 16), ("body", 20)])
 

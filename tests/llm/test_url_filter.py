@@ -14,7 +14,13 @@ PAGES = "page_id long, url string"
 PATTERNS = "verdict string, pattern string"
 
 JUDGED = [
-    ("https://WWW.Example.COM/en/A?x#y", "www.example.com", "/en/A", "www.example.com/en/", "allow"),
+    (
+        "https://WWW.Example.COM/en/A?x#y",
+        "www.example.com",
+        "/en/A",
+        "www.example.com/en/",
+        "allow",
+    ),
     ("http://a.b.example.com/en/", "a.b.example.com", "/en/", "example.com/en/", "block"),
     ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
     ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
@@ -58,10 +64,8 @@ def test_random_patterns_match_as_if_all_were_tried(spark, no_broadcasts):
     bodies = (some([*words, "/", "*", "^"], 6) for _ in range(300))
     patterns = {draw.choice(["", "||"]) + body + draw.choice(["", "|"]) for body in bodies}
     rules = [(draw.choice(["allow", "block"]), pattern) for pattern in sorted(patterns)]
-    expected = [
-        (n, *max(((len(p), v, p) for v, p in rules if fits(p, target)), default=(0, "none", None))[1:])
-        for n, target in enumerate(targets)
-    ]
+    fitting = ([(len(p), v, p) for v, p in rules if fits(p, target)] for target in targets)
+    expected = [(n, *max(found, default=(0, "none", None))[1:]) for n, found in enumerate(fitting)]
     assert len({row[2] for row in expected}) > 30
     pages = frame(spark, PAGES, enumerate(f"http://{target}" for target in targets))
     found = filter_urls(pages, pattern_rules(frame(spark, PATTERNS, rules)), default="none")
@@ -76,7 +80,12 @@ def test_each_rule_is_filed_under_its_rarest_whole_token(spark):
 
 
 def test_ties_nulls_repeats_clashing_columns_and_empty_tables(spark):
-    sites = [("allow", "A.org", None), ("block", "a.org", ""), (None, "b", "/"), ("block", None, "/")]
+    sites = [
+        ("allow", "A.org", None),
+        ("block", "a.org", ""),
+        (None, "b", "/"),
+        ("block", None, "/"),
+    ]
     rules = site_rules(frame(spark, "verdict string, host string, path string", sites * 2))
     urls = [(1, "http://a.org"), (1, "http://a.org"), (None, "http://a.org.b/")]
     pages = frame(spark, PAGES, urls).withColumns({"host": F.lit(1), "token": F.lit(2)})

@@ -12,19 +12,33 @@ from pyspark.sql import functions as F
 from spokehouse.crosscheck import crosscheck_sql
 from spokehouse.llm import jobs
 from spokehouse.llm.cover_tree import CoverTree, traverse
-from spokehouse.llm.embedding_duplicates import _distinct_points, _seats, embedding_classes, similar_pairs
+from spokehouse.llm.embedding_duplicates import (
+    _distinct_points,
+    _seats,
+    embedding_classes,
+    similar_pairs,
+)
 from spokehouse.llm.neighbours import nearest_neighbours, quantise, score_bounds
 from tests.llm.corpus import EMBEDDINGS, classes_of, write_table
 from tests.support import assert_matches, bag, frame
 
-UNUSABLE = [None, [], [0.0] * 8, [None] + [1.0] * 7, [math.nan] + [1.0] * 7, [-math.inf] + [1.0] * 7]
+UNUSABLE = [
+    None,
+    [],
+    [0.0] * 8,
+    [None] + [1.0] * 7,
+    [math.nan] + [1.0] * 7,
+    [-math.inf] + [1.0] * 7,
+]
 
 
 def clouds(seed, count, length, spread=0.12):
     """Vectors of any size around a few directions, a third of them equal."""
     draw = np.random.default_rng(seed)
     vectors = draw.normal(size=(12, length))[draw.integers(12, size=count)]
-    vectors = (vectors + spread * draw.normal(size=vectors.shape)) * draw.uniform(0.1, 9, (count, 1))
+    vectors = (vectors + spread * draw.normal(size=vectors.shape)) * draw.uniform(
+        0.1, 9, (count, 1)
+    )
     vectors[::3] = vectors[0]
     return vectors.astype(np.float32).astype(np.float64)
 
@@ -64,7 +78,9 @@ def test_small_blocks_lose_no_neighbour(spark):
     expected = []
     for query in range(90):
         order = np.argsort(-(vectors * vectors[query]).sum(axis=1), kind="stable")
-        expected += [(query, *ranked) for ranked in enumerate(order[order != query][:7].tolist(), 1)]
+        expected += [
+            (query, *ranked) for ranked in enumerate(order[order != query][:7].tolist(), 1)
+        ]
     assert bag(found.drop("score")) == bag(expected)
 
 
@@ -80,7 +96,9 @@ def test_levels_are_nested_cover_their_points_and_keep_siblings_apart(length):
             assert (gaps + 9 * np.eye(len(gaps)) > 2.0**-depth - 1e-9).all()
 
 
-@pytest.mark.parametrize("length, threshold", [(2, 0.9999), (3, 0.98), (8, 0.98), (32, 0.1), (4, -1)])
+@pytest.mark.parametrize(
+    "length, threshold", [(2, 0.9999), (3, 0.98), (8, 0.98), (32, 0.1), (4, -1)]
+)
 def test_the_traversal_reports_each_matching_pair_once(length, threshold):
     vectors = clouds(length, 700, length)
     left, right = CoverTree(vectors[:300]), CoverTree(vectors[300:])
