@@ -1,41 +1,52 @@
 """From raw documents to packed training sequences, in four stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before has kept. All but
-the last return the columns of the documents, further ones included. Null texts go in the first
-stage, an empty table passes through every stage as an empty table, and texts are never shortened.
+the last return the columns of the documents, further ones included, whatever their names. Every
+stage reads whole texts, however long, and turns an empty table into an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.llm.jobs import BYTE_TOKENIZER, production_scanner, read_table
-from spokehouse.llm.language_id import fit_language_model, identify_languages
+from spokehouse.llm.language_id import fit_language_model, has_letter, identify_languages
 from spokehouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from spokehouse.llm.packing import cut_into_pieces, pack_pieces
 from spokehouse.llm.secret_scan import scan_secrets
 from spokehouse.llm.tasks import by_position
 from spokehouse.llm.vocabulary import tokenizer_file
 from spokehouse.sources import storage
-from spokehouse.sources.tables import materialize, store
+from spokehouse.sources.tables import store
 
 # Below this score, the predicted language is more likely wrong than right.
 LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those that are not clearly in one of the labelled languages."""
-    rows, text = _under_neutral_names(docs)
-    rated = identify_languages(rows, fit_language_model(docs), text, keep=rows.columns)
-    return rated.where(F.col("score") >= LEAST_LANGUAGE_SCORE).select(rows.columns).toDF(*docs.columns)
+    """Drop the documents that are not clearly in one of the languages that ``lang`` names.
+
+    Null and empty texts go, like all without a letter. Other nulls and repeated rows stay, and so
+    does a score right at the limit. Without any labelled text, all documents with letters stay.
+    """
+    model, (rows, text) = fit_language_model(docs), _under_neutral_names(docs)
+    is_known = F.col("score") >= LEAST_LANGUAGE_SCORE if model.languages else has_letter(text)
+    rated = identify_languages(rows, model, text, keep=rows.columns)
+    return rated.where(is_known).select(rows.columns).toDF(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of exact or near copies."""
+    """Keep the document with the lowest id of each group of exact or near copies.
+
+    Null and empty texts form one group. Of repeated rows one stays, and rows without an id all do.
+    """
     return drop_near_duplicates(docs, near_duplicate_classes(docs))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every credential by a marker, and bring ``n_chars`` of those documents up to date."""
+    """Replace every credential by a marker, and bring ``n_chars`` of those documents up to date.
+
+    No row is dropped, repeated ones included, and texts without secrets stay as they are, even null.
+    """
     rows, text = _under_neutral_names(docs)
     scanned = scan_secrets(rows, production_scanner(), text, keep=rows.columns)
     changes = {"text": F.col("redacted"), "n_chars": F.length("redacted")}
@@ -48,7 +59,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is a piece of just the closing id. Repeated rows are packed each, and pieces
+    of equal length in the order of their ids.
+    """
     pieces = cut_into_pieces(docs, tokenizer_file(BYTE_TOKENIZER))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")))
 
@@ -67,10 +82,10 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     With ``output_dir``, every stage leaves a Parquet table of its name there. Without it, they go
     to the shared scratch folder and last as long as the application.
     """
+    output_dir = output_dir or storage.scratch_folder(spark, "stages")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        docs = store(result, storage.join(output_dir, name)) if output_dir else materialize(result, name)
+        docs = store(stage(spark, docs, sf_dir), storage.join(output_dir, name))
     return docs
 
 

@@ -54,8 +54,7 @@ class CoverTree:
 
     A node's centre is one of its points and stays a centre at all lower levels. Every point lies
     within the level's radius of its centre, and the centres of siblings lie further apart than
-    that. ``order`` lists the input rows so that each node covers one range; all else follows that
-    order.
+    that. ``order`` lists the input rows so that each node covers one range; all else follows it.
     """
 
     def __init__(self, vectors: np.ndarray) -> None:

@@ -52,8 +52,7 @@ def embedding_classes(
 
     Vectors are linked if their labels and lengths are equal and their cosine, in double precision,
     reaches ``threshold``; equal vectors always do. Without ``label_col``, all labels are equal.
-    ``component_id`` is the lowest id that a chain of links reaches, and that vector is the kept
-    one.
+    ``component_id`` is the lowest id that a chain of links reaches; that vector is kept.
 
     A vector links with nothing if its label is null, or if it is null, zero, or holds a null or
     non-finite component. A repeated id counts once, and rows with a null id are left out. Other

@@ -10,7 +10,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.llm import tasks
@@ -22,7 +22,7 @@ from spokehouse.llm.language_model import (
     features_of,
     fit_machine,
 )
-from spokehouse.sources.tables import ScratchCopy
+from spokehouse.sources.tables import ScratchCopy, materialize
 
 # Groups of languages that are easily taken for one another, by ISO 639-1 code.
 _RELATIVES = {
@@ -43,6 +43,11 @@ _SNIPPET_LENGTHS = (12, 40, 160)
 _EXAMPLES = "examples array<struct<indices: binary, values: binary>>"
 
 
+def has_letter(text_col: str) -> Column:
+    """Whether a text holds a letter of any script, without which it has no language."""
+    return tasks.column(text_col).rlike(r"\p{L}")
+
+
 def fit_language_model(
     docs: DataFrame,
     text_col: str = "text",
@@ -63,7 +68,7 @@ def fit_language_model(
     """
     labelled = docs.select(
         tasks.column(lang_col).cast("string").alias("lang"), tasks.text_of(text_col).alias("text")
-    ).where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
+    ).where((F.col("lang") != UNDETERMINED) & has_letter("text"))
     sample = _sample(labelled, texts_per_language)
     examples = tasks.map_values(sample, F.col("text"), ["lang", "lot"], _EXAMPLES, lambda: _examples)
     stored = ScratchCopy(examples, "examples")
@@ -101,14 +106,17 @@ def identify_languages(
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
     """The ``size`` distinct texts of each language with the lowest hashes, which are their ``lot``.
 
-    Only hashes are ranked, and Spark applies the limit in every task before it gathers a language.
+    Hashes are uniform, so an estimate of a language's distinct texts tells where to cut them off.
+    Only about twice the sample is ever ranked, however large the language.
     """
-    drawn = labelled.withColumn("lot", F.xxhash64("text"))
+    drawn = labelled.withColumn("lot", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    highest_lot = 2.0**63 * 2 * size / F.approx_count_distinct("lot")
+    limits = materialize(drawn.groupBy("lang").agg(highest_lot.alias("highest_lot")), "limits")
+    low = drawn.join(tasks.broadcast_if_few(limits), "lang").where("lot <= highest_lot")
     place = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-    ranked = drawn.select("lang", "lot").distinct().withColumn("place", place)
-    winners = F.broadcast(ranked.where(F.col("place") <= size))
-    chosen = drawn.join(winners, ["lang", "lot"], "left_semi").dropDuplicates(["lang", "lot"])
-    return chosen.repartition(labelled.sparkSession.sparkContext.defaultParallelism)
+    ranked = low.dropDuplicates(["lang", "lot"]).withColumn("place", place)
+    cores = labelled.sparkSession.sparkContext.defaultParallelism
+    return ranked.where(F.col("place") <= size).repartition(cores)
 
 
 def _examples(texts: pa.Array) -> list:

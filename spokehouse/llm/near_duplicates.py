@@ -71,11 +71,8 @@ def near_duplicate_classes(
     texts = docs.select(
         tasks.column(id_col).cast("long").alias("doc_id"), tasks.text_of(text_col).alias("text")
     ).where(F.col("doc_id").isNotNull())
-    summary = "fingerprint binary, n_kmers long, sketches array<long>"
-    sketched = tasks.map_values(texts, F.col("text"), ["doc_id"], summary, lambda: sketcher.summarize)
-    sketched = materialize(sketched, "sketches")
 
-    originals, copy_links = _collapse_copies(sketched)
+    originals, copy_links = _sketch_distinct_texts(texts, sketcher)
     members = _shared_buckets(originals, words_per_block)
     near_links = _verify(_seats_within_blocks(members), members, texts, comparison)
     roots = components(materialize(copy_links.union(near_links), "links"))
@@ -87,7 +84,8 @@ def near_duplicate_classes(
         links = materialize(_verify(seats, open_members, texts, comparison), "links")
         roots = roots if links.isEmpty() else components(roots.union(links))
 
-    classes = _with_class(sketched.select("doc_id").distinct(), roots)
+    ids = originals.select("doc_id").union(copy_links.select("node")).distinct()
+    classes = _with_class(ids, roots)
     return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
 
 
@@ -110,16 +108,18 @@ def drop_near_duplicates(docs: DataFrame, classes: DataFrame, id_col: str = "doc
     return staying.drop("doc_id").toDF(*docs.columns)
 
 
-def _collapse_copies(sketched: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _sketch_distinct_texts(texts: DataFrame, sketcher: OrderMinHash) -> tuple[DataFrame, DataFrame]:
     """The sketches of the first document with each text, and links from its copies to it."""
-    groups = sketched.groupBy("fingerprint").agg(
-        F.min("doc_id").alias("root"), F.max("doc_id").alias("last")
+    adds = "fingerprint binary, n_kmers long, sketches array<long>"
+    sketched = tasks.map_values(texts, F.col("text"), ["doc_id"], adds, lambda: sketcher.summarize)
+    sketched = materialize(sketched, "sketches")
+    originals = sketched.groupBy("fingerprint", "n_kmers", "sketches").agg(
+        F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_id")
     )
-    copied = materialize(groups.where(F.col("root") < F.col("last")).drop("last"), "copied")
-    marked = lookup(sketched, copied, ["fingerprint"])
-    is_copy = F.coalesce("root", "doc_id") != F.col("doc_id")
-    links = marked.where(is_copy).select(F.col("doc_id").alias("node"), "root")
-    return marked.where(~is_copy), links
+    originals = materialize(originals, "originals")
+    copied = originals.where("doc_id < last_id").selectExpr("fingerprint", "doc_id AS root")
+    copies = lookup(sketched, copied, ["fingerprint"], "inner").where("doc_id != root")
+    return originals, copies.select(F.col("doc_id").alias("node"), "root")
 
 
 def _shared_buckets(originals: DataFrame, words_per_block: int) -> DataFrame:
@@ -138,7 +138,7 @@ def _shared_buckets(originals: DataFrame, words_per_block: int) -> DataFrame:
         F.count("*").alias("size"),
     )
     shared = materialize(buckets.where(F.col("size") > 1).drop("size"), "buckets")
-    members = lookup(entries, shared, ["sketch"], "inner").drop("sketch").distinct()
+    members = tasks.lookup_stored(entries, shared, "sketch").drop("sketch").distinct()
     return materialize(members, "members").withColumn("load", load)
 
 
@@ -167,7 +167,7 @@ def _seats_across_blocks(members: DataFrame) -> DataFrame:
     own = F.when(is_inside, outside + _salt(inside)).otherwise(_salt(outside))
     last_partner = F.when(is_inside, outside - 1).otherwise(outside + inside - 1)
     paired = (
-        lookup(members, plans, ["bucket"], "inner")
+        tasks.lookup_stored(members, plans, "bucket")
         .withColumn("own", own)
         .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), last_partner)))
     )

@@ -93,8 +93,10 @@ def pack_pieces(
     )
     returns = "row long, sequence_id long, offset long"
     places = tasks.map_groups(keys, "shard", returns, partial(_pack_shard, capacity=capacity))
-    placed = stored.join(tasks.broadcast_if_few(materialize(places, "places")), "row", "left")
-    return placed.drop("row").toDF(*names, "sequence_id", "offset")
+    if "token_ids" in names:
+        # The tokens are the bulk of the data, so it pays to spare them the shuffle of the join.
+        places = tasks.broadcast_if_few(materialize(places, "places"))
+    return stored.join(places, "row", "left").drop("row").toDF(*names, "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -50,13 +50,13 @@ class StyleNode:
         self.plain = self.own_plain + sum(child.plain for child in self.children)
         self.is_headed = self.role in (HEADLINE, MAIN) or any(c.is_headed for c in self.children)
 
-    def weigh(self, page_plain: float) -> None:
+    def weigh(self, root: "StyleNode") -> None:
         """Find the branch's ``importance`` and ``mass`` of important text, children first."""
-        wraps_the_page = self.is_headed and self.plain > page_plain / 2
+        wraps_the_page = self.is_headed and self.plain > root.plain / 2
         self.is_furniture = self.role == FURNITURE and not wraps_the_page
         self.children = [child for child in self.children if not child.is_furniture]
 
-        most_entropy = math.log(min(self.pages, PAGES_OF_A_TEMPLATE)) or math.inf
+        most_entropy = math.log(min(root.pages, PAGES_OF_A_TEMPLATE)) or math.inf
         self.content = max(1 - self.text_entropy / most_entropy, _LEAST_IMPORTANCE)
         self.own_mass = self.content * self.own_plain
         self.mass = self.own_mass + sum(child.mass for child in self.children)
@@ -83,7 +83,7 @@ def main_nodes(nodes: list[StyleNode], threshold: float) -> list[bool]:
     for node in reversed(nodes):
         node.measure()
     for node in reversed(nodes):
-        node.weigh(nodes[0].plain)
+        node.weigh(nodes[0])
 
     top = _marked_branch(nodes[0])
     cutoff = threshold * max(_branch(top), key=lambda node: node.own_mass).content

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spokehouse.llm.arrays import offsets_of, runs_within
+from spokehouse.operators.joins import lookup
 
 Batches = Iterator[pa.RecordBatch]
 Step = Callable[[pa.Array], Sequence[Sequence]]
@@ -125,7 +126,18 @@ def broadcast_if_few(narrow_rows: DataFrame) -> DataFrame:
 
     Beyond the limit they come back as they are, and the join shuffles.
     """
-    return F.broadcast(narrow_rows) if narrow_rows.count() <= _MOST_BROADCAST_ROWS else narrow_rows
+    return F.broadcast(narrow_rows) if _are_few(narrow_rows) else narrow_rows
+
+
+def lookup_stored(rows: DataFrame, narrow_rows: DataFrame, key: str) -> DataFrame:
+    """Inner-join skewed rows to stored ones: by broadcast if those are few, else hot keys apart."""
+    if _are_few(narrow_rows):
+        return rows.join(F.broadcast(narrow_rows), key)
+    return lookup(rows, narrow_rows, [key], "inner")
+
+
+def _are_few(rows: DataFrame) -> bool:
+    return rows.count() <= _MOST_BROADCAST_ROWS
 
 
 class _WithItsCode:

@@ -85,9 +85,8 @@ def filter_urls(
     index = materialize(index_rules(rules, probes), "rule-index")
     candidates = lookup(probes, index, ["token"])
 
-    standing = F.struct(
-        F.col("rule_kind") == "site", F.length("rule"), "verdict", "rule", "rule_kind"
-    )
+    is_site = F.col("rule_kind") == "site"
+    standing = F.struct(is_site, F.length("rule"), "verdict", "rule", "rule_kind")
     best = F.max(F.when(F.regexp_like("target", "regex"), standing)).alias("best")
     return _parse(candidates.groupBy("id", "url").agg(best)).select(
         F.col("id").alias(id_col),
@@ -102,9 +101,8 @@ def filter_urls(
 def index_rules(rules: DataFrame, probes: DataFrame) -> DataFrame:
     """File each compiled rule under the ``token`` of its own that is rarest among the probes'."""
     frequencies = probes.groupBy("token").agg(F.count("*").alias("urls"))
-    options = rules.withColumn("token", F.explode_outer("tokens")).join(
-        frequencies, "token", "left"
-    )
+    tokens = rules.withColumn("token", F.explode_outer("tokens"))
+    options = tokens.join(frequencies, "token", "left")
     rarest = F.min(F.struct(F.coalesce("urls", F.lit(0)), -F.length("token"), "token"))["token"]
     return options.groupBy("rule", "rule_kind", "verdict", "regex").agg(
         F.coalesce(rarest, F.lit(_ANY_URL)).alias("token")

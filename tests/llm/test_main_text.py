@@ -70,6 +70,9 @@ def extracted(spark, tmp_path_factory):
     cases |= {f"lone-{site}": [page(site, 3)] for site in ("semantic", "named")}
     cases |= {f"equal-{site}": [page(site, 3)] * 5 for site in ("semantic", "named")}
     cases["copied"] = [page("bare", n if n % 3 else 1) for n in range(60)]
+    html, text = page("obscure", 40)
+    quoted = (html.replace("</h1><p>", "</h1><blockquote>"), text)
+    cases["rare-node-in-copies"] = [quoted, quoted, *cases["obscure"]]
     cases |= {f"unnamed-{n}": [pair] for n, pair in enumerate(UNNAMED)}
     table = "<table><tr><th>Size<td>{}</table><ul><li><a href=/x>More</a></ul>"
     cases["listing"] = [
@@ -100,7 +103,7 @@ def extracted(spark, tmp_path_factory):
         *TEMPLATES,
         *(f"{kind}-{site}" for kind in ("lone", "equal") for site in ("semantic", "named")),
         *(f"unnamed-{n}" for n in range(len(UNNAMED))),
-        *("copied", "listing", "odd", "plain", "long"),
+        *("copied", "rare-node-in-copies", "listing", "odd", "plain", "long"),
     ],
 )
 def test_exactly_the_article_is_left(extracted, case):

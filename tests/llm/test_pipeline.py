@@ -1,12 +1,13 @@
 """Every stage's decisions reach the packed sequences."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from spokehouse.llm.jobs import BYTE_TOKENIZER
 from tests.llm.corpus import DOCUMENTS, edited, library, prose, write_table
-from tests.support import frame
+from tests.support import bag, frame
 
 COLUMNS = f"{DOCUMENTS}, lang string, source string, n_chars long"
 
@@ -35,6 +36,27 @@ def test_clean_documents_pass_and_the_others_are_dealt_with(spark, tmp_path):
     assert outputs[-1].where("n_chars = length(text) AND score = 's'").count() == 41
 
 
+@pytest.mark.parametrize(
+    "name, staying",
+    [
+        ("language_id", [None, 3, 3, 4]),
+        ("near_dedup", [None, 1, 3, 4]),
+        ("secret_scan", [None, 1, 2, 3, 3, 4]),
+        ("packing", [None, 1, 2, 3, 3, *[4] * 49]),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, name, staying):
+    texts = [(None, "word"), (1, None), (2, ""), (3, "twice"), (3, "twice"), (4, " a" * 100_000)]
+    docs = frame(spark, COLUMNS, [(*row, None, None, None) for row in texts])
+    clashing = "value _0 lang_pred kept root secrets length offset token_ids a.b".split()
+    docs = docs.withColumns(dict.fromkeys(clashing, F.lit(1)))
+
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+
+    assert bag(result.select("doc_id")) == bag((doc_id,) for doc_id in staying)
+    assert name == "packing" or (result.columns == docs.columns and bag(result) <= bag(docs))
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     folder = write_table(tmp_path, "documents", frame(spark, COLUMNS, []))
     assert corpus_pipeline.run(spark, folder).collect() == []
