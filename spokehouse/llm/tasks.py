@@ -20,6 +20,7 @@ Step = Callable[[pa.Array], Sequence[Sequence]]
 
 _SLICE_BYTES = 1 << 20
 _MOST_BROADCAST_ROWS = 1_000_000
+_LONGEST_RUN = 10_000
 
 
 def column(name: str) -> Column:
@@ -121,6 +122,14 @@ def spread_by(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(partitions, key)
 
 
+def repeated(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row so many times, which is at least once. They stream out in runs of bounded length."""
+    starts = F.sequence(F.lit(0).cast("long"), times - 1, F.lit(_LONGEST_RUN))
+    run = F.sequence(F.lit(1).cast("long"), F.least(times - F.col("_start"), F.lit(_LONGEST_RUN)))
+    copies = rows.withColumn("_start", F.explode(starts)).withColumn("_copy", F.explode(run))
+    return copies.drop("_start", "_copy")
+
+
 def broadcast_if_few(narrow_rows: DataFrame) -> DataFrame:
     """Count stored rows of a few numbers each, and mark them for broadcast if they are few.
 

@@ -13,7 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.tasks import column
+from spokehouse.llm.tasks import column, repeated
 from spokehouse.operators.joins import lookup
 from spokehouse.sources.tables import materialize
 
@@ -77,18 +77,20 @@ def filter_urls(
 
     Among the rules that fit, a site rule beats a pattern, then the longest wins, then the verdict
     and the rule that sort last, so ``block`` beats ``allow``. Where none fits, the rule is null and
-    the verdict is ``default``. Rows that repeat both id and URL give one row, a null id is an id
-    like any other, and other columns are ignored.
+    the verdict is ``default``. There is one row per input row, so repeated rows stay repeated. A
+    null id is an id like any other, other columns are ignored, and an empty table stays empty.
     """
     urls = _parse(pages.select(column(id_col).alias("id"), column(url_col).alias("url")))
-    probes = urls.withColumn("token", F.explode(_url_tokens()))
+    # The null token fetches no rule, so it comes through the join exactly once for every row.
+    probes = urls.withColumn("token", F.explode(F.array_append(_url_tokens(), F.lit(None))))
     index = materialize(index_rules(rules, probes), "rule-index")
     candidates = lookup(probes, index, ["token"])
 
     is_site = F.col("rule_kind") == "site"
     standing = F.struct(is_site, F.length("rule"), "verdict", "rule", "rule_kind")
     best = F.max(F.when(F.regexp_like("target", "regex"), standing)).alias("best")
-    return _parse(candidates.groupBy("id", "url").agg(best)).select(
+    judged = candidates.groupBy("id", "url").agg(best, F.count_if(F.isnull("token")).alias("rows"))
+    return _parse(repeated(judged, F.col("rows"))).select(
         F.col("id").alias(id_col),
         "host",
         "path",

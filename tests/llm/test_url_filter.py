@@ -90,6 +90,13 @@ def test_ties_nulls_repeats_clashing_columns_and_empty_tables(spark):
     urls = [(1, "http://a.org"), (1, "http://a.org"), (None, "http://a.org.b/")]
     pages = frame(spark, PAGES, urls).withColumns({"host": F.lit(1), "token": F.lit(2)})
     found = filter_urls(pages, rules).select("page_id", "rule", "verdict")
-    assert bag(found) == bag([(1, "a.org", "block"), (None, None, "allow")])
-    assert bag(filter_urls(pages, rules.limit(0)).select("verdict")) == {("allow",): 2}
+    assert bag(found) == bag([(1, "a.org", "block")] * 2 + [(None, None, "allow")])
+    assert bag(filter_urls(pages, rules.limit(0)).select("verdict")) == {("allow",): 3}
     assert filter_urls(pages.limit(0), rules).collect() == []
+
+
+def test_a_row_that_makes_up_most_of_the_table_comes_back_as_often(spark, no_broadcasts):
+    pages = spark.range(25_003).selectExpr("if(id < 3, id, 7) AS page_id", "'x://a/cart' AS url")
+    rules = pattern_rules(frame(spark, PATTERNS, [("block", "/car*"), ("allow", "a*")]))
+    found = filter_urls(pages, rules).select("page_id", "verdict")
+    assert bag(found) == {(0, "block"): 1, (1, "block"): 1, (2, "block"): 1, (7, "block"): 25_000}
