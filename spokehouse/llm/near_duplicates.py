@@ -5,9 +5,9 @@
    and large ones are salted into blocks of bounded size. One task verifies each block with
    ``alignment`` and returns a spanning forest, never pairs. As every sketch salts differently, a
    huge group of copies connects in linear work.
-3. A split bucket may still hide links between its blocks. Documents with too many k-mers that no
-   other has cannot be part of one. Of the rest, those outside the bucket's largest class meet all
-   others, block against block. So no candidate is capped or dropped.
+3. A split bucket may still hide links between its blocks. A document cannot be part of a new one
+   unless enough of its k-mers occur in other classes. Of the rest, those outside the bucket's
+   largest class meet all others, block against block. So no candidate is capped or dropped.
 """
 
 from collections.abc import Iterator
@@ -79,10 +79,7 @@ def near_duplicate_classes(
 
     split = members.where(F.col("blocks") > 1)
     if not split.isEmpty():
-        open_members = materialize(_with_class(_linkable(split, texts, comparison), roots), "open")
-        seats = _seats_across_blocks(open_members)
-        links = materialize(_verify(seats, open_members, texts, comparison), "links")
-        roots = roots if links.isEmpty() else components(roots.union(links))
+        roots = _link_across_blocks(split, roots, texts, comparison)
 
     ids = originals.select("doc_id").union(copy_links.select("node")).distinct()
     classes = _with_class(ids, roots)
@@ -126,7 +123,8 @@ def _shared_buckets(originals: DataFrame, words_per_block: int) -> DataFrame:
     """The members of the buckets that hold several documents.
 
     ``load`` is the share of a block that a document takes, and ``blocks`` what its bucket needs.
-    Near copies meet under most sketches, so merging their buckets spares sending them many times.
+    A large bucket also knows the length of its ``shortest`` text. Near copies meet under most
+    sketches, so merging their small buckets spares sending them many times.
     """
     least_load = F.lit(1 / _MOST_DOCUMENTS_PER_BLOCK)
     load = F.least(F.greatest(F.col("n_kmers") / words_per_block, least_load), F.lit(1.0))
@@ -135,6 +133,7 @@ def _shared_buckets(originals: DataFrame, words_per_block: int) -> DataFrame:
     buckets = entries.groupBy("sketch").agg(
         F.when(is_small, F.xxhash64(F.min("doc_id"))).otherwise(F.col("sketch")).alias("bucket"),
         F.ceil(F.sum(load)).alias("blocks"),
+        F.when(~is_small, F.min("n_kmers")).alias("shortest"),
         F.count("*").alias("size"),
     )
     shared = materialize(buckets.where(F.col("size") > 1).drop("size"), "buckets")
@@ -142,6 +141,23 @@ def _shared_buckets(originals: DataFrame, words_per_block: int) -> DataFrame:
     return materialize(members, "members").withColumn("load", load)
 
 
+def _link_across_blocks(
+    split: DataFrame, roots: DataFrame, texts: DataFrame, comparison: _Comparison
+) -> DataFrame:
+    """``roots`` once the members of split buckets have also met those of the other blocks."""
+    members = materialize(_where_classes_meet(_with_class(split, roots), "bucket"), "members")
+    if members.isEmpty():
+        return roots
+    classes = members.select("doc_id", "class_id").distinct()
+    wanted = tasks.spread_by(_texts_of(members, texts), "doc_id")
+    texts = materialize(wanted.join(classes, "doc_id"), "texts")
+    members = materialize(_linkable(members, texts, comparison), "members")
+    if members.isEmpty():
+        return roots
+    links = materialize(_verify(_seats_across_blocks(members), members, texts, comparison), "links")
+    return roots if links.isEmpty() else components(roots.union(links))
+
+
 def _salt(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("bucket", "doc_id"), blocks)
 
@@ -154,7 +170,7 @@ def _seats_within_blocks(members: DataFrame) -> DataFrame:
 
 
 def _seats_across_blocks(members: DataFrame) -> DataFrame:
-    """Tiles that pair each block outside a bucket's largest class with every block of the bucket."""
+    """Tiles that pair each block outside a bucket's largest class with all the bucket's blocks."""
     loads = members.groupBy("bucket", "class_id").agg(F.sum("load").alias("load"))
     plans = loads.groupBy("bucket").agg(
         F.max(F.struct("load", "class_id"))["class_id"].alias("largest"),
@@ -179,7 +195,7 @@ def _seats_across_blocks(members: DataFrame) -> DataFrame:
 def _verify(
     seats: DataFrame, members: DataFrame, texts: DataFrame, comparison: _Comparison
 ) -> DataFrame:
-    seated = _texts_of(members, texts).join(seats, "doc_id").drop("doc_id")
+    seated = _texts_of(members, texts.select("doc_id", "text")).join(seats, "doc_id").drop("doc_id")
     return tasks.map_groups(seated, "tile", LINKS, comparison.link_tile)
 
 
@@ -189,19 +205,26 @@ def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _linkable(members: DataFrame, texts: DataFrame, comparison: _Comparison) -> DataFrame:
-    """The members that share enough k-mers with all other members to be similar to one of them."""
-    kmers = tasks.map_values(
-        tasks.spread_by(_texts_of(members, texts), "doc_id"),
-        F.col("text"),
-        ["doc_id"],
-        "kmers array<long>",
-        lambda: comparison.labelled_kmers,
-    ).select("doc_id", F.size("kmers").alias("n_kmers"), F.explode("kmers").alias("kmer"))
-    holder = [F.min(name).alias(name) for name in ("doc_id", "n_kmers")]
-    holders = kmers.groupBy("kmer").agg(*holder, F.count("*").alias("holders"))
-    private = holders.where(F.col("holders") == 1).groupBy("doc_id", "n_kmers").count()
-    hopeless = private.where(F.col("count") > (1 - comparison.threshold) * F.col("n_kmers") + 1e-6)
-    return members.join(hopeless, ["doc_id", "n_kmers"], "left_anti")
+    """The members that share enough k-mers with other classes to be similar to a text of one.
+
+    An alignment needs matches in proportion to both lengths. The partner is at least as long as
+    the bucket's shortest text, and no shorter than the threshold allows.
+    """
+    keep, adds = ["doc_id", "class_id"], "kmers array<long>"
+    listed = tasks.map_values(texts, F.col("text"), keep, adds, lambda: comparison.labelled_kmers)
+    kmers = listed.select(*keep, F.size("kmers").alias("n_kmers"), F.explode("kmers").alias("kmer"))
+    shared = _where_classes_meet(kmers, "kmer").groupBy("doc_id", "n_kmers").count()
+
+    threshold, length = comparison.threshold, F.col("n_kmers")
+    needed = threshold / (1 + threshold) * (length + F.greatest("shortest", threshold * length))
+    counted = members.join(shared, ["doc_id", "n_kmers"])
+    return counted.where(F.col("count") >= needed - 1e-6).drop("count")
+
+
+def _where_classes_meet(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` also occurs in another class."""
+    keys = rows.groupBy(key).agg((F.min("class_id") < F.max("class_id")).alias("is_mixed"))
+    return tasks.lookup_stored(rows, materialize(keys.where("is_mixed").select(key), "mixed"), key)
 
 
 def _with_class(rows: DataFrame, roots: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -50,13 +51,26 @@ def found_classes(classes):
 def mixed_texts():
     """Groups around the threshold, a chain, a shared passage, exact copies and unrelated texts."""
     groups = [edited(prose(seed % 3, 150), seed, seed % 7) for seed in range(120)]
-    chain = list(itertools.accumulate(range(12), lambda t, n: edited(t, n, 2), initial=prose(5, 200)))
+    chain = list(itertools.accumulate(range(12), partial(edited, edits=2), initial=prose(5, 200)))
     sharing = [f"{prose(6, 100)} {prose(100 + seed, 5 + seed)}" for seed in range(40)]
     texts = [*groups, *chain, *sharing, *(prose(200 + seed, 50) for seed in range(20)), *chain[:3]]
     random.Random(0).shuffle(texts)
     return texts, aligned_classes(texts)
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """The sizes of the tiles in each pass that compares texts."""
+    sizes, verify = [], near_duplicates._verify
+
+    def watched(seats, *others):
+        sizes.append([row["count"] for row in seats.groupBy("tile").count().collect()])
+        return verify(seats, *others)
+
+    monkeypatch.setattr(near_duplicates, "_verify", watched)
+    return sizes
+
+
 @pytest.mark.parametrize("seed", range(25))
 def test_banded_alignment_decides_as_the_full_table_does(monkeypatch, seed):
     monkeypatch.setattr(alignment, "_STRIP_WIDTH", 8)
@@ -96,23 +110,26 @@ def test_links_between_blocks_are_found_without_help_from_within(spark, monkeypa
     assert found_classes(classes) == expected
 
 
-def test_a_huge_group_of_near_copies_takes_bounded_tiles_and_linear_work(spark, monkeypatch):
-    tiles, verify = [], near_duplicates._verify
-
-    def watched(seats, *others):
-        tiles.extend(row["count"] for row in seats.groupBy("tile").count().collect())
-        return verify(seats, *others)
-
-    monkeypatch.setattr(near_duplicates, "_verify", watched)
+def test_a_huge_group_of_near_copies_takes_bounded_tiles_and_linear_work(spark, passes):
     texts = [edited(prose(1, 200), seed, 1) for seed in range(600)]
     classes = near_duplicate_classes(documents(spark, texts), words_per_block=8000)
     assert set(found_classes(classes).values()) == {0}
+    (tiles,) = passes
     assert max(tiles) < 80 and sum(tiles) <= 600 * OrderMinHash().sketches
 
 
+def test_blocks_never_meet_over_a_common_passage_or_a_form_that_is_filled_in(spark, passes):
+    twins = [f"{prose(1, 150)} {prose(n // 2 + 10, 70)} end{n}" for n in range(300)]
+    forms = [f"{prose(2, 170)} {prose(n + 1000, 30)}" for n in range(300)]
+    classes = near_duplicate_classes(documents(spark, twins + forms), words_per_block=4000)
+    assert found_classes(classes) == {n: n - n % 2 if n < 300 else n for n in range(600)}
+    assert len(passes) == 1
+
+
 def test_short_empty_repetitive_and_very_long_texts(spark, tmp_path):
     long = prose(1, 60_000)
-    texts = [None, "", " \n", "One two", "one\tTWO ", "two one", "la " * 100, "la " * 95, "la " * 50]
+    texts = [None, "", " \n", "One two", "one\tTWO ", "two one"]
+    texts += ["la " * 100, "la " * 95, "la " * 50]
     texts += [long, edited(long, 1, 300), long[: len(long) // 2] + prose(2, 30_000)]
     folder = write_table(tmp_path, "documents", documents(spark, texts))
     found = found_classes(jobs.near_duplicate_documents(spark, folder))
@@ -121,7 +138,8 @@ def test_short_empty_repetitive_and_very_long_texts(spark, tmp_path):
 
 def test_repeated_and_null_ids_and_clashing_columns(spark):
     rows = [(-5, "a"), (-5, "a"), (2, "a"), (2, "b"), (3, "b"), (None, "a"), (4, "c")]
-    docs = frame(spark, f"{DOCUMENTS}, kept string, class_id string", [(*r, "k", "c") for r in rows])
+    columns = f"{DOCUMENTS}, kept string, class_id string"
+    docs = frame(spark, columns, [(*row, "k", "c") for row in rows])
     classes = near_duplicate_classes(docs)
     assert found_classes(classes) == {-5: -5, 2: -5, 3: -5, 4: 4}
     staying = [(-5, "a", "k", "c"), (None, "a", "k", "c"), (4, "c", "k", "c")]
