@@ -16,13 +16,14 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm import tasks
-from spokehouse.llm.arrays import offsets_of, ranges
+from spokehouse.llm.arrays import from_bytes, offsets_of, ranges
 from spokehouse.llm.tasks import Batches
 from spokehouse.llm.vectors import as_matrix, inner_products, one_vector_per_id
 
@@ -112,7 +113,7 @@ def _search_tile(tile: pa.Table, k: int) -> Iterator[list]:
     asking, offered = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
     if not len(asking) or not len(offered):
         return
-    ids, vectors = offered["vec_id"].to_numpy(), as_matrix(offered["vector"])
+    ids, vectors = _possible_neighbours(offered, k)
     quantised, k = quantise(vectors), min(k, len(ids))
     for part in asking.combine_chunks().to_batches(max(_PRODUCTS_AT_ONCE // len(ids), 16)):
         query_ids, queries = part["vec_id"].to_numpy(), as_matrix(part["vector"])
@@ -131,6 +132,20 @@ def _search_tile(tile: pa.Table, k: int) -> Iterator[list]:
         yield [query_ids, as_lists(ids[columns[best]]), as_lists(scores[best])]
 
 
+def _possible_neighbours(offered: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and vectors that can be among some query's ``k`` nearest.
+
+    Equal vectors tie, so no bound could tell them apart. But only their lowest ids can win: ``k``
+    of them, and one more in case the query is among those.
+    """
+    offered = offered.sort_by("vec_id")
+    ids, vectors = offered["vec_id"].to_numpy(), as_matrix(offered["vector"])
+    spelled = from_bytes(vectors.ravel(), np.arange(len(ids) + 1) * vectors.shape[1])
+    equal = pd.Series(ids).groupby(spelled.dictionary_encode().indices.to_numpy())
+    can_win = equal.cumcount().to_numpy() <= k
+    return ids[can_win], vectors[can_win]
+
+
 def _merge_shortlists(batches: Batches, k: int, schema: pa.Schema) -> Batches:
     def neighbours() -> Iterator[tuple]:
         parts = (batch.slice(n, 512) for batch in batches for n in range(0, len(batch), 512))

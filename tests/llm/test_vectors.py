@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.crosscheck import crosscheck_sql
-from spokehouse.llm import jobs
+from spokehouse.llm import jobs, neighbours
 from spokehouse.llm.cover_tree import CoverTree, traverse
 from spokehouse.llm.embedding_duplicates import (
     _distinct_points,
@@ -19,6 +19,7 @@ from spokehouse.llm.embedding_duplicates import (
     similar_pairs,
 )
 from spokehouse.llm.neighbours import nearest_neighbours, quantise, score_bounds
+from spokehouse.llm.vectors import inner_products
 from tests.llm.corpus import EMBEDDINGS, classes_of, write_table
 from tests.support import assert_matches, bag, frame
 
@@ -84,6 +85,22 @@ def test_small_blocks_lose_no_neighbour(spark):
     assert bag(found.drop("score")) == bag(expected)
 
 
+def test_the_copies_of_a_common_vector_are_not_all_recomputed(monkeypatch):
+    recomputed = []
+
+    def counting(first, second, rows, columns):
+        recomputed.extend(rows)
+        return inner_products(first, second, rows, columns)
+
+    monkeypatch.setattr(neighbours, "inner_products", counting)
+    ids = [1, 500, *reversed(range(1000))]
+    tile = pa.table(
+        {"vec_id": ids, "is_query": np.arange(len(ids)) < 2, "vector": [[1.0, 2.0]] * len(ids)}
+    )
+    ((_, nearest, _),) = neighbours._search_tile(tile, k=3)
+    assert nearest.to_pylist() == [[0, 2, 3], [0, 1, 2]] and len(recomputed) == 7
+
+
 @pytest.mark.parametrize("length", [2, 4, 32])
 def test_levels_are_nested_cover_their_points_and_keep_siblings_apart(length):
     tree = CoverTree(clouds(length, 500, length))
