@@ -5,6 +5,7 @@ gets a linear support vector machine of its own, which spends all its weights on
 A text only meets the machines of its own family.
 """
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import combinations
 
@@ -40,6 +41,8 @@ FAMILIES = {code: family for family, codes in _RELATIVES.items() for code in cod
 
 # Besides each whole text, the machines learn from snippets of so many characters.
 _SNIPPET_LENGTHS = (12, 40, 160)
+# Every task gets all machines, at 128 KB each.
+_MOST_MACHINES = 2000
 _EXAMPLES = "examples array<struct<indices: binary, values: binary>>"
 
 
@@ -65,13 +68,17 @@ def fit_language_model(
         families: The family of each language. One that is not listed is a family by itself.
         texts_per_language: The bound on the sample. It holds each language's texts with the lowest
             hashes, so it does not depend on the order or the partitioning of the rows.
+
+    Raises:
+        ValueError: If the labels need over 2,000 machines, as some 60 unrelated languages do.
+            Sorted into families, several hundred fit.
     """
     labelled = docs.select(
         tasks.column(lang_col).cast("string").alias("lang"), tasks.text_of(text_col).alias("text")
     ).where((F.col("lang") != UNDETERMINED) & has_letter("text"))
     sample = _sample(labelled, texts_per_language)
-    examples = tasks.map_values(sample, F.col("text"), ["lang", "lot"], _EXAMPLES, lambda: _examples)
-    stored = ScratchCopy(examples, "examples")
+    seen = tasks.map_values(sample, F.col("text"), ["lang", "lot"], _EXAMPLES, lambda: _examples)
+    stored = ScratchCopy(seen, "examples")
 
     members: dict[str, list[str]] = {}
     for (language,) in stored.rows.select("lang").distinct().collect():
@@ -134,6 +141,9 @@ def _fit_tournaments(
     examples: DataFrame, contests: Mapping[str | None, Mapping[str, Sequence[str]]]
 ) -> dict[str | None, Tournament]:
     """Fit a machine for every two classes of each contest. A class is a list of languages."""
+    needed = sum(math.comb(len(classes), 2) for classes in contests.values())
+    if needed > _MOST_MACHINES:
+        raise ValueError(f"these languages need {needed} machines; sort them into families")
     duels = [
         (contest, pair)
         for contest, classes in contests.items()
@@ -159,9 +169,9 @@ def _fit_tournaments(
 def _fit_duel(entrants: pa.Table) -> Iterator[list]:
     rows = entrants.sort_by([("lot", "ascending"), ("lang", "ascending")]).to_pylist()
     examples = [
-        Features(np.frombuffer(seen["indices"], np.uint16), np.frombuffer(seen["values"], np.float32))
+        Features(np.frombuffer(indices, np.uint16), np.frombuffer(values, np.float32))
         for row in rows
-        for seen in row["examples"]
+        for indices, values in map(dict.values, row["examples"])
     ]
     is_first = np.array([row["is_first"] for row in rows for _ in row["examples"]])
     yield [[rows[0]["duel"]], [fit_machine(examples, is_first).tobytes()]]

@@ -31,8 +31,8 @@ def test_the_machine_reaches_the_margin_on_separable_examples():
     examples = [features_of(prose(n, 20, "fr" if n % 2 else "es")) for n in range(40)]
     is_first = np.arange(40) % 2 == 1
     weights = fit_machine(examples, is_first, penalty=100, epochs=200)
-    margins = [weights[indices] @ values for indices, values in examples] * np.where(is_first, 1, -1)
-    assert margins.min() == pytest.approx(1, abs=0.01)
+    margins = np.array([weights[indices] @ values for indices, values in examples])
+    assert np.where(is_first, margins, -margins).min() == pytest.approx(1, abs=0.01)
 
 
 def test_relatives_share_a_family_and_an_unlisted_language_has_its_own(model):
@@ -47,7 +47,8 @@ def test_short_unseen_texts_get_their_language(model, language):
 
 
 def test_the_whole_text_counts_and_unknown_scripts_score_low(spark, model):
-    texts = [None, "", "12 + 3 = ½ 😀", "только кириллица", prose(1, 3000) + prose(2, 90_000, "es")]
+    changing = prose(1, 3000) + prose(2, 90_000, "es")
+    texts = [None, "", "12 + 3 = ½ 😀", "только кириллица", changing]
     rows = sorted(identify_languages(documents(spark, texts), model).collect())
     assert {row[1:] for row in rows[:3]} == {("und", "und", 0.0)}
     assert rows[3].lang_pred in SYLLABLES and 0 < rows[3].score < 0.6
@@ -62,7 +63,8 @@ def test_the_model_ignores_order_and_repeats(labelled, model):
 def test_held_out_labels_change_no_prediction(spark, labelled, tmp_path_factory):
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     falsified = labelled.withColumn("lang", F.when(held_out, "zz").otherwise(F.col("lang")))
-    folders = (write_table(tmp_path_factory.mktemp("d"), "documents", t) for t in (labelled, falsified))
+    tables = (labelled, falsified)
+    folders = (write_table(tmp_path_factory.mktemp("docs"), "documents", docs) for docs in tables)
     honest, misled = (bag(jobs.document_languages(spark, folder)) for folder in folders)
     assert honest == misled
     assert all(row[1] == (zlib.crc32(str(row[0]).encode()) % 4 == 2) for row in honest)
@@ -75,6 +77,12 @@ def test_held_out_accuracy_on_the_sample(spark, samples):
     assert judged.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] >= 0.98
 
 
+def test_labels_that_would_make_the_model_too_large_are_refused(spark):
+    docs = frame(spark, LABELLED, [(n, "word", f"label{n}") for n in range(64)])
+    with pytest.raises(ValueError, match="2016 machines"):
+        fit_language_model(docs)
+
+
 def test_no_language_one_language_clashing_columns_and_empty_tables(spark):
     docs = frame(spark, f"{LABELLED}, score string", [(None, "word", "en", "s")] * 2)
     assert fit_language_model(docs.limit(0)).predict("word") == ("und", "und", 0.0)
