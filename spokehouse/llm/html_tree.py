@@ -13,8 +13,10 @@ from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
-# What the markup says about a node. Its other nodes have the empty role.
-FURNITURE, MAIN, ARTICLE, HEADLINE, PROSE = "furniture", "main", "article", "headline", "prose"
+# What the markup says about a node. Its other nodes have the empty role. A suspect looks like
+# furniture, but may be a wrapper around the article, as forms and names like "sidebar-left" can be.
+MAIN, ARTICLE, HEADLINE, PROSE = "main", "article", "headline", "prose"
+FURNITURE, SUSPECT = "furniture", "suspect"
 
 _MARKUP = re.compile(
     r"<(?:(?P<raw>script|style|title|textarea|iframe|noscript)(?=[\s/>]).*?(?:</(?P=raw)[^>]*+>|\Z)"
@@ -23,17 +25,23 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_TELLING = re.compile(r"\b(?:class|id|role|style|hidden)\b", re.IGNORECASE)
 _DIGITS = re.compile(r"\d+")
+# Numbers that tell one page or post from another, unlike those of "col-8" or "c2".
+_SERIAL_IN_ID, _SERIAL_IN_CLASS = re.compile(r"(?<=[-_])\d+|\d{3,}"), re.compile(r"(?<=[-_])\d{3,}")
 
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-_PROSE_TAGS = _HEADINGS | {"p", "li", "dt", "dd", "blockquote", "pre", "figure", "figcaption"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_PROSE_TAGS = HEADINGS | {"p", "li", "dt", "dd", "blockquote", "pre", "figure", "figcaption"}
 _WIDGET_TAGS = {"button", "select", "svg", "template", "object", "video", "audio", "canvas"}
-_FURNITURE_TAGS = _WIDGET_TAGS | {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
+_FURNITURE_TAGS = _WIDGET_TAGS | {"nav", "header", "footer", "aside", "address", "menu", "dialog"}
 LISTING_TAGS = {"ul", "ol", "dl", "table", "caption", "tr", "td", "th"}
-_GROUPING_TAGS = {"div", "section", "article", "main", "address", "center", "details", "summary"}
+_GROUPING_TAGS = {"div", "section", "article", "main", "form", "center", "details", "summary"}
 _BLOCK_TAGS = _PROSE_TAGS | _FURNITURE_TAGS | LISTING_TAGS | _GROUPING_TAGS
-# The open elements that a start tag closes by itself, besides a paragraph.
-_CLOSES = dict.fromkeys(_HEADINGS, _HEADINGS) | {
+# These only count if they are furniture, or to find the end of one that is.
+_INLINE_TAGS = {"span", "a", "ins", "small"}
+# The open elements that a start tag closes by itself, besides those that any block closes.
+_ENDED_BY_A_BLOCK = _INLINE_TAGS | {"p"}
+_CLOSES = dict.fromkeys(HEADINGS, HEADINGS) | {
     "li": {"li"},
     "dt": {"dt", "dd"},
     "dd": {"dt", "dd"},
@@ -51,6 +59,13 @@ _FURNITURE_WORDS = set(
     promo comment comments reply replies discussion
     """.split()
 )
+# Headings that say the same of the box that they open.
+_FURNITURE_HEADING = re.compile(
+    r"(?:\d+ |readers?'? )?(?:comments?|responses|replies|kommentare|commentaires|comentarios"
+    r"|leave a (?:reply|comment)|related (?:articles|posts|stories)|advertisement|sponsored)"
+    r"[\W\d]*",
+    re.IGNORECASE,
+)
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
 _STATE_CLASS = re.compile(r"\b(?:has|with|no|is|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -109,18 +124,18 @@ class _Reader:
             self.nodes[self._open[-1].node].link_characters += len(" ".join(text.split()))
 
     def _start(self, tag: str, rest: str) -> None:
-        if tag in _BLOCK_TAGS or tag == "span" or "-" in tag:
-            if tag != "svg" or not rest.endswith("/"):
-                self._open_element(tag, _attributes(rest) if rest else {})
-        elif tag == "a":
+        if tag == "a":
             self._link_depth = len(self._open) if "href" in rest.lower() else 0
+        if tag in _BLOCK_TAGS or tag in _INLINE_TAGS or "-" in tag:
+            if tag != "svg" or not rest.endswith("/"):
+                self._open_element(tag, _attributes(rest) if _TELLING.search(rest) else {})
         elif tag in ("br", "hr"):
             self._pending.append(" ")
 
     def _end(self, tag: str) -> None:
         if tag == "a":
             self._link_depth = 0
-        elif self._open_tags[tag] and (tag != "span" or self._open[-1].tag == tag):
+        if self._open_tags[tag] and (tag not in _INLINE_TAGS or self._open[-1].tag == tag):
             while self._close_element() != tag:
                 continue
         elif tag in ("p", "br"):
@@ -128,12 +143,12 @@ class _Reader:
 
     def _open_element(self, tag: str, attributes: dict[str, str]) -> None:
         role = self._role(tag, attributes)
-        if tag == "span":
-            # A span only counts if it is furniture, or to find the end of one that is.
-            if self._open[-1].tag != tag and (role != FURNITURE or self._open_tags["pre"]):
+        if tag in _INLINE_TAGS:
+            is_furniture = role in (FURNITURE, SUSPECT) and not self._open_tags["pre"]
+            if not is_furniture and self._open[-1].tag != tag:
                 return
         elif tag not in _WIDGET_TAGS:
-            while (last := self._open[-1].tag) in ("p", "span") or last in _CLOSES.get(tag, ()):
+            while (last := self._open[-1].tag) in _ENDED_BY_A_BLOCK or last in _CLOSES.get(tag, ()):
                 self._close_element()
         self._end_block()
 
@@ -161,6 +176,10 @@ class _Reader:
         if self._pending and (text := " ".join("".join(self._pending).split())):
             self.blocks.append((self._open[-1].node, text))
             self.nodes[self._open[-1].node].characters += len(text)
+            if self._open[-1].tag in HEADINGS and _FURNITURE_HEADING.fullmatch(text):
+                box = self.nodes[self._open[-2].node]
+                if len(box.children) == 1 and not box.role and not box.characters:
+                    box.role = SUSPECT
         self._pending.clear()
 
     def _role(self, tag: str, attributes: dict[str, str]) -> str:
@@ -168,8 +187,10 @@ class _Reader:
         if tag == "header" or "header" in words:
             is_inside = self._open_tags["article"] or self._open_tags["main"]
             return "" if is_inside or words & _ARTICLE_WORDS else FURNITURE
-        if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS or _is_hidden(attributes):
+        if tag in _FURNITURE_TAGS or _is_hidden(attributes):
             return FURNITURE
+        if tag == "form" or words & _FURNITURE_WORDS:
+            return SUSPECT
         if tag == "article" or attributes.get("role") == "article":
             return ARTICLE
         if tag == "main" or attributes.get("role") == "main":
@@ -197,7 +218,7 @@ def read_page(site: str, html: str) -> tuple[int, list[tuple], list[tuple], list
         for number, text in reader.blocks
     )
     features = [(reader.nodes[number].path, _hash(text), len(text)) for number, text in distinct]
-    return _hash([node.path for node in reader.nodes]), nodes, reader.blocks, features
+    return _hash([(node.path, node.role) for node in reader.nodes]), nodes, reader.blocks, features
 
 
 def _hash(value: object) -> int:
@@ -209,11 +230,12 @@ def _attributes(rest: str) -> dict[str, str]:
 
 
 def _signature(tag: str, attributes: dict[str, str]) -> str:
-    """The tag with its id and first class, without the numbers that tell one page from another."""
+    """The tag with its id and first class, without their serial numbers."""
     if not attributes:
         return tag
-    names = [attributes.get("id", ""), *attributes.get("class", "").split()[:1]]
-    return f"{tag} {_DIGITS.sub('', '.'.join(names))}".rstrip()
+    name = _SERIAL_IN_ID.sub("", attributes.get("id", ""))
+    classes = _SERIAL_IN_CLASS.sub("", attributes.get("class", "")).split()
+    return f"{tag} {'.'.join([name, *classes[:1]])}".rstrip()
 
 
 def _name_words(attributes: dict[str, str]) -> set[str]:

@@ -3,14 +3,23 @@
 Importance follows Yi, Liu and Li, "Eliminating Noisy Information in Web Pages for Data Mining"
 (2003). Content is important if its blocks are peculiar to single pages, and presentation if the
 sequence of a node's children varies. Entropy cannot tell reader comments from the article, and
-knows nothing of a site with one page. So text in links, and branches that the markup names as
-furniture, have no importance.
+knows nothing of a site with one page. So text in links, threads of signed posts, and branches that
+the markup names as furniture have no importance.
 """
 
 import math
 from dataclasses import dataclass, field
 
-from spokehouse.llm.html_tree import ARTICLE, FURNITURE, HEADLINE, LISTING_TAGS, MAIN, PROSE
+from spokehouse.llm.html_tree import (
+    ARTICLE,
+    FURNITURE,
+    HEADINGS,
+    HEADLINE,
+    LISTING_TAGS,
+    MAIN,
+    PROSE,
+    SUSPECT,
+)
 
 # A block on this many pages is template text for certain, however large the site.
 PAGES_OF_A_TEMPLATE = 16
@@ -24,6 +33,9 @@ _LEAST_IMPORTANCE = 0.01
 _SUBSTANTIAL_SHARE = 0.2
 # These tags, without a class or an id, say nothing about whether two siblings belong together.
 _LAYOUT_TAGS = {"div", "table", "tr", "td"}
+_THREAD_TAGS = {"div", "section", "ol", "ul"}
+# A line of up to this many characters outside any paragraph may be a writer's name or a date.
+_LONGEST_BYLINE = 60
 
 
 @dataclass(eq=False)
@@ -44,17 +56,42 @@ class StyleNode:
     link_characters: float
     children: list["StyleNode"] = field(default_factory=list)
 
+    @property
+    def tag(self) -> str:
+        """The name of the node's element."""
+        return self.signature.partition(" ")[0]
+
     def measure(self) -> None:
-        """Sum up the branch's text outside links, once its children have."""
+        """Sum up the branch's text, once its children have.
+
+        Of its ``total``, the part outside links is ``plain``. Of that, the part outside the boxes
+        that are surely furniture is ``unmarked``.
+        """
         self.own_plain = max(self.characters - self.link_characters, 0.0)
+        self.total = self.characters + sum(child.total for child in self.children)
         self.plain = self.own_plain + sum(child.plain for child in self.children)
         self.is_headed = self.role in (HEADLINE, MAIN) or any(c.is_headed for c in self.children)
+        may_be_article = self.role != FURNITURE and (self.role != SUSPECT or self.is_headed)
+        self.unmarked = may_be_article * (self.own_plain + sum(c.unmarked for c in self.children))
+
+    def is_furniture(self, root: "StyleNode") -> bool:
+        """Whether the markup names the branch as furniture, and it does not wrap the article."""
+        if self.role not in (FURNITURE, SUSPECT):
+            return False
+        holds_the_bulk = self.plain > root.plain / 2 or self.unmarked > root.unmarked / 2
+        is_the_page = self.tag == "form" and self.total >= root.total and len(self.children) > 1
+        return not (self.is_headed and holds_the_bulk or is_the_page)
+
+    def is_thread(self) -> bool:
+        """Whether the branch holds nothing but a heading and a varying number of signed posts."""
+        posts = [child for child in self.children if child.tag not in HEADINGS]
+        are_alike = len({post.signature for post in posts}) == 1 and all(map(_is_signed, posts))
+        is_box = self.tag in _THREAD_TAGS and not self.is_headed and not self.own_plain
+        return is_box and are_alike and max(len(posts), self.styles) > 1
 
     def weigh(self, root: "StyleNode") -> None:
         """Find the branch's ``importance`` and ``mass`` of important text, children first."""
-        wraps_the_page = self.is_headed and self.plain > root.plain / 2
-        self.is_furniture = self.role == FURNITURE and not wraps_the_page
-        self.children = [child for child in self.children if not child.is_furniture]
+        self.children = _without_threads([c for c in self.children if not c.is_furniture(root)])
 
         most_entropy = math.log(min(root.pages, PAGES_OF_A_TEMPLATE)) or math.inf
         self.content = max(1 - self.text_entropy / most_entropy, _LEAST_IMPORTANCE)
@@ -68,6 +105,9 @@ class StyleNode:
         self.importance = (1 - inherited) * presentation + inherited * below / (self.size or 1)
         own_headline = self.importance if self.role == HEADLINE else 0.0
         self.headline = max([own_headline, *(child.headline for child in self.children)])
+        if self.children and self.plain < min(self.size / 2, _LONGEST_BYLINE):
+            # A short headline with nothing but links beside it is the name of the site.
+            self.headline = 0.0
 
 
 def main_nodes(nodes: list[StyleNode], threshold: float) -> list[bool]:
@@ -90,18 +130,40 @@ def main_nodes(nodes: list[StyleNode], threshold: float) -> list[bool]:
     while top.role != ARTICLE and (inner := _dominant_child(top, cutoff)):
         top = inner
 
-    def stays(node: StyleNode) -> bool:
+    def is_running_text(node: StyleNode) -> bool:
         is_listing = node.signature in LISTING_TAGS and node.plain > node.size / 2
-        is_running_text = top.role == ARTICLE and (node.role in (PROSE, HEADLINE) or is_listing)
-        return is_running_text or node.importance >= cutoff or node.mass > top.mass / 2
+        return top.role == ARTICLE and (node.role in (PROSE, HEADLINE) or is_listing)
+
+    def stays(node: StyleNode) -> bool:
+        return is_running_text(node) or node.importance >= cutoff or node.mass > top.mass / 2
 
     kept = [top]
     for node in kept:
         kept += filter(stays, node.children)
-    with_text = {node for node in kept if node.role or node.content >= cutoff}
+    with_text = {n for n in kept if n.role or is_running_text(n) or n.content >= cutoff}
     return [node in with_text for node in nodes]
 
 
+def _without_threads(siblings: list[StyleNode]) -> list[StyleNode]:
+    """A thread is one of reader comments if a headline and some text stand before it."""
+    kept, is_headed, text = [], False, 0.0
+    for node in siblings:
+        if not (is_headed and text > _LONGEST_BYLINE and node.is_thread()):
+            kept.append(node)
+            is_headed |= node.is_headed
+            text += node.mass if node.role != HEADLINE else 0.0
+    return kept
+
+
+def _is_signed(post: StyleNode) -> bool:
+    """Whether a box opens with a byline, or has one as its own text, and has text besides."""
+    if not post.children or post.children[0].tag in HEADINGS | LISTING_TAGS:
+        return False
+    first, *others = post.children
+    byline = post.characters or (first.total if others and not first.role else 0.0)
+    return 0 < byline <= _LONGEST_BYLINE
+
+
 def _branch(top: StyleNode) -> list[StyleNode]:
     nodes = [top]
     for node in nodes:

@@ -1,5 +1,8 @@
 """Articles come out of made-up sites whole, and nothing else does."""
 
+import re
+from html import unescape
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +32,17 @@ TEMPLATES = {
     f"<tr><td><p>{LEGAL}</table>",
     "obscure": f"<div class=a1>{MENU}</div>{{banner}}<div class=zz><div class=q><h1>{{title}}</h1>"
     "{body}</div><div class=r><div class=s><p>{random}</p></div></div></div><div class=t>Bye</div>",
+    "numbered": f"<div class=c1>{MENU}</div><div class=c2><h1>{{title}}</h1>{{body}}</div>"
+    "<div class=c3>{thread}</div><div class=c4><p>{random}</div>",
+    "thread-inside": "<div class=k><h1>{title}</h1>{body}<div class=z>{thread}</div></div>",
+    "headed-comments": "<main><h1>{title}</h1>{body}<section><h2>{n} Responses</h2><p>{random}",
+    "site-name-on-top": f"<div class=a><h1>Site</h1>{MENU}</div>"
+    "<div class=b><h2>{title}</h2>{body}</div><div class=c>{thread}</div>",
+    "in-a-form": f"<form><div>{MENU}</div><div class=b><h2>{{title}}</h2>{{body}}</div></form>",
+    "misnamed": "<div class=sidebar-right><article class=comments-open><h1>{title}</h1>{body}"
+    "</article><div class=comments>{thread}{thread}</div></div>",
+    "inline-adverts": "<article><h1>{title}</h1><ins class=ad>{random}</ins>{body}"
+    "<a class=sponsored href=/s>{random}</a></article>",
 }
 
 # Single pages, where neither entropy nor names can help, with their articles.
@@ -46,6 +60,10 @@ UNNAMED = [
     (f"{MENU}<div><p>{FIRST}</div><div><p>{SECOND}</div>", f"{FIRST} {SECOND}"),
     (f"<h1>Title</h1><div>{FIRST}</div><div>{NOTE}</div>", f"Title {FIRST} {NOTE}"),
     (f"<section><h1>Title</h1><p>{FIRST}</section><section>{NOTE}", f"Title {FIRST} {NOTE}"),
+    (
+        f"<h1>Title</h1><p>{FIRST}<div>" + f"<div><h2>Part</h2><p>{SECOND}</div>" * 2,
+        f"Title {FIRST} Part {SECOND} Part {SECOND}",
+    ),
     (f"<div class=post-header><h1>Title</h1></div><div><p>{FIRST}", f"Title {FIRST}"),
 ]
 
@@ -57,6 +75,7 @@ def page(site, n):
         title=title,
         body="".join(f"<p>{paragraph}</p>\n" for paragraph in paragraphs),
         random=prose(n + 500, 20),
+        thread="".join(f"<div>Reader {k}<p>{prose(50 * n + k, 40)}</div>" for k in range(n % 5)),
         advert=prose(800 + n % 3, 12),
         banner="<div class=bb>Closed on Monday</div>" * (n % 3 == 0),
     )
@@ -134,9 +153,8 @@ def test_text_is_template_on_the_site_that_repeats_it_and_content_elsewhere(spar
             (n, host, f"<div>{prose(n, 30)}</div><div>{note}</div>") for n, note in enumerate(notes)
         ]
 
-    pages = rows("http://a.test", ["A note"] * 3) + rows(
-        "http://b.test", ["A note", "Two", "Three"]
-    )
+    pages = rows("http://a.test", ["A note"] * 3)
+    pages += rows("http://b.test", ["A note", "Two", "Three"])
     found = extract_main_text(frame(spark, PAGES, pages)).where("page_id = 0").select("url", "text")
     assert dict(found.collect()) == {
         "http://a.test": prose(0, 30),
@@ -144,6 +162,17 @@ def test_text_is_template_on_the_site_that_repeats_it_and_content_elsewhere(spar
     }
 
 
+def test_the_sample_pages_give_the_text_of_their_article_element(spark, samples):
+    def article(html):
+        inner = html.partition("<article>")[2].partition("</article>")[0]
+        return " ".join(unescape(re.sub("<[^>]*>", " ", inner)).split())
+
+    folder = str(samples / "sf0.01")
+    pages = jobs.read_table(spark, folder, "pages").collect()
+    found = jobs.page_main_texts(spark, folder).select("page_id", "text")
+    assert bag(found) == bag((row.page_id, article(row.html)) for row in pages)
+
+
 def test_nulls_repeats_clashing_columns_and_empty_tables(spark):
     pages = frame(spark, PAGES, [(None, None, "<p>😀 text")] * 2)
     pages = pages.withColumns({"Text": F.lit(1), "layout": F.lit("mine")})
