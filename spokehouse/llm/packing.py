@@ -79,8 +79,8 @@ def pack_pieces(
     ones. An empty table gives an empty result.
     """
     names = tasks.without_names(pieces.columns, ["sequence_id", "offset"])
-    numbered = pieces.select(F.monotonically_increasing_id().alias("row"), *tasks.by_position(names))
-    stored = materialize(numbered, "pieces", "zstd")
+    row = F.monotonically_increasing_id().alias("row")
+    stored = materialize(pieces.select(row, *tasks.by_position(names)), "pieces", "zstd")
     doc_id, piece, length = (f"_{names.index(name)}" for name in ("doc_id", "piece", "length"))
 
     shards = stored.count() // pieces_per_shard + 1
