@@ -45,7 +45,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every credential by a marker, and bring ``n_chars`` of those documents up to date.
 
-    No row is dropped, repeated ones included, and texts without secrets stay as they are, even null.
+    No row is dropped, not even a repeated one. Texts without secrets, and nulls, stay as they are.
     """
     rows, text = _under_neutral_names(docs)
     scanned = scan_secrets(rows, production_scanner(), text, keep=rows.columns)
@@ -61,8 +61,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence.
 
-    A null or empty text is a piece of just the closing id. Repeated rows are packed each, and pieces
-    of equal length in the order of their ids.
+    A null or empty text is a piece of just the closing id. Repeated rows are packed each, and
+    pieces of equal length in the order of their ids.
     """
     pieces = cut_into_pieces(docs, tokenizer_file(BYTE_TOKENIZER))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")))
