@@ -4,10 +4,10 @@
 2. Documents that share a sketch form a bucket. Small buckets with the same first document merge,
    and large ones are salted into blocks of bounded size. One task verifies each block with
    ``alignment`` and returns a spanning forest, never pairs. As every sketch salts differently, a
-   huge group of copies connects in linear work.
-3. A split bucket may still hide links between its blocks. A document cannot be part of a new one
-   unless enough of its k-mers occur in other classes. Of the rest, those outside the bucket's
-   largest class meet all others, block against block. So no candidate is capped or dropped.
+   huge group of copies connects once each text has gone to a few of its large buckets.
+3. A large bucket that then still holds several classes may hide more links. A document cannot be
+   part of one unless enough of its k-mers occur in other classes. Of the rest, those outside the
+   bucket's largest class meet all others, block against block. So no candidate is lost.
 """
 
 from collections.abc import Iterator
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.llm import tasks
@@ -28,6 +28,8 @@ from spokehouse.sources.tables import materialize
 _MOST_DOCUMENTS_PER_BLOCK = 1000
 # Buckets up to this share of a block may merge. A document leads at most one bucket per sketch.
 _LOAD_OF_A_SMALL_BUCKET = 0.25
+# This only shifts work between the two passes, and has no effect on the result.
+_LARGE_BUCKETS_AT_FIRST = 3
 
 
 @dataclass(frozen=True)
@@ -77,9 +79,9 @@ def near_duplicate_classes(
     near_links = _verify(_seats_within_blocks(members), members, texts, comparison)
     roots = components(materialize(copy_links.union(near_links), "links"))
 
-    split = members.where(F.col("blocks") > 1)
-    if not split.isEmpty():
-        roots = _link_across_blocks(split, roots, texts, comparison)
+    in_large = members.where(F.isnotnull("large"))
+    if not in_large.isEmpty():
+        roots = _link_across_blocks(in_large, roots, texts, comparison)
 
     ids = originals.select("doc_id").union(copy_links.select("node")).distinct()
     classes = _with_class(ids, roots)
@@ -123,18 +125,19 @@ def _shared_buckets(originals: DataFrame, words_per_block: int) -> DataFrame:
     """The members of the buckets that hold several documents.
 
     ``load`` is the share of a block that a document takes, and ``blocks`` what its bucket needs.
-    A large bucket also knows the length of its ``shortest`` text. Near copies meet under most
-    sketches, so merging their small buckets spares sending them many times.
+    ``large`` has a large bucket's size and the length of its shortest text. Near copies meet under
+    most sketches, so merging their small buckets spares sending them many times.
     """
     least_load = F.lit(1 / _MOST_DOCUMENTS_PER_BLOCK)
     load = F.least(F.greatest(F.col("n_kmers") / words_per_block, least_load), F.lit(1.0))
     entries = originals.select("doc_id", "n_kmers", F.explode("sketches").alias("sketch"))
     is_small = F.sum(load) <= _LOAD_OF_A_SMALL_BUCKET
+    size, shortest = F.count("*").alias("size"), F.min("n_kmers").alias("shortest")
     buckets = entries.groupBy("sketch").agg(
         F.when(is_small, F.xxhash64(F.min("doc_id"))).otherwise(F.col("sketch")).alias("bucket"),
         F.ceil(F.sum(load)).alias("blocks"),
-        F.when(~is_small, F.min("n_kmers")).alias("shortest"),
-        F.count("*").alias("size"),
+        F.when(~is_small, F.struct(size, shortest)).alias("large"),
+        size,
     )
     shared = materialize(buckets.where(F.col("size") > 1).drop("size"), "buckets")
     members = tasks.lookup_stored(entries, shared, "sketch").drop("sketch").distinct()
@@ -142,10 +145,10 @@ def _shared_buckets(originals: DataFrame, words_per_block: int) -> DataFrame:
 
 
 def _link_across_blocks(
-    split: DataFrame, roots: DataFrame, texts: DataFrame, comparison: _Comparison
+    in_large: DataFrame, roots: DataFrame, texts: DataFrame, comparison: _Comparison
 ) -> DataFrame:
-    """``roots`` once the members of split buckets have also met those of the other blocks."""
-    members = materialize(_where_classes_meet(_with_class(split, roots), "bucket"), "members")
+    """``roots`` with every link that the first pass left undiscovered in the large buckets."""
+    members = materialize(_where_classes_meet(_with_class(in_large, roots), "bucket"), "members")
     if members.isEmpty():
         return roots
     classes = members.select("doc_id", "class_id").distinct()
@@ -163,10 +166,15 @@ def _salt(blocks: Column) -> Column:
 
 
 def _seats_within_blocks(members: DataFrame) -> DataFrame:
-    """Each block is a tile, in which every document is a class and a side of its own."""
-    tile = F.xxhash64("bucket", _salt(F.col("blocks")))
-    own = F.col("doc_id")
-    return members.select(own, tile.alias("tile"), own.alias("class_id"), own.alias("side"))
+    """Each block is a tile, in which every document is a class and a side of its own.
+
+    A document takes its seat in all its small buckets, and in the largest few of the others.
+    """
+    largest_first = Window.partitionBy("doc_id").orderBy(F.desc("large"), "bucket")
+    ranked = members.withColumn("place", F.row_number().over(largest_first))
+    seated = ranked.where(F.isnull("large") | (F.col("place") <= _LARGE_BUCKETS_AT_FIRST))
+    tile, own = F.xxhash64("bucket", _salt(F.col("blocks"))), F.col("doc_id")
+    return seated.select(own, tile.alias("tile"), own.alias("class_id"), own.alias("side"))
 
 
 def _seats_across_blocks(members: DataFrame) -> DataFrame:
@@ -216,7 +224,8 @@ def _linkable(members: DataFrame, texts: DataFrame, comparison: _Comparison) ->
     shared = _where_classes_meet(kmers, "kmer").groupBy("doc_id", "n_kmers").count()
 
     threshold, length = comparison.threshold, F.col("n_kmers")
-    needed = threshold / (1 + threshold) * (length + F.greatest("shortest", threshold * length))
+    partner_length = F.greatest("large.shortest", threshold * length)
+    needed = threshold / (1 + threshold) * (length + partner_length)
     counted = members.join(shared, ["doc_id", "n_kmers"])
     return counted.where(F.col("count") >= needed - 1e-6).drop("count")
 

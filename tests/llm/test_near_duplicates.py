@@ -115,7 +115,7 @@ def test_a_huge_group_of_near_copies_takes_bounded_tiles_and_linear_work(spark,
     classes = near_duplicate_classes(documents(spark, texts), words_per_block=8000)
     assert set(found_classes(classes).values()) == {0}
     (tiles,) = passes
-    assert max(tiles) < 80 and sum(tiles) <= 600 * OrderMinHash().sketches
+    assert max(tiles) < 80 and sum(tiles) <= 600 * 4
 
 
 def test_blocks_never_meet_over_a_common_passage_or_a_form_that_is_filled_in(spark, passes):
