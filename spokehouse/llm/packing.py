@@ -43,6 +43,7 @@ def cut_into_pieces(
         ``doc_id``, ``piece`` from 0, the number of the document's ids before it as ``start``,
         ``length``, and ``token_ids`` as little-endian unsigned 32-bit integers.
     """
+    tasks.use_small_batches(docs.sparkSession)
     shared = tasks.share(docs.sparkSession, Vocabulary(tokenizer_path))
     schema = tasks.arrow_schema(_PIECES)
 

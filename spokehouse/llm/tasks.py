@@ -19,6 +19,8 @@ Batches = Iterator[pa.RecordBatch]
 Step = Callable[[pa.Array], Sequence[Sequence]]
 
 _SLICE_BYTES = 1 << 20
+_BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _MOST_BROADCAST_ROWS = 1_000_000
 _LONGEST_RUN = 10_000
 
@@ -43,6 +45,15 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithItsCode(model))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python a few MB at a time, unless it has a limit of its own.
+
+    The JVM and the Python worker each hold buffers of several times a batch, outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
+
 def map_values(
     rows: DataFrame,
     value: Column,
@@ -63,6 +74,7 @@ def map_values(
         slice_bytes: How much a step gets at once, which bounds its memory whatever Spark's batch
             size. A longer value comes whole and alone.
     """
+    use_small_batches(rows.sparkSession)
     added = StructType.fromDDL(adds)
     kept = without_names(keep, added.names)
     carried = rows.select(*by_position(kept), value.alias("value"))
@@ -95,6 +107,8 @@ def slices(batches: Batches, name: str, size: int) -> Batches:
         offsets = offsets_of(pc.binary_length(batch.column(name)).to_numpy())
         for first, last in runs_within(offsets, size):
             yield batch.slice(first, last - first)
+    # Workers outlive their tasks, and would otherwise keep the most memory that any task needed.
+    pa.default_memory_pool().release_unused()
 
 
 def map_groups(
