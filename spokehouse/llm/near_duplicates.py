@@ -76,7 +76,7 @@ def near_duplicate_classes(
 
     originals, copy_links = _sketch_distinct_texts(texts, sketcher)
     members = _shared_buckets(originals, words_per_block)
-    near_links = _verify(_seats_within_blocks(members), members, texts, comparison)
+    near_links = _verify(_seats_within_blocks(members), texts, comparison)
     roots = components(materialize(copy_links.union(near_links), "links"))
 
     in_large = members.where(F.isnotnull("large"))
@@ -152,12 +152,11 @@ def _link_across_blocks(
     if members.isEmpty():
         return roots
     classes = members.select("doc_id", "class_id").distinct()
-    wanted = tasks.spread_by(_texts_of(members, texts), "doc_id")
-    texts = materialize(wanted.join(classes, "doc_id"), "texts")
+    texts = materialize(tasks.spread_by(_with_text(classes, texts), "doc_id"), "texts")
     members = materialize(_linkable(members, texts, comparison), "members")
     if members.isEmpty():
         return roots
-    links = materialize(_verify(_seats_across_blocks(members), members, texts, comparison), "links")
+    links = materialize(_verify(_seats_across_blocks(members), texts, comparison), "links")
     return roots if links.isEmpty() else components(roots.union(links))
 
 
@@ -200,16 +199,15 @@ def _seats_across_blocks(members: DataFrame) -> DataFrame:
     return paired.select("doc_id", tile.alias("tile"), "class_id", side.alias("side"))
 
 
-def _verify(
-    seats: DataFrame, members: DataFrame, texts: DataFrame, comparison: _Comparison
-) -> DataFrame:
-    seated = _texts_of(members, texts.select("doc_id", "text")).join(seats, "doc_id").drop("doc_id")
+def _verify(seats: DataFrame, texts: DataFrame, comparison: _Comparison) -> DataFrame:
+    seated = _with_text(seats, texts).drop("doc_id")
     return tasks.map_groups(seated, "tile", LINKS, comparison.link_tile)
 
 
-def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = materialize(members.select("doc_id").distinct(), "wanted")
-    return texts.join(tasks.broadcast_if_few(wanted), "doc_id", "left_semi")
+def _with_text(narrow_rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add each document's text. Where the rows are few, they travel and the texts stay in place."""
+    wanted = tasks.broadcast_if_few(materialize(narrow_rows, "wanted"))
+    return texts.select("doc_id", "text").join(wanted, "doc_id")
 
 
 def _linkable(members: DataFrame, texts: DataFrame, comparison: _Comparison) -> DataFrame:
