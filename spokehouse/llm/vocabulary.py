@@ -1,13 +1,12 @@
 """A byte-level BPE tokenizer, read from a file in the format of the tokenizers library.
 
 That library only normalizes text and splits it into words here, so that both follow its Unicode
-tables. The tokens come from ``merges``.
+tables. A plain word of Latin letters needs neither step. The tokens come from ``merges``.
 """
 
 import json
 import os
 import re
-from collections.abc import Iterable
 from pathlib import Path
 
 import numpy as np
@@ -25,9 +24,11 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF_LETTER = {chr(byte): byte for byte in _PRINTABLE} | {
     chr(0x100 + place): byte for place, byte in enumerate(sorted({*range(256)} - {*_PRINTABLE}))
 }
+_LETTER_OF_BYTE = np.array([*map(ord, sorted(_BYTE_OF_LETTER, key=_BYTE_OF_LETTER.get))])
 # On its way through the merges, a special token is a word of one letter beyond that alphabet.
 _FIRST_SPECIAL_LETTER = 0x200
 
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
 _PROBE = "It's 12345 o'clock.\n\n  Größe:\u00a0 été  (x)!\n\t中文 \n end "
 _MOST_REMEMBERED_CHUNKS = 500_000
 _BYTES_MERGED_AT_ONCE = 1 << 18
@@ -73,6 +74,8 @@ class Vocabulary:
             for ending in ("", suffix)
         )
 
+        self._plain_word, self._keeps_space = self._probe_plain_words()
+
         self._spells_bytes = settings["decoder"] is not None
         spell = _as_bytes if self._spells_bytes else lambda name: name.encode() + b" "
         self._spellings = pa.array(
@@ -87,25 +90,14 @@ class Vocabulary:
         if Encoder(self).encode(pa.array([_PROBE]))[0].tolist() != expected:
             raise ValueError(f"{path}: the words of this tokenizer run on into white space")
 
-    def encode_chunks(self, chunks: Iterable[str]) -> Ragged:
-        """The ids of independent pieces of text, and the offsets between them."""
-        words, bounds = [], [0]
-        for chunk in chunks:
-            for place, part in enumerate(self._special.split(chunk)):
-                if place % 2:
-                    words.append(self._letter[part])
-                    continue
-                if self._normalizer is not None:
-                    part = self._normalizer.normalize_str(part)
-                words += [word for word, _ in self._splitter.pre_tokenize_str(part) if word]
-            bounds.append(len(words))
-
-        letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
-        offsets = offsets_of(np.fromiter(map(len, words), np.int64, len(words)))
-        symbols = self._inner_symbol[letters]
-        symbols[offsets[1:] - 1] = self._last_symbol[letters[offsets[1:] - 1]]
-        tokens, token_offsets = self.rules.encode(symbols, offsets)
-        return tokens.astype(TOKEN_ID), token_offsets[bounds]
+    def encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """The ids of independent pieces of text, as one binary value each."""
+        if self._plain_word is None:
+            return self._encode_any(chunks)
+        is_plain = np.asarray(pc.match_substring_regex(chunks, self._plain_word))
+        plain, other = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        encoded = [self._encode_plain(chunks.take(plain)), self._encode_any(chunks.take(other))]
+        return pa.concat_arrays(encoded).take(np.argsort(np.append(plain, other), kind="stable"))
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
         """The text of each sequence of ids. Unknown ids are skipped, and special tokens stay.
@@ -117,6 +109,46 @@ class Vocabulary:
         texts = (str(spelled[a:b], "utf-8", "replace") for a, b in zip(bounds, bounds[1:]))
         return [text if self._spells_bytes else text[:-1] for text in texts]
 
+    def _probe_plain_words(self) -> tuple[str | None, bool]:
+        """The pattern of chunks that are one word as they stand, and whether their space counts.
+
+        There is none if the tokenizer splits runs of letters or has a special token made of them.
+        """
+        letters = "".join(letter for letter in _LATIN_LETTERS if self._normalize(letter) == letter)
+        run = letters + letters[::-1]
+        words = [_as_bytes(word) for word in self._words(f" {run}")]
+        keeps_space = words == [f" {run}".encode()]
+        stays_whole = keeps_space or words == [run.encode()]
+        is_safe = stays_whole and not any(map(str.isalpha, self._letter))
+        return (f"^ [{letters}]+$" if is_safe else None), keeps_space
+
+    def _encode_plain(self, chunks: pa.Array) -> pa.Array:
+        data, offsets = bytes_of(chunks if self._keeps_space else pc.ascii_ltrim(chunks, " "))
+        return from_bytes(*self._encode_words(_LETTER_OF_BYTE[data], offsets))
+
+    def _encode_any(self, chunks: pa.Array) -> pa.Array:
+        words, bounds = [], [0]
+        for chunk in chunks.to_numpy(zero_copy_only=False):
+            for place, part in enumerate(self._special.split(chunk)):
+                words += [self._letter[part]] if place % 2 else self._words(part)
+            bounds.append(len(words))
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        offsets = offsets_of(np.fromiter(map(len, words), np.int64, len(words)))
+        tokens, token_offsets = self._encode_words(letters, offsets)
+        return from_bytes(tokens, token_offsets[bounds])
+
+    def _encode_words(self, letters: np.ndarray, offsets: np.ndarray) -> Ragged:
+        symbols = self._inner_symbol[letters]
+        symbols[offsets[1:] - 1] = self._last_symbol[letters[offsets[1:] - 1]]
+        tokens, token_offsets = self.rules.encode(symbols, offsets)
+        return tokens.astype(TOKEN_ID), token_offsets
+
+    def _words(self, text: str) -> list[str]:
+        return [word for word, _ in self._splitter.pre_tokenize_str(self._normalize(text)) if word]
+
+    def _normalize(self, text: str) -> str:
+        return text if self._normalizer is None else self._normalizer.normalize_str(text)
+
 
 class Encoder:
     """Encodes the texts of one task. It remembers a bounded number of chunks that it has met."""
@@ -130,11 +162,10 @@ class Encoder:
         chunks, first_chunks = _chunks_of(texts)
         known = len(self._chunks)
         coded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        fresh, tables = coded.dictionary[known:], [self._ids]
-        for first, last in runs_within(bytes_of(fresh)[1], _BYTES_MERGED_AT_ONCE):
-            strings = fresh[first:last].to_numpy(zero_copy_only=False)
-            tables.append(from_bytes(*self._vocabulary.encode_chunks(strings)))
-        table = pa.concat_arrays(tables)
+        fresh = coded.dictionary[known:]
+        runs = runs_within(bytes_of(fresh)[1], _BYTES_MERGED_AT_ONCE)
+        encoded = (self._vocabulary.encode_chunks(fresh[first:last]) for first, last in runs)
+        table = pa.concat_arrays([self._ids, *encoded])
         self._chunks = coded.dictionary[:_MOST_REMEMBERED_CHUNKS]
         self._ids = table[:_MOST_REMEMBERED_CHUNKS]
         if self._ids.nbytes > 64 * _MOST_REMEMBERED_CHUNKS:

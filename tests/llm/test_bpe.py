@@ -12,6 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow import parquet
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from spokehouse.llm import jobs, vocabulary
 from spokehouse.llm.arrays import offsets_of
@@ -96,6 +97,36 @@ def test_any_text_is_encoded_and_decoded_as_the_library_does(name, texts):
     assert loaded(name).decode(ids, offsets) == library(name).decode_batch(expected, False)
 
 
+@both_tokenizers
+def test_words_of_latin_letters_and_their_neighbours_equal_the_library(name):
+    draw, characters = random.Random(0), [*map(chr, range(0x20, 0x190)), "\u0301", "\n"]
+    words = ("".join(draw.choices(characters, k=draw.randint(1, 6))) for _ in range(20_000))
+    text = " ".join(words)
+    assert Encoder(loaded(name)).encode(pa.array([text]))[0].tolist() == library_ids(name, text)
+
+
+@both_tokenizers
+def test_plain_words_are_not_split_one_by_one(monkeypatch, name):
+    split, words = [], loaded(name)._words
+    monkeypatch.setattr(loaded(name), "_words", lambda text: split.append(text) or words(text))
+    Encoder(loaded(name)).encode(pa.array([" größe été plain it's end."]))
+    assert split == [" it's", " end."]
+
+
+@pytest.mark.parametrize("pattern", [r" ?\p{L}{1,3}", r" ?\p{Lu}*\p{Ll}+", None])
+def test_tokenizers_that_cut_inside_words_take_no_shortcut(tmp_path, pattern):
+    changed = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
+    if pattern:
+        cut = pre_tokenizers.Split(Regex(pattern), "isolated")
+        changed.pre_tokenizer = pre_tokenizers.Sequence([cut, changed.pre_tokenizer])
+    else:
+        changed.add_special_tokens(["stand"])
+    changed.save(str(tmp_path / "changed.json"))
+    text = " understanding JavaScript on YouTube"
+    ids, _ = Encoder(Vocabulary(str(tmp_path / "changed.json"))).encode(pa.array([text]))
+    assert ids.tolist() == changed.encode(text).ids != library_ids(BYTE_TOKENIZER, text)
+
+
 def test_a_full_memory_of_chunks_changes_nothing(monkeypatch):
     monkeypatch.setattr(vocabulary, "_MOST_REMEMBERED_CHUNKS", 20)
     encoder = Encoder(loaded(BYTE_TOKENIZER))
