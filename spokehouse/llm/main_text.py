@@ -1,22 +1,25 @@
 """Extract the main text of web pages with a site style tree.
 
 1. Every page is read once into its tree of nodes and its blocks of text (``html_tree``).
-2. The trees of a host merge by the paths of their nodes. That is two grouped aggregates, which give
-   each node the entropy of its presentation and of its content. No host is ever gathered.
+2. The trees of a host merge by the paths of their nodes. Grouped aggregates give each node the
+   entropy of its presentation and of its content, in which the copies of an article count once. No
+   host is ever gathered.
 3. Pages with the same tree share a layout, and each layout is pruned once (``page_pruning``).
 4. Every page keeps the blocks of the nodes that its layout keeps.
 """
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from spokehouse.llm import tasks
 from spokehouse.llm.html_tree import read_page
-from spokehouse.llm.page_pruning import PAGES_OF_A_TEMPLATE, StyleNode, main_nodes
+from spokehouse.llm.page_pruning import StyleNode, main_nodes, telling_nodes
 from spokehouse.operators.joins import lookup
 from spokehouse.sources.tables import materialize
 
@@ -24,7 +27,7 @@ _PAGE = (
     "layout long, nodes array<struct<path: long, parent: int, signature: string, role: string, "
     "style: long, characters: int, link_characters: int>>, "
     "blocks array<struct<node: int, text: string>>, "
-    "features array<struct<path: long, feature: long, size: int>>"
+    "features array<struct<path: long, feature: long, size: int>>, article long"
 )
 
 
@@ -43,7 +46,7 @@ def extract_main_text(
     importance is below ``threshold`` times that of the body text.
 
     Pages are read whole, however long or deep. A null or empty page gives an empty text. Pages
-    whose URL is null or has no host form one site. Where a site has one page, or only equal ones,
+    whose URL is null or has no host form one site. Where a site has one page, or only its copies,
     links and markup alone decide. Repeated rows stay repeated, nulls in kept columns stay null, and
     a kept column named like a result gives way to it.
     """
@@ -74,30 +77,46 @@ def site_style_tree(trees: DataFrame) -> DataFrame:
     """One row per ``path`` of every site, with the statistics of ``page_pruning.StyleNode``.
 
     ``style_entropy`` is that of the node's sequences of children over its pages. ``text_entropy``
-    is that of a block's spread over pages, averaged over the node's text.
+    is that of a block's spread over distinct articles, averaged over the node's text.
     """
     pages = F.sum("pages")
     styles = trees.select(F.inline("nodes")).groupBy("path", "style")
     amounts = ("characters", "link_characters")
     styles = styles.agg(F.count("*").alias("pages"), *(F.sum(name).alias(name) for name in amounts))
     presentation = styles.groupBy("path").agg(
-        pages.alias("pages"),
         F.count("*").alias("styles"),
         (F.ln(pages) - F.sum(F.col("pages") * F.ln("pages")) / pages).alias("style_entropy"),
         *((F.sum(name) / pages).alias(name) for name in amounts),
     )
 
-    spread = trees.select(F.inline("features")).groupBy("path", "feature")
-    spread = spread.agg(F.count("*").alias("pages"), F.sum("size").alias("size"))
-    entropy = F.ln(F.least("pages", F.lit(PAGES_OF_A_TEMPLATE)))
+    spread = trees.select("article", F.inline("features")).distinct().groupBy("path", "feature")
+    spread = spread.agg(F.count("*").alias("articles"), F.sum("size").alias("size"))
     content = spread.groupBy("path").agg(
-        (F.sum(F.col("size") * entropy) / F.sum("size")).alias("text_entropy")
+        (F.sum(F.col("size") * F.ln("articles")) / F.sum("size")).alias("text_entropy")
     )
-    return presentation.join(content, "path", "left").fillna(0.0, "text_entropy")
+
+    roots = trees.select(F.col("nodes")[0]["path"].alias("path"), "article")
+    sites = roots.groupBy("path").agg(F.count_distinct("article").alias("articles"))
+    merged = presentation.join(content, "path", "left").join(sites, "path", "left")
+    return merged.fillna(0, ["text_entropy", "articles"])
 
 
 def _read_pages(pages: pa.Array) -> list:
-    return list(zip(*(read_page(*page.split("/", 1)) for page in pages.to_pylist())))
+    trees = (read_page(*page.split("/", 1)) for page in pages.to_pylist())
+    layouts, nodes, blocks, features = zip(*trees)
+    return [layouts, nodes, blocks, features, list(map(_article_hash, nodes, features))]
+
+
+def _article_hash(nodes: list[tuple], features: list[tuple]) -> int:
+    """A hash that the copies of an article on one site share."""
+    paths = [path for path, *_ in nodes]
+    alone = [
+        StyleNode(parent, signature, role, 1, 1, 0.0, 0.0, characters, link_characters)
+        for _, parent, signature, role, _, characters, link_characters in nodes
+    ]
+    telling = set(compress(paths, telling_nodes(alone)))
+    texts = [feature for path, feature, _ in features if path in telling]
+    return xxh3_64_intdigest(str([paths[0], *texts]).encode()) >> 1
 
 
 def _prune_layout(layout: pa.Table, threshold: float) -> Iterator[list]:

@@ -1,7 +1,7 @@
 """Decide which nodes of a page's tree hold its main text, from their statistics across the site.
 
 Importance follows Yi, Liu and Li, "Eliminating Noisy Information in Web Pages for Data Mining"
-(2003). Content is important if its blocks are peculiar to single pages, and presentation if the
+(2003). Content is important if its blocks are peculiar to single articles, and presentation if the
 sequence of a node's children varies. Entropy cannot tell reader comments from the article, and
 knows nothing of a site with one page. So text in links, threads of signed posts, and branches that
 the markup names as furniture have no importance.
@@ -21,9 +21,6 @@ from spokehouse.llm.html_tree import (
     SUSPECT,
 )
 
-# A block on this many pages is template text for certain, however large the site.
-PAGES_OF_A_TEMPLATE = 16
-
 # With each further style of a node, this share of its importance still comes from its children.
 _ATTENUATION = 0.9
 _MOST_STYLES_THAT_COUNT = 4
@@ -42,13 +39,14 @@ _LONGEST_BYLINE = 60
 class StyleNode:
     """A node of a page's tree, with what the whole site shows at the same path.
 
-    Entropies are in nats, and characters are means over the ``pages`` that have the node.
+    Entropies are in nats, and characters are means over the pages that have the node. The root has
+    the number of the site's ``articles``, in which the copies of one count once.
     """
 
     parent: int
     signature: str
     role: str
-    pages: int
+    articles: int
     styles: int
     style_entropy: float
     text_entropy: float
@@ -93,7 +91,7 @@ class StyleNode:
         """Find the branch's ``importance`` and ``mass`` of important text, children first."""
         self.children = _without_threads([c for c in self.children if not c.is_furniture(root)])
 
-        most_entropy = math.log(min(root.pages, PAGES_OF_A_TEMPLATE)) or math.inf
+        most_entropy = math.log(root.articles) or math.inf
         self.content = max(1 - self.text_entropy / most_entropy, _LEAST_IMPORTANCE)
         self.own_mass = self.content * self.own_plain
         self.mass = self.own_mass + sum(child.mass for child in self.children)
@@ -102,7 +100,9 @@ class StyleNode:
         presentation = min(self.style_entropy / most_entropy, 1.0)
         below = self.own_mass + sum(child.importance * child.size for child in self.children)
         inherited = _ATTENUATION ** (min(self.styles, _MOST_STYLES_THAT_COUNT) - 1)
-        self.importance = (1 - inherited) * presentation + inherited * below / (self.size or 1)
+        of_text = below / (self.size or 1)
+        # A few styles have little entropy beside a large site's, which must not count against text.
+        self.importance = max((1 - inherited) * presentation + inherited * of_text, of_text)
         own_headline = self.importance if self.role == HEADLINE else 0.0
         self.headline = max([own_headline, *(child.headline for child in self.children)])
         if self.children and self.plain < min(self.size / 2, _LONGEST_BYLINE):
@@ -118,10 +118,7 @@ def main_nodes(nodes: list[StyleNode], threshold: float) -> list[bool]:
     importance is below ``threshold`` times that of the body text. Plain paragraphs, headings, lists
     and tables of an article always stay, since a page does not lose its text for having copies.
     """
-    for node in nodes[1:]:
-        nodes[node.parent].children.append(node)
-    for node in reversed(nodes):
-        node.measure()
+    _link_and_measure(nodes)
     for node in reversed(nodes):
         node.weigh(nodes[0])
 
@@ -144,6 +141,36 @@ def main_nodes(nodes: list[StyleNode], threshold: float) -> list[bool]:
     return [node in with_text for node in nodes]
 
 
+def telling_nodes(nodes: list[StyleNode]) -> list[bool]:
+    """Whether each node of a single page has text that tells its article from others.
+
+    Furniture and links do not, as they change from copy to copy. Nor does anything around the
+    article or main elements, unless a headline stands there.
+    """
+    _link_and_measure(nodes)
+    for node in nodes:
+        node.children = [child for child in node.children if not child.is_furniture(nodes[0])]
+    branch = _branch(nodes[0])
+    telling = {node for node in branch if node.own_plain > node.link_characters}
+    headlines = {node for node in branch if node.role == HEADLINE}
+    for role in (ARTICLE, MAIN):
+        inside = set()
+        for node in branch[1:]:
+            if node.role == role or nodes[node.parent] in inside:
+                inside.add(node)
+        if telling & inside and headlines <= inside:
+            telling &= inside
+            break
+    return [node in telling for node in nodes]
+
+
+def _link_and_measure(nodes: list[StyleNode]) -> None:
+    for node in nodes[1:]:
+        nodes[node.parent].children.append(node)
+    for node in reversed(nodes):
+        node.measure()
+
+
 def _without_threads(siblings: list[StyleNode]) -> list[StyleNode]:
     """A thread is one of reader comments if a headline and some text stand before it."""
     kept, is_headed, text = [], False, 0.0

@@ -1,6 +1,7 @@
 """Articles come out of made-up sites whole, and nothing else does."""
 
 import re
+from collections import Counter
 from html import unescape
 
 import pytest
@@ -162,6 +163,54 @@ def test_text_is_template_on_the_site_that_repeats_it_and_content_elsewhere(spar
     }
 
 
+def wrong_texts(spark, hosts):
+    """Per host, how many of its pairs of a page and its article come out otherwise."""
+    rows = [(host, *pair) for host, pairs in hosts.items() for pair in pairs]
+    pages = [(n, f"http://{host}.test/{n}", html) for n, (host, html, _) in enumerate(rows)]
+    found = dict(extract_main_text(frame(spark, PAGES, pages)).select("page_id", "text").collect())
+    return Counter(host for n, (host, _, text) in enumerate(rows) if found[n] != text)
+
+
+def test_a_rare_node_stays_in_any_number_of_copies_on_a_large_host(spark):
+    def story(box, n, seed, rare="", rare_text=()):
+        title, body = prose(seed, 5), prose(seed + 10_000, 60)
+        html = (
+            f"<div class=ad>{prose(n + 20_000, 8)}</div><div><a href=/x>{prose(n, 9)}</a></div>"
+            f"<{box}><h1>{title}</h1><p>{body}</p>{rare}<div>Tell a friend</div></{box}>"
+            f"<div>Served in {n} ms</div>"
+        )
+        return html, " ".join([title, body, *rare_text])
+
+    rare = f"<h2 id=origins>Origins</h2><section id=history><p>{NOTE}</section>"
+    hosts = {
+        f"{box}-{copies}": [story(box, n, n + 1) for n in range(2000)]
+        + [story(box, n, 0, rare, ["Origins", NOTE]) for n in range(copies)]
+        for box in ("article", "div")
+        for copies in (4, 16, 3000)
+    }
+    assert wrong_texts(spark, hosts) == {}
+
+
+def test_edited_copies_and_nested_parts_keep_their_text_on_a_large_host(spark):
+    def story(n, extra="", *extra_text):
+        body = prose(n, 60)
+        return f"<article><p>{body}</p>{extra}</article>", " ".join([body, *extra_text])
+
+    def nested(n):
+        tag, texts = f"h{2 + n % 4}", [prose(3 * n + k + 10_000, 2 + 6 * k) for k in range(3)]
+        return story(n, "".join(f"<section><{tag}>{text}</{tag}>" for text in texts), *texts)
+
+    def edited(n):
+        edit = prose(n + 10_000, 4)
+        return story(5000, f"<p>{edit}<section id=history><p>{NOTE}</section>", edit, NOTE)
+
+    hosts = {
+        "edited": [*map(story, range(2000)), *map(edited, range(16))],
+        "nested": [*map(nested, range(2000))],
+    }
+    assert wrong_texts(spark, hosts) == {}
+
+
 def test_the_sample_pages_give_the_text_of_their_article_element(spark, samples):
     def article(html):
         inner = html.partition("<article>")[2].partition("</article>")[0]
