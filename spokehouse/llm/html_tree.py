@@ -69,8 +69,6 @@ _FURNITURE_HEADING = re.compile(
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
 _STATE_CLASS = re.compile(r"\b(?:has|with|no|is|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Like siblings beyond this many, as in a long thread, share one node. So do all like paragraphs.
-_MOST_LIKE_SIBLINGS = 8
 _LONGEST_DATE_LINE = 100
 
 
@@ -154,9 +152,9 @@ class _Reader:
 
         _, parent, siblings = self._open[-1]
         signature = _signature(tag, attributes)
+        # Like paragraphs share one node. Every other sibling has its own.
         siblings[signature] = siblings.get(signature, 0) + (tag not in _PROSE_TAGS)
-        ordinal = min(siblings[signature], _MOST_LIKE_SIBLINGS)
-        key = (self.nodes[parent].path, signature, role, ordinal)
+        key = (self.nodes[parent].path, signature, role, siblings[signature])
         if key not in self._numbers:
             self._numbers[key] = len(self.nodes)
             self.nodes.append(_Node(_hash(key), parent, signature, role))

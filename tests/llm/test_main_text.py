@@ -211,6 +211,21 @@ def test_edited_copies_and_nested_parts_keep_their_text_on_a_large_host(spark):
     assert wrong_texts(spark, hosts) == {}
 
 
+def test_each_of_many_bare_rows_is_judged_by_itself(spark):
+    def story(start, row, menus, n):
+        title, body = prose(n, 5), prose(n + 1000, 60)
+        parts = [*[MENU] * menus, f"<h2>{title}</h2><p>{body}</p>", "Closed today", f"<p>{NOTE}"]
+        return start + "".join(map(row.format, parts)), f"{title} {body}"
+
+    rows = {"div": ("", "<div>{}</div>"), "tr": ("<table>", "<tr><td>{}</td></tr>")}
+    hosts = {
+        f"{tag}-{menus}": [story(*markup, menus, n) for n in range(20)]
+        for tag, markup in rows.items()
+        for menus in (2, 7, 11, 300)
+    }
+    assert wrong_texts(spark, hosts) == {}
+
+
 def test_the_sample_pages_give_the_text_of_their_article_element(spark, samples):
     def article(html):
         inner = html.partition("<article>")[2].partition("</article>")[0]
