@@ -1,4 +1,4 @@
-"""The control file: a JSON array of copy orders, each naming a source and its bronze target."""
+"""The control file: JSON records of copy orders, each naming a source and its bronze target."""
 
 from functools import partial
 
@@ -7,42 +7,72 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spokehouse.operators.frames import stack
 from spokehouse.operators.joins import lookup
 from spokehouse.sources.json_arrays import page_batches
+from spokehouse.sources.storage import unique_name
 from spokehouse.sources.tables import materialize
 
 ENTRY_FIELDS = ("p_rel_url", "p_sink_folder", "p_file_name")
 
-_ROWS = f"page string, place bigint, {', '.join(f'{name} string' for name in ENTRY_FIELDS)}"
+_ENTRY = ", ".join(f"{name} string" for name in ENTRY_FIELDS)
+_ROWS = f"page string, place bigint, {_ENTRY}"
+_LINES_SUFFIX = ".jsonl"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 class ManifestError(ValueError):
-    """The manifest is not a valid JSON array of records."""
+    """The manifest is not a valid JSON array or JSON Lines file of records."""
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """The entries of a manifest, with their place in it as ``entry_no`` from 1.
 
-    ``path`` is one JSON file of any size, which one task streams through. To be read in parallel, a
-    manifest may also be a folder of such files, which count in the order of their names. The
-    entries are read once and kept, so an edit during a run does not reach that run.
+    ``path`` is a file of any size, or a folder of files, which count in the order of their names.
+    A ``.jsonl`` file has one record per line, and Spark splits it among tasks. Any other file is a
+    JSON array, which one task streams through. The entries are read once and kept, so an edit
+    during a run does not reach that run.
 
     Raises:
-        ManifestError: If a file is not a JSON array of records, for instance for a trailing comma.
+        ManifestError: If a file holds anything but such records, for instance a trailing comma.
     """
     pages = spark.read.load(path, "binaryFile").select(F.col("_metadata.file_path").alias("page"))
     schema = StructType.fromDDL(_ROWS)
     parse = partial(page_batches, fields=ENTRY_FIELDS, schema=to_arrow_schema(schema))
-    rows = materialize(pages.mapInArrow(parse, schema), "manifest")
+    has_lines = F.col("page").endswith(_LINES_SUFFIX)
+    arrays = pages.where(~has_lines).mapInArrow(parse, schema).withColumn("split", F.lit(0))
+    rows = materialize(stack([arrays, _line_entries(spark, path)]), "manifest")
 
-    ends = rows.where(F.isnull("place")).select("page", F.lit(True).alias("is_valid"))
-    invalid = F.min(F.when(F.isnull("is_valid"), F.col("page")))
-    page_count, broken = pages.join(ends, "page", "left").agg(F.count("*"), invalid).first()
+    # An array is marked by its proper end, a file of lines by a broken line.
+    marks = rows.where(F.isnull("place") | F.col("is_broken")).groupBy("page").count()
+    invalid = F.min(F.when(F.isnotnull("count") == has_lines, F.col("page")))
+    page_count, broken = pages.join(marks, "page", "left").agg(F.count("*"), invalid).first()
     if broken or not page_count:
-        raise ManifestError(f"{broken or path} is not a JSON array of records")
+        kind = "JSON Lines file" if (broken or path).endswith(_LINES_SUFFIX) else "JSON array"
+        raise ManifestError(f"{broken or path} is not a {kind} of records")
 
     entries = rows.where(F.isnotnull("place"))
-    before = F.sum("count").over(Window.orderBy("page")) - F.col("count")
-    starts = entries.groupBy("page").count().select("page", before.alias("before"))
-    numbered = lookup(entries, materialize(starts, "pages"), ["page"], "inner")
-    return numbered.select((F.col("before") + F.col("place") + 1).alias("entry_no"), *ENTRY_FIELDS)
+    piece = ["page", "split"]
+    sizes = entries.groupBy(*piece).agg(F.count("*").alias("count"), F.max("place").alias("last"))
+    shift = F.sum("count").over(Window.orderBy(*piece)) - F.col("last")
+    shifts = materialize(sizes.select(*piece, shift.alias("shift")), "pages")
+    numbered = lookup(entries, shifts, piece, "inner")
+    return numbered.select((F.col("place") + F.col("shift")).alias("entry_no"), *ENTRY_FIELDS)
+
+
+def _line_entries(spark: SparkSession, path: str) -> DataFrame:
+    """A row per filled line of the JSON Lines files. In a ``split``, ``place`` rises by one."""
+    lines = spark.read.text(path, pathGlobFilter=f"*{_LINES_SUFFIX}")
+    # Spark overlooks text after a JSON value, so a line must lead up to a record put behind it.
+    end, field = unique_name("end"), ENTRY_FIELDS[0]
+    closed = F.concat(F.lit("["), "value", F.lit(f',{{"{field}":"{end}"}}]'))
+    parsed = lines.where(F.col("value").rlike(r"[^ \t]")).select(
+        F.col("_metadata.file_path").alias("page"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.from_json(closed, f"array<struct<{_ENTRY}>>", _STRICT_JSON).alias("records"),
+    )
+    entry, behind = F.get("records", 0), F.get("records", 1)
+    is_broken = F.isnull(entry) | ~behind[field].eqNullSafe(end)
+    fields = (entry[name].alias(name) for name in ENTRY_FIELDS)
+    return parsed.select("page", "split", "place", is_broken.alias("is_broken"), *fields)

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from spokehouse.session import session_settings
 from spokehouse.sources import json_arrays, task_io
 from spokehouse.sources.delimited import read_csv, read_delimited, write_delimited
 from spokehouse.sources.manifest import ManifestError, read_manifest
@@ -43,6 +44,29 @@ def test_an_invalid_manifest_fails(spark, tmp_path, text):
         read_manifest(spark, str(tmp_path / "manifest.json"))
 
 
+def test_json_lines_are_read_by_many_tasks_and_keep_their_order(spark, tmp_path):
+    lines = (ENTRY.replace("a.csv", f"é{n}") + ("\n" if n % 7 else "\r\n \n") for n in range(3000))
+    write_texts(tmp_path, {"manifest.jsonl": "\ufeff" + "".join(lines)})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        entries = read_manifest(spark, str(tmp_path / "manifest.jsonl"))
+    assert len(entries.inputFiles()) > 10
+    assert bag(entries) == bag((n + 1, f"é{n}", "A", "a.txt") for n in range(3000))
+
+
+def test_pages_may_mix_arrays_and_json_lines(spark, tmp_path):
+    pages = {"0.jsonl": '{"p_rel_url": 7, "x": [1]}\n{}', "1.json": f"[{ENTRY}]", "2.jsonl": "\n"}
+    assert bag(read_manifest(spark, write_texts(tmp_path, pages))) == bag(
+        [(1, "7", None, None), (2, None, None, None), (3, "a.csv", "A", "a.txt")]
+    )
+
+
+@pytest.mark.parametrize("line", ["{} {}", "{},{}", "{},{}]", ENTRY[:-1], "{'a': 1}", "null", "[]"])
+def test_a_line_that_is_not_one_record_fails(spark, tmp_path, line):
+    write_texts(tmp_path, {"manifest.jsonl": f"{ENTRY}\n{line}\n{ENTRY}"})
+    with pytest.raises(ManifestError, match="manifest.jsonl"):
+        read_manifest(spark, str(tmp_path / "manifest.jsonl"))
+
+
 def test_a_manifest_of_200_megabytes_loads(spark, tmp_path):
     entry = ENTRY.replace("a.csv", "folder/" * 1420 + "a.csv")
     write_texts(tmp_path, {"manifest.json": f"[{', '.join([entry] * 21_000)}]"})
