@@ -16,7 +16,7 @@ from spokehouse.llm.main_text import extract_main_text
 from spokehouse.llm.near_duplicates import near_duplicate_classes
 from spokehouse.llm.neighbours import nearest_neighbours
 from spokehouse.llm.packing import cut_into_pieces, pack_pieces
-from spokehouse.llm.secret_scan import BASE_KINDS, SecretScanner, scan_secrets
+from spokehouse.llm.secret_scan import BASE_KINDS, KINDS, SecretScanner, scan_secrets
 from spokehouse.llm.token_counts import count_tokens_by_section, paragraphs
 from spokehouse.llm.url_filter import filter_urls, pattern_rules, site_rules
 from spokehouse.llm.vocabulary import tokenizer_file
@@ -67,15 +67,22 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report where each document holds credentials, without repeating any of them."""
+    """Report where each document holds credentials, without repeating any of them.
+
+    The place of an assignment is its whole match, from the key to the end of the value.
+    """
     found = scan_secrets(read_table(spark, data_dir, "documents"), production_scanner())
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
+    def placed(span: Column) -> Column:
+        start = F.coalesce(span.match_start, span.start)
+        place = F.concat_ws(":", span.kind, start, span.end).alias("place")
+        return F.struct(start, F.array_position(F.lit(list(KINDS)), span.kind), span.end, place)
+
     def listed(spans: Column) -> Column:
-        places = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
-        return F.array_join(places, ",")
+        return F.array_join(F.sort_array(F.transform(spans, placed))["place"], ",")
 
     return found.select(
         "doc_id",

@@ -19,6 +19,7 @@ from spokehouse.llm.guess_cost import COMMON_PASSWORDS, PLACEHOLDER_WORDS, Guess
 from spokehouse.llm.tasks import map_values, share, text_of
 
 BASE_KINDS = ("assign", "access", "hex")
+KINDS = (*BASE_KINDS, "weak", "strong")
 REDACTION = "<SECRET>"
 
 # Per base kind: the pattern, whose last group is the secret, and the fewest characters that count.
@@ -51,17 +52,24 @@ _HINTS = r"(?i:pass|pw|secret|token|credential|key|auth|contraseña)|://|AKIA|[0
 _NOT_A_LITERAL = re.compile(
     r"\$[{(].*|\$[A-Z_]+|\{.*|%\(.*|%\w+%|<.*>|<\w*|\[.*\]|[A-Za-z_][\w.]*[(\[].*"
 )
-_SPAN = "struct<kind: string, start: long, end: long, log_guesses: double, shape: string>"
+_SPAN = (
+    "struct<kind: string, start: long, end: long, log_guesses: double, shape: string, "
+    "match_start: long>"
+)
 
 
 class Span(NamedTuple):
-    """A secret's kind and place, the log of the guesses that it takes, and its patterns."""
+    """A secret's kind and place, the log of the guesses that it takes, and its patterns.
+
+    For the base kinds, ``match_start`` is where the whole match begins: in an assignment, its key.
+    """
 
     kind: str
     start: int
     end: int
     log_guesses: float | None = None
     shape: str | None = None
+    match_start: int | None = None
 
 
 class SecretScanner:
@@ -82,10 +90,7 @@ class SecretScanner:
 
     def scan(self, text: str) -> list[Span]:
         """All secrets of one text, by start, then base kinds in their order, then the others."""
-        base = [
-            self._rated(kind, text, *span) if kind == "assign" else Span(kind, *span)
-            for kind, span in _base_matches(text)
-        ]
+        base = [self._base_span(kind, found) for kind, found in _base_matches(text)]
         known = {(span.start, span.end) for span in base}
         values = {
             found.span(found.lastindex)
@@ -95,8 +100,11 @@ class SecretScanner:
         added = filter(None, (self._judge(text, *span) for span in sorted(values - known)))
         return sorted([*base, *added], key=lambda span: span.start)
 
-    def _rated(self, kind: str, text: str, start: int, end: int) -> Span:
-        return _span(kind, start, end, self._model.guess(text[start:end]))
+    def _base_span(self, kind: str, found: re.Match) -> Span:
+        span = Span(kind, *found.span(found.lastindex))
+        if kind == "assign":
+            span = _span(kind, span.start, span.end, self._model.guess(found[found.lastindex]))
+        return span._replace(match_start=found.start())
 
     def _judge(self, text: str, start: int, end: int) -> Span | None:
         value = text[start:end]
@@ -118,9 +126,9 @@ def scan_secrets(
     """One row per input row: the ``keep`` columns, its ``secrets``, and the ``redacted`` text.
 
     ``secrets`` lists ``Span`` records, in code points with exclusive ends. Spans of different
-    kinds may overlap, and that of an assignment is its value. In ``redacted``, each run of
-    overlapping spans is one ``<SECRET>``; it is null for a text without secrets, so that clean text
-    is not copied.
+    kinds may overlap. An assignment begins at ``match_start`` and its value at ``start``. In
+    ``redacted``, each run of overlapping values is one ``<SECRET>``; it is null for a text without
+    secrets, so that clean text is not copied.
 
     Texts are scanned whole, however long, and a null text counts as empty. Repeated rows stay
     repeated, nulls in kept columns stay null, and a kept column named like a result gives way.
@@ -139,11 +147,11 @@ def scan_secrets(
     return map_values(docs, text_of(text_col), keep, adds, lambda: step)
 
 
-def _base_matches(text: str) -> Iterator[tuple[str, tuple[int, int]]]:
+def _base_matches(text: str) -> Iterator[tuple[str, re.Match]]:
     for kind, (pattern, fewest) in _BASE_PATTERNS.items():
         for found in re.finditer(pattern, text, re.ASCII):
             if len(found[found.lastindex]) >= fewest:
-                yield kind, found.span(found.lastindex)
+                yield kind, found
 
 
 def _span(kind: str, start: int, end: int, guess: Guess) -> Span:

@@ -18,7 +18,8 @@ scanner = cache(jobs.production_scanner)
 
 def base_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
-    found = [(*m.span(2), "assign", 8) for m in re.finditer(assign, text, re.I | re.A)]
+    assignments = re.finditer(assign, text, re.I | re.A)
+    found = [(*m.span(), "assign", 8) for m in assignments if len(m[2]) >= 8]
     found += [(*m.span(), "access", 16) for m in re.finditer("AKIA[A-Z0-9]+", text)]
     found += [(*m.span(), "hex", 32) for m in re.finditer("[0-9a-f]+", text)]
     in_order = sorted(found, key=lambda span: span[0])
@@ -103,6 +104,15 @@ def test_base_spans_equal_those_of_the_plain_patterns(spark, tmp_path):
         assert re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans) == spans
 
 
+def test_an_assignment_is_reported_from_its_key_on(spark, tmp_path):
+    texts = [f"😀 Token = '{'5e' * 16}'", f"api_key:AKIA{'Z' * 12}"]
+    rows = jobs.document_secrets(spark, write_table(tmp_path, "documents", documents(spark, texts)))
+    assert dict(rows.select("doc_id", "spans").collect()) == {
+        0: "assign:2:43,hex:11:43",
+        1: "assign:0:24,access:8:24",
+    }
+
+
 def test_redaction_with_nulls_repeats_clashing_columns_and_empty_tables(spark):
     text = f"é token={'ab12' * 8}.x and AKIA{'Z' * 16}!"
     rows = [(1, text, 0), (1, text, 0), (None, None, 0), (2, "clean", 0)]
