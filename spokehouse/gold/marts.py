@@ -1,16 +1,20 @@
 """Further tables for analysts that sit beside the star schema."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.numbers import MONEY
+from spokehouse.functions.numbers import MONEY, total
 from spokehouse.functions.text import full_name
+from spokehouse.operators import sizing
 from spokehouse.operators.date_columns import type_dates
-from spokehouse.operators.frames import stack
-from spokehouse.operators.joins import lookup, lookup_in_pieces
-from spokehouse.operators.sizing import estimated_bytes, tasks_for
+from spokehouse.operators.grouping import fold_hot_keys
+from spokehouse.operators.joins import lookup
 from spokehouse.silver.refine import refine
 from spokehouse.sources.datasets import SALES
+from spokehouse.sources.tables import materialize
+
+# Lanes go to tasks by hash, so a task needs several for the loads to even out.
+_LANES_PER_TASK = 20
 
 # As in ``spokehouse.gold.star``, one definition serves both a DataFrame and a catalog view.
 FISCAL_CALENDAR_SQL = """
@@ -48,22 +52,32 @@ def net_sales_by_product_join(sales: DataFrame, returns: DataFrame) -> DataFrame
     This is what joining the feeds on product alone gives: a sale of 5 with returns of 1 and 2
     yields net quantities 4 and 3. It repeats every sale for every return, so its sums are not the
     true net; for that, use the fact table. The pairs are counted, never formed: a sale meets one
-    row per distinct return quantity of its product, however many returns there are.
+    row per distinct return quantity of its product, however many returns there are. Those
+    meetings are counted beforehand, and decide how many tasks share the work.
     """
     returned = returns.groupBy(
         "product_key", F.coalesce("return_quantity", F.lit(0)).alias("returned")
     ).agg(F.count("*").alias("return_count"))
-    sale = ("order_date", "product_key", "customer_key")
+    tasks, lane_counts = _plan_lanes(sales, returned)
+
+    def with_lanes(rows: DataFrame) -> DataFrame:
+        hashed = rows.withColumn("product_hash", _product_hash())
+        return lookup(hashed, lane_counts, ["product_hash"]).fillna({"lanes": 1})
+
+    sale, lane = ("order_date", "product_key", "customer_key"), ["product_key", "lane"]
+    line = [*sale, "order_quantity"]
+    _, lines = fold_hot_keys(sales.select(*line, F.lit(1).alias("count")), line)
+    lines = type_dates(with_lanes(lines), "order_date", bulk=True)
+    lines = lines.withColumn("lane", F.pmod(F.xxhash64("order_date", "customer_key"), "lanes"))
     # Once equal sales are counted and lie together, their pairs can be counted where they arise.
-    sold = type_dates(sales, "order_date", bulk=True).groupBy(*sale, "order_quantity").count()
-    together = sold.repartition(tasks_for(sales.sparkSession, estimated_bytes(sales)), *sale)
-    pieces = lookup_in_pieces(together, returned, ["product_key"], keys_from=sales)
+    sold = lines.repartition(tasks, *lane).groupBy(*line, "lane").agg(F.sum("count").alias("count"))
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    offered = with_lanes(returned).withColumn("lane", every_lane).repartition(tasks, *lane)
+    pairs = sold.join(offered.hint("shuffle_hash"), lane, "left")
     net_quantity = F.col("order_quantity").cast("bigint") - F.coalesce("returned", F.lit(0))
     copies = F.sum(F.col("count") * F.coalesce("return_count", F.lit(1)))
-    return stack(
-        pairs.groupBy(*sale, net_quantity.alias("net_quantity")).agg(copies.alias("copies"))
-        for pairs in pieces
-    )
+    equal_pairs = pairs.groupBy(*sale, "lane", net_quantity.alias("net_quantity"))
+    return equal_pairs.agg(copies.alias("copies")).drop("lane")
 
 
 def fiscal_calendar(calendar: DataFrame) -> DataFrame:
@@ -75,3 +89,18 @@ def fiscal_calendar(calendar: DataFrame) -> DataFrame:
 def product_margins(hierarchy: DataFrame) -> DataFrame:
     """Each product's price as a multiple of its cost; null where the cost is zero or unknown."""
     return hierarchy.sparkSession.sql(PRODUCT_MARGINS_SQL, hierarchy=hierarchy)
+
+
+def _plan_lanes(sales: DataFrame, returned: DataFrame) -> tuple[int, DataFrame]:
+    """The tasks that the join needs, and the ``lanes`` of each product too large for one lane."""
+    meetings = sales.groupBy("product_key").count().join(returned, "product_key", "left")
+    sizes = meetings.groupBy(_product_hash()).agg(F.sum("count").alias("size"))
+    sizes = materialize(sizes, "product-sizes")
+    tasks = sizing.tasks_for_rows(sales.sparkSession, sizes.agg(total("size")).first()[0])
+    lanes = F.ceil(F.col("size") * _LANES_PER_TASK / sizing.ROWS_PER_TASK).alias("lanes")
+    return tasks, materialize(sizes.select("product_hash", lanes).where("lanes > 1"), "lanes")
+
+
+def _product_hash() -> Column:
+    # Unlike the key, its hash is never null, so sales without a product are spread as well.
+    return F.xxhash64(F.col("product_key").cast("string")).alias("product_hash")

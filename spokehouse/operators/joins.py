@@ -62,7 +62,7 @@ def lookup_in_pieces(
         return [rows.join(F.broadcast(table), keys, how)]
 
     key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
-    hot_hashes = _common_values(rows if keys_from is None else keys_from, key_hash)
+    _, hot_hashes = probe_values(rows if keys_from is None else keys_from, key_hash)
     is_hot = key_hash.isin(hot_hashes)
     hot_table = table.where(is_hot)
     if not hot_hashes or hot_table.count() > _MOST_BROADCAST_ROWS:
@@ -113,9 +113,14 @@ def as_of(rows: DataFrame, events: DataFrame, on: Sequence[str], day: str, name:
     return timeline.withColumn(name, latest).where("_is_row").drop("_is_row")
 
 
-def _common_values(rows: DataFrame, value: Column) -> list[int]:
-    """The values that look hot. They only steer how a join runs, so a miss costs time, not rows."""
+def probe_values(rows: DataFrame, value: Column) -> tuple[int, list[int]]:
+    """About how many rows there are, and which values of a hash look hot.
+
+    Both only steer how a step runs, so a miss costs time, not rows.
+    """
     probe = rows.select(value.alias("value")).sample(_PROBE_SHARE, seed=0)
     counts = dict(probe.rollup("value").count().orderBy(F.desc("count")).head(_MOST_HOT_KEYS + 1))
-    enough = max(counts.pop(None, 0) / _MOST_HOT_KEYS, _FEWEST_PROBE_HITS)
-    return [found for found, count in counts.items() if count >= enough]
+    probed = counts.pop(None, 0)
+    enough = max(probed / _MOST_HOT_KEYS, _FEWEST_PROBE_HITS)
+    hot = [found for found, count in counts.items() if count >= enough]
+    return round(probed / _PROBE_SHARE), hot

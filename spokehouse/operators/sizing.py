@@ -4,6 +4,9 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+# So many narrow rows take a few hundred MB in a task that sorts or groups them.
+ROWS_PER_TASK = 1_000_000
+
 _BYTES_PER_TASK = 128 << 20
 _MOST_TASKS = 1 << 20
 
@@ -23,3 +26,8 @@ def tasks_for(spark: SparkSession, size_in_bytes: int) -> int:
     """How many tasks should share this much data: one per core, and more as size demands."""
     wanted = min(math.ceil(size_in_bytes / _BYTES_PER_TASK), _MOST_TASKS)
     return max(wanted, spark.sparkContext.defaultParallelism)
+
+
+def tasks_for_rows(spark: SparkSession, row_count: int) -> int:
+    """Like ``tasks_for``, for rows that the tasks hold in memory, where nothing is compressed."""
+    return tasks_for(spark, row_count * _BYTES_PER_TASK // ROWS_PER_TASK)

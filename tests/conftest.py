@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from spokehouse.operators import sizing
 from spokehouse.session import build_session, session_settings
 from tests.awkward_feeds import AWKWARD_FEEDS
 from tests.support import write_feeds
@@ -34,6 +35,13 @@ def no_broadcasts(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def small_tasks(no_broadcasts: None, monkeypatch: pytest.MonkeyPatch) -> int:
+    """Let a task hold only so many rows, so that some thousand are spread as millions would be."""
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1000, raising=False)
+    return 1000
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample feeds at the scales sf0.001, sf0.01 and sf0.1."""
