@@ -16,7 +16,7 @@ def territory_scorecard(fact: DataFrame, products: DataFrame, territories: DataF
     """Every territory's orders, buyers, revenue, return rate and share of its continent's sales."""
     parts = [
         measures.fact_subtotals(fact, products, [_TERRITORY]),
-        fact.groupBy(_TERRITORY).agg(*measures.reach()),
+        measures.reach(fact, [_TERRITORY]),
     ]
     figures = (
         territories.join(stack(parts), _TERRITORY, "left")

@@ -32,10 +32,18 @@ def monthly_extract(
         F.max("country").alias("country")
     )
     priced = lookup(fact, product_facts, ["product_key"])
+    dated = priced.withColumn("month_start", month_start("transaction_date"))
+    cell = ("month_start", "country", "category_name")
+    labelled = measures.with_country(dated, countries, "sales_territory_key").select(
+        *cell, "order_number", "customer_key", *measures.QUANTITIES, "product_price"
+    )
+    # Sums and distinct counts go different ways from here, and neither should repeat the joins.
+    labelled = tables.materialize(labelled, "labelled-fact")
+    sums = labelled.groupBy(*cell).agg(*measures.units_and_revenues())
     return (
-        measures.with_country(priced, countries, "sales_territory_key")
-        .groupBy(month_start("transaction_date").alias("month_start"), "country", "category_name")
-        .agg(*measures.reach(), *measures.units_and_revenues())
+        stack([measures.reach(labelled, cell), sums])
+        .groupBy(*cell)
+        .agg(*measures.added_up(*measures.REACH, *measures.UNITS, *measures.REVENUES))
     )
 
 

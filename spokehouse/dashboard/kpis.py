@@ -16,7 +16,7 @@ _DRILL_LEVELS = ["product", "subcategory", "category", "total"]
 
 def kpi_summary(fact: DataFrame, products: DataFrame) -> DataFrame:
     """One row of revenue, orders, buyers, units and the share of units that came back."""
-    parts = stack([measures.fact_subtotals(fact, products), fact.agg(*measures.reach())])
+    parts = stack([measures.fact_subtotals(fact, products), measures.reach(fact)])
     return parts.agg(*measures.added_up(*REVENUES, *REACH, *UNITS)).select(
         "gross_revenue",
         (F.col("gross_revenue") - F.col("net_revenue")).cast(MONEY).alias("returned_revenue"),

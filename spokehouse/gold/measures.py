@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from spokehouse.functions.numbers import money_total, total, value_of
 from spokehouse.gold.star import RETURN
 from spokehouse.operators.date_columns import keep_dated
-from spokehouse.operators.frames import keep_filled
+from spokehouse.operators.frames import keep_filled, stack
+from spokehouse.operators.grouping import sum_by
 from spokehouse.operators.joins import lookup_for_totals
 
 QUANTITIES = ("quantity", "return_quantity", "net_quantity")
@@ -49,12 +50,12 @@ def units_and_revenues() -> list[Column]:
     ]
 
 
-def reach() -> list[Column]:
-    """Aggregates for ``REACH``: exact distinct orders and buyers. They cannot be added up later."""
-    return [
-        F.count_distinct("order_number").alias("orders"),
-        F.count_distinct("customer_key").alias("buyers"),
-    ]
+def reach(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``REACH`` by these columns: exact distinct orders and buyers, which cannot be added up."""
+    counted = ("order_number", "customer_key")
+    mentions = stack(fact.select(*by, name, F.lit(1).alias("rows")) for name in counted)
+    distinct = sum_by(mentions, [*by, *counted]).groupBy(*by)
+    return distinct.agg(*(F.count(name).alias(measure) for name, measure in zip(counted, REACH)))
 
 
 def added_up(*measures: str) -> list[Column]:

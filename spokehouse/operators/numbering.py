@@ -7,6 +7,7 @@ from pyarrow import compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokehouse.operators import sizing
 from spokehouse.sources.tables import materialize
 
 _ALWAYS_SMALL_ROWS = 100_000
@@ -56,6 +57,9 @@ def _number_by_group(
     sizes = sizes.sort_by(lead, null_placement="at_start")
     earlier = pc.subtract(pc.cumulative_sum(sizes["size"]), sizes["size"])
     starts = rows.sparkSession.createDataFrame(pa.table({"_group": sizes[lead], "_start": earlier}))
+    # Left to itself, Spark would size the sorting tasks by compressed bytes.
+    if (row_count := pc.sum(sizes["size"]).as_py() or 0) > sizing.ROWS_PER_TASK:
+        rows = rows.repartition(sizing.tasks_for_rows(rows.sparkSession, row_count), lead)
     place = F.row_number().over(Window.partitionBy(lead).orderBy(*order_by)) - 1
     return (
         rows.withColumn("_place", place)

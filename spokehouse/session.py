@@ -1,12 +1,12 @@
 """The Spark session that the jobs are tuned for, and helpers for running jobs in it."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -27,6 +27,9 @@ TUNING = {
     "spark.ui.enabled": "false",
 }
 
+_MOST_OPEN_FILES = 64
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -49,6 +52,23 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+def default_setting(spark: SparkSession, name: str, value: str) -> None:
+    """Give a runtime setting this value from now on, unless the session has one of its own."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
+
+
+def partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    """A writer whose tasks stream into one open file per folder, rather than sort all their rows.
+
+    A task that meets too many folders sorts the rest. Spark only offers this as a session setting,
+    and taking that back would break the writes that other threads have planned with it.
+    """
+    if partition_by:
+        default_setting(rows.sparkSession, _OPEN_FILES_SETTING, str(_MOST_OPEN_FILES))
+    return rows.write.partitionBy(*partition_by)
+
+
 def run_together(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

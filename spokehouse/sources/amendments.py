@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import lookup
-from spokehouse.session import run_together
+from spokehouse.session import partitioned_writer, run_together
 from spokehouse.sources import storage, tables
 
 _LOADS = "_loads"
@@ -71,7 +71,7 @@ class Amendment:
     def add(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Stage ``rows`` as new files of the table."""
         staged = storage.join(self.folder, storage.unique_name("staged"))
-        rows.write.partitionBy(*partition_by).parquet(staged, compression="snappy")
+        partitioned_writer(rows, partition_by).parquet(staged, compression="snappy")
         for file in storage.find_below(
             self._log.spark, staged, "*/" * len(partition_by) + "part-*"
         ):

@@ -12,6 +12,7 @@ from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokehouse.session import partitioned_writer
 from spokehouse.sources import storage
 
 logger = logging.getLogger(__name__)
@@ -119,7 +120,7 @@ def _write_parquet(
 ) -> None:
     storage.write_note(rows.sparkSession, storage.join(path, START_MARKER), origin or {})
     (
-        rows.write.partitionBy(*partition_by)
+        partitioned_writer(rows, partition_by)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         .parquet(path, mode="append", compression="snappy")
     )

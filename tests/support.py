@@ -96,6 +96,11 @@ def partition_sizes(rows: DataFrame) -> list[int]:
     return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
+def most_tasks(rows: DataFrame) -> int:
+    """The most partitions that the plan deals rows into by a key."""
+    return max(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\), [A-Z]", plan_of(rows))))
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, without expression ids."""
     explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
