@@ -18,10 +18,11 @@ from spokehouse.bronze.manifests import TARGET
 from spokehouse.functions import csv_text
 from spokehouse.functions.numbers import total
 from spokehouse.functions.text import lower_ascii
-from spokehouse.operators.sizing import estimated_bytes, tasks_for
+from spokehouse.operators.sizing import tasks_for
 from spokehouse.operators.versions import newest_versions
 from spokehouse.sources import storage
-from spokehouse.sources.named_files import read_named_files, write_named_files
+from spokehouse.sources.named_files import list_named_files, read_named_files, write_named_files
+from spokehouse.sources.tables import materialize
 from spokehouse.sources.task_io import VISIBLE_SUFFIX
 
 _RECEIPTS = "_receipts"
@@ -94,14 +95,20 @@ def read_bronze(
     A file much larger than a part, as another tool may have landed it, is read by byte range.
     ``part_no`` starts at 0 and rises through each target, but may skip numbers.
     """
-    files = stored_files(spark, bronze_root, folder)
+    files = materialize(stored_files(spark, bronze_root, folder), "listing")
     most_bytes = 3 * part_bytes
     is_oversized = F.col("length") > most_bytes
-    parts = _split_into_lines(files.where(~is_oversized).withColumnRenamed("base_no", "part_no"))
-    oversized = files.where(is_oversized).select(*TARGET, "base_no", "rel_url")
-    if estimated_bytes(files) <= most_bytes or oversized.isEmpty():
+    count, size, has_oversized = files.agg(
+        F.count("*"), total("length"), F.bool_or(is_oversized)
+    ).first()
+    whole = files.where(~is_oversized).select(*TARGET, "base_no", F.col("rel_url").alias("path"))
+    spread = whole.repartition(max(min(count, tasks_for(spark, size)), 1))
+    contents = read_named_files(spread, bronze_root)
+    parts = _split_into_lines(contents.withColumnRenamed("base_no", "part_no"))
+    if not has_oversized:
         return parts
 
+    oversized = files.where(is_oversized).select(*TARGET, "base_no", "rel_url")
     host = RemoteHost(storage.uri(spark, bronze_root), part_bytes)
     ranges = host.fetch(host.find(oversized), oversized)
     ranges = ranges.withColumn("part_no", F.col("base_no") + F.col("part_no"))
@@ -163,17 +170,15 @@ def require_root(spark: SparkSession, bronze_root: str) -> None:
 
 
 def stored_files(spark: SparkSession, bronze_root: str, folder: str = "[!_]*") -> DataFrame:
-    """The files of the folders that match a pattern: their target, ``length`` and ``content``."""
+    """The files of the folders that match a pattern: their target, ``rel_url`` and ``length``."""
     require_root(spark, bronze_root)
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load(_matching(spark, bronze_root, folder))
-    root = storage.join(storage.qualified(spark, bronze_root), "")
-    rel_url = F.substr("path", F.lit(len(root) + 1))
+    folders = storage.find(spark, storage.join(bronze_root, folder))
+    files = list_named_files(spark, bronze_root, folders).withColumnRenamed("path", "rel_url")
+    rel_url = F.col("rel_url")
     folder_name, file_name, part = (F.split_part(rel_url, F.lit("/"), F.lit(n)) for n in (1, 2, 3))
     number = F.regexp_extract(part, "[0-9]+", 0).try_cast("bigint")
     return files.withColumns(
         {
-            "rel_url": rel_url,
             "p_sink_folder": folder_name,
             "p_file_name": F.rtrim(file_name, F.lit(VISIBLE_SUFFIX)),
             # Each file leaves room after its own number for the ranges that it may be read in.

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,10 +29,28 @@ def write_named_files(parts: DataFrame, root: str, journal: str | None = None) -
 
 
 def read_named_files(parts: DataFrame, root: str) -> DataFrame:
-    """Add to each row of ``path`` and ``part_no`` the ``content`` that was written for it.
+    """Add to each row of ``path``, and maybe ``part_no``, the ``content`` written for it.
 
     Spark's own readers want their paths in a list, which would have to pass through one machine.
     """
     read = partial(task_io.read_batches, root_uri=storage.uri(parts.sparkSession, root))
     schema = StructType([*parts.schema, *StructType.fromDDL("content binary")])
     return parts.mapInArrow(read, schema)
+
+
+def list_named_files(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
+    """The relative ``path`` and ``length`` of every file at or below these names under ``root``.
+
+    Hidden and empty files are left out, as Spark's own readers do. Unlike those, this never gathers
+    the listing on one machine: tasks list the named folders, and share out what they find there.
+    """
+    root_uri, tasks = storage.uri(spark, root), spark.sparkContext.defaultParallelism
+    named = spark.tvf.explode(F.lit(names).cast("array<string>")).toDF("path")
+    named = named.withColumn("length", F.lit(None).cast("bigint"))
+
+    def listed(entries: DataFrame, deep: bool) -> DataFrame:
+        step = partial(task_io.list_batches, root_uri=root_uri, deep=deep)
+        return entries.mapInArrow(step, entries.schema)
+
+    below = listed(named.repartition(max(min(len(names), tasks), 1)), deep=False)
+    return listed(below.repartition(tasks), deep=True)

@@ -36,6 +36,7 @@ VISIBLE_SUFFIX = "~"
 
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _ENDING_THAT_SPARK_SKIPS = "._COPYING_"
+_ENTRIES_PER_BATCH = 10_000
 _TIMEOUT_SECONDS = 120
 
 
@@ -144,13 +145,35 @@ def fetch_batches(batches: Batches, base_url: str, part_bytes: int) -> Batches:
                 )
 
 
+def list_batches(batches: Batches, root_uri: str, deep: bool) -> Batches:
+    """Replace every ``path`` that has no ``length`` by what lies there.
+
+    Subfolders are listed too if ``deep``, and otherwise come back without a length.
+    """
+    file_system, root = open_file_system(root_uri)
+
+    def entries(path: str, length: int | None) -> Iterator[dict]:
+        if length is None:
+            length = file_system.get_file_info(f"{root}/{path}").size
+        if length is None:
+            yield from _folder_entries(file_system, root, path, deep)
+        elif length and not _is_hidden(path.rpartition("/")[2]):
+            yield {"path": path, "length": length}
+
+    for batch in batches:
+        found = (entry for row in batch.to_pylist() for entry in entries(**row))
+        while some := list(itertools.islice(found, _ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, batch.schema)
+
+
 def read_batches(batches: Batches, root_uri: str) -> Batches:
-    """Extend every row of ``path`` and ``part_no`` by the ``content`` of that part."""
+    """Extend every row by the ``content`` at its ``path``, or of its ``part_no`` under that."""
     file_system, root = open_file_system(root_uri)
     for batch in batches:
         for index, part in enumerate(batch.to_pylist()):
-            path = _part_path(f"{root}/{part['path']}", part["part_no"])
-            with file_system.open_input_stream(path, compression=None) as stream:
+            path = f"{root}/{part['path']}"
+            file = _part_path(path, part["part_no"]) if "part_no" in part else path
+            with file_system.open_input_stream(file, compression=None) as stream:
                 content = pa.array([stream.read()], pa.binary())
             yield batch.slice(index, 1).append_column("content", content)
 
@@ -198,6 +221,22 @@ def _is_file(file_system: fs.FileSystem, path: str) -> bool:
         raise
 
 
+def _folder_entries(file_system: fs.FileSystem, root: str, path: str, deep: bool) -> Iterator[dict]:
+    for entry in file_system.get_file_info(fs.FileSelector(f"{root}/{path}")):
+        if _is_hidden(entry.base_name) or entry.size == 0:
+            continue
+        if deep and not entry.is_file:
+            yield from _folder_entries(file_system, root, f"{path}/{entry.base_name}", deep)
+        else:
+            yield {"path": f"{path}/{entry.base_name}", "length": entry.size}
+
+
+def _is_hidden(name: str) -> bool:
+    """Whether Spark's own readers would skip a file or folder of this name."""
+    is_marker = name.startswith("_") and "=" not in name
+    return is_marker or name.startswith(".") or name.endswith(_ENDING_THAT_SPARK_SKIPS)
+
+
 def _part_path(path: str, part_no: int) -> str:
     folder = path + VISIBLE_SUFFIX if path.endswith(_ENDING_THAT_SPARK_SKIPS) else path
     return f"{folder}/part-{part_no:05d}"
