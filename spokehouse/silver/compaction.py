@@ -2,7 +2,8 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from spokehouse.operators.sizing import estimated_bytes
 from spokehouse.sources import tables
@@ -15,7 +16,27 @@ def compact(table: DataFrame, target: str, files: int | None = None) -> DataFram
 
     By default a small table gets one file, and a larger one a file for every 64 MB. The rows are
     shuffled rather than coalesced, so the scan stays parallel even for a single file.
+    Neighbouring rows stay together, so they compress as well as before, and nothing is sorted.
     """
     if files is None:
         files = max(1, math.ceil(estimated_bytes(table) / TARGET_FILE_BYTES))
-    return tables.store(table.repartition(files), target)
+    even = _in_even_runs(table, files) if files > 1 else table.repartition(files)
+    return tables.store(even, target)
+
+
+def _in_even_runs(table: DataFrame, runs: int) -> DataFrame:
+    """The rows as they are stored, cut into so many partitions of equal length."""
+    placed = table.withColumns(
+        {"_split": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    )
+    # One row per input split, so the windows and the broadcast below are always small.
+    splits = placed.groupBy("_split").agg(F.count("*").alias("size"), F.min("_place").alias("low"))
+    earlier = F.sum("size").over(Window.orderBy("_split")) - F.col("size")
+    all_rows = F.sum("size").over(Window.partitionBy()).alias("_all_rows")
+    shifts = splits.select("_split", (earlier - F.col("low")).alias("_shift"), all_rows)
+    run = F.floor((F.col("_place") + F.col("_shift")) * runs / F.col("_all_rows"))
+    # An outer join keeps every row even if the two scans should be split differently.
+    dealt = placed.join(F.broadcast(shifts), "_split", "left").select(
+        *table.columns, F.pmod(F.coalesce(run, "_split"), F.lit(runs)).cast("int").alias("_run")
+    )
+    return dealt.repartitionById(runs, "_run").drop("_run")

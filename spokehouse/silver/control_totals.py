@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.numbers import total
+from spokehouse.operators.grouping import sum_by
 
 
 def sales_totals(sales: DataFrame) -> DataFrame:
     """Per yearly feed: rows, distinct rows, units, and the first and last order date."""
-    copies = sales.groupBy(*sales.columns).agg(F.count("*").alias("copies"))
+    copies = sum_by(sales.withColumn("copies", F.lit(1)), sales.columns)
     return copies.groupBy("feed_folder").agg(
         F.sum("copies").alias("row_count"),
         F.count("*").alias("distinct_rows"),
