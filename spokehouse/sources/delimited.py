@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from spokehouse.session import partitioned_writer
+
 # The bronze text format: a header, commas, double quotes, backslash escapes, M/d/yyyy dates.
 _FORMAT = {
     "header": True,
@@ -19,7 +21,7 @@ _FORMAT = {
 
 def write_delimited(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new CSV folder with a header in each file and every value in double quotes."""
-    rows.write.partitionBy(*partition_by).options(**_FORMAT).csv(path, quoteAll=True, lineSep="\n")
+    partitioned_writer(rows, partition_by).options(**_FORMAT).csv(path, quoteAll=True, lineSep="\n")
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
