@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.numbers import total
+from spokehouse.operators.grouping import row_hash, sum_by
 
 
 def table_shape(rows: DataFrame, table_name: str, *more: Column) -> DataFrame:
@@ -24,16 +25,14 @@ def reconcile(view: DataFrame, table: DataFrame) -> DataFrame:
 
     One row: ``view_rows``, ``table_rows``, the ``missing_rows`` that only the view has and the
     ``extra_rows`` that only the table has. Nulls are equal, and repeats pair off one to one.
-    Both directions come from a single shuffle, before which equal rows are already counted.
+    Both directions come from a single shuffle, into as many tasks as the number of rows demands.
     """
-    copies = (
-        _both_sides(view, table)
-        .groupBy(*view.columns)
-        .agg(
-            F.count_if(F.col("_sign") > 0).alias("_in_view"),
-            F.count_if(F.col("_sign") < 0).alias("_in_table"),
-        )
+    marked = _both_sides(view, table).select(
+        *view.columns,
+        (F.col("_sign") > 0).cast("int").alias("_in_view"),
+        (F.col("_sign") < 0).cast("int").alias("_in_table"),
     )
+    copies = sum_by(marked, view.columns)
     surplus = F.col("_in_view") - F.col("_in_table")
     return copies.agg(
         total("_in_view").alias("view_rows"),
@@ -49,15 +48,10 @@ def same_rows(view: DataFrame, table: DataFrame) -> bool:
     It scans both sides once and shuffles no rows, so it can follow every build.
     """
     sign = F.col("_sign")
-    signed_hash = sign * _row_hash(view.columns).cast("decimal(20,0)")
+    signed_hash = sign * row_hash(view.columns).cast("decimal(20,0)")
     return not any(_both_sides(view, table).agg(total(sign), total(signed_hash)).first())
 
 
 def _both_sides(view: DataFrame, table: DataFrame) -> DataFrame:
     stored = table.select(*view.columns, F.lit(-1).alias("_sign"))
     return view.withColumn("_sign", F.lit(1)).unionByName(stored)
-
-
-def _row_hash(columns: list[str]) -> Column:
-    # The hash skips nulls, so it is also told where they are.
-    return F.xxhash64(*columns, *map(F.isnull, columns))
