@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spokehouse.session import session_settings
 from spokehouse.sources import storage, task_io
 
+# A Python worker holds several batches at once, and keeps that memory after its task.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)}
+
 
 def write_named_files(parts: DataFrame, root: str, journal: str | None = None) -> None:
     """Have the executors write each row as a file under ``root``.
 
     Every file appears at once and whole, and a task that is repeated writes the same bytes again.
+    A task holds a few MB of content at a time, however many files it writes.
 
     Args:
         parts: Rows of a trusted relative ``path`` and the text ``content``. If they also have a
@@ -25,7 +30,8 @@ def write_named_files(parts: DataFrame, root: str, journal: str | None = None) -
     write = partial(task_io.write_batches, root_uri=root_uri, journal=journal)
     as_bytes = parts.withColumn("content", F.col("content").cast("binary"))
     written = as_bytes.mapInArrow(write, parts.drop("content").schema)
-    written.write.format("noop").mode("append").save()
+    with session_settings(parts.sparkSession, _SMALL_BATCHES):
+        written.write.format("noop").mode("append").save()
 
 
 def read_named_files(parts: DataFrame, root: str) -> DataFrame:
