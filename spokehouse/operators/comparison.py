@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.numbers import total
 from spokehouse.operators.grouping import row_hash, sum_by
+from spokehouse.operators.sizing import rows_in_files
+
+# One value may hold a third of all rows, so a table that lacks as many could miss it altogether.
+_LEAST_STORED_SHARE = 2 / 3
 
 
 def table_shape(rows: DataFrame, table_name: str, *more: Column) -> DataFrame:
@@ -26,13 +30,21 @@ def reconcile(view: DataFrame, table: DataFrame) -> DataFrame:
     One row: ``view_rows``, ``table_rows``, the ``missing_rows`` that only the view has and the
     ``extra_rows`` that only the table has. Nulls are equal, and repeats pair off one to one.
     Both directions come from a single shuffle, into as many tasks as the number of rows demands.
+
+    The view is computed once, since only the table is probed for very common rows. The view is
+    probed too if the table is far behind, or if their files do not tell how far.
     """
     marked = _both_sides(view, table).select(
         *view.columns,
         (F.col("_sign") > 0).cast("int").alias("_in_view"),
         (F.col("_sign") < 0).cast("int").alias("_in_table"),
     )
-    copies = sum_by(marked, view.columns)
+    source_rows, stored_rows = rows_in_files(view), rows_in_files(table)
+    if 0 < source_rows * _LEAST_STORED_SHARE < stored_rows:
+        share = stored_rows / (stored_rows + max(source_rows, stored_rows))
+        copies = sum_by(marked, view.columns, marked.where(F.col("_in_table") == 1), share)
+    else:
+        copies = sum_by(marked, view.columns)
     surplus = F.col("_in_view") - F.col("_in_table")
     return copies.agg(
         total("_in_view").alias("view_rows"),

@@ -14,26 +14,38 @@ from spokehouse.operators.frames import stack
 from spokehouse.operators.joins import probe_values
 
 
-def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sum_by(
+    rows: DataFrame, keys: Sequence[str], keys_from: DataFrame | None = None, share: float = 1.0
+) -> DataFrame:
     """One row per combination of ``keys``, nulls being equal, with every other column summed.
 
     Many rows are dealt out by key first, to as many tasks as their number demands.
+
+    Args:
+        rows: The rows to sum.
+        keys: The columns to group by.
+        keys_from: A frame with the same keys as ``rows`` that is cheaper to probe.
+        share: How many rows ``keys_from`` has, as a share of ``rows``.
     """
-    row_count, folded = fold_hot_keys(rows, keys)
+    probed_rows, folded = fold_hot_keys(rows, keys, keys_from)
+    row_count = round(probed_rows / share)
     if row_count <= sizing.ROWS_PER_TASK:
         return _summed(rows, keys)
     tasks = sizing.tasks_for_rows(rows.sparkSession, row_count)
     return _summed(folded.repartition(tasks, *keys), keys)
 
 
-def fold_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[int, DataFrame]:
+def fold_hot_keys(
+    rows: DataFrame, keys: Sequence[str], keys_from: DataFrame | None = None
+) -> tuple[int, DataFrame]:
     """A rough row count, and the rows with those of hot keys summed, ready for a shuffle by key.
 
-    A frame of broadcast size is not probed, and counts as 0 rows.
+    The count and the hot keys are those of ``keys_from``, if given. A frame of broadcast size is
+    not probed, and counts as 0 rows.
     """
     if sizing.fits_broadcast(rows):
         return 0, rows
-    row_count, hot_hashes = probe_values(rows, row_hash(keys))
+    row_count, hot_hashes = probe_values(rows if keys_from is None else keys_from, row_hash(keys))
     if not hot_hashes:
         return row_count, rows
     is_hot = row_hash(keys).isin(hot_hashes)

@@ -1,14 +1,17 @@
-"""Decisions that depend on how large a frame is. They use Spark's estimate and run no job."""
+"""Decisions that depend on how large a frame is. They use estimates and run no job."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokehouse.sources import storage
+
 # So many narrow rows take a few hundred MB in a task that sorts or groups them.
 ROWS_PER_TASK = 1_000_000
 
 _BYTES_PER_TASK = 128 << 20
 _MOST_TASKS = 1 << 20
+_MOST_FOOTERS = 256
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -16,6 +19,20 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def rows_in_files(rows: DataFrame) -> int:
+    """About how many rows the files behind the frame hold, or 0 unless they are all Parquet.
+
+    It goes by their footers, and among very many files by those of an even selection.
+    """
+    files = sorted(rows.inputFiles())
+    if not files or not all(file.endswith(".parquet") for file in files):
+        return 0
+    opened = min(len(files), _MOST_FOOTERS)
+    chosen = (files[place * len(files) // opened] for place in range(opened))
+    found = sum(storage.parquet_row_count(rows.sparkSession, file) for file in chosen)
+    return found * len(files) // opened
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the frame is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()

@@ -55,6 +55,16 @@ def read_note(spark: SparkSession, path: str) -> Any:
         return json.loads(stream.readAllBytes())
 
 
+def parquet_row_count(spark: SparkSession, file_uri: str) -> int:
+    """The number of rows in a Parquet file, of which only the footer is read."""
+    jvm, settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    location = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(file_uri))
+    files = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    readers = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(readers.open(files.fromPath(location, settings))) as reader:
+        return reader.getRecordCount()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, which means the same in every session."""
     return _resolve(spark, path)[1].toString()

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
@@ -101,6 +101,21 @@ def most_tasks(rows: DataFrame) -> int:
     return max(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\), [A-Z]", plan_of(rows))))
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the jobs of ``action`` read from their sources."""
+    context, group = spark.sparkContext, storage.unique_name("counted")
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, without expression ids."""
     explain = rows.sparkSession._jvm.PythonSQLUtils.explainString

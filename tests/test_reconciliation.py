@@ -1,7 +1,16 @@
 """Large tables are compared exactly, in tasks of bounded size."""
 
+import pytest
+
+from spokehouse.operators import sizing
 from spokehouse.operators.comparison import reconcile
-from tests.support import most_tasks
+from spokehouse.sources.tables import materialize, store
+from tests.support import frame, most_tasks, plan_of, rows_read
+
+
+def stored_keys(spark, distinct, nulls=0):
+    keys = spark.range(distinct + nulls).selectExpr(f"if(id < {distinct}, id, NULL) AS key")
+    return materialize(keys, "keys")
 
 
 def test_a_comparison_takes_more_tasks_for_more_rows(spark, small_tasks):
@@ -10,3 +19,48 @@ def test_a_comparison_takes_more_tasks_for_more_rows(spark, small_tasks):
     difference = reconcile(view, table)
     assert most_tasks(difference) >= 30_000 / small_tasks
     assert difference.collect() == [(20_000, 17_900, 3100, 1000)]
+
+
+def test_the_view_is_read_once_and_still_counts_towards_the_tasks(spark, small_tasks):
+    view, table = stored_keys(spark, 42_000), stored_keys(spark, 30_000)
+    assert rows_read(spark, lambda: reconcile(view, table).collect()) == 42_000 + 2 * 30_000
+    assert most_tasks(reconcile(view, table)) >= 65_000 / small_tasks
+
+
+@pytest.mark.parametrize(
+    "distinct, nulls", [(19_000, 8000), (20_000, 12_000), (20_000, 0), (100, 0), (0, 0)]
+)
+def test_a_common_row_is_folded_however_far_the_table_is_behind(
+    spark, small_tasks, distinct, nulls
+):
+    difference = reconcile(stored_keys(spark, 20_000, 10_000), stored_keys(spark, distinct, nulls))
+
+    missing, extra = 20_000 - distinct + max(10_000 - nulls, 0), max(nulls - 10_000, 0)
+    assert "xxhash64" in plan_of(difference)
+    assert most_tasks(difference) >= 25_000 / small_tasks
+    assert difference.collect() == [(30_000, distinct + nulls, missing, extra)]
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_stored_rows_pair_off_with_nulls_repeats_and_empty_sides(spark):
+    def stored(*records):
+        return materialize(frame(spark, "a int, b string", records), "rows")
+
+    view = stored((1, "x"), (1, "x"), (1, "x"), (None, None), (2, ""))
+    table = stored((1, "x"), (None, None), (None, None), (2, None))
+
+    assert reconcile(view, table).collect() == [(5, 4, 3, 2)]
+    assert reconcile(stored(), table).collect() == [(0, 4, 0, 4)]
+    assert reconcile(stored(), stored()).collect() == [(0, 0, 0, 0)]
+
+
+def test_footers_give_the_rows_of_parquet_files_only(spark, tmp_path, monkeypatch):
+    rows = spark.range(800, numPartitions=8)
+    stored = store(rows, str(tmp_path / "50% of a table"))
+    rows.write.csv(str(tmp_path / "text"))
+
+    assert sizing.rows_in_files(stored) == 800
+    monkeypatch.setattr(sizing, "_MOST_FOOTERS", 3)
+    assert sizing.rows_in_files(stored) == 800
+    assert sizing.rows_in_files(spark.read.csv(str(tmp_path / "text"))) == 0
+    assert sizing.rows_in_files(rows) == 0
