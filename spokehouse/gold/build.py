gold_build: read each stored table back only once

Symptom: After writing the star, the build scanned the stored fact five times and each dimension twice.
Evidence: On 5 million order lines it read 56,106,666 rows in 39 file scans. Row hashes, the row count, the set of ids, their order and the null count each had a pass of their own, and the order pass shuffled its sort key twice (331 MB).
Fix: One scan per table now gives its shape and its fingerprint. For the fact, the same scan proves that the ids run from 1 without gaps in sort order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1050 -> 860 s, shuffle 4.70 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 3.44 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 336 MB; at 6 GB of input CPU 4069 -> 3894 s, shuffle 28.04 -> 20.69 GB, spill 8.01 -> 8.32 GB, read 34.94 -> 21.09 GB, longest task 58 -> 18 s, peak JVM execution memory of a task 1778 -> 1208 MB; with hot keys, at 1 GB of input CPU 965 -> 938 s, shuffle 4.60 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 5.54 -> 3.35 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 302 -> 336 MB.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokehouse.gold import star, views, yearly
-from spokehouse.operators.comparison import same_rows, table_shape
+from spokehouse.operators.comparison import fingerprint, same_rows, table_shape
 from spokehouse.operators.frames import stack
 from spokehouse.session import run_together
 from spokehouse.sources import catalog, storage, tables
@@ -86,9 +86,11 @@ def build_gold(
             write_gold(_table_rows(view), gold_root, member, mode)
         stored = read_gold(spark, gold_root, member)
         registered = register_table(spark, gold_root, member, stored.schema, namespace)
-        if not _matches(view, _originals(registered)):
+        table = _originals(registered.select(*stored.columns))
+        found = _read_back(view, table, name).toArrow()
+        if not _matches(view, table, found.to_pylist()[0]):
             raise GoldMismatchError(f"{name} differs from its view; rebuild it with 'overwrite'")
-        return table_shape(_originals(stored), name)
+        return spark.createDataFrame(found.drop_columns(["fingerprint", "misnumbered"]))
 
     return stack(run_together(spark, build, views.VIEW_SQL))
 
@@ -104,20 +106,36 @@ def _originals(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(STATUS) == ORIGINAL).drop(STATUS) if STATUS in rows.columns else rows
 
 
-def _matches(view: DataFrame, stored: DataFrame) -> bool:
+def _read_back(view: DataFrame, stored: DataFrame, name: str) -> DataFrame:
+    """The table's shape, its ``fingerprint`` and its ``misnumbered`` rows, all from one scan."""
+    is_fact = star.FACT_ID in view.columns
+    rows = _follows_order(stored) if is_fact else stored.withColumn("follows", F.lit(True))
+    compared = fingerprint(view.drop(star.FACT_ID).columns)
+    misnumbered = F.count_if(~F.col("follows")).alias("misnumbered")
+    return table_shape(rows, name, compared, misnumbered, columns=stored.columns)
+
+
+def _matches(view: DataFrame, stored: DataFrame, found: dict) -> bool:
     """Whether the rows are equal and, for the fact, the ids run from 1 in the view's order."""
-    if not same_rows(view.drop(star.FACT_ID), stored):
-        return False
-    if star.FACT_ID not in view.columns:
-        return True
-    ids = stored.sparkSession.range(1, stored.count() + 1).select(F.col("id").alias(star.FACT_ID))
-    return same_rows(ids, stored) and _follows_order(stored)
-
-
-def _follows_order(fact: DataFrame) -> bool:
-    """Whether the sort key never falls as the id rises. Neighbouring ranges of ids share a row."""
-    place, key = F.col(star.FACT_ID), F.struct(*star.FACT_ORDER)
-    ranges = F.sequence(F.floor((place - 1) / _IDS_PER_RANGE), F.floor(place / _IDS_PER_RANGE))
-    previous = F.lag(key).over(Window.partitionBy("range").orderBy(place))
-    ranged = fact.withColumn("range", F.explode(ranges))
-    return ranged.withColumn("falls", key < previous).where("falls").count() == 0
+    view = view.drop(star.FACT_ID)
+    # Equal values of different types hash differently, so such a table is compared side by side.
+    known = found["fingerprint"] if set(view.dtypes) <= set(stored.dtypes) else None
+    return not found["misnumbered"] and same_rows(view, stored, known)
+
+
+def _follows_order(fact: DataFrame) -> DataFrame:
+    """Add whether each row ``follows`` the one before: with the next id, and no lower sort key.
+
+    Ids are checked in ranges, each of which borrows the last row of the range before.
+    """
+    place = F.col(star.FACT_ID)
+    own_range, next_range = (F.floor(number / _IDS_PER_RANGE) for number in (place - 1, place))
+    by_id = Window.partitionBy("range").orderBy(place)
+    is_next = place.eqNullSafe(F.lag(place, default=0).over(by_id) + 1)
+    # Taken column by column, since a struct of the key would be shuffled beside the columns.
+    previous = F.struct(*(F.lag(name).over(by_id).alias(name) for name in star.FACT_ORDER))
+    return (
+        fact.withColumn("range", F.explode_outer(F.sequence(own_range, next_range)))
+        .withColumn("follows", is_next & (F.struct(*star.FACT_ORDER) >= previous))
+        .where(F.col("range").eqNullSafe(own_range))
+    )

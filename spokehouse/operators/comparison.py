@@ -1,5 +1,7 @@
 """Describing tables and comparing them as bags of rows, in which repeats count."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,16 @@ from spokehouse.operators.sizing import rows_in_files
 _LEAST_STORED_SHARE = 2 / 3
 
 
-def table_shape(rows: DataFrame, table_name: str, *more: Column) -> DataFrame:
-    """One row: ``table_name``, ``row_count``, ``column_count``, ``null_cells`` and ``more``."""
-    width = len(rows.columns)
-    filled_cells = sum(F.count(name) for name in rows.columns)
+def table_shape(
+    rows: DataFrame, table_name: str, *more: Column, columns: Sequence[str] = ()
+) -> DataFrame:
+    """One row: ``table_name``, ``row_count``, ``column_count``, ``null_cells`` and ``more``.
+
+    ``columns`` names the table's own columns, if the rows carry others for ``more``.
+    """
+    columns = columns or rows.columns
+    width = len(columns)
+    filled_cells = sum(F.count(name) for name in columns)
     return rows.agg(
         F.lit(table_name).alias("table_name"),
         F.count("*").alias("row_count"),
@@ -54,11 +62,22 @@ def reconcile(view: DataFrame, table: DataFrame) -> DataFrame:
     )
 
 
-def same_rows(view: DataFrame, table: DataFrame) -> bool:
+def fingerprint(columns: Sequence[str]) -> Column:
+    """Aggregate: the number of rows and the sum of their 64-bit hashes over these columns."""
+    hashes = total(row_hash(columns).cast("decimal(20,0)"))
+    return F.struct(F.count("*").alias("rows"), hashes.alias("hashes")).alias("fingerprint")
+
+
+def same_rows(
+    view: DataFrame, table: DataFrame, table_fingerprint: Mapping[str, object] | None = None
+) -> bool:
     """Whether both hold the same rows, judged by counts and summed 64-bit row hashes.
 
-    It scans both sides once and shuffles no rows, so it can follow every build.
+    It scans both sides once and shuffles no rows, so it can follow every build. The table is not
+    scanned again if its ``fingerprint`` over the view's columns has already been taken.
     """
+    if table_fingerprint is not None:
+        return view.agg(fingerprint(view.columns)).first().fingerprint.asDict() == table_fingerprint
     sign = F.col("_sign")
     signed_hash = sign * row_hash(view.columns).cast("decimal(20,0)")
     return not any(_both_sides(view, table).agg(total(sign), total(signed_hash)).first())

@@ -16,7 +16,16 @@ from spokehouse.silver.build import append_silver, silver_from_feeds
 from spokehouse.silver.refine import refine
 from spokehouse.sources.datasets import CALENDAR, CUSTOMERS, PRODUCTS, RETURNS, SALES
 from spokehouse.sources.feeds import Feeds
-from tests.support import bag, feed, file_states, partition_sizes, plan_of, write_feeds, write_texts
+from tests.support import (
+    bag,
+    feed,
+    file_states,
+    partition_sizes,
+    plan_of,
+    rows_read,
+    write_feeds,
+    write_texts,
+)
 
 
 def sale(day, quantity=1, product=1, **others):
@@ -112,6 +121,52 @@ def test_a_fact_with_two_ids_swapped_fails_the_check(spark, tmp_path, monkeypatc
         jobs.gold_build(spark, folder, str(tmp_path), "swapped")
 
 
+@pytest.mark.parametrize("changed", [{1: 0}, {10: 11}, {11: 10}, {21: 31}, {21: None}])
+def test_a_fact_with_a_repeated_skipped_or_null_id_fails_the_check(
+    spark, tmp_path, monkeypatch, changed
+):
+    monkeypatch.setattr(build, "_IDS_PER_RANGE", 10)
+    folder = write_feeds(tmp_path / "feeds", {SALES.feed: [sale("1/1/2023")] * 21})
+    fact = jobs.gold_sales_fact(spark, folder, str(tmp_path))
+    wrong = fact.replace(changed, subset=[star.FACT_ID])
+    build.write_gold(wrong, str(tmp_path / "gold"), "sales_fact")
+
+    with pytest.raises(build.GoldMismatchError, match="extsales_fact"):
+        jobs.gold_build(spark, folder, str(tmp_path), "misnumbered")
+
+
+def test_a_build_reads_the_fact_back_once_with_its_nulls_and_repeats(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(build, "_IDS_PER_RANGE", 10)
+    sales = [sale("1/1/2023"), sale("never", None, None)] * 50
+    silver, gold = str(tmp_path / "silver"), str(tmp_path / "gold")
+    silver_from_feeds(Feeds(spark, write_feeds(tmp_path / "feeds", {SALES.feed: sales})), silver)
+    shapes = []
+
+    read = rows_read(
+        spark, lambda: shapes.extend(build.build_gold(spark, silver, gold, "once").collect())
+    )
+
+    # Silver is read to size the days, to write the fact and to compare it.
+    assert read == 3 * len(sales) + len(sales)
+    assert shapes == [
+        ("extsales_fact", 100, 13, 50 * 6 + 50 * 10),
+        ("extproducts_dim", 0, 5, 0),
+        ("extcustomers_dim", 0, 14, 0),
+        ("extterritories_dim", 0, 4, 0),
+        ("extcalendar_dim", 0, 6, 0),
+    ]
+
+
+def test_a_kept_table_with_a_narrower_key_type_passes_the_check(spark, tmp_path):
+    folder = write_feeds(tmp_path / "feeds", {"territories": [(1, "North", None, None)]})
+    rows = jobs.gold_territories_dim(spark, folder, str(tmp_path))
+    narrow = rows.withColumn("sales_territory_key", F.col("sales_territory_key").cast("int"))
+    build.write_gold(narrow, str(tmp_path / "gold"), "territories_dim")
+
+    shapes = jobs.gold_build(spark, folder, str(tmp_path), "narrow")
+    assert ("extterritories_dim", 1, 4, 2) in bag(shapes)
+
+
 def test_the_view_spreads_a_best_sellers_busiest_day_over_the_tasks(spark, tmp_path):
     sales = feed(spark, SALES, sale("1/1/2023")).drop("order_number")
     sales = sales.join(
